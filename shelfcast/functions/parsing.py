@@ -34,7 +34,9 @@ def is_blank(text: Column) -> Column:
 
 def series_id(text: Column) -> Column:
     """A store or item id: trimmed, or `UNKNOWN` if blank. Case and inner spaces are kept."""
-    return F.when(is_blank(text), UNKNOWN_ID).otherwise(trimmed(text))
+    # Most ids start and end with a visible ASCII character, which is far cheaper to see than to trim.
+    first, last = (F.substring(text.cast("binary"), place, 1).between(b"!", b"~") for place in (1, -1))
+    return F.when(first & last, text).when(is_blank(text), UNKNOWN_ID).otherwise(trimmed(text))
 
 
 def finite(number: Column) -> Column:

@@ -1,5 +1,7 @@
 """Reading dirty order lines, and reporting on how dirty they are."""
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, FractionalType, NumericType, TimestampNTZType, TimestampType
@@ -30,17 +32,12 @@ def clean_order_lines(raw: DataFrame, *carry: Column | str) -> DataFrame:
     return ids.select(*carry, *SERIES_DAY, _quantity(raw).alias("qty"))
 
 
-def last_sale_date(raw: DataFrame):
+def last_sale_date(raw: DataFrame) -> datetime.date | None:
     """The greatest readable sale date, or `None`. Each spelling is parsed only once."""
     spellings = raw.select("sale_date").distinct()
     return spellings.agg(F.max(_date(raw))).first()[0]
 
 
-def last_load_day(raw: DataFrame):
-    """The day of the latest load, or `None` for an empty table."""
-    return raw.agg(F.max("loaded_at").cast("date")).first()[0]
-
-
 def load_quality(raw: DataFrame) -> DataFrame:
     """Per load day: how many lines cleaning drops or patches, and how many come late or twice."""
     distinct_lines = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies")).withColumn("date", _date(raw))

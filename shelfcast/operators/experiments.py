@@ -1,10 +1,9 @@
 """Variations on the forecaster: backtests, tuning, other lead times and other kinds of interval."""
 
-import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, Window
@@ -69,7 +68,7 @@ def backtest(
         origin = F.lit(fold).alias("fold"), F.lit(dates[start]).alias("test_start")
         return quality.select(*origin, *counts, F.lit(q).alias("q"), "*")
 
-    results = concurrently(spark, run, [fold for fold, start in starts.items() if start > period])
+    results = concurrently(spark, *(partial(run, fold) for fold, start in starts.items() if start > period))
     return reduce(DataFrame.union, results) if results else spark.createDataFrame([], _BACKTEST_SCHEMA)
 
 
@@ -88,8 +87,7 @@ def tune(
     train, fits = dataset.part(TRAIN), F.col("date") <= fit_dates[-1]
     n_fit = sum(dataset.rows_per_date[date] for date in fit_dates)
 
-    def run(candidate: tuple[int, int]) -> DataFrame:
-        depth, rate_pct = candidate
+    def run(depth: int, rate_pct: int) -> DataFrame:
         fitted = fit_boosted_trees(train.where(fits), replace(settings, max_depth=depth, learning_rate=rate_pct / 100))
         return fitted.score(train.where(~fits)).agg(
             F.lit(depth).alias("max_depth"),
@@ -100,7 +98,8 @@ def tune(
             accuracy.rmse(NAIVE_FORECAST, "naive_rmse"),
         )
 
-    results = reduce(DataFrame.union, concurrently(spark, run, itertools.product(depths, rates_pct)))
+    candidates = (partial(run, depth, rate_pct) for depth in depths for rate_pct in rates_pct)
+    results = reduce(DataFrame.union, concurrently(spark, *candidates))
     return flag_first(results, ["max_depth", "rate_pct"], ["valid_rmse", "max_depth", "rate_pct"], "chosen")
 
 
@@ -130,8 +129,8 @@ def per_store_forecasts(
         return lookup(test, stores, store).where("not own_model")
 
     jobs = [own_models] if stores.rows.where("not own_model").isEmpty() else [own_models, shared_model]
-    parts = concurrently(rows.sparkSession, lambda job: job().select(*columns, "y_lo", "y_hi"), jobs)
-    return reduce(DataFrame.union, parts)
+    parts = concurrently(rows.sparkSession, *jobs)
+    return reduce(DataFrame.union, (part.select(*columns, "y_lo", "y_hi") for part in parts))
 
 
 def with_later_label(rows: DataFrame, days: int) -> DataFrame:

@@ -7,95 +7,51 @@ from operator import add, or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.arrays import array_sum
 from shelfcast.functions.dates import calendar_features
-from shelfcast.operators.cleaning import clean_order_lines, load_day
-from shelfcast.operators.series import along_series, daily_totals, fill_missing_days, units
-from shelfcast.schema import (
-    CALENDAR_FEATURES,
-    FEATURE_COLUMNS,
-    HISTORY_DAYS,
-    HISTORY_FEATURES,
-    LAG_DAYS,
-    MEAN_DAYS,
-    SERIES,
-    SERIES_DAY,
-    SPREAD_FEATURE,
-)
+from shelfcast.operators.cleaning import load_day
+from shelfcast.operators.history import daily_history, history_as_of, warmed_up, with_history_features
+from shelfcast.operators.series import along_series, daily_totals, fill_missing_days, sales_of
+from shelfcast.schema import FEATURE_COLUMNS, HISTORY_DAYS, LAG_DAYS, MEAN_DAYS, SERIES, SERIES_DAY, SPREAD_FEATURE
 
 # Feature values closer than this are the same value.
 TOLERANCE = 1e-6
-_WARMED_UP = f"lag_{HISTORY_DAYS} is not null"
 
 
-def with_history_features(dense: DataFrame) -> DataFrame:
-    """Add lags and trailing statistics to series without gaps; during warm-up they use the days there are."""
-    series = along_series()
-    features = {f"lag_{days}": F.lag("y", days).over(series) for days in LAG_DAYS}
-    features |= {f"roll_mean_{days}": F.avg("y").over(series.rowsBetween(-days, -1)) for days in MEAN_DAYS}
-    features[SPREAD_FEATURE] = F.stddev_samp("y").over(series.rowsBetween(-HISTORY_DAYS, -1))
-    return dense.withColumns(features)
+def as_feature_rows(histories: DataFrame) -> DataFrame:
+    """Rows with `y` and a full `history` as rows of the feature table."""
+    return with_history_features(histories).withColumns(calendar_features(F.col("date"))).selectExpr(*FEATURE_COLUMNS)
 
 
-def feature_rows(daily: DataFrame) -> DataFrame:
-    """The feature table of daily totals: one row per series and day with a full history behind it."""
-    warmed_up = with_history_features(fill_missing_days(daily.select(*SERIES_DAY, "y"))).where(_WARMED_UP)
-    return warmed_up.withColumns(calendar_features(F.col("date"))).select(*FEATURE_COLUMNS)
+def feature_rows(sales: DataFrame) -> DataFrame:
+    """The feature table: one row per series and day with a full history behind it."""
+    return as_feature_rows(daily_history(sales, warm_up=HISTORY_DAYS))
 
 
-def feature_rows_between(lines: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
-    """The feature rows of cleaned lines from `first` to `last`, at the cost of that range alone.
+def feature_rows_since(sales: DataFrame, first: Column) -> DataFrame:
+    """The feature rows from the date `first` on, which may differ by series, at the cost of these rows alone.
 
-    A sale too early or too late to enter these rows only shows that its series was alive. Such
-    sales are moved to the days just outside the range, where they collapse before the shuffle.
+    A sale too early to enter them only shows that its series was alive. Such sales become zeros
+    on the first day needed, where they collapse before the shuffle.
     """
-    before, after = F.date_sub(F.lit(first), HISTORY_DAYS + 1), F.date_add(F.lit(last), 1)
-    clamped = lines.withColumn("date", F.least(F.greatest("date", before), after))
-    return feature_rows(daily_totals(clamped)).where(F.col("date").between(first, last))
+    start = F.date_sub(first, HISTORY_DAYS)
+    demand = F.when(F.col("date") >= start, F.col("y")).otherwise(0.0)
+    return feature_rows(sales.withColumns({"date": F.greatest("date", start), "y": demand}))
 
 
-def trailing_demand(sales: DataFrame, as_of: Column) -> DataFrame:
-    """One row per series of (`date`, `y`) sales: its `first_date`, and its demand on and before `as_of`.
-
-    `date` becomes `as_of` and `y` that day's demand; `history` lists the days before it, the most
-    recent first. Days without sales are 0. The sales need not be totalled per day.
-    """
-    aged = sales.withColumns({"as_of": as_of, "age": F.datediff(as_of, "date")})
-    on_day = [F.expr(f"sum(if(age = {age}, y, 0))") for age in range(HISTORY_DAYS + 1)]
-    trailing = aged.groupBy("as_of", *SERIES).agg(
-        F.min("date").alias("first_date"), on_day[0].alias("y"), F.array(*on_day[1:]).alias("history")
-    )
-    return trailing.withColumnRenamed("as_of", "date")
+def feature_rows_between(sales: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
+    """The feature rows from `first` to `last`. Later sales collapse on the day after, as earlier ones do before."""
+    clamped = sales.withColumn("date", F.least("date", F.date_add(F.lit(last), 1)))
+    return feature_rows_since(clamped, F.lit(first)).where(F.col("date") <= last)
 
 
-def with_full_history(trailing: DataFrame) -> DataFrame:
-    """The rows of `trailing_demand` whose series has finished warming up."""
-    return trailing.where(F.datediff("date", "first_date") >= HISTORY_DAYS)
+def next_day_history(sales: DataFrame, today: datetime.date | None) -> DataFrame:
+    """The `history` of each warmed-up series on the day after `today`, even if it stopped selling long ago."""
+    return warmed_up(history_as_of(sales, F.date_add(F.lit(today).cast("date"), 1)))
 
 
-def trailing_feature_rows(trailing: DataFrame) -> DataFrame:
-    """The feature row of each warmed-up series in a result of `trailing_demand`."""
-    history = F.col("history")
-    features = {f"lag_{days}": history[days - 1] for days in LAG_DAYS}
-    features |= {f"roll_mean_{days}": array_sum(F.slice(history, 1, days)) / days for days in MEAN_DAYS}
-    squares = F.transform(history, lambda y: (y - F.col(f"roll_mean_{HISTORY_DAYS}")) ** 2)
-    return (
-        with_full_history(trailing)
-        .withColumns(features | calendar_features(F.col("date")))
-        .withColumn(SPREAD_FEATURE, F.sqrt(array_sum(squares) / (HISTORY_DAYS - 1)))
-        .select(*FEATURE_COLUMNS)
-    )
-
-
-def demand_before_next_day(lines: DataFrame, today: datetime.date | None) -> DataFrame:
-    """`trailing_demand` of cleaned lines as of the day after `today`, for series that stopped selling too."""
-    return trailing_demand(lines.withColumn("y", units()), F.date_add(F.lit(today).cast("date"), 1))
-
-
-def next_day_rows(lines: DataFrame, today: datetime.date | None) -> DataFrame:
-    """The features of the day after `today`, which has no label yet, for each warmed-up series."""
-    rows = trailing_feature_rows(demand_before_next_day(lines, today))
-    return rows.select(*SERIES_DAY, *CALENDAR_FEATURES, *HISTORY_FEATURES)
+def next_day_rows(sales: DataFrame, today: datetime.date | None) -> DataFrame:
+    """The features of the day after `today`, which has no label yet."""
+    return as_feature_rows(next_day_history(sales, today)).drop("y")
 
 
 def features_as_known(raw: DataFrame) -> DataFrame:
@@ -104,14 +60,18 @@ def features_as_known(raw: DataFrame) -> DataFrame:
     Each day of sale is totalled as it was known one to seven mornings later. A row then takes
     the total known after k mornings from the day k days back, so no join over time is needed.
     """
-    week = range(1, 8)
-    delay = F.datediff(load_day(), "date")
-    totals = [F.sum(F.when(delay < days, units()).otherwise(0.0)).alias(f"after_{days}") for days in week]
-    dense = fill_missing_days(daily_totals(clean_order_lines(raw, "loaded_at"), *totals))
-    known = {f"known_lag_{days}": F.lag(f"after_{days}", days).over(along_series()) for days in week}
-    rows = with_history_features(dense).withColumns(known).where(_WARMED_UP)
-    known_mean = (reduce(add, map(F.col, known)) / len(week)).alias("known_roll_mean_7")
-    return rows.select(*SERIES_DAY, "lag_1", "lag_7", "roll_mean_7", "known_lag_1", "known_lag_7", known_mean)
+    week, series = range(1, 8), along_series()
+    sales = sales_of(raw, F.datediff(load_day(), "date").alias("delay"))
+    dense = fill_missing_days(daily_totals(sales, *(F.expr(f"sum(if(delay < {k}, y, 0)) as after_{k}") for k in week)))
+    known = {f"known_lag_{k}": F.lag(f"after_{k}", k).over(series) for k in week}
+    final = {
+        "lag_1": F.lag("y", 1).over(series),
+        "lag_7": F.lag("y", 7).over(series),
+        "roll_mean_7": F.sum("y").over(series.rowsBetween(-7, -1)) / 7,
+    }
+    rows = dense.withColumns({**final, **known, "day_no": F.row_number().over(series)})
+    known_mean = (reduce(add, map(F.col, known)) / 7).alias("known_roll_mean_7")
+    return rows.where(f"day_no > {HISTORY_DAYS}").select(*SERIES_DAY, *final, "known_lag_1", "known_lag_7", known_mean)
 
 
 def any_differs(pairs: dict[str, Column]) -> Column:

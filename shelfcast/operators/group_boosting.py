@@ -5,7 +5,7 @@ Groups that are counted to be small are fitted side by side, each inside one tas
 group gets a cluster-wide fit of its own.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +44,7 @@ def _score_across_cluster(rows: DataFrame, n_groups: int, settings: BoostingSett
         fitted = fit_boosted_trees(own.where("trains"), settings)
         fitted.score(own.where("not trains")).write.parquet(f"{folder}/scored/group_no={number}")
 
-    concurrently(spark, score, range(n_groups))
+    concurrently(spark, *(partial(score, number) for number in range(n_groups)))
     return spark.read.parquet(f"{folder}/scored")
 
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import accuracy
 from shelfcast.functions.parsing import finite
+from shelfcast.operators.cleaning import last_sale_date
 from shelfcast.operators.joins import salted_join
+from shelfcast.operators.series import daily_totals, sales_of
 from shelfcast.schema import SERIES, SERIES_DAY
 
 _NUMBERS = ["y_pred", "y_lo", "y_hi"]
@@ -37,6 +39,13 @@ def with_actuals(usable: DataFrame, daily: DataFrame, last_sale: datetime.date |
     return matched.select(*usable.columns, F.coalesce("y", F.lit(0.0)).alias("y_true"))
 
 
+def match_with_sales(log: DataFrame, raw: DataFrame) -> DataFrame:
+    """`with_actuals` from a forecast log and raw order lines. Sales before the first day forecast are never totalled."""
+    first_forecast = log.agg(F.min("date")).first()[0]
+    daily = daily_totals(sales_of(raw).where(F.col("date") >= first_forecast))
+    return with_actuals(usable_forecasts(log), daily, last_sale_date(raw))
+
+
 def outcomes(matched: DataFrame) -> DataFrame:
     """Per forecast of `with_actuals`: its error, and whether its interval held."""
     verdict = accuracy.residual().alias("abs_error"), accuracy.in_interval().alias("covered")

@@ -50,7 +50,10 @@ def salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str = "in
     """
     task_rows = limit_of(rows.sparkSession, TASK_ROWS)
     salts = rows.groupBy(*on).agg(F.ceil(F.count("*") / task_rows).alias("_salts"))
-    hot = F.broadcast(checkpoint(salts.where("_salts > 1").orderBy(F.desc("_salts")).limit(_HOT_KEYS)))
+    hot = checkpoint(salts.where("_salts > 1").orderBy(F.desc("_salts")).limit(_HOT_KEYS))
+    if hot.isEmpty():
+        return rows.join(table, on, how)
+    hot = F.broadcast(hot)
     n_salts = F.coalesce("_salts", F.lit(1))
     # The salt ignores row order, so a retried task deals alike; the partition id parts exact copies.
     salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), n_salts)

@@ -1,9 +1,9 @@
 """Exact quantiles of groups of any size.
 
-Spark's `percentile` gathers a group's distinct values in one task. Here a wanted rank is
-cornered with histograms instead: count the values per cell, keep the cell that holds the rank,
-and split it again until its values are few enough to sort. Only counts are shuffled on the way,
-and every task handles a bounded number of cells.
+Spark's `percentile` gathers a group's distinct values in one task, however many there are.
+Here groups are sorted in a task only once they are all counted to be small. Otherwise a wanted
+rank is cornered with histograms: count the values per cell, keep the cell that holds the rank,
+and split it again until its values are few enough to sort. Only counts are shuffled on the way.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -51,17 +51,28 @@ def order_statistics(
     Nulls are left out. `rows` is read several times, so checkpoint it if it is costly to compute.
     """
     task_rows = limit_of(rows.sparkSession, TASK_ROWS)
-    values = rows.select(*by, value.alias("value")).where("value is not null").withColumn("magnitude", _magnitude())
+    values = rows.select(*by, value.alias("value")).where("value is not null")
+    wanted = F.array_distinct(F.array(*ranks(F.col("n"))))
+    if rows.groupBy(*by).count().where(f"count > {task_rows}").isEmpty():
+        return _by_sorting(values, wanted, by)
+    return _by_narrowing(values, wanted, by, task_rows)
 
-    few_left = rows.count() <= task_rows
-    cells = _count_cells(values, by, F.col("value" if few_left else "magnitude"))
-    cells = cells.withColumn("n", F.sum("size").over(Window.partitionBy(*by)))
-    cells = cells.withColumn("rank", F.explode(F.array_distinct(F.array(*ranks(F.col("n"))))))
-    found = _holding_rank(cells.withColumn("offset", F.col("rank")))
 
+def _by_sorting(values: DataFrame, wanted: Column, by: Sequence[str]) -> DataFrame:
+    groups = values.groupBy(*by).agg(F.expr("count(*) as n"), F.expr("sort_array(collect_list(value)) as sorted"))
+    ranked = "map_from_arrays(ranks, transform(ranks, rank -> get(sorted, cast(rank as int)))) as ranked"
+    return groups.where("n > 0").withColumn("ranks", wanted).selectExpr(*by, "n", ranked)
+
+
+def _by_narrowing(values: DataFrame, wanted: Column, by: Sequence[str], task_rows: int) -> DataFrame:
+    values = values.withColumn("magnitude", _magnitude())
+    cells = _count_cells(values, by, F.col("magnitude")).withColumn("n", F.sum("size").over(Window.partitionBy(*by)))
+    found = _holding_rank(cells.withColumn("rank", F.explode(wanted)).withColumn("offset", F.col("rank")))
+
+    few_left = False
     while not few_left:
         brackets = sized(found)
-        few_left = brackets.rows.where((F.col("size") > task_rows) & (F.col("low") < F.col("high"))).isEmpty()
+        few_left = brackets.rows.where(f"size > {task_rows} and low < high").isEmpty()
         inside = lookup(values, brackets, [*by, "magnitude"]).where("value between low and high")
         cell = F.col("value") if few_left else _slice()
         found = _holding_rank(_count_cells(inside, [*by, "n", "rank", "offset"], cell))

@@ -15,7 +15,7 @@ from shelfcast.operators.conformal import (
     nominal_level,
     with_interval,
 )
-from shelfcast.operators.joins import lookup, salted_join, sized
+from shelfcast.operators.joins import lookup, sized
 from shelfcast.operators.quantiles import quantiles
 from shelfcast.schema import PREDICTION_COLUMNS, SERIES, SERIES_DAY, SPREAD_FEATURE
 from shelfcast.session import checkpoint
@@ -76,7 +76,8 @@ def store_half_widths(predictions: DataFrame, alpha: float = ALPHA, min_rows: in
 
 def scaled_intervals(predictions: DataFrame, features: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """Each run's later rows, with an interval in proportion to `scale`: 1 plus the series' recent spread."""
-    spreads = salted_join(predictions, features.select(*SERIES_DAY, SPREAD_FEATURE), SERIES_DAY, "left")
+    # No key of this join can be hot: it has one feature row, and one prediction per run.
+    spreads = predictions.join(features.select(*SERIES_DAY, SPREAD_FEATURE), SERIES_DAY, "left")
     columns = [*RUN, *SERIES_DAY, "y_true", "y_pred"]
     scale = 1 + F.coalesce(F.abs(SPREAD_FEATURE), F.lit(0.0))
     cal, test = split_runs_in_half(checkpoint(spreads.select(*columns, scale.alias("scale"))))

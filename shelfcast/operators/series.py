@@ -18,19 +18,19 @@ def along_series() -> WindowSpec:
     return Window.partitionBy(*SERIES).orderBy("date")
 
 
-def units() -> Column:
-    """The quantity of a cleaned line, with unreadable ones as 0."""
-    return F.coalesce("qty", F.lit(0.0))
+def sales_of(raw: DataFrame, *carry: Column | str) -> DataFrame:
+    """Cleaned order lines with `y`, the units sold, which is 0 where the quantity is unreadable."""
+    return clean_order_lines(raw, *carry).withColumn("y", F.coalesce("qty", F.lit(0.0))).drop("qty")
 
 
-def daily_totals(lines: DataFrame, *aggregates: Column) -> DataFrame:
-    """`y`, the units sold, and any further `aggregates` of cleaned lines per day and series."""
-    return lines.groupBy(*SERIES_DAY).agg(F.sum(units()).alias("y"), *aggregates)
+def daily_totals(sales: DataFrame, *aggregates: Column) -> DataFrame:
+    """The total `y` and any further `aggregates` of sales, per day and series."""
+    return sales.groupBy(*SERIES_DAY).agg(F.sum("y").alias("y"), *aggregates)
 
 
 def daily_demand(raw: DataFrame) -> DataFrame:
     """Raw order lines cleaned and totalled per day and series."""
-    return daily_totals(clean_order_lines(raw))
+    return daily_totals(sales_of(raw))
 
 
 def series_bounds(daily: DataFrame) -> DataFrame:
@@ -61,9 +61,9 @@ def fill_missing_days(daily: DataFrame) -> DataFrame:
     return days.select(*SERIES_DAY, *values, filled.alias("filled"))
 
 
-def weekly_totals(lines: DataFrame) -> DataFrame:
-    """Weekly demand of cleaned lines per store, per item and overall, with the change from the week before."""
-    series_weeks = lines.groupBy(week_start(F.col("date")).alias("week_start"), *SERIES).agg(F.sum(units()).alias("y"))
+def weekly_totals(sales: DataFrame) -> DataFrame:
+    """Weekly demand per store, per item and overall, with the change from the week before."""
+    series_weeks = sales.groupBy(week_start(F.col("date")).alias("week_start"), *SERIES).agg(F.sum("y").alias("y"))
     levels = [F.col("store_id").alias("store"), F.col("item_id").alias("item"), F.lit("ALL").alias("all")]
     totals = (
         series_weeks.unpivot(["week_start", "y"], levels, "level", "id")

@@ -6,12 +6,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.cleaning import clean_order_lines, last_sale_date
+from shelfcast.operators.cleaning import last_sale_date
 from shelfcast.operators.conformal import ALPHA, half_width
 from shelfcast.operators.dataset import model_inputs, prepare_dataset
 from shelfcast.operators.features import next_day_rows
 from shelfcast.operators.joins import Sized
 from shelfcast.operators.requests import OK, distinct_requests, pack_requests, parse_named, refused_requests
+from shelfcast.operators.series import sales_of
 from shelfcast.operators.splitting import CAL
 from shelfcast.operators.trees import TreeModel
 from shelfcast.plans.training import Forecaster
@@ -74,5 +75,5 @@ def forecast_next_day(raw: DataFrame, forecaster: Forecaster, location: str) ->
     output = Output(raw.sparkSession, location)
     today = last_sale_date(raw)
     dates = {(today + datetime.timedelta(1)).isoformat()} if today else set()
-    output.replace(FORECASTS, forecaster.forecast(next_day_rows(clean_order_lines(raw), today)), dates)
+    output.replace(FORECASTS, forecaster.forecast(next_day_rows(sales_of(raw), today)), dates)
     return output.commit().read(FORECASTS, dates)

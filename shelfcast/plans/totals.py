@@ -1,65 +1,97 @@
-"""The stored table of daily totals, kept current load by load."""
+"""The stored table of daily totals, kept current load by load.
+
+A load is all lines with one `loaded_at`. Loads become visible whole and in order, so a single
+point in time, committed with the table, records which of them have been applied.
+"""
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.cleaning import clean_order_lines, last_load_day, load_day
-from shelfcast.operators.series import daily_totals
+from shelfcast.operators.cleaning import load_day
+from shelfcast.operators.series import daily_totals, sales_of
 from shelfcast.schema import SERIES_DAY, SERIES_DAY_SCHEMA
+from shelfcast.session import checkpoint
 from shelfcast.sources.outputs import BY_WEEK, Output, Table
 
 # Late lines scatter every load over the past weeks, so finer partitions would save no rewriting.
 DAILY_TOTALS = Table(
     "daily_totals", f"{SERIES_DAY_SCHEMA}, y double, n_lines bigint, last_load_day date", SERIES_DAY, BY_WEEK
 )
-# The note that records the last load day applied.
-LOADED_THROUGH = "loaded_through"
 
 
 def totals_of(raw: DataFrame) -> DataFrame:
     """Raw order lines as rows of `DAILY_TOTALS`."""
-    lines = clean_order_lines(raw, "loaded_at")
-    return daily_totals(lines, F.count("*").alias("n_lines"), F.max(load_day()).alias("last_load_day"))
+    sales = sales_of(raw, "loaded_at")
+    return daily_totals(sales, F.count("*").alias("n_lines"), F.max("loaded_at").cast("date").alias("last_load_day"))
 
 
-def add_totals(output: Output, totals: DataFrame) -> set[str]:
+def add_totals(output: Output, totals: DataFrame, weeks: set[str] | None = None) -> set[str]:
     """Add `totals` to the stored ones, without committing, and name the weeks that changed."""
 
     def summed(stored: DataFrame, new: DataFrame) -> DataFrame:
         sums = F.sum("y").alias("y"), F.sum("n_lines").alias("n_lines"), F.max("last_load_day").alias("last_load_day")
         return stored.unionByName(new).groupBy(*SERIES_DAY).agg(*sums)
 
-    return output.merge(DAILY_TOTALS, totals, summed)
+    return output.merge(DAILY_TOTALS, totals, summed, weeks)
+
+
+def end_of_loads(raw: DataFrame) -> datetime.datetime | None:
+    """The moment just after the latest load, or `None` for an empty table."""
+    latest = raw.agg(F.max("loaded_at").cast("timestamp_ntz")).first()[0]
+    return latest and latest + datetime.timedelta.resolution
+
+
+def start_of_last_days(end: datetime.datetime, days: int) -> datetime.datetime:
+    """The midnight that opens the last `days` calendar days before `end`; the last of them may be incomplete."""
+    last_day = (end - datetime.timedelta.resolution).date()
+    return datetime.datetime.combine(last_day - datetime.timedelta(days - 1), datetime.time())
 
 
-def pending_loads(raw: DataFrame, output: Output, through: datetime.date | None) -> DataFrame | None:
-    """The lines loaded up to the day `through` that `output` has not seen, or `None` if it is that far."""
-    applied = output.notes.get(LOADED_THROUGH)
-    if through is None or (applied and through.isoformat() <= applied):
-        return None
-    pending = raw.where(F.col("loaded_at") < F.date_add(F.lit(through), 1))
-    return pending.where(F.col("loaded_at") >= F.date_add(F.lit(applied), 1)) if applied else pending
+def applied_until(output: Output) -> datetime.datetime:
+    """The moment before which all loads are in the totals."""
+    return datetime.datetime.fromisoformat(output.notes.get("applied_until", datetime.datetime.min.isoformat()))
 
 
-def merge_loads(raw: DataFrame, location: str, through: datetime.date) -> Output:
-    """Merge the loads up to the day `through`, which must be complete, into the totals as one batch.
+def stage_loads(output: Output, raw: DataFrame, until: datetime.datetime | None) -> bool:
+    """Add the loads before `until` that the totals lack, without committing; false if they were that far already."""
+    if until is None or until <= applied_until(output):
+        return False
+    add_totals(output, totals_of(raw.where(_loaded_between(applied_until(output), until))))
+    output.notes["applied_until"] = until.isoformat()
+    return True
 
-    The totals and the record of the day are committed together, so a stop at any point neither
-    loses nor doubles a load.
+
+def merge_loads(raw: DataFrame, location: str, until: datetime.datetime | None = None) -> Output:
+    """Merge the loads before `until`, by default all, into the totals as one batch.
+
+    A stop at any point neither loses nor doubles a load, and a second run changes nothing.
     """
     output = Output(raw.sparkSession, location)
-    pending = pending_loads(raw, output, through)
-    if pending is None:
-        return output
-    add_totals(output, totals_of(pending))
-    return output.commit(**{LOADED_THROUGH: through.isoformat()})
+    return output.commit() if stage_loads(output, raw, until or end_of_loads(raw)) else output
 
 
 def merge_day_by_day(raw: DataFrame, location: str, days: int = 7) -> Output:
-    """Bring the totals up to date: each of the last `days` load days as a batch, and all before as one."""
-    last = last_load_day(raw)
-    for days_back in range(days, -1, -1) if last else ():
-        merge_loads(raw, location, last - datetime.timedelta(days_back))
-    return Output(raw.sparkSession, location)
+    """Bring the totals up to date: each of the last `days` load days as a batch, and all before as one.
+
+    The raw lines of those days are read and totalled once for all their batches.
+    """
+    end = end_of_loads(raw)
+    if end is None:
+        return Output(raw.sparkSession, location)
+    output = merge_loads(raw, location, start_of_last_days(end, days))
+    sales = sales_of(raw.where(_loaded_between(applied_until(output), end)), load_day().alias("last_load_day"))
+    totals = sales.groupBy(*SERIES_DAY, "last_load_day").agg(F.sum("y").alias("y"), F.count("*").alias("n_lines"))
+    totals = checkpoint(totals)
+    batches = totals.groupBy("last_load_day").agg(F.collect_set(BY_WEEK.value().cast("string")))
+    for day, weeks in sorted(batches.collect()):
+        add_totals(output, totals.where(F.col("last_load_day") == day), set(weeks))
+        next_midnight = datetime.datetime.combine(day + datetime.timedelta(1), datetime.time())
+        output.commit(applied_until=min(next_midnight, end).isoformat())
+    return output
+
+
+def _loaded_between(start: datetime.datetime, end: datetime.datetime) -> Column:
+    since, until = (F.lit(moment.isoformat()).cast("timestamp_ntz") for moment in (start, end))
+    return (F.col("loaded_at") >= since) & (F.col("loaded_at") < until)

@@ -4,3 +4,22 @@ Queries that publish something do so in a fresh folder under `spark.checkpoint.d
 jobs in `shelfcast.plans` and `shelfcast.streaming` to choose the location. The `*_sql` modules
 state the same results in DuckDB's SQL, for the tests to compare with.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of this package's modules."""
+    topics = [module.name for module in pkgutil.iter_modules(__path__, f"{__name__}.")]
+    return {
+        name: query
+        for topic in topics
+        if not topic.endswith("_sql")
+        for name, query in vars(importlib.import_module(topic)).items()
+        if inspect.isfunction(query) and query.__module__ == topic and not name.startswith("_")
+    }

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import evaluation, issued
-from shelfcast.operators.cleaning import last_sale_date
 from shelfcast.operators.run_metrics import run_history
-from shelfcast.operators.series import daily_demand
 from shelfcast.operators.splitting import date_split
 from shelfcast.plans.forecast_book import CURRENT, update_current_forecasts
 from shelfcast.session import scratch_folder
@@ -52,8 +50,7 @@ def latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match issued forecasts with the demand that followed, and report their quality by days ahead."""
     raw, log = read_input(spark, data_dir, "raw_demand"), read_input(spark, data_dir, "forecast_log")
-    matched = issued.with_actuals(issued.usable_forecasts(log), daily_demand(raw), last_sale_date(raw))
-    return issued.accuracy_by_horizon(matched)
+    return issued.accuracy_by_horizon(issued.match_with_sales(log, raw))
 
 
 def safety_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,12 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import features, profiling
-from shelfcast.operators.cleaning import clean_order_lines, last_load_day, last_sale_date
+from shelfcast.operators.cleaning import last_sale_date
 from shelfcast.operators.dataset import sample_series
+from shelfcast.operators.history import daily_history, with_history_features
+from shelfcast.operators.series import sales_of
 from shelfcast.plans import exports, feature_table
-from shelfcast.queries.demand import dense_daily_series
+from shelfcast.plans.totals import end_of_loads, start_of_last_days
 from shelfcast.session import scratch_folder
 from shelfcast.sources.inputs import read_feature_history, read_input
 from shelfcast.sources.outputs import Output
@@ -22,15 +24,15 @@ def features_demand_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags and trailing statistics for every day of every series, the warm-up days of new items included."""
-    return features.with_history_features(dense_daily_series(spark, data_dir)).drop("filled")
+    return with_history_features(daily_history(sales_of(read_input(spark, data_dir, "raw_demand"))))
 
 
 def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a week-old feature table up to date, and list the rows that were inserted or changed."""
     raw, location = read_input(spark, data_dir, "raw_demand"), scratch_folder(spark, "features")
-    if last := last_load_day(raw):
-        feature_table.refresh_features(raw, location, last - datetime.timedelta(weeks=1))
-    return feature_table.refresh_features(raw, location, last).read(feature_table.FEATURE_CHANGES)
+    if end := end_of_loads(raw):
+        feature_table.refresh_features(raw, location, start_of_last_days(end, 7))
+    return feature_table.refresh_features(raw, location, end).read(feature_table.FEATURE_CHANGES)
 
 
 def backfill_feature_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +53,7 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tomorrow's feature row for every series with enough history, ready for scoring."""
     raw = read_input(spark, data_dir, "raw_demand")
-    return features.next_day_rows(clean_order_lines(raw), last_sale_date(raw))
+    return features.next_day_rows(sales_of(raw), last_sale_date(raw))
 
 
 def feature_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:

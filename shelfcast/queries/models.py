@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import forecasting, inspection
-from shelfcast.operators.cleaning import clean_order_lines, last_sale_date
+from shelfcast.operators.cleaning import last_sale_date
 from shelfcast.operators.dataset import prepare_dataset
 from shelfcast.operators.encoding import id_codes
-from shelfcast.operators.features import demand_before_next_day
+from shelfcast.operators.features import next_day_history
 from shelfcast.operators.joins import sized
+from shelfcast.operators.series import sales_of
 from shelfcast.operators.trees import load_models, serving_model
 from shelfcast.plans import scoring
 from shelfcast.session import scratch_folder
@@ -31,8 +32,8 @@ def batch_forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast 14 days ahead with the one-day model, by feeding each day's forecast back into the lags."""
     model, raw = serving_model(read_input(spark, data_dir, "model_trees")), read_input(spark, data_dir, "raw_demand")
-    trailing = demand_before_next_day(clean_order_lines(raw), last_sale_date(raw))
-    return forecasting.recursive_forecast(trailing, model, sized(id_codes(read_feature_history(spark, data_dir))))
+    histories = next_day_history(sales_of(raw), last_sale_date(raw))
+    return forecasting.recursive_forecast(histories, model, sized(id_codes(read_feature_history(spark, data_dir))))
 
 
 def saved_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,18 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# The most rows of one group that a single task may be given.
 TASK_ROWS = "spark.shelfcast.taskRows"
+# The largest measured table that is broadcast.
 BROADCAST_BYTES = "spark.shelfcast.broadcastBytes"
+# How many independent Spark jobs run side by side.
 CONCURRENT_JOBS = "spark.shelfcast.concurrentJobs"
 
 _LIMITS = {TASK_ROWS: 250_000, BROADCAST_BYTES: 64 * 2**20, CONCURRENT_JOBS: 6}
@@ -20,6 +24,9 @@ _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A few compressed bytes can stand for much work: JSON to parse, or hundreds of files to write.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     # Recording the call site of every column operation triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -72,8 +79,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def concurrently[T, R](spark: SparkSession, job: Callable[[T], R], arguments: Iterable[T]) -> list[R]:
-    """Run independent Spark jobs side by side, so that the waits of one are filled by the others."""
+def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+    """The results of independent Spark jobs, run side by side so that the waits of one are filled by the others."""
+    shared_folder(spark)
     with ThreadPoolExecutor(limit_of(spark, CONCURRENT_JOBS)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), argument) for argument in arguments]
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

@@ -1,7 +1,7 @@
 """Output folders whose tables change together or not at all.
 
-Overwriting in place deletes the old files before the new ones are complete. Here every write
-is an ordinary Spark write to a new sub-folder, and a small commit file then lists the folders
+Spark's overwrite deletes the old files before the new ones are complete. Here every write is
+an ordinary Spark write to a new sub-folder, and a small commit file then lists the folders
 that are current:
 
     <output>/<table>/write=<id>/[<partition>=<value>/]part-*.parquet
@@ -16,21 +16,24 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.functions.dates import week_start
 from shelfcast.session import checkpoint
 from shelfcast.sources import files
 
-# Standard CSV that reads back exactly what was written.
+# Standard CSV that reads back exactly what was written, empty text included.
 _FORMAT_OPTIONS = {
     "csv": {
         "header": "true",
         "escape": '"',
         "multiLine": "true",
         "lineSep": "\n",
+        "nullValue": "\0",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     }
@@ -65,17 +68,20 @@ class Table:
     partitioning: Partitioning | None = None
     format: str = "parquet"
 
-    def partitions_of(self, rows: DataFrame) -> set[str] | None:
-        """The partitions, as ISO dates, that `rows` belong to; `None` if the table has none."""
-        if not self.partitioning:
-            return None
-        return {row[0] for row in rows.select(self.partitioning.value().cast("string")).distinct().collect()}
+    @cached_property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).fieldNames()
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions, as ISO dates, that `rows` belong to. The calendar bounds their number."""
+        return {row[0].isoformat() for row in rows.select(self.partitioning.value()).distinct().collect()}
 
 
 class Output:
     """An output folder as of its last commit, plus this object's own uncommitted writes.
 
     `notes` holds small facts that are committed with the tables, such as the last batch applied.
+    Different tables may be written from different threads.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -107,42 +113,68 @@ class Output:
         """The plain folders that make up `table`, for tools that read the files themselves."""
         return [f"{self.path}/{table.name}/{folder}" for folder in self._folders.get(table.name, [])]
 
+    def current_folders(self) -> dict[str, list[str]]:
+        """The `folders` of every table and document, by name."""
+        return {name: [f"{self.path}/{name}/{folder}" for folder in own] for name, own in self._folders.items()}
+
+    def superseded_folders(self) -> list[str]:
+        """The writes of which nothing is current. Their owner may remove them while no job is running."""
+        in_use = {(name, folder.partition("/")[0]) for name, own in self._folders.items() for folder in own}
+        return [
+            f"{self.path}/{name}/{write}"
+            for name in self._folders
+            for write in files.list_names(self.spark, f"{self.path}/{name}")
+            if (name, write) not in in_use
+        ]
+
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """All of `table` or some of its partitions; no rows if it was never written."""
-        wanted = [path for path in self.folders(table) if partitions is None or _partition_in(path) in partitions]
-        empty = self._empty(table)
-        if not wanted:
-            return empty
-        reader = self.spark.read.schema(empty.schema).options(**_FORMAT_OPTIONS.get(table.format, {}))
-        return reader.load(wanted, table.format, basePath=f"{self.path}/{table.name}").selectExpr(*empty.columns)
+        folders = self._folders.get(table.name, [])
+        return self._load(table, [own for own in folders if partitions is None or _partition_in(own) in partitions])
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Put `rows` in place of the whole table, or in place of the `partitions` they belong to."""
-        earlier = [] if partitions is None else self._folders.get(table.name, [])
-        kept = [folder for folder in earlier if _partition_in(folder) not in partitions]
-        self._folders[table.name] = kept + (self._write(table, rows) if partitions is None or partitions else [])
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add `rows` to the table."""
-        self._folders[table.name] = self._folders.get(table.name, []) + self._write(table, rows)
+        if partitions is None:
+            self._folders[table.name] = self._write(table, rows)
+        elif partitions:
+            self.append(table, rows, replacing=partitions)
+
+    def append(self, table: Table, rows: DataFrame, replacing: Collection[str] = ()) -> None:
+        """Add `rows` to the table, and drop what the partitions in `replacing` held before."""
+        kept = [folder for folder in self._folders.get(table.name, []) if _partition_in(folder) not in replacing]
+        self._folders[table.name] = kept + self._write(table, rows)
         appends = Counter(map(_partition_in, self._folders[table.name]))
         if crowded := {partition for partition, count in appends.items() if count > _APPENDS_PER_PARTITION}:
             self.replace(table, self.read(table, crowded), crowded)
 
-    def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> set[str]:
-        """Rewrite the partitions that `rows` touch as `combine(stored, rows)`, and name them."""
-        if not self.has(table):
-            self.replace(table, rows)
+    def merge(
+        self,
+        table: Table,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        partitions: set[str] | None = None,
+    ) -> set[str]:
+        """Rewrite the partitions that `rows` touch as `combine(stored, rows)`, and name them.
+
+        A caller who knows the only `partitions` in which `rows` can meet stored keys saves
+        looking for them, and has the rows of all other partitions simply appended.
+        """
+        if not self.has(table) or not table.partitioning:
+            self.replace(table, combine(self.read(table), rows) if self.has(table) else rows)
             return self.partitions(table)
-        rows = checkpoint(rows)
-        touched = table.partitions_of(rows)
-        self.replace(table, combine(self.read(table, touched), rows), touched)
-        return touched or set()
+        if partitions is None:
+            rows = checkpoint(rows)
+            partitions = table.partitions_of(rows)
+        self.append(table, combine(self.read(table, partitions), rows), replacing=partitions)
+        return partitions
 
-    def upsert(self, table: Table, rows: DataFrame) -> set[str]:
-        """Insert `rows`, which hold each key once, replacing stored rows with the same key."""
-        rows = rows.selectExpr(*self._empty(table).columns)
-        return self.merge(table, rows, lambda stored, new: stored.join(new, [*table.key], "anti").unionByName(new))
+    def upsert(self, table: Table, rows: DataFrame, partitions: set[str] | None = None) -> set[str]:
+        """`merge` rows that hold each key once, in place of stored rows with the same key."""
+
+        def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.join(new, [*table.key], "anti").unionByName(new)
+
+        return self.merge(table, rows.selectExpr(*table.columns), newest, partitions)
 
     def write_document(self, name: str, document: dict) -> None:
         """Put one JSON document in place of the earlier one of that name."""
@@ -155,14 +187,18 @@ class Output:
             raise FileNotFoundError(f"{self.path} holds no {name}.")
         return json.loads(files.read_text(self.spark, f"{self.path}/{name}/{self._folders[name][0]}/{name}.json"))
 
-    def _empty(self, table: Table) -> DataFrame:
-        return self.spark.range(1).select(F.inline(F.lit(None).cast(f"array<struct<{table.schema}>>"))).limit(0)
+    def _load(self, table: Table, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, table.schema)
+        base = f"{self.path}/{table.name}"
+        reader = self.spark.read.schema(table.schema).options(basePath=base, **_FORMAT_OPTIONS.get(table.format, {}))
+        return reader.load([f"{base}/{folder}" for folder in folders], table.format).selectExpr(*table.columns)
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder = _new_folder()
         target = f"{self.path}/{table.name}/{folder}"
         options = _FORMAT_OPTIONS.get(table.format, {})
-        rows = rows.selectExpr(*self._empty(table).columns)
+        rows = rows.selectExpr(*table.columns)
         if not table.partitioning:
             rows.write.save(target, table.format, **options)
             return [folder]
@@ -173,6 +209,11 @@ class Output:
         return [f"{folder}/{name}" for name in files.list_names(self.spark, target)]
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    return spark.sql(f"select inline(cast(null as array<struct<{schema}>>)) limit 0")
+
+
 def _new_folder() -> str:
     return f"write={uuid.uuid4()}"
 

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.operators.cleaning import clean_order_lines
-from shelfcast.operators.features import trailing_demand, trailing_feature_rows
+from shelfcast.operators.features import as_feature_rows
+from shelfcast.operators.history import history_as_of, warmed_up
 from shelfcast.operators.joins import lookup
-from shelfcast.operators.series import daily_demand, units
+from shelfcast.operators.series import daily_demand, sales_of
 from shelfcast.plans.ingest import stage_load
 from shelfcast.plans.totals import add_totals, totals_of
 from shelfcast.schema import FEATURE_SCHEMA, SERIES, SERIES_DAY, SERIES_DAY_SCHEMA
-from shelfcast.session import checkpoint
+from shelfcast.session import checkpoint, concurrently
 from shelfcast.sources.outputs import BY_WEEK, Output, Table
 from shelfcast.streaming.sink import maintain
 
@@ -51,9 +51,9 @@ def add_deliveries(output: Output, deliveries: DataFrame) -> None:
     would leave rounding residue, the more so the wilder the quantity that it got wrong.
     """
     load = stage_load(output, deliveries)
-    lines = clean_order_lines(load.added, "file_name")
-    shares = checkpoint(lines.groupBy("file_name", *SERIES_DAY).agg(F.sum(units()).alias("y"), F.count("*").alias("n_lines")))
-    weeks = FILE_TOTALS.partitions_of(shares.select("date").union(clean_order_lines(load.withdrawn).select("date")))
+    per_file = sales_of(load.added, "file_name").groupBy("file_name", *SERIES_DAY)
+    shares = checkpoint(per_file.agg(F.sum("y").alias("y"), F.count("*").alias("n_lines")))
+    weeks = FILE_TOTALS.partitions_of(shares.select("date").union(sales_of(load.withdrawn).select("date")))
 
     standing = lookup(output.read(TOTALS_PER_FILE, weeks), load.files, ["file_name"], "anti")
     output.replace(TOTALS_PER_FILE, standing.unionByName(shares), weeks)
@@ -66,9 +66,12 @@ def advance_series(output: Output, raw: DataFrame) -> None:
     new_sales = checkpoint(daily_demand(raw))
     known = output.read(SERIES_STATE).join(new_sales, SERIES, "semi")
     sales = _as_sales(known).unionByName(new_sales).withColumn("last", F.max("date").over(Window.partitionBy(*SERIES)))
-    advanced = checkpoint(trailing_demand(sales, F.col("last")))
-    output.upsert(SERIES_STATE, advanced)
-    output.upsert(LATEST_FEATURES, trailing_feature_rows(advanced))
+    advanced = checkpoint(history_as_of(sales, F.col("last")))
+    concurrently(
+        output.spark,
+        lambda: output.upsert(SERIES_STATE, advanced),
+        lambda: output.upsert(LATEST_FEATURES, as_feature_rows(warmed_up(advanced))),
+    )
 
 
 def _as_sales(state: DataFrame) -> DataFrame:
