@@ -10,17 +10,24 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 
 def file_lines(content: Column) -> Column:
-    """The lines of a file with LF or CRLF line ends, without a leading byte-order mark."""
-    text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
-    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    """The lines of a file with LF or CRLF line ends."""
+    return F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
-def record_fields(line: Column) -> Column:
-    """The unquoted fields of one line, or null if it has a stray or unclosed quote."""
+def first_line(content: Column) -> Column:
+    """A file's first line, without a leading byte-order mark. The rest of the file is not looked at."""
+    line_end = F.instr(content, "\n")
+    line = F.when(line_end > 0, F.left(content, line_end)).otherwise(content)
+    return F.regexp_replace(line, rf"\A{_BYTE_ORDER_MARK}|\r?\n", "")
+
+
+def split_fields(line: Column) -> Column:
+    """The fields of one line, still in their quotes, or null if it has a stray or unclosed quote."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), F.transform(fields, _unquoted))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), fields)
 
 
-def _unquoted(field: Column) -> Column:
+def unquoted(field: Column) -> Column:
+    """The text of one of the `split_fields`."""
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -29,14 +29,12 @@ def trimmed(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether `text` is null or only white space."""
-    return text.isNull() | (trimmed(text) == "")
+    return text.isNull() | (~_has_visible_ends(text) & (trimmed(text) == ""))
 
 
 def series_id(text: Column) -> Column:
     """A store or item id: trimmed, or `UNKNOWN` if blank. Case and inner spaces are kept."""
-    # Most ids start and end with a visible ASCII character, which is far cheaper to see than to trim.
-    first, last = (F.substring(text.cast("binary"), place, 1).between(b"!", b"~") for place in (1, -1))
-    return F.when(first & last, text).when(is_blank(text), UNKNOWN_ID).otherwise(trimmed(text))
+    return F.when(_has_visible_ends(text), text).when(trimmed(text) != "", trimmed(text)).otherwise(UNKNOWN_ID)
 
 
 def finite(number: Column) -> Column:
@@ -65,3 +63,9 @@ def sale_date(text: Column) -> Column:
     year, month_and_day = F.substring_index(text, "/", -1), F.substring_index(text, "/", 2)
     reordered = F.concat_ws("-", year, F.replace(month_and_day, F.lit("/"), F.lit("-")))
     return F.when(~text.contains("/"), iso_date(text)).when(text.rlike(_MONTH_DAY_YEAR), reordered.try_cast("date"))
+
+
+def _has_visible_ends(text: Column) -> Column:
+    """Most ids start and end with a visible ASCII character, which is far cheaper to see than to trim."""
+    first, last = (F.substring(text.cast("binary"), place, 1).between(b"!", b"~") for place in (1, -1))
+    return first & last

@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, FractionalType, NumericType, TimestampNTZType, TimestampType
 
@@ -58,6 +58,14 @@ def load_quality(raw: DataFrame) -> DataFrame:
     )
 
 
+def load_delays(raw: DataFrame) -> DataFrame:
+    """Per month of sale and `delay` in days until the load: the lines, and the share of the month's known by then."""
+    lines = clean_order_lines(raw, F.datediff(load_day(), "date").alias("delay"))
+    counts = lines.groupBy(F.trunc("date", "month").alias("month_start"), "delay").agg(F.count("*").alias("n_lines"))
+    month = Window.partitionBy("month_start")
+    return counts.withColumn("known_share", F.sum("n_lines").over(month.orderBy("delay")) / F.sum("n_lines").over(month))
+
+
 def ids_by_kind(rows: DataFrame, *carry: str) -> DataFrame:
     """Each row twice: as `kind` store and as `kind` item, with the matching `id`."""
     return rows.unpivot([*carry], [F.col("store_id").alias("store"), F.col("item_id").alias("item")], "kind", "id")

@@ -1,9 +1,9 @@
 """Delivered CSV files of order lines: one row per delivery, with the whole file as `content`."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.csv_text import file_lines, record_fields
+from shelfcast.functions.csv_text import file_lines, first_line, split_fields, unquoted
 from shelfcast.functions.parsing import bare_decimal, iso_date
 from shelfcast.operators.joins import lookup, sized
 from shelfcast.operators.layout import with_column_once
@@ -26,33 +26,34 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def with_header(deliveries: DataFrame) -> DataFrame:
     """Add each file's `header` fields, and the `refusal` of a file that cannot be read."""
-    first_line = file_lines(F.substr("content", F.lit(1), _first_line_length()))[0]
-    files = with_column_once(deliveries, "header", record_fields(first_line))
+    content = F.col("content")
+    files = with_column_once(deliveries, "header", F.transform(split_fields(first_line(content)), unquoted))
     required = F.filter("header", lambda heading: heading.isin(*ORDER_FILE_HEADINGS))
     complete = F.sort_array(required).eqNullSafe(F.lit(sorted(ORDER_FILE_HEADINGS)))
-    no_content = F.col("content").isNull() | (F.col("content") == "")
-    return files.withColumn("refusal", F.when(no_content, NO_CONTENT).when(~complete, BAD_HEADER))
+    refusal = F.when(content.isNull() | (content == ""), NO_CONTENT).when(~complete, BAD_HEADER)
+    return files.withColumn("refusal", refusal)
 
 
 def records(files: DataFrame) -> DataFrame:
     """One row per non-empty line below the header of each readable file of `with_header`.
 
-    It has the file's columns, `line_no`, `line`, its `fields` and the `reason` if it is rejected.
+    It has the file's columns, `line_no`, `line`, its quoted `fields` and the `reason` if it is rejected.
     """
     carried = [name for name in files.columns if name not in ("content", "refusal")]
     lines = files.where("refusal is null").select(*carried, F.posexplode(file_lines(F.col("content"))))
     lines = lines.where("pos > 0 and col != ''").selectExpr(*carried, "pos + 1 as line_no", "col as line")
     reason = F.when(F.col("fields").isNull(), BAD_QUOTES).when(F.size("fields") != F.size("header"), WRONG_FIELD_COUNT)
-    return with_column_once(lines, "fields", record_fields(F.col("line"))).withColumn("reason", reason)
+    return with_column_once(lines, "fields", split_fields(F.col("line"))).withColumn("reason", reason)
 
 
 def order_lines(file_records: DataFrame) -> DataFrame:
     """The accepted `records` with the raw table's columns added: untrimmed text, null if empty."""
-    columns = {
-        name: F.nullif(F.get("fields", F.array_position("header", heading).cast("int") - 1), F.lit(""))
+    fields = {
+        name: F.element_at("fields", F.array_position("header", heading).cast("int"))
         for heading, name in ORDER_FILE_HEADINGS.items()
     }
-    return file_records.where("reason is null").withColumns(columns)
+    texts = {name: F.when(~F.col(name).isin("", '""'), unquoted(F.col(name))) for name in fields}
+    return file_records.where("reason is null").withColumns(fields).withColumns(texts)
 
 
 def landing_report(deliveries: DataFrame) -> DataFrame:
@@ -73,18 +74,13 @@ def infer_column_types(deliveries: DataFrame) -> DataFrame:
     """Per readable file and column: the first of date, bigint and double that fits all its values, else string."""
     files = with_header(deliveries)
     column = ["file_id", "position"]
-    cells = records(files).where("reason is null").select("file_id", F.posexplode("fields").alias("position", "value"))
-    value = F.col("value")
+    cells = records(files).where("reason is null").select("file_id", F.posexplode("fields").alias("position", "field"))
+    cells, value = cells.withColumn("value", unquoted(F.col("field"))).where("value != ''"), F.col("value")
     # One bit per type that a value fits. Every whole number is a double too.
     fits = F.when(value.rlike(_WHOLE_NUMBER), 0b011).when(iso_date(value).isNotNull(), 0b100)
     fits = fits.when(bare_decimal(value).isNotNull(), 0b001).otherwise(0)
     common = F.bit_and(fits)
     inferred = F.when(common == 0b100, "date").when(common == 0b011, "bigint").when(common == 0b001, "double")
-    found = cells.where(value != "").groupBy(*column).agg(inferred.alias("inferred_type"), F.count("*").alias("n_values"))
+    found = cells.groupBy(*column).agg(inferred.alias("inferred_type"), F.count("*").alias("n_values"))
     headings = files.where("refusal is null").select("file_id", F.posexplode("header").alias("position", "column_name"))
     return headings.join(found, column, "left").fillna({"inferred_type": "string", "n_values": 0})
-
-
-def _first_line_length() -> Column:
-    line_end = F.instr("content", "\n")
-    return F.when(line_end > 0, line_end).otherwise(F.length("content"))

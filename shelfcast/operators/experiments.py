@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import accuracy
-from shelfcast.operators.boosting import BoostingSettings, fit_boosted_trees, laid_out_for_fitting, with_input_vector
+from shelfcast.operators.boosting import BoostingSettings, fit_boosted_trees, fit_repeatably, with_input_vector
 from shelfcast.operators.conformal import ALPHA, calibration_quantile, conformalize, half_widths, with_interval
 from shelfcast.operators.dataset import Dataset
 from shelfcast.operators.group_boosting import score_by_own_model
@@ -20,6 +20,7 @@ from shelfcast.operators.ranking import flag_first
 from shelfcast.operators.splitting import CAL, TEST, TRAIN, DateSplit
 from shelfcast.schema import PREDICTION_COLUMNS, SERIES, SERIES_DAY
 from shelfcast.session import checkpoint, concurrently
+from shelfcast.sources.outputs import no_rows
 
 # The forecast that a trained model is measured against.
 NAIVE_FORECAST = "roll_mean_28"
@@ -69,7 +70,7 @@ def backtest(
         return quality.select(*origin, *counts, F.lit(q).alias("q"), "*")
 
     results = concurrently(spark, *(partial(run, fold) for fold, start in starts.items() if start > period))
-    return reduce(DataFrame.union, results) if results else spark.createDataFrame([], _BACKTEST_SCHEMA)
+    return reduce(DataFrame.union, results) if results else no_rows(spark, _BACKTEST_SCHEMA)
 
 
 def tune(
@@ -83,7 +84,7 @@ def tune(
     dates = [date for date in dataset.rows_per_date if date <= dataset.split.train_end]
     fit_dates = dates[: -math.ceil(len(dates) / 5)]
     if not fit_dates:
-        return spark.createDataFrame([], _TUNING_SCHEMA)
+        return no_rows(spark, _TUNING_SCHEMA)
     train, fits = dataset.part(TRAIN), F.col("date") <= fit_dates[-1]
     n_fit = sum(dataset.rows_per_date[date] for date in fit_dates)
 
@@ -157,8 +158,7 @@ def quantile_forecasts(
     `alpha / 2` and `1 - alpha / 2` quantiles are the raw bounds of the rows that reach it. Both
     bounds then move out by as much as the calibration rows show to be needed.
     """
-    train = with_input_vector(laid_out_for_fitting(dataset.part(TRAIN), dataset.sizes()["n_train"]))
-    tree = DecisionTreeRegressor(
+    learner = DecisionTreeRegressor(
         featuresCol="inputs",
         labelCol="y_true",
         leafCol="leaf",
@@ -167,7 +167,8 @@ def quantile_forecasts(
         minInstancesPerNode=max(settings.min_leaf_rows, math.ceil(6 / alpha)),
         maxBins=settings.bins,
         seed=settings.seed,
-    ).fit(train)
+    )
+    tree = fit_repeatably(learner, dataset.part(TRAIN), dataset.sizes()["n_train"])
     placed = checkpoint(tree.transform(with_input_vector(dataset.rows)).select(*SERIES_DAY, "y_true", "leaf"))
     levels = {"raw_lo": alpha / 2, "raw_hi": 1 - alpha / 2}
     bounds = quantiles(placed.where(dataset.split.holds(TRAIN)), F.col("y_true"), levels, ["leaf"])

@@ -8,7 +8,8 @@ rows of `date`, `store_id`, `item_id` and `y` that need not be totalled per day.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.schema import HISTORY_DAYS, LAG_DAYS, MEAN_DAYS, SERIES, SPREAD_FEATURE
+from shelfcast.operators.layout import fenced
+from shelfcast.schema import HISTORY_DAYS, LAG_DAYS, MEAN_DAYS, MEAN_FEATURES, SERIES, SPREAD_FEATURE
 from shelfcast.session import shuffle_tasks
 
 _WEEKS_BACK = HISTORY_DAYS // 7
@@ -59,7 +60,8 @@ def with_history_features(rows: DataFrame) -> DataFrame:
     deviations = [f"coalesce({y} - roll_mean_{HISTORY_DAYS}, 0)" for y in past]
     squares = " + ".join(f"{deviation} * {deviation}" for deviation in deviations)
     spread = f"sqrt(try_divide({squares}, greatest(size(history) - 1, 0))) as {SPREAD_FEATURE}"
-    return rows.selectExpr("*", *lags, *means).selectExpr("*", spread).drop("history")
+    features = rows.selectExpr("*", *lags, *means).selectExpr("*", spread).drop("history")
+    return fenced(features, [*MEAN_FEATURES, SPREAD_FEATURE])
 
 
 def _selling_weeks(sales: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import accuracy
@@ -24,16 +24,8 @@ _ROWS_PER_RING = 2_000
 def compare_models(dataset: Dataset, models: list[TreeModel], alpha: float = ALPHA) -> DataFrame:
     """Per version: its half-width on the calibration rows, its quality on the test rows, and whether it is `best`."""
     version = ["model_version"]
-    forecasts = [
-        F.struct(
-            F.lit(model.version).cast("bigint").alias("model_version"),
-            F.lit(len(model.trees)).cast("bigint").alias("n_trees"),
-            model.prediction().alias("y_pred"),
-        )
-        for model in models
-    ]
     held_out = dataset.rows.where(~dataset.split.holds(TRAIN))
-    scored = checkpoint(held_out.select("date", "y_true", F.inline(F.array(*forecasts))))
+    scored = checkpoint(held_out.select("date", "y_true", _by_every_version(models)))
     widths = sized(half_widths(scored.where(dataset.split.holds(CAL)), version, alpha))
     point = accuracy.mae(), accuracy.rmse(), accuracy.smape()
     quality = (
@@ -44,6 +36,18 @@ def compare_models(dataset: Dataset, models: list[TreeModel], alpha: float = ALP
     return flag_first(quality, version, ["rmse", F.desc("model_version")], "best")
 
 
+def shadow_scores(instances: DataFrame, models: list[TreeModel]) -> DataFrame:
+    """Per day and version: its mean prediction, and how far its predictions lie from those of the last version."""
+    scored = instances.select("day", models[-1].prediction().alias("served"), _by_every_version(models))
+    gap = F.abs(F.col("y_pred") - F.col("served"))
+    return scored.groupBy("day", "model_version").agg(
+        F.count("*").alias("n"),
+        F.avg("y_pred").alias("mean_prediction"),
+        F.avg(gap).alias("mean_gap"),
+        F.max(gap).alias("max_gap"),
+    )
+
+
 def error_curve(dataset: Dataset, model: TreeModel) -> DataFrame:
     """Per tree: the RMSE in each split if the model ended there; `best` marks the lowest calibration error."""
 
@@ -98,3 +102,16 @@ def with_shuffled_inputs(rows: DataFrame, n_rows: int, seed: int) -> DataFrame:
     inputs = F.struct(*MODEL_INPUTS)
     neighbour = F.coalesce(F.lead(inputs).over(ring), F.first(inputs).over(ring))
     return dealt.select(*rows.columns, neighbour.alias("shuffled"))
+
+
+def _by_every_version(models: list[TreeModel]) -> Column:
+    """Generator: a row of `model_version`, `n_trees` and `y_pred` for each model."""
+    forecasts = [
+        F.struct(
+            F.lit(model.version).cast("bigint").alias("model_version"),
+            F.lit(len(model.trees)).cast("bigint").alias("n_trees"),
+            model.prediction().alias("y_pred"),
+        )
+        for model in models
+    ]
+    return F.inline(F.array(*forecasts))

@@ -11,18 +11,19 @@ from shelfcast.operators.cleaning import last_sale_date
 from shelfcast.operators.joins import salted_join
 from shelfcast.operators.series import daily_totals, sales_of
 from shelfcast.schema import SERIES, SERIES_DAY
+from shelfcast.session import checkpoint, concurrently
 
 _NUMBERS = ["y_pred", "y_lo", "y_hi"]
 
 
-def usable_forecasts(log: DataFrame) -> DataFrame:
-    """Each forecast with a series and a finite `y_pred`, once; bounds that are not finite become null."""
-    return log.where(_defect().isNull()).withColumns({name: finite(F.col(name)) for name in _NUMBERS}).distinct()
+def usable_forecasts(forecasts: DataFrame) -> DataFrame:
+    """The forecasts with a series and a finite `y_pred`; bounds that are not finite become null."""
+    return forecasts.where(_defect().isNull()).withColumns({name: finite(F.col(name)) for name in _NUMBERS})
 
 
-def unusable_forecasts(log: DataFrame) -> DataFrame:
-    """The other forecasts, once each and as they were logged, with a `reason`."""
-    return log.withColumn("reason", _defect()).where("reason is not null").distinct()
+def unusable_forecasts(forecasts: DataFrame) -> DataFrame:
+    """The other forecasts as they were logged, with a `reason`."""
+    return forecasts.withColumn("reason", _defect()).where("reason is not null")
 
 
 def current_forecasts(usable: DataFrame) -> DataFrame:
@@ -39,11 +40,11 @@ def with_actuals(usable: DataFrame, daily: DataFrame, last_sale: datetime.date |
     return matched.select(*usable.columns, F.coalesce("y", F.lit(0.0)).alias("y_true"))
 
 
-def match_with_sales(log: DataFrame, raw: DataFrame) -> DataFrame:
-    """`with_actuals` from a forecast log and raw order lines. Sales before the first day forecast are never totalled."""
-    first_forecast = log.agg(F.min("date")).first()[0]
-    daily = daily_totals(sales_of(raw).where(F.col("date") >= first_forecast))
-    return with_actuals(usable_forecasts(log), daily, last_sale_date(raw))
+def match_with_sales(forecasts: DataFrame, raw: DataFrame) -> DataFrame:
+    """`with_actuals` from raw order lines. Sales before the first day forecast are never totalled."""
+    forecasts, last_sale = concurrently(raw.sparkSession, lambda: checkpoint(forecasts), lambda: last_sale_date(raw))
+    first_forecast = forecasts.agg(F.min("date")).first()[0]
+    return with_actuals(forecasts, daily_totals(sales_of(raw).where(F.col("date") >= first_forecast)), last_sale)
 
 
 def outcomes(matched: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def stock_levels(log: DataFrame, days: int = 7) -> DataFrame:
     expected = F.sum(F.greatest("y_pred", F.lit(0.0)))
     safety = F.sum(F.greatest(F.col("y_hi") - F.col("y_pred"), F.lit(0.0)))
     return (
-        current_forecasts(usable_forecasts(ahead))
+        current_forecasts(usable_forecasts(ahead.distinct()))
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("n_days"),
@@ -87,6 +88,22 @@ def stock_levels(log: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
+def service_levels(matched: DataFrame) -> DataFrame:
+    """Per store: how stocking each day's upper bound, in whole units, would have served the demand of `with_actuals`.
+
+    Without a bound the forecast itself is stocked. `fill_rate` is null for a store without demand.
+    """
+    stock, demand = F.greatest(F.ceil(F.coalesce("y_hi", "y_pred")), F.lit(0.0)), F.greatest("y_true", F.lit(0.0))
+    served = F.least(stock, demand)
+    return matched.groupBy("store_id").agg(
+        F.count("*").alias("n"),
+        F.count_if(demand > stock).alias("n_stockouts"),
+        F.try_divide(F.sum(served), F.sum(demand)).alias("fill_rate"),
+        F.sum(demand - served).alias("units_short"),
+        F.sum(stock - served).alias("units_left"),
+    )
+
+
 def _defect() -> Column:
     no_series = F.col("store_id").isNull() | F.col("item_id").isNull()
     return F.when(no_series, "no_series").when(finite(F.col("y_pred")).isNull(), "no_forecast")

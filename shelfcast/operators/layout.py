@@ -1,19 +1,19 @@
-"""Two nudges to the planner for work that is heavy per row, such as parsing and scoring."""
+"""Keeping costly expressions from being evaluated more than once per row.
+
+Catalyst copies a projected expression into every filter that it pushes past it. It pushes no
+filter past a generator that the filter reads, so a generator of one row serves as a fence.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """`withColumn` for a costly expression.
-
-    Catalyst copies a projected expression into every filter that it pushes past it. It leaves
-    generators alone, so exploding a one-element array evaluates the expression once per row.
-    """
+    """`withColumn` for a costly expression."""
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal a scan of very few splits over all cores; a larger scan is left without a shuffle."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+def fenced(rows: DataFrame, names: list[str]) -> DataFrame:
+    """`rows` with the costly columns `names` moved behind the others, and safe to filter on."""
+    others = [name for name in rows.columns if name not in names]
+    return rows.selectExpr(*others, f"inline(array(struct({', '.join(names)})))")

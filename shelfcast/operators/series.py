@@ -12,6 +12,10 @@ from shelfcast.operators.cleaning import clean_order_lines
 from shelfcast.schema import HISTORY_DAYS, SERIES, SERIES_DAY
 from shelfcast.session import shuffle_tasks
 
+# The usual limits between demand patterns (Syntetos, Boylan and Croston, 2005).
+_MAX_STEADY_INTERVAL = 1.32
+_MAX_STEADY_SIZE_CV2 = 0.49
+
 
 def along_series() -> WindowSpec:
     """Each series' rows in date order."""
@@ -35,7 +39,7 @@ def daily_demand(raw: DataFrame) -> DataFrame:
 
 def series_bounds(daily: DataFrame) -> DataFrame:
     """Per series: its life span, how often it sells, and how many feature rows it yields."""
-    n_days = (F.datediff(F.max("date"), F.min("date")) + 1).cast("bigint")
+    n_days = _life_span()
     return daily.groupBy(*SERIES).agg(
         F.min("date").alias("min_date"),
         F.max("date").alias("max_date"),
@@ -46,6 +50,23 @@ def series_bounds(daily: DataFrame) -> DataFrame:
     )
 
 
+def demand_patterns(daily: DataFrame) -> DataFrame:
+    """Per series: how often it sells, how much its sales vary in size, and the `pattern` that these make.
+
+    `mean_interval` is its life span divided by its selling days, and `size_cv2` the squared
+    coefficient of variation of the demand on those days.
+    """
+    size = F.when(F.col("y") > 0, F.col("y"))
+    series = daily.groupBy(*SERIES).agg(
+        F.count(size).alias("n_selling_days"),
+        F.try_divide(_life_span(), F.count(size)).alias("mean_interval"),
+        F.try_divide(F.var_pop(size), F.avg(size) ** 2).alias("size_cv2"),
+    )
+    rare, uneven = F.col("mean_interval") > _MAX_STEADY_INTERVAL, F.round("size_cv2", 9) > _MAX_STEADY_SIZE_CV2
+    pattern = F.when(F.col("n_selling_days") == 0, "no_sales").when(rare & uneven, "lumpy")
+    return series.withColumn("pattern", pattern.when(rare, "intermittent").when(uneven, "erratic").otherwise("smooth"))
+
+
 def fill_missing_days(daily: DataFrame) -> DataFrame:
     """Add the missing days between each series' own first and last date, marked as `filled`.
 
@@ -72,3 +93,7 @@ def weekly_totals(sales: DataFrame) -> DataFrame:
     )
     week_before = Window.partitionBy("level", "id").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     return totals.withColumn("change_y", F.col("total_y") - F.coalesce(F.sum("total_y").over(week_before), F.lit(0.0)))
+
+
+def _life_span() -> Column:
+    return (F.datediff(F.max("date"), F.min("date")) + 1).cast("bigint")

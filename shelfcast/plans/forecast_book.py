@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.operators.issued import current_forecasts, unusable_forecasts, usable_forecasts
 from shelfcast.schema import SERIES_DAY, SERIES_DAY_SCHEMA
+from shelfcast.session import concurrently
 from shelfcast.sources.inputs import INPUT_SCHEMAS
 from shelfcast.sources.outputs import BY_WEEK, Output, Table
 
@@ -19,8 +20,12 @@ CURRENT = Table(
 
 def record_forecasts(output: Output, log: DataFrame) -> set[str]:
     """Store each forecast of `log` once, as issued or in quarantine, and name the weeks with issued ones."""
-    output.upsert(UNUSABLE, unusable_forecasts(log))
-    return output.upsert(ISSUED, usable_forecasts(log))
+    weeks, _ = concurrently(
+        output.spark,
+        lambda: output.upsert(ISSUED, usable_forecasts(log.distinct())),
+        lambda: output.upsert(UNUSABLE, unusable_forecasts(log.distinct())),
+    )
+    return weeks
 
 
 def update_current_forecasts(log: DataFrame, location: str) -> Output:

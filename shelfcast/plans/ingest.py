@@ -2,11 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.deliveries import latest_deliveries, order_lines, records, with_header
 from shelfcast.operators.joins import Sized, lookup, sized
+from shelfcast.schema import ORDER_FILE_HEADINGS
+from shelfcast.session import concurrently
+from shelfcast.sources.inputs import read_source
 from shelfcast.sources.outputs import Output, Partitioning, Table
 
 _BY_ARRIVAL = Partitioning("arrival_day", lambda: F.col("arrived_at").cast("date"))
@@ -33,6 +36,13 @@ class Load:
     withdrawn: DataFrame
 
 
+def read_raw_table(spark: SparkSession, location: str, source_format: str = "parquet") -> DataFrame:
+    """The lines that were ingested at `location`, or any source with their columns or the order system's headings."""
+    if source_format == "parquet" and (output := Output(spark, location)).has(RAW_LINES):
+        return output.read(RAW_LINES)
+    return read_source(spark, location, source_format).withColumnsRenamed(ORDER_FILE_HEADINGS)
+
+
 def ingest_files(deliveries: DataFrame, location: str) -> Output:
     """Load deliveries into the raw table at `location`. Loading them again changes nothing."""
     output = Output(deliveries.sparkSession, location)
@@ -58,7 +68,11 @@ def stage_load(output: Output, deliveries: DataFrame) -> Load:
     lines = records(files)
     added = order_lines(lines)
     refused = files.where("refusal is not null").withColumnRenamed("refusal", "reason")
-    output.append(RAW_LINES, added)
-    output.append(QUARANTINE, lines.where("reason is not null").unionByName(refused, allowMissingColumns=True))
-    output.upsert(CURRENT_FILES, newer.rows)
+    set_aside = lines.where("reason is not null").unionByName(refused, allowMissingColumns=True)
+    concurrently(
+        output.spark,
+        lambda: output.append(RAW_LINES, added),
+        lambda: output.append(QUARANTINE, set_aside),
+        lambda: output.upsert(CURRENT_FILES, newer.rows),
+    )
     return Load(newer, added, lookup(earlier, newer, ["file_name"], "semi"))

@@ -17,7 +17,7 @@ from shelfcast.operators.splitting import CAL
 from shelfcast.operators.trees import TreeModel
 from shelfcast.plans.training import Forecaster
 from shelfcast.schema import SERIES_DAY, SERIES_DAY_SCHEMA
-from shelfcast.session import checkpoint
+from shelfcast.session import checkpoint, concurrently
 from shelfcast.sources.outputs import BY_DATE, Output, Table
 
 RESPONSES = Table("responses", "request_id bigint, predictions array<double>, model_version bigint", format="json")
@@ -41,8 +41,11 @@ def answer_requests(
     """Write one JSON response per request that can be scored, and quarantine the others with a reason."""
     output = Output(log.sparkSession, location)
     parsed = checkpoint(parse(distinct_requests(log)))
-    output.replace(RESPONSES, with_predictions(parsed, model))
-    output.replace(REFUSED_REQUESTS, refused_requests(parsed))
+    concurrently(
+        output.spark,
+        lambda: output.replace(RESPONSES, with_predictions(parsed, model)),
+        lambda: output.replace(REFUSED_REQUESTS, refused_requests(parsed)),
+    )
     return output.commit()
 
 

@@ -39,6 +39,8 @@ def add_totals(output: Output, totals: DataFrame, weeks: set[str] | None = None)
 
 def end_of_loads(raw: DataFrame) -> datetime.datetime | None:
     """The moment just after the latest load, or `None` for an empty table."""
+    if "loaded_at" not in raw.columns:
+        raise ValueError("Loads can be merged only from a raw table that is appended to and has `loaded_at`.")
     latest = raw.agg(F.max("loaded_at").cast("timestamp_ntz")).first()[0]
     return latest and latest + datetime.timedelta.resolution
 

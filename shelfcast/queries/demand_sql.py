@@ -39,6 +39,15 @@ SERIES_BOUNDS = f"""
     FROM ({DENSE_DAILY_SERIES}) GROUP BY ALL
 """
 
+DEMAND_PATTERNS = f"""
+    SELECT store_id, item_id, count(size) AS n_selling_days, count(*) / nullif(count(size), 0) AS mean_interval,
+        avg(size * size) / avg(size) ^ 2 - 1 AS size_cv2,
+        CASE WHEN n_selling_days = 0 THEN 'no_sales'
+            WHEN mean_interval > 1.32 THEN if(round(size_cv2, 9) > 0.49, 'lumpy', 'intermittent')
+            ELSE if(round(size_cv2, 9) > 0.49, 'erratic', 'smooth') END AS pattern
+    FROM (SELECT *, if(y > 0, y, NULL) AS size FROM ({DENSE_DAILY_SERIES})) GROUP BY store_id, item_id
+"""
+
 WEEKLY_DEMAND_TOTALS = f"""
     WITH weeks AS (
         SELECT CASE WHEN store_id IS NOT NULL THEN 'store' WHEN item_id IS NOT NULL THEN 'item' ELSE 'all' END AS level,

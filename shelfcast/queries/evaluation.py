@@ -26,6 +26,11 @@ def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.segment_metrics(read_input(spark, data_dir, "run_predictions"))
 
 
+def weekly_rollup_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's accuracy at the levels that planners order at: weekly per series, store, item and overall."""
+    return evaluation.weekly_rollup_accuracy(read_input(spark, data_dir, "run_predictions"))
+
+
 def worst_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 series that add most to each run's error."""
     return evaluation.worst_series(read_input(spark, data_dir, "run_predictions"))
@@ -50,9 +55,16 @@ def latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match issued forecasts with the demand that followed, and report their quality by days ahead."""
     raw, log = read_input(spark, data_dir, "raw_demand"), read_input(spark, data_dir, "forecast_log")
-    return issued.accuracy_by_horizon(issued.match_with_sales(log, raw))
+    return issued.accuracy_by_horizon(issued.match_with_sales(issued.usable_forecasts(log.distinct()), raw))
 
 
 def safety_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the current forecasts and their upper bounds into next week's demand and safety stock per series."""
     return issued.stock_levels(read_input(spark, data_dir, "forecast_log"))
+
+
+def stock_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stocking the current forecasts' upper bounds would have meant per store: stock-outs and leftovers."""
+    raw, log = read_input(spark, data_dir, "raw_demand"), read_input(spark, data_dir, "forecast_log")
+    current = issued.current_forecasts(issued.usable_forecasts(log.distinct()))
+    return issued.service_levels(issued.match_with_sales(current, raw))

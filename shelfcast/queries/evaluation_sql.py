@@ -33,6 +33,21 @@ METRICS_BY_SEGMENT = f"""
     GROUP BY ALL
 """
 
+WEEKLY_ROLLUP_ACCURACY = """
+    SELECT run_id, level, count(*) AS n, avg(abs(y_pred - y_true)) AS mae, avg(y_pred - y_true) AS bias,
+        sum(abs(y_pred - y_true)) / nullif(sum(abs(y_true)), 0) AS wape
+    FROM (
+        SELECT run_id, level, sum(y_true) AS y_true, sum(y_pred) AS y_pred
+        FROM (
+            SELECT *, unnest(['series', 'store', 'item', 'all']) AS level,
+                unnest([[store_id, item_id], [store_id], [item_id], []]) AS ids
+            FROM run_predictions
+        )
+        GROUP BY run_id, level, ids, date - dayofweek(date)::INT
+    )
+    GROUP BY run_id, level
+"""
+
 WORST_SERIES = """
     SELECT run_id,
         (row_number() OVER (PARTITION BY run_id ORDER BY total_abs_error DESC, store_id, item_id))::INT AS "position",
@@ -114,3 +129,14 @@ SAFETY_STOCK_LEVELS = f"""
     WHERE date - (SELECT max(issued_at)::DATE FROM forecast_log) BETWEEN 1 AND 7
     GROUP BY store_id, item_id
 """
+
+STOCK_SERVICE_LEVELS = f"""
+    SELECT store_id, count(*) AS n, count(*) FILTER (demand > stock) AS n_stockouts,
+        sum(least(stock, demand)) / nullif(sum(demand), 0) AS fill_rate,
+        sum(greatest(demand - stock, 0)) AS units_short, sum(greatest(stock - demand, 0)) AS units_left
+    FROM (
+        SELECT store_id, greatest(ceil(coalesce(y_hi, y_pred)), 0) AS stock, greatest(y_true, 0) AS demand
+        FROM ({FORECASTS_WITH_ACTUALS}) SEMI JOIN ({LATEST_FORECASTS}) USING (forecast_id)
+    )
+    GROUP BY store_id
+"""

@@ -64,13 +64,13 @@ def feature_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_feature_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the feature table as Parquet shards for training, and account for what the folder holds."""
     folder = exports.export_shards(read_feature_history(spark, data_dir), scratch_folder(spark, "export"))
-    return profiling.contents_by_date(exports.read_shards(spark, folder))
+    return profiling.contents_by_date(feature_table.read_feature_table(spark, folder))
 
 
 def dev_series_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a tenth of the series, each one whole, as a small feature table for development."""
     sample = sample_series(read_feature_history(spark, data_dir))
-    return exports.read_shards(spark, exports.export_shards(sample, scratch_folder(spark, "sample")))
+    return feature_table.read_feature_table(spark, exports.export_shards(sample, scratch_folder(spark, "sample")))
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,6 +113,15 @@ RAW_QUALITY_REPORT = f"""
     GROUP BY 1
 """
 
+LOAD_DELAY_PROFILE = f"""
+    SELECT DISTINCT month_start, delay, count(*) OVER (PARTITION BY month_start, delay) AS n_lines,
+        cume_dist() OVER (PARTITION BY month_start ORDER BY delay) AS known_share
+    FROM (
+        SELECT date_trunc('month', date)::DATE AS month_start, (loaded_at::DATE - date)::INT AS delay
+        FROM ({clean_lines()})
+    )
+"""
+
 KEY_SPELLING_VARIANTS = f"""
     WITH lines AS ({clean_lines()}), ids AS (
         SELECT 'store' AS kind, store_id AS id, count(*) AS n_rows FROM lines GROUP BY ALL

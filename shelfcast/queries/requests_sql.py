@@ -62,3 +62,12 @@ SCORE_NAMED_REQUESTS = f"""
 SCORE_POSITIONAL_REQUESTS = f"""
     SELECT request_id, instance_no, y_pred AS prediction FROM ({scored(_instance_rows(_ACCEPTED_POSITIONAL))})
 """
+
+SHADOW_SCORE_REQUESTS = f"""
+    SELECT day, model_version, count(*) AS n, avg(y_pred) AS mean_prediction, avg(gap) AS mean_gap, max(gap) AS max_gap
+    FROM (
+        SELECT *, abs(y_pred - arg_max(y_pred, model_version) OVER (PARTITION BY row_no)) AS gap
+        FROM ({scored(PARSE_REQUEST_INSTANCES, "model_trees")})
+    )
+    GROUP BY day, model_version
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.schema import FEATURE_COLUMNS, ORDER_FILE_HEADINGS, PREDICTION_SCHEMA, SERIES_DAY_SCHEMA
+from shelfcast.schema import FEATURE_COLUMNS, PREDICTION_SCHEMA, SERIES_DAY_SCHEMA
 
 _REQUEST_LOG = "request_id bigint, received_at timestamp_ntz, body string"
 
@@ -67,15 +67,22 @@ def read_source(spark: SparkSession, location: str, source_format: str = "parque
     return spark.read.load(location, source_format, **options)
 
 
-def read_order_lines(spark: SparkSession, location: str, source_format: str = "parquet") -> DataFrame:
-    """Raw order lines, whether their columns bear the order system's headings or the raw table's names."""
-    return read_source(spark, location, source_format).withColumnsRenamed(ORDER_FILE_HEADINGS)
+def read_delivered_files(spark: SparkSession, location: str) -> DataFrame:
+    """A folder of CSV files as deliveries. A file that was changed since it was last read is a new delivery."""
+    return _whole_files(spark, location).toDF("file_id", "file_name", "arrived_at", "content")
 
 
-def read_request_files(spark: SparkSession, location: str) -> DataFrame:
-    """Files that hold one JSON request each, as a request log; a request's id is the hash of its path."""
-    return spark.read.text(location, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("request_id"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-        F.col("value").alias("body"),
+def read_requests(spark: SparkSession, location: str, source_format: str = "parquet") -> DataFrame:
+    """A request log or, with the format `json`, a folder of files that hold one request each."""
+    if source_format == "json":
+        return _whole_files(spark, location).drop("name").toDF("request_id", "received_at", "body")
+    return read_source(spark, location, source_format)
+
+
+def _whole_files(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.load(location, "binaryFile").selectExpr(
+        "xxhash64(path, modificationTime) as id",
+        "substring_index(path, '/', -1) as name",
+        "convert_timezone('UTC', cast(modificationTime as timestamp_ntz)) as changed_at",
+        "cast(content as string) as text",
     )

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.operators.cleaning import last_sale_date
 from shelfcast.operators.issued import outcomes, with_actuals
 from shelfcast.plans.forecast_book import ISSUED, record_forecasts
 from shelfcast.plans.totals import DAILY_TOTALS, add_totals, totals_of
 from shelfcast.schema import SERIES_DAY_SCHEMA
+from shelfcast.session import concurrently
 from shelfcast.sources.outputs import BY_WEEK, Output, Table
 from shelfcast.streaming.sink import maintain
 
@@ -35,9 +35,13 @@ def maintain_outcomes(forecasts: DataFrame, raw: DataFrame, location: str, every
 
 def revise_outcomes(output: Output, forecasts: DataFrame, raw: DataFrame) -> None:
     """Store one batch of each side, and match again the weeks that got new rows or that sales have just reached."""
-    weeks = record_forecasts(output, forecasts) | add_totals(output, totals_of(raw))
+    forecast_weeks, sales_weeks = concurrently(
+        output.spark, lambda: record_forecasts(output, forecasts), lambda: add_totals(output, totals_of(raw))
+    )
+    weeks = forecast_weeks | sales_weeks
     previous = datetime.date.fromisoformat(output.notes.get("last_sale", datetime.date.min.isoformat()))
-    last_sale = max(previous, last_sale_date(raw) or previous)
+    newest = output.read(DAILY_TOTALS, sorted(sales_weeks)[-1:]).agg(F.max("date")).first()[0]
+    last_sale = max(previous, newest or previous)
     if last_sale > previous:
         starts = map(datetime.date.fromisoformat, output.partitions(ISSUED))
         weeks |= {start.isoformat() for start in starts if (previous - start).days < 7 and start <= last_sale}

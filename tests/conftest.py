@@ -34,14 +34,27 @@ def location(tmp_path):
 
 
 @pytest.fixture
-def as_if_large(spark):
+def configure(spark):
+    """Changes session settings until the end of the test."""
+    earlier = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(configure):
     """Limits so low that a few rows take the paths meant for large data: no broadcasts, no single-task sorts."""
-    settings = {TASK_ROWS: "20", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    configure({TASK_ROWS: "20", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 @pytest.fixture(params=["small", "large"])

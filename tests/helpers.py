@@ -1,7 +1,9 @@
 """Building small tables, and comparing results regardless of row order."""
 
 import datetime
+import json
 import math
+import random
 from pathlib import Path
 
 import duckdb
@@ -29,6 +31,25 @@ def sale(sold: int, qty=1, store="north", item="cap", loaded: int | None = None)
     return 1, day(sold).isoformat(), store, item, str(qty), noon(sold if loaded is None else loaded)
 
 
+def request(number: int, received: int, instances: list) -> tuple:
+    """A row of `predict_requests`."""
+    return number, noon(received), json.dumps({"instances": instances})
+
+
+def random_sales(seed: int, n_series: int = 12, n_days: int = 110) -> list[tuple]:
+    """Rows of `raw_demand`: series of any length and density, with returns, fractions, repeats and late lines."""
+    draw = random.Random(seed)
+    rows = []
+    for series in range(n_series):
+        first, last = sorted(draw.choices(range(n_days), k=2)) if series % 2 else (0, n_days - 1)
+        for _ in range(draw.choice([1, 3, 20, 80])):
+            sold, qty = draw.randint(first, last), draw.choice([1, 1, 1, 2, 0, -1, 0.5, 0.1, 40])
+            delay = draw.choice([0, 0, 0, 0, 1, 2, 6, 45])
+            rows += [sale(sold, qty, f"store {series % 3}", f"item {series}", sold + delay)] * draw.choice([1, 1, 2])
+    draw.shuffle(rows)
+    return rows
+
+
 def arrow_table(rows, schema: str) -> pa.Table:
     """`schema` is schema text or the name of an input table."""
     fields = to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS.get(schema, schema)))
@@ -56,7 +77,7 @@ def assert_same_rows(actual, expected) -> None:
         assert got == wanted or all(_close(a, b) for a, b in zip(got, wanted, strict=True)), f"{got} != {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
     with duckdb.connect() as database:
         for table in Path(data_dir).glob("*.parquet"):
             database.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)

@@ -1,22 +1,19 @@
 """Every query that SQL can state, compared with DuckDB on the given tables."""
 
 import importlib
-import pkgutil
+import importlib.util
 
 import pytest
 
-import shelfcast.queries
+from shelfcast.queries import catalog
 from tests.helpers import assert_matches_sql
 
 
 def queries_with_sql():
-    for module in pkgutil.iter_modules(shelfcast.queries.__path__, "shelfcast.queries."):
-        if module.name.endswith("_sql"):
-            statements = importlib.import_module(module.name)
-            queries = importlib.import_module(module.name.removesuffix("_sql"))
-            for name, query in vars(queries).items():
-                if getattr(query, "__module__", None) == queries.__name__ and hasattr(statements, name.upper()):
-                    yield pytest.param(query, getattr(statements, name.upper()), id=name)
+    for name, query in catalog().items():
+        module = f"{query.__module__}_sql"
+        if importlib.util.find_spec(module) and (sql := getattr(importlib.import_module(module), name.upper(), None)):
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
