@@ -15,6 +15,7 @@ from shelfcast.operators.drift import Baseline, DriftConfig
 from shelfcast.operators.requests import parse_named, parse_positional
 from shelfcast.operators.trees import serving_model
 from shelfcast.plans import exports, feature_table, monitoring, runs, scoring, totals, training
+from shelfcast.plans.forecast_book import update_current_forecasts
 from shelfcast.plans.ingest import ingest_files, read_raw_table
 from shelfcast.queries import catalog
 from shelfcast.session import build_session
@@ -31,12 +32,13 @@ _OPTIONS = {
     "deliveries": {"required": True, "help": "Parquet table with one row per delivered file"},
     "requests": {"required": True, "help": "request log, or with --format json a folder of one request per file"},
     "forecasts": {"required": True, "help": "log of issued forecasts"},
-    "model": {"required": True, "help": "output of a training run; scoring requests also takes a table of trees"},
-    "baseline": {"required": True, "help": "output of `baseline` or `run`"},
+    "model": {"required": True, "help": "output of `train`, `run` or `retrain`; for requests also a table of trees"},
+    "baseline": {"required": True, "help": "output of `baseline`, `run` or `retrain`"},
     "monitor": {"required": True, "help": "output of `monitor`"},
     "config": {"help": 'JSON file like {"thresholds": {"lag_1": 0.05}, "bins": 10}'},
     "first": {"required": True, "type": datetime.date.fromisoformat, "help": "first date, as YYYY-MM-DD"},
     "last": {"required": True, "type": datetime.date.fromisoformat, "help": "last date, as YYYY-MM-DD"},
+    "since": {"type": datetime.date.fromisoformat, "help": "first day to check, as YYYY-MM-DD; by default all"},
     "alpha": {"type": float, "default": ALPHA, "help": "intervals aim at a coverage of 1 - alpha"},
     "limit": {"type": int, "default": 0, "help": "train on this many earliest rows; 0 for all"},
     "max-trees": {"type": int, "default": BoostingSettings.max_trees, "help": "most trees to fit"},
@@ -147,34 +149,41 @@ def run(spark: SparkSession, args: Namespace) -> None:
 def score_requests(spark: SparkSession, args: Namespace) -> None:
     """Write one JSON response per request, and quarantine those that cannot be scored."""
     log = inputs.read_requests(spark, args.requests, args.format)
-    model = serving_model(training.read_model_trees(spark, args.model))
+    model = serving_model(_trees(spark, args))
     scoring.answer_requests(log, model, args.output, parse_positional if args.positional else parse_named)
 
 
 @command("features", "format", "model", "output")
 def score_features(spark: SparkSession, args: Namespace) -> None:
     """Write a prediction for every row of a feature table."""
-    forecaster = training.Forecaster.load(spark, args.model)
+    forecaster = _forecaster(spark, args)
     scoring.score_features(_features(spark, args), forecaster.model, args.output, forecaster.codes)
 
 
 @command("raw", "format", "model", "output")
 def forecast(spark: SparkSession, args: Namespace) -> None:
     """Write tomorrow's forecast and interval for every series."""
-    scoring.forecast_next_day(_raw(spark, args), training.Forecaster.load(spark, args.model), args.output)
+    scoring.forecast_next_day(_raw(spark, args), _forecaster(spark, args), args.output)
 
 
-@command("requests", "format", "baseline", "config", "output")
+@command("forecasts", "format", "output")
+def current_forecasts(spark: SparkSession, args: Namespace) -> None:
+    """Take in logged forecasts, and keep the one that holds for each day and series."""
+    update_current_forecasts(inputs.read_source(spark, args.forecasts, args.format), args.output)
+
+
+@command("requests", "format", "since", "baseline", "config", "output")
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Check each day of a request log for drift; write the report and the alerts."""
     log = inputs.read_requests(spark, args.requests, args.format)
-    monitoring.check_drift(log, args.baseline, args.output, _config(spark, args))
+    log = log.where(log["received_at"] >= args.since) if args.since else log
+    monitoring.check_drift(log, _baseline(spark, args), args.output, _config(spark, args))
 
 
 @command("monitor", "config", "raw", "format", "model", "output", *_TRAINING)
 def retrain(spark: SparkSession, args: Namespace) -> None:
     """Train a new model version if the latest day has drifted, and show the decision."""
-    report, trees = Output(spark, args.monitor), training.read_model_trees(spark, args.model)
+    report, trees = Output(spark, args.monitor), _trees(spark, args)
     config, options = _config(spark, args), _options(args)
     monitoring.retrain_if_drifted(report, _raw(spark, args), trees, args.output, config, options).show(truncate=False)
 
@@ -204,7 +213,7 @@ def stream_features(spark: SparkSession, args: Namespace) -> None:
 def stream_scores(spark: SparkSession, args: Namespace) -> None:
     """Score logged requests as they arrive, into a prediction log."""
     log = inputs.stream_files(spark, args.requests, "predict_requests")
-    model = serving_model(training.read_model_trees(spark, args.model))
+    model = serving_model(_trees(spark, args))
     requests.maintain_prediction_log(log, model, args.output, args.every).awaitTermination()
 
 
@@ -212,7 +221,7 @@ def stream_scores(spark: SparkSession, args: Namespace) -> None:
 def stream_alerts(spark: SparkSession, args: Namespace) -> None:
     """Keep drift alerts from logged requests as they arrive."""
     log = inputs.stream_files(spark, args.requests, "predict_requests")
-    profile = Baseline(exports.read_baseline(spark, args.baseline), _config(spark, args))
+    profile = Baseline.of(exports.read_baseline(spark, _baseline(spark, args)), _config(spark, args))
     requests.maintain_drift_alerts(log, profile, args.output, args.every).awaitTermination()
 
 
@@ -249,6 +258,18 @@ def _features(spark: SparkSession, args: Namespace) -> DataFrame:
     return feature_table.read_feature_table(spark, args.features, args.format)
 
 
+def _trees(spark: SparkSession, args: Namespace) -> DataFrame:
+    return training.read_model_trees(spark, monitoring.run_in_service(spark, args.model))
+
+
+def _forecaster(spark: SparkSession, args: Namespace) -> training.Forecaster:
+    return training.Forecaster.load(spark, monitoring.run_in_service(spark, args.model))
+
+
+def _baseline(spark: SparkSession, args: Namespace) -> str:
+    return monitoring.run_in_service(spark, args.baseline)
+
+
 def _options(args: Namespace) -> training.TrainingOptions:
     boosting = BoostingSettings(learning_rate=args.learning_rate, max_depth=args.max_depth, max_trees=args.max_trees)
     return training.TrainingOptions(args.alpha, args.limit, boosting)

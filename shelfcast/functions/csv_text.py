@@ -10,15 +10,15 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 
 def file_lines(content: Column) -> Column:
-    """The lines of a file with LF or CRLF line ends."""
-    return F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n")
+    """The lines of a file with LF or CRLF line ends, without a leading byte-order mark."""
+    text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def first_line(content: Column) -> Column:
-    """A file's first line, without a leading byte-order mark. The rest of the file is not looked at."""
+    """The first of the `file_lines`, without splitting the others."""
     line_end = F.instr(content, "\n")
-    line = F.when(line_end > 0, F.left(content, line_end)).otherwise(content)
-    return F.regexp_replace(line, rf"\A{_BYTE_ORDER_MARK}|\r?\n", "")
+    return file_lines(F.when(line_end > 0, F.left(content, line_end)).otherwise(content))[0]
 
 
 def split_fields(line: Column) -> Column:

@@ -1,5 +1,6 @@
 """Calendar features. Weeks start on Sunday throughout."""
 
+import datetime
 import math
 
 from pyspark.sql import Column
@@ -9,6 +10,11 @@ from pyspark.sql import functions as F
 _DAYS_PER_CYCLE = 365.0
 
 
+def date_literal(date: datetime.date | None) -> Column:
+    """`date` as a column. Unlike `lit`, this types a null, and takes the years before 1000 that typos produce."""
+    return F.lit(date and date.isoformat()).cast("date")
+
+
 def week_start(date: Column) -> Column:
     """The Sunday on or before `date`."""
     return F.date_sub(date, F.dayofweek(date) - 1)

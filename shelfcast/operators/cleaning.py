@@ -62,8 +62,8 @@ def load_delays(raw: DataFrame) -> DataFrame:
     """Per month of sale and `delay` in days until the load: the lines, and the share of the month's known by then."""
     lines = clean_order_lines(raw, F.datediff(load_day(), "date").alias("delay"))
     counts = lines.groupBy(F.trunc("date", "month").alias("month_start"), "delay").agg(F.count("*").alias("n_lines"))
-    month = Window.partitionBy("month_start")
-    return counts.withColumn("known_share", F.sum("n_lines").over(month.orderBy("delay")) / F.sum("n_lines").over(month))
+    month, total = Window.partitionBy("month_start"), F.sum("n_lines")
+    return counts.withColumn("known_share", total.over(month.orderBy("delay")) / total.over(month))
 
 
 def ids_by_kind(rows: DataFrame, *carry: str) -> DataFrame:

@@ -13,6 +13,8 @@ SUPERSEDED, NO_CONTENT, BAD_HEADER, LOADED = "superseded", "no_content", "bad_he
 BAD_QUOTES, WRONG_FIELD_COUNT = "bad_quotes", "wrong_field_count"
 
 _WHOLE_NUMBER = r"\A[+-]?\d{1,18}\z"
+# One bit for each type that a value fits. Every whole number is a double too.
+_TYPE_BITS = {"date": 0b100, "bigint": 0b011, "double": 0b001}
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -24,26 +26,19 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     return latest.select("file_name", "latest.*")
 
 
-def with_header(deliveries: DataFrame) -> DataFrame:
-    """Add each file's `header` fields, and the `refusal` of a file that cannot be read."""
-    content = F.col("content")
-    files = with_column_once(deliveries, "header", F.transform(split_fields(first_line(content)), unquoted))
-    required = F.filter("header", lambda heading: heading.isin(*ORDER_FILE_HEADINGS))
-    complete = F.sort_array(required).eqNullSafe(F.lit(sorted(ORDER_FILE_HEADINGS)))
-    refusal = F.when(content.isNull() | (content == ""), NO_CONTENT).when(~complete, BAD_HEADER)
-    return files.withColumn("refusal", refusal)
+def records(deliveries: DataFrame) -> DataFrame:
+    """One row per non-empty line of each readable file, its header included, and one per refused file.
 
-
-def records(files: DataFrame) -> DataFrame:
-    """One row per non-empty line below the header of each readable file of `with_header`.
-
-    It has the file's columns, `line_no`, `line`, its quoted `fields` and the `reason` if it is rejected.
+    A row has its delivery's columns, the file's `header` or `refusal`, and `line_no`, `line` and
+    its quoted `fields`. `reason` tells why the line or the file is set aside.
     """
-    carried = [name for name in files.columns if name not in ("content", "refusal")]
-    lines = files.where("refusal is null").select(*carried, F.posexplode(file_lines(F.col("content"))))
-    lines = lines.where("pos > 0 and col != ''").selectExpr(*carried, "pos + 1 as line_no", "col as line")
-    reason = F.when(F.col("fields").isNull(), BAD_QUOTES).when(F.size("fields") != F.size("header"), WRONG_FIELD_COUNT)
-    return with_column_once(lines, "fields", split_fields(F.col("line"))).withColumn("reason", reason)
+    files = _with_header(deliveries)
+    readable = F.when(F.col("refusal").isNull(), file_lines(F.col("content")))
+    lines = files.select("*", F.posexplode_outer(readable).alias("line_no", "line")).drop("content")
+    lines = lines.where("line is distinct from ''").withColumn("line_no", F.col("line_no") + 1)
+    fault = F.when(F.col("fields").isNull(), BAD_QUOTES).when(F.size("fields") != F.size("header"), WRONG_FIELD_COUNT)
+    split = with_column_once(lines, "fields", split_fields(F.col("line")))
+    return split.withColumn("reason", F.coalesce("refusal", fault))
 
 
 def order_lines(file_records: DataFrame) -> DataFrame:
@@ -53,34 +48,43 @@ def order_lines(file_records: DataFrame) -> DataFrame:
         for heading, name in ORDER_FILE_HEADINGS.items()
     }
     texts = {name: F.when(~F.col(name).isin("", '""'), unquoted(F.col(name))) for name in fields}
-    return file_records.where("reason is null").withColumns(fields).withColumns(texts)
+    return file_records.where("line_no > 1 and reason is null").withColumns(fields).withColumns(texts)
 
 
 def landing_report(deliveries: DataFrame) -> DataFrame:
     """Per delivery: whether it is superseded, refused or loaded, and its accepted and rejected lines."""
     counting = sized(latest_deliveries(deliveries).select("file_id", F.lit(True).alias("counts")))
-    files = with_header(lookup(deliveries, counting, ["file_id"], "left"))
-    line_counts = (
-        records(files.where("counts"))
-        .groupBy("file_id")
-        .agg(F.count_if(F.col("reason").isNull()).alias("n_accepted"), F.count("reason").alias("n_rejected"))
-    )
+    files = lookup(deliveries, counting, ["file_id"], "left")
+    lines = records(files.withColumn("content", F.when(F.col("counts"), F.col("content"))))
     status = F.when(F.col("counts"), F.coalesce("refusal", F.lit(LOADED))).otherwise(SUPERSEDED)
-    report = files.select("file_id", "file_name", status.alias("status")).join(line_counts, "file_id", "left")
-    return report.fillna(0, ["n_accepted", "n_rejected"])
+    return lines.groupBy("file_id", "file_name", status.alias("status")).agg(
+        F.expr("count_if(line_no > 1 and reason is null)").alias("n_accepted"),
+        F.expr("count_if(line_no > 1 and reason is not null)").alias("n_rejected"),
+    )
 
 
 def infer_column_types(deliveries: DataFrame) -> DataFrame:
     """Per readable file and column: the first of date, bigint and double that fits all its values, else string."""
-    files = with_header(deliveries)
-    column = ["file_id", "position"]
-    cells = records(files).where("reason is null").select("file_id", F.posexplode("fields").alias("position", "field"))
-    cells, value = cells.withColumn("value", unquoted(F.col("field"))).where("value != ''"), F.col("value")
-    # One bit per type that a value fits. Every whole number is a double too.
-    fits = F.when(value.rlike(_WHOLE_NUMBER), 0b011).when(iso_date(value).isNotNull(), 0b100)
-    fits = fits.when(bare_decimal(value).isNotNull(), 0b001).otherwise(0)
-    common = F.bit_and(fits)
-    inferred = F.when(common == 0b100, "date").when(common == 0b011, "bigint").when(common == 0b001, "double")
-    found = cells.groupBy(*column).agg(inferred.alias("inferred_type"), F.count("*").alias("n_values"))
-    headings = files.where("refusal is null").select("file_id", F.posexplode("header").alias("position", "column_name"))
-    return headings.join(found, column, "left").fillna({"inferred_type": "string", "n_values": 0})
+    cells = records(deliveries).where("reason is null").select("*", F.posexplode("fields").alias("position", "field"))
+    is_value = (F.col("line_no") > 1) & ~F.col("field").isin("", '""')
+    cells = cells.withColumn("value", F.when(is_value, unquoted(F.col("field"))))
+
+    value = F.col("value")
+    fits = (
+        F.when(value.rlike(_WHOLE_NUMBER), _TYPE_BITS["bigint"])
+        .when(iso_date(value).isNotNull(), _TYPE_BITS["date"])
+        .when(bare_decimal(value).isNotNull(), _TYPE_BITS["double"])
+        .when(value.isNotNull(), 0)
+    )
+    common = [F.when(F.bit_and(fits) == bits, name) for name, bits in _TYPE_BITS.items()]
+    columns = cells.groupBy("file_id", "position", F.get("header", "position").alias("column_name"))
+    return columns.agg(F.coalesce(*common, F.lit("string")).alias("inferred_type"), F.count(value).alias("n_values"))
+
+
+def _with_header(deliveries: DataFrame) -> DataFrame:
+    content = F.col("content")
+    files = with_column_once(deliveries, "header", F.transform(split_fields(first_line(content)), unquoted))
+    required = F.filter("header", lambda heading: heading.isin(*ORDER_FILE_HEADINGS))
+    complete = F.sort_array(required).eqNullSafe(F.lit(sorted(ORDER_FILE_HEADINGS)))
+    refusal = F.when(content.isNull() | (content == ""), NO_CONTENT).when(~complete, BAD_HEADER)
+    return with_column_once(files, "refusal", refusal)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import accuracy
+from shelfcast.functions.dates import date_literal
 from shelfcast.operators.boosting import BoostingSettings, fit_boosted_trees, fit_repeatably, with_input_vector
 from shelfcast.operators.conformal import ALPHA, calibration_quantile, conformalize, half_widths, with_interval
 from shelfcast.operators.dataset import Dataset
@@ -62,11 +63,12 @@ def backtest(
         start = starts[fold]
         known = dates[: start + period]
         split = DateSplit(dates[start - period - 1], dates[start - 1])
-        test, q = calibrated_forecasts(dataset.rows.where(F.col("date") <= known[-1]), split, settings, alpha)
+        rows = dataset.rows.where(F.col("date") <= date_literal(known[-1]))
+        test, q = calibrated_forecasts(rows, split, settings, alpha)
         sizes = split.sizes({date: dataset.rows_per_date[date] for date in known})
         quality = test.agg(accuracy.rmse(), accuracy.coverage(), accuracy.rmse(NAIVE_FORECAST, "naive_rmse"))
         counts = [F.lit(count).cast("bigint").alias(name) for name, count in sizes.items()]
-        origin = F.lit(fold).alias("fold"), F.lit(dates[start]).alias("test_start")
+        origin = F.lit(fold).alias("fold"), date_literal(dates[start]).alias("test_start")
         return quality.select(*origin, *counts, F.lit(q).alias("q"), "*")
 
     results = concurrently(spark, *(partial(run, fold) for fold, start in starts.items() if start > period))
@@ -85,7 +87,7 @@ def tune(
     fit_dates = dates[: -math.ceil(len(dates) / 5)]
     if not fit_dates:
         return no_rows(spark, _TUNING_SCHEMA)
-    train, fits = dataset.part(TRAIN), F.col("date") <= fit_dates[-1]
+    train, fits = dataset.part(TRAIN), F.col("date") <= date_literal(fit_dates[-1])
     n_fit = sum(dataset.rows_per_date[date] for date in fit_dates)
 
     def run(depth: int, rate_pct: int) -> DataFrame:

@@ -7,7 +7,7 @@ from operator import add, or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import calendar_features
+from shelfcast.functions.dates import calendar_features, date_literal
 from shelfcast.operators.cleaning import load_day
 from shelfcast.operators.history import daily_history, history_as_of, warmed_up, with_history_features
 from shelfcast.operators.series import along_series, daily_totals, fill_missing_days, sales_of
@@ -40,13 +40,13 @@ def feature_rows_since(sales: DataFrame, first: Column) -> DataFrame:
 
 def feature_rows_between(sales: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
     """The feature rows from `first` to `last`. Later sales collapse on the day after, as earlier ones do before."""
-    clamped = sales.withColumn("date", F.least("date", F.date_add(F.lit(last), 1)))
-    return feature_rows_since(clamped, F.lit(first)).where(F.col("date") <= last)
+    clamped = sales.withColumn("date", F.least("date", F.date_add(date_literal(last), 1)))
+    return feature_rows_since(clamped, date_literal(first)).where(F.col("date") <= date_literal(last))
 
 
 def next_day_history(sales: DataFrame, today: datetime.date | None) -> DataFrame:
     """The `history` of each warmed-up series on the day after `today`, even if it stopped selling long ago."""
-    return warmed_up(history_as_of(sales, F.date_add(F.lit(today).cast("date"), 1)))
+    return warmed_up(history_as_of(sales, F.date_add(date_literal(today), 1)))
 
 
 def next_day_rows(sales: DataFrame, today: datetime.date | None) -> DataFrame:

@@ -56,7 +56,8 @@ def _score_in_tasks(rows: DataFrame, group: str, settings: BoostingSettings) ->
         forecast = _boost(inputs, label, trains & ~held_out, trains & held_out, settings)
         return own.append_column("y_pred", pa.array(forecast)).filter(~trains)
 
-    rows = rows.withColumn("held_out", settings.is_held_out()).repartition(shuffle_tasks(rows.sparkSession), group)
+    # Groups are few and uneven, so spare tasks keep the larger ones from queueing up in the same task.
+    rows = rows.withColumn("held_out", settings.is_held_out()).repartition(4 * shuffle_tasks(rows.sparkSession), group)
     return rows.groupBy(group).applyInArrow(score, f"{rows.schema.toNullable().toDDL()}, y_pred double")
 
 

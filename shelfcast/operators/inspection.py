@@ -16,7 +16,7 @@ from shelfcast.operators.ranking import flag_first
 from shelfcast.operators.splitting import CAL, SPLITS, TEST, TRAIN
 from shelfcast.operators.trees import TreeModel
 from shelfcast.schema import MODEL_INPUTS, SERIES_DAY
-from shelfcast.session import checkpoint
+from shelfcast.session import checkpoint, shuffle_tasks
 
 _ROWS_PER_RING = 2_000
 
@@ -27,11 +27,11 @@ def compare_models(dataset: Dataset, models: list[TreeModel], alpha: float = ALP
     held_out = dataset.rows.where(~dataset.split.holds(TRAIN))
     scored = checkpoint(held_out.select("date", "y_true", _by_every_version(models)))
     widths = sized(half_widths(scored.where(dataset.split.holds(CAL)), version, alpha))
-    point = accuracy.mae(), accuracy.rmse(), accuracy.smape()
+    measures = accuracy.mae(), accuracy.rmse(), accuracy.smape(), accuracy.share(is_covered()).alias("coverage")
     quality = (
         lookup(scored.where(dataset.split.holds(TEST)), widths, version)
         .groupBy(*version, "n_trees")
-        .agg(F.count("*").alias("n_test"), F.max("q").alias("q"), *point, accuracy.share(is_covered()).alias("coverage"))
+        .agg(F.count("*").alias("n_test"), F.max("q").alias("q"), *measures)
     )
     return flag_first(quality, version, ["rmse", F.desc("model_version")], "best")
 
@@ -76,7 +76,8 @@ def permutation_importance(dataset: Dataset, model: TreeModel, seed: int = 42) -
     rows = with_shuffled_inputs(dataset.part(TEST), dataset.sizes()["n_test"], seed)
     forecasts = {"base": model.prediction()}
     for feature in MODEL_INPUTS:
-        forecasts[feature] = model.prediction([f"shuffled.{name}" if name == feature else name for name in MODEL_INPUTS])
+        inputs = [f"shuffled.{name}" if name == feature else name for name in MODEL_INPUTS]
+        forecasts[feature] = model.prediction(inputs)
     scored = rows.select("y_true", *(forecast.alias(name) for name, forecast in forecasts.items()))
     errors = scored.agg(*(accuracy.rmse(name, name) for name in forecasts))
 
@@ -101,7 +102,8 @@ def with_shuffled_inputs(rows: DataFrame, n_rows: int, seed: int) -> DataFrame:
     ring = Window.partitionBy("ring").orderBy("draw", *SERIES_DAY)
     inputs = F.struct(*MODEL_INPUTS)
     neighbour = F.coalesce(F.lead(inputs).over(ring), F.first(inputs).over(ring))
-    return dealt.select(*rows.columns, neighbour.alias("shuffled"))
+    rings = dealt.repartition(shuffle_tasks(rows.sparkSession), "ring")
+    return rings.select(*rows.columns, neighbour.alias("shuffled"))
 
 
 def _by_every_version(models: list[TreeModel]) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import accuracy
+from shelfcast.functions.dates import date_literal
 from shelfcast.functions.parsing import finite
 from shelfcast.operators.cleaning import last_sale_date
 from shelfcast.operators.joins import salted_join
@@ -35,7 +36,7 @@ def current_forecasts(usable: DataFrame) -> DataFrame:
 
 def with_actuals(usable: DataFrame, daily: DataFrame, last_sale: datetime.date | None) -> DataFrame:
     """The forecasts for days up to `last_sale`, with `y_true`: the day's demand, or 0 without sales."""
-    due = usable.where(F.col("date") <= last_sale)
+    due = usable.where(F.col("date") <= date_literal(last_sale))
     matched = salted_join(due, daily.select(*SERIES_DAY, "y"), SERIES_DAY, "left")
     return matched.select(*usable.columns, F.coalesce("y", F.lit(0.0)).alias("y_true"))
 
@@ -43,7 +44,7 @@ def with_actuals(usable: DataFrame, daily: DataFrame, last_sale: datetime.date |
 def match_with_sales(forecasts: DataFrame, raw: DataFrame) -> DataFrame:
     """`with_actuals` from raw order lines. Sales before the first day forecast are never totalled."""
     forecasts, last_sale = concurrently(raw.sparkSession, lambda: checkpoint(forecasts), lambda: last_sale_date(raw))
-    first_forecast = forecasts.agg(F.min("date")).first()[0]
+    first_forecast = date_literal(forecasts.agg(F.min("date")).first()[0])
     return with_actuals(forecasts, daily_totals(sales_of(raw).where(F.col("date") >= first_forecast)), last_sale)
 
 
@@ -71,7 +72,7 @@ def stock_levels(log: DataFrame, days: int = 7) -> DataFrame:
     Safety stock is the room between each day's forecast and its upper bound. A series is
     `complete` if every day has a forecast with such a bound.
     """
-    today = F.lit(log.agg(F.max("issued_at").cast("date")).first()[0]).cast("date")
+    today = date_literal(log.agg(F.max("issued_at").cast("date")).first()[0])
     ahead = log.where(F.col("date").between(F.date_add(today, 1), F.date_add(today, days)))
     expected = F.sum(F.greatest("y_pred", F.lit(0.0)))
     safety = F.sum(F.greatest(F.col("y_hi") - F.col("y_pred"), F.lit(0.0)))

@@ -22,9 +22,17 @@ class Sized:
     n_rows: int
     n_bytes: int
 
+    def is_small(self) -> bool:
+        """Whether the rows may be broadcast."""
+        return self.n_bytes <= limit_of(self.rows.sparkSession, BROADCAST_BYTES)
+
+    def join_side(self) -> DataFrame:
+        """The rows for a join in which no key can be hot: broadcast if they are small, else shuffled."""
+        return F.broadcast(self.rows) if self.is_small() else self.rows
+
     def subset(self, pick: Callable[[DataFrame], DataFrame]) -> "Sized":
-        """Some of the rows or columns, for which the same bounds hold."""
-        return replace(self, rows=pick(self.rows))
+        """Some of the rows or columns. They are measured again only if the whole is too large to broadcast."""
+        return replace(self, rows=pick(self.rows)) if self.is_small() else sized(pick(self.rows))
 
 
 def sized(rows: DataFrame) -> Sized:
@@ -37,9 +45,7 @@ def sized(rows: DataFrame) -> Sized:
 
 def lookup(rows: DataFrame, table: Sized, on: list[str], how: str = "inner") -> DataFrame:
     """Join `table`, which has few rows per key, onto `rows`: broadcast if it is small, else salted."""
-    if table.n_bytes <= limit_of(rows.sparkSession, BROADCAST_BYTES):
-        return rows.join(F.broadcast(table.rows), on, how)
-    return salted_join(rows, table.rows, on, how)
+    return rows.join(table.join_side(), on, how) if table.is_small() else salted_join(rows, table.rows, on, how)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:

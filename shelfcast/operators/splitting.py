@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import date_literal
+
 TRAIN, CAL, TEST = SPLITS = ("train", "cal", "test")
 
 TRAIN_SHARE = 0.70
@@ -24,10 +26,10 @@ class DateSplit:
 
     def holds(self, split: str) -> Column:
         """Whether a row belongs to `split`, as a plain date range that reaches the scan."""
-        date = F.col("date")
+        date, train_end, cal_end = F.col("date"), date_literal(self.train_end), date_literal(self.cal_end)
         if split == TRAIN:
-            return date <= self.train_end
-        return (date > self.train_end) & (date <= self.cal_end) if split == CAL else date > self.cal_end
+            return date <= train_end
+        return (date > train_end) & (date <= cal_end) if split == CAL else date > cal_end
 
     def name(self) -> Column:
         """The split that a row belongs to."""

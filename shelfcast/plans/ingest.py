@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.deliveries import latest_deliveries, order_lines, records, with_header
+from shelfcast.operators.deliveries import latest_deliveries, order_lines, records
 from shelfcast.operators.joins import Sized, lookup, sized
 from shelfcast.schema import ORDER_FILE_HEADINGS
 from shelfcast.session import concurrently
@@ -64,15 +64,12 @@ def stage_load(output: Output, deliveries: DataFrame) -> Load:
     earlier = output.read(RAW_LINES, days)
     output.replace(RAW_LINES, lookup(earlier, newer, ["file_name"], "anti"), days)
 
-    files = with_header(lookup(deliveries, newer, ["file_id"], "semi"))
-    lines = records(files)
+    lines = records(lookup(deliveries, newer, ["file_id"], "semi"))
     added = order_lines(lines)
-    refused = files.where("refusal is not null").withColumnRenamed("refusal", "reason")
-    set_aside = lines.where("reason is not null").unionByName(refused, allowMissingColumns=True)
     concurrently(
         output.spark,
         lambda: output.append(RAW_LINES, added),
-        lambda: output.append(QUARANTINE, set_aside),
+        lambda: output.append(QUARANTINE, lines.where("reason is not null")),
         lambda: output.upsert(CURRENT_FILES, newer.rows),
     )
     return Load(newer, added, lookup(earlier, newer, ["file_name"], "semi"))

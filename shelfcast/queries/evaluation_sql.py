@@ -50,7 +50,9 @@ WEEKLY_ROLLUP_ACCURACY = """
 
 WORST_SERIES = """
     SELECT run_id,
-        (row_number() OVER (PARTITION BY run_id ORDER BY total_abs_error DESC, store_id, item_id))::INT AS "position",
+        (row_number() OVER (
+            PARTITION BY run_id ORDER BY round(total_abs_error, 9) DESC, store_id, item_id
+        ))::INT AS "position",
         store_id, item_id, n, total_abs_error,
         total_abs_error / nullif(sum(total_abs_error) OVER (PARTITION BY run_id), 0) AS error_share, n_under, n_over
     FROM (

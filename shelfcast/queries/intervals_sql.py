@@ -87,7 +87,8 @@ ADAPTIVE_CONFORMAL = """
     ), walk AS (
         SELECT run_id, store_id, item_id, step, (y_hi - y_lo) / 2 AS q FROM steps WHERE step = 1
         UNION ALL
-        SELECT run_id, store_id, item_id, step + 1, if(abs(y_true - y_pred) <= q + 1e-9, greatest(q - 0.02, 0), q + 0.18)
+        SELECT run_id, store_id, item_id, step + 1,
+            if(abs(y_true - y_pred) <= q + 1e-9, greatest(q - 0.02, 0), q + 0.18)
         FROM walk JOIN steps USING (run_id, store_id, item_id, step)
     )
     SELECT run_id, date, store_id, item_id, q, y_pred - q AS y_lo, y_pred + q AS y_hi,

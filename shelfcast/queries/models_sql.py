@@ -22,7 +22,8 @@ def _leaves_reached(rows: str, trees: str) -> str:
         ), walk AS (
             SELECT row_no, model_version, tree_no, node FROM inputs JOIN tree_nodes ON node = 0
             UNION ALL
-            SELECT row_no, model_version, tree_no, if(coalesce(cell <= threshold, missing_left), left_child, right_child)
+            SELECT row_no, model_version, tree_no,
+                if(coalesce(cell <= threshold, missing_left), left_child, right_child)
             FROM walk JOIN tree_nodes USING (model_version, tree_no, node) LEFT JOIN cells USING (row_no, feature)
             WHERE feature IS NOT NULL
         ), leaves AS (
@@ -82,7 +83,8 @@ BOOSTING_ERROR_CURVE = f"""
         FROM leaves JOIN inputs USING (row_no)
     ), curve AS (
         SELECT tree_no, sqrt(avg(squared) FILTER (split = 'train')) AS train_rmse,
-            sqrt(avg(squared) FILTER (split = 'cal')) AS cal_rmse, sqrt(avg(squared) FILTER (split = 'test')) AS test_rmse
+            sqrt(avg(squared) FILTER (split = 'cal')) AS cal_rmse,
+            sqrt(avg(squared) FILTER (split = 'test')) AS test_rmse
         FROM staged GROUP BY tree_no
     )
     SELECT *, row_number() OVER (ORDER BY cal_rmse, tree_no) = 1 AS best FROM curve

@@ -43,7 +43,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days and features on which streaming requests have drifted from the training baseline."""
-    baseline, location = Baseline(read_feature_history(spark, data_dir)), scratch_folder(spark, "alerts")
+    baseline, location = Baseline.of(read_feature_history(spark, data_dir)), scratch_folder(spark, "alerts")
     stream = stream_input(spark, data_dir, "predict_requests")
     requests.maintain_drift_alerts(stream, baseline, location).awaitTermination()
     return Output(spark, location).read(DRIFT_ALERTS)

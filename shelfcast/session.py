@@ -27,6 +27,8 @@ _SESSION_SETTINGS = {
     # A few compressed bytes can stand for much work: JSON to parse, or hundreds of files to write.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.files.openCostInBytes": "256k",
+    # By default, listing a table's date folders takes one task for each of them.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     # Recording the call site of every column operation triples the time it takes to build a plan.

@@ -1,7 +1,6 @@
 """The input tables, as batches and as streams. Timestamps carry no zone and are read as they stand."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.schema import FEATURE_COLUMNS, PREDICTION_SCHEMA, SERIES_DAY_SCHEMA
 

@@ -60,13 +60,17 @@ BY_WEEK = Partitioning("week_start", lambda: week_start(F.col("date")))
 
 @dataclass(frozen=True)
 class Table:
-    """The layout of an output table. Partitioned tables keep their files sorted by `key`."""
+    """The layout of an output table. Partitioned tables keep their files sorted by `key`.
+
+    Columns that are `derived` from the key are computed as the files are written, not shuffled there.
+    """
 
     name: str
     schema: str
     key: Sequence[str] = ()
     partitioning: Partitioning | None = None
     format: str = "parquet"
+    derived: Callable[[], dict[str, Column]] = dict
 
     @cached_property
     def columns(self) -> list[str]:
@@ -205,7 +209,8 @@ class Output:
         column = table.partitioning.name
         # Rebalancing gathers a small partition into one file and splits a hot one over many tasks.
         rows = rows.withColumn(column, table.partitioning.value()).hint("rebalance", column)
-        rows.sortWithinPartitions(column, *table.key).write.save(target, table.format, partitionBy=column, **options)
+        rows = rows.sortWithinPartitions(column, *table.key).withColumns(table.derived())
+        rows.write.save(target, table.format, partitionBy=column, **options)
         return [f"{folder}/{name}" for name in files.list_names(self.spark, target)]
 
 

@@ -24,16 +24,16 @@ OUTCOMES = Table(
 
 def maintain_outcomes(forecasts: DataFrame, raw: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep the actual demand and the error of every forecast whose day the sales have reached."""
-    tagged = [stream.select(F.struct("*").alias(name)) for name, stream in (("forecast", forecasts), ("line", raw))]
 
     def update(output: Output, batch: DataFrame) -> None:
-        sides = (batch.where(F.col(name).isNotNull()).select(f"{name}.*") for name in ("forecast", "line"))
-        revise_outcomes(output, *sides)
+        issued, sold = batch.where("forecast_id is not null"), batch.where("forecast_id is null")
+        _revise(output, issued.select(forecasts.columns), sold.select(raw.columns))
 
-    return maintain(tagged[0].unionByName(tagged[1], allowMissingColumns=True), location, update, every)
+    # One query reads both sources, so that one batch number covers the progress of both.
+    return maintain(forecasts.unionByName(raw, allowMissingColumns=True), location, update, every)
 
 
-def revise_outcomes(output: Output, forecasts: DataFrame, raw: DataFrame) -> None:
+def _revise(output: Output, forecasts: DataFrame, raw: DataFrame) -> None:
     """Store one batch of each side, and match again the weeks that got new rows or that sales have just reached."""
     forecast_weeks, sales_weeks = concurrently(
         output.spark, lambda: record_forecasts(output, forecasts), lambda: add_totals(output, totals_of(raw))

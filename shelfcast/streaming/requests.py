@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.operators.drift import MONITORED, Baseline
-from shelfcast.operators.requests import distinct_requests, instance_rows, parse_named, refused_requests
+from shelfcast.operators.requests import distinct_requests, instance_rows, parse_named, refused_requests, request_day
 from shelfcast.operators.trees import TreeModel
 from shelfcast.plans.monitoring import DRIFT_ALERTS
 from shelfcast.plans.scoring import REFUSED_REQUESTS
 from shelfcast.schema import ddl
-from shelfcast.session import checkpoint
+from shelfcast.session import checkpoint, concurrently
 from shelfcast.sources.outputs import BY_DAY, Output, Table
 from shelfcast.streaming.sink import maintain
 
@@ -33,10 +33,14 @@ def maintain_prediction_log(
     """Score streaming requests into a prediction log, and quarantine the refused ones."""
 
     def score(output: Output, batch: DataFrame) -> None:
-        parsed = _parse_unseen(output, batch)
+        parsed, _ = _parse_unseen(output, batch)
         scores = {"model_version": F.lit(model.version).cast("bigint"), "prediction": model.prediction()}
-        output.append(PREDICTION_LOG, instance_rows(parsed).withColumns(scores))
-        output.append(QUARANTINE, refused_requests(parsed))
+        concurrently(
+            output.spark,
+            lambda: output.append(PREDICTION_LOG, instance_rows(parsed).withColumns(scores)),
+            lambda: output.append(QUARANTINE, refused_requests(parsed)),
+            lambda: output.append(SEEN_REQUESTS, parsed),
+        )
 
     return maintain(requests, location, score, every)
 
@@ -50,20 +54,23 @@ def maintain_drift_alerts(
         counts = F.array(*(F.sum(F.col("counts")[number]) for number in range(baseline.config.bins)))
         return stored.unionByName(new).groupBy("day", "feature").agg(F.sum("n").alias("n"), counts.alias("counts"))
 
-    def watch(output: Output, batch: DataFrame) -> None:
-        parsed = _parse_unseen(output, batch)
+    def alert(output: Output, parsed: DataFrame, days: set[str]) -> None:
         output.merge(DAY_HISTOGRAMS, baseline.histograms(instance_rows(parsed), ["day"]).drop("mean"), added_up)
-        days = DRIFT_ALERTS.partitions_of(parsed)
-        judged = baseline.judge(output.read(DAY_HISTOGRAMS).where(F.col("day").isin(*days)))
-        output.replace(DRIFT_ALERTS, judged.where("drifted"), days)
+        assessed = baseline.assess(output.read(DAY_HISTOGRAMS).where(F.col("day").isin(*days)))
+        output.replace(DRIFT_ALERTS, assessed.where("drifted"), days)
+
+    def watch(output: Output, batch: DataFrame) -> None:
+        parsed, days = _parse_unseen(output, batch)
+        concurrently(output.spark, lambda: alert(output, parsed, days), lambda: output.append(SEEN_REQUESTS, parsed))
 
     return maintain(requests, location, watch, every)
 
 
-def _parse_unseen(output: Output, batch: DataFrame) -> DataFrame:
-    """Parse the requests that no earlier batch brought. A repeat has its original's day, so only those days are searched."""
-    days = SEEN_REQUESTS.partitions_of(batch.select(F.col("received_at").cast("date").alias("day")))
+def _parse_unseen(output: Output, batch: DataFrame) -> tuple[DataFrame, set[str]]:
+    """The parsed requests that no earlier batch brought, and the batch's days.
+
+    A repeat has the day of its original, so only those days are searched.
+    """
+    days = SEEN_REQUESTS.partitions_of(batch.select(request_day()))
     unseen = distinct_requests(batch).join(output.read(SEEN_REQUESTS, days), "request_id", "anti")
-    parsed = checkpoint(parse_named(unseen))
-    output.append(SEEN_REQUESTS, parsed)
-    return parsed
+    return checkpoint(parse_named(unseen)), days

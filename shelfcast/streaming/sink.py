@@ -10,20 +10,19 @@ from shelfcast.sources.outputs import Output
 Update = Callable[[Output, DataFrame], None]
 
 
-def apply_batch(update: Update, location: str, batch: DataFrame, batch_id: int) -> None:
-    """Commit what `update` writes together with the batch's number, so that a replay is recognised."""
-    output = Output(batch.sparkSession, location)
-    if batch_id > output.notes.get("batch_id", -1):
-        update(output, batch)
-        output.commit(batch_id=batch_id)
-
-
 def maintain(stream: DataFrame, location: str, update: Update, every: str | None = None) -> StreamingQuery:
     """Start applying `stream` to the output at `location`, from where an earlier start left off.
 
-    The query ends once it has caught up, unless `every` names an interval such as `10 minutes`.
+    What `update` writes is committed together with the batch's number, so a replay is recognised.
     The stream's progress lies inside the output, since neither makes sense without the other.
+    The query ends once it has caught up, unless `every` names an interval such as `10 minutes`.
     """
-    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: apply_batch(update, location, batch, batch_id))
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{location.rstrip('/')}/_progress").start()
+    output = Output(stream.sparkSession, location)
+
+    def apply_once(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > output.notes.get("batch_id", -1):
+            update(output, batch)
+            output.commit(batch_id=batch_id)
+
+    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{output.path}/_progress")
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -65,6 +65,12 @@ def write_parquet(path: Path, rows, schema: str) -> None:
     pq.write_table(arrow_table(rows, schema), path)
 
 
+def read_with(spark, reader, texts) -> dict:
+    """What a column expression makes of each text."""
+    rows = frame(spark, [(text,) for text in texts], "text string")
+    return dict(rows.select("text", reader(rows["text"])).collect())
+
+
 def rows_of(result) -> list[tuple]:
     return [tuple(row) for row in (result.collect() if isinstance(result, DataFrame) else result)]
 

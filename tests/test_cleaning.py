@@ -5,16 +5,11 @@ from pyspark.sql import functions as F
 from shelfcast.functions import parsing
 from shelfcast.operators.cleaning import clean_order_lines, last_sale_date, load_quality, spelling_variants
 from shelfcast.operators.series import daily_demand
-from tests.helpers import assert_same_rows, day, frame, noon, sale
+from tests.helpers import assert_same_rows, day, frame, noon, read_with, sale
 
 MARCH_5 = datetime.date(2024, 3, 5)
 
 
-def read_with(spark, reader, texts) -> dict:
-    rows = frame(spark, [(text,) for text in texts], "text string")
-    return dict(rows.select("text", reader(F.col("text"))).collect())
-
-
 def test_dates_are_read_in_two_spellings_only(spark):
     readable = dict.fromkeys(["2024-03-05", "2024-3-5", "3/5/2024", "03/05/2024"], MARCH_5)
     readable |= {"2/29/2024": datetime.date(2024, 2, 29), "0999-12-31": datetime.date(999, 12, 31)}
@@ -37,7 +32,8 @@ def test_quantities_are_finite_decimal_numbers(spark):
 
 
 def test_daily_demand_counts_repeats_and_keeps_days_that_total_zero(spark):
-    raw = [sale(0), sale(0), sale(1, 1), sale(1, -1), sale(2, "x", store=" "), (1, "soon", "north", "cap", "9", noon(0))]
+    misdated = (1, "soon", "north", "cap", "9", noon(0))
+    raw = [sale(0), sale(0), sale(1, 1), sale(1, -1), sale(2, "x", store=" "), misdated]
     expected = [(day(0), "north", "cap", 2.0), (day(1), "north", "cap", 0.0), (day(2), "UNKNOWN", "cap", 0.0)]
     assert_same_rows(daily_demand(frame(spark, raw, "raw_demand")), expected)
     assert last_sale_date(frame(spark, raw, "raw_demand")) == day(2)

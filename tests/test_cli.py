@@ -37,11 +37,11 @@ def test_from_delivered_files_to_scores_and_alerts(spark, tmp_path, shelfcast, l
     shelfcast("ingest --landing @landing --output @raw")
     shelfcast("features --raw @raw --output @features")
     shelfcast("train --features @features --output @model --alpha 0.2 --max-trees 2 --max-depth 2")
-    shelfcast("baseline --features @features --output @baseline")
+    shelfcast("baseline --features @features --output @frozen")
     shelfcast("score-features --features @features --model @model --output @served")
     shelfcast("score-requests --requests @request.json --format json --model @model --output @served")
     shelfcast("forecast --raw @raw --model @model --output @served")
-    shelfcast("monitor --requests @request.json --format json --baseline @baseline --config @drift.json --output @served")
+    shelfcast("monitor --requests @request.json --format json --baseline @frozen --config @drift.json --output @served")
 
     model, served = (Output(spark, str(tmp_path / name)) for name in ("model", "served"))
     assert model.read_document("metrics")["conformal"]["alpha"] == 0.2

@@ -59,7 +59,8 @@ def test_codes_go_by_first_date_then_code_point(spark, either_size):
 
 def test_new_ids_never_shift_known_codes(spark, location):
     trained = frame(spark, [(day(5), "south", "hat"), (day(6), "north", "hat")], SERIES_DAY_SCHEMA)
-    lines = frame(spark, [(day(0), "west", "hat"), (day(1), "east", "Hat"), (day(0), "north", "hat")], SERIES_DAY_SCHEMA)
+    sold = [(day(0), "west", "hat"), (day(1), "east", "Hat"), (day(0), "north", "hat")]
+    lines = frame(spark, sold, SERIES_DAY_SCHEMA)
     expected = [("store", "south", 0, False), ("store", "north", 1, False), ("item", "hat", 0, False)]
     expected += [("store", "west", 2, True), ("store", "east", 3, True), ("item", "Hat", 1, True)]
     for _ in range(2):

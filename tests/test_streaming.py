@@ -52,7 +52,8 @@ def test_daily_totals(spark, tmp_path, catch_up):
     feed.add(raw[1::2], [(1, "soon", None, None, None, noon(0))])
     totals = catch_up(demand.maintain_daily_totals, feed.stream).read(DAILY_TOTALS).collect()
     series = brute_force.demand_by_series(raw)
-    assert_same_rows([row[:4] for row in totals], [(date, *key, y) for key in series for date, y in series[key].items()])
+    expected = [(date, *key, y) for key, sold in series.items() for date, y in sold.items()]
+    assert_same_rows([row[:4] for row in totals], expected)
     assert sum(row.n_lines for row in totals) == len(raw)
 
 
@@ -74,7 +75,8 @@ def test_latest_features(spark, tmp_path, catch_up):
 
 def test_file_totals_take_back_a_replaced_delivery(spark, tmp_path, catch_up):
     def delivery(number: int, name: str, arrived: int, *lines: str) -> tuple:
-        return number, name, noon(arrived), "\n".join(["Date,Qty,ship-state,SKU", *(f"{own},north,cap" for own in lines)])
+        content = "\n".join(["Date,Qty,ship-state,SKU", *(f"{line},north,cap" for line in lines)])
+        return number, name, noon(arrived), content
 
     feed = Feed(spark, tmp_path, "demand_files")
     feed.add([delivery(1, "a", 1, "1/1/2024,1e15", "3/1/2024,1"), delivery(2, "b", 1, "1/1/2024,0.1", "short")])
@@ -88,7 +90,8 @@ def test_file_totals_take_back_a_replaced_delivery(spark, tmp_path, catch_up):
 def test_each_prediction_is_logged_once(spark, tmp_path, catch_up):
     trees, feed = brute_force.random_trees(version=2, n_trees=4), Feed(spark, tmp_path, "predict_requests")
     model = serving_model(frame(spark, trees, "model_trees"))
-    first, late, refused = request(1, 50, [{"lag_1": 0}, {"lag_1": 3}]), request(2, 0, [{"lag_1": 9}]), request(3, 0, [])
+    first, late = request(1, 50, [{"lag_1": 0}, {"lag_1": 3}]), request(2, 0, [{"lag_1": 9}])
+    refused = request(3, 0, [])
     feed.add([first, first, refused])
     catch_up(requests.maintain_prediction_log, feed.stream, model)
     feed.add([late, first, refused])
@@ -103,7 +106,7 @@ def test_each_prediction_is_logged_once(spark, tmp_path, catch_up):
 
 
 def test_an_alert_on_an_incomplete_day_is_withdrawn(spark, tmp_path, catch_up):
-    baseline = Baseline(frame(spark, [(0.0,), (10.0,)], "lag_1 double"), DriftConfig({"lag_1": 0.05}))
+    baseline = Baseline.of(frame(spark, [(0.0,), (10.0,)], "lag_1 double"), DriftConfig({"lag_1": 0.05}))
     feed, low = Feed(spark, tmp_path, "predict_requests"), request(1, 0, [{"lag_1": 0}])
     feed.add([low, request(2, 1, [{"lag_1": 5}])])
     assert catch_up(requests.maintain_drift_alerts, feed.stream, baseline).read(DRIFT_ALERTS).count() == 2
@@ -122,6 +125,7 @@ def test_outcomes_follow_both_streams(spark, tmp_path, catch_up):
 
     forecasts, raw = Feed(spark, tmp_path, "forecast_log"), Feed(spark, tmp_path, "raw_demand")
     forecasts.add([forecast(1, 1), forecast(2, 11, y_hi=None), forecast(3, 90)])
+    assert stored() == []
     raw.add([sale(1, 2), sale(10, 7)])
     assert stored() == [(1, 2.0, 1.0, True)]
     forecasts.add([forecast(1, 1), forecast(4, 1, y_hi=5.0)])
