@@ -19,7 +19,6 @@ WHITE_SPACE = (
 _YEAR_MONTH_DAY = r"\A(?!0000)\d{4}-\d\d?-\d\d?\z"
 _MONTH_DAY_YEAR = r"\A\d\d?/\d\d?/(?!0000)\d{4}\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-_SHORT_DECIMAL = r"\A-?\d{1,15}+\.?\d{0,20}+\z"
 
 
 def trimmed(text: Column) -> Column:
@@ -49,8 +48,9 @@ def bare_decimal(text: Column) -> Column:
 
 def decimal_number(text: Column) -> Column:
     """Like `bare_decimal`, but white space around the number is allowed."""
-    # Nearly all values are short and bare, and need neither trimming nor the overflow check.
-    return F.when(text.rlike(_SHORT_DECIMAL), text.try_cast("double")).otherwise(bare_decimal(trimmed(text)))
+    # Most quantities are one digit, which needs neither trimming nor a pattern.
+    digit = F.when((F.octet_length(text) == 1) & text.between("0", "9"), text.try_cast("int").cast("double"))
+    return F.coalesce(digit, bare_decimal(text), bare_decimal(trimmed(text)))
 
 
 def iso_date(text: Column) -> Column:
@@ -67,5 +67,5 @@ def sale_date(text: Column) -> Column:
 
 def _has_visible_ends(text: Column) -> Column:
     """Most ids start and end with a visible ASCII character, which is far cheaper to see than to trim."""
-    first, last = (F.substring(text.cast("binary"), place, 1).between(b"!", b"~") for place in (1, -1))
-    return first & last
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    return text.between("!", "~") & last_byte.between(b"!", b"~")

@@ -29,6 +29,8 @@ _SESSION_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # By default, listing a table's date folders takes one task for each of them.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # A job compiles more than the default 100 classes, and would compile them again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     # Recording the call site of every column operation triples the time it takes to build a plan.
