@@ -20,9 +20,12 @@ def maintain(stream: DataFrame, location: str, update: Update, every: str | None
     output = Output(stream.sparkSession, location)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > output.notes.get("batch_id", -1):
+        applied = output.notes.get("batch_id", -1)
+        if batch_id == applied + 1:
             update(output, batch)
             output.commit(batch_id=batch_id)
+        elif batch_id != applied:
+            raise RuntimeError(f"{location} holds batch {applied}, but the stream's progress is at batch {batch_id}.")
 
     writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{output.path}/_progress")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

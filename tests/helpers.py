@@ -1,20 +1,26 @@
 """Building small tables, and comparing results regardless of row order."""
 
+import contextlib
 import datetime
+import importlib.util
 import json
 import math
 import random
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfcast.queries import catalog
 from shelfcast.sources.inputs import INPUT_SCHEMAS
 
+QUERIES = catalog()
 START = datetime.date(2024, 1, 1)
 
 
@@ -83,14 +89,43 @@ def assert_same_rows(actual, expected) -> None:
         assert got == wanted or all(_close(a, b) for a, b in zip(got, wanted, strict=True)), f"{got} != {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
+def sql_of(name: str) -> str | None:
+    """The DuckDB SQL that lies beside the query `name`, if there is any."""
+    module = f"{QUERIES[name].__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
+
+
+def assert_matches_sql(result: pa.Table, sql: str, data_dir: str) -> None:
+    """The same columns and rows as `sql` gives in DuckDB, with floats within 1e-9."""
     with duckdb.connect() as database:
         for table in Path(data_dir).glob("*.parquet"):
             database.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
-        expected = database.sql(sql)
-        assert result.columns == expected.columns
-        columns = (column.to_pylist() for column in result.toArrow().columns)
-        assert_same_rows(zip(*columns, strict=True), expected.fetchall())
+        expected = database.sql(sql).to_arrow_table()
+    assert (result.column_names, len(result)) == (expected.column_names, len(expected))
+
+    floats = [field.name for field in result.schema if pa.types.is_floating(field.type)]
+    order = [(name, "ascending") for name in sorted(result.column_names, key=lambda name: name in floats)]
+    result, expected = result.sort_by(order), expected.sort_by(order)
+    for name in result.column_names:
+        got, wanted = result[name], expected[name].cast(result[name].type)
+        if name in floats:
+            assert got.is_null() == wanted.is_null(), name
+            np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-9, err_msg=name)
+        else:
+            assert got == wanted, name
+
+
+@contextlib.contextmanager
+def running_ahead(spark, data_dir: str, queries: list):
+    """Gives a function from query to result. Small queries mostly wait, so several are run ahead at a time."""
+
+    def run(query) -> pa.Table:
+        return query(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(3) as pool:
+        started = {query: pool.submit(run, query) for query in queries}
+        yield lambda query: run(query) if started[query].cancel() else started[query].result()
+        pool.shutdown(cancel_futures=True)
 
 
 def physical_plan(rows: DataFrame) -> str:

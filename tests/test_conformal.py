@@ -5,10 +5,9 @@ import pytest
 
 from shelfcast.operators import conformal, recalibration
 from shelfcast.operators.evaluation import forecast_metrics
-from shelfcast.queries import evaluation, evaluation_sql, intervals, intervals_sql
 from shelfcast.schema import FEATURE_SCHEMA
 from tests.brute_force import weekly_pattern_features
-from tests.helpers import assert_matches_sql, assert_same_rows, day, frame, write_parquet
+from tests.helpers import QUERIES, assert_matches_sql, assert_same_rows, day, frame, sql_of, write_parquet
 
 SCORED = "run_id bigint, y_true double, y_pred double"
 
@@ -89,15 +88,14 @@ def test_adaptive_intervals_carry_their_state_across_batches(spark, configure):
 
 @pytest.mark.parametrize("name", ["conformal_intervals", "calibration_curve", "scaled_conformal_intervals"])
 def test_recalibration_of_awkward_runs(spark, awkward_dir, name):
-    assert_matches_sql(getattr(intervals, name)(spark, awkward_dir), getattr(intervals_sql, name.upper()), awkward_dir)
+    assert_matches_sql(QUERIES[name](spark, awkward_dir).toArrow(), sql_of(name), awkward_dir)
 
 
 @pytest.mark.parametrize("name", ["conformal_quantile", "conformal_by_store", "rolling_conformal_coverage"])
 def test_recalibration_of_runs_too_large_for_one_task(spark, awkward_dir, as_if_large, name):
-    assert_matches_sql(getattr(intervals, name)(spark, awkward_dir), getattr(intervals_sql, name.upper()), awkward_dir)
+    assert_matches_sql(QUERIES[name](spark, awkward_dir).toArrow(), sql_of(name), awkward_dir)
 
 
-@pytest.mark.parametrize("name", ["metrics_by_segment", "worst_series", "run_comparison"])
+@pytest.mark.parametrize("name", ["metrics_by_segment", "weekly_rollup_accuracy", "worst_series", "run_comparison"])
 def test_evaluation_of_awkward_runs(spark, awkward_dir, name):
-    result = getattr(evaluation, name)(spark, awkward_dir)
-    assert_matches_sql(result, getattr(evaluation_sql, name.upper()), awkward_dir)
+    assert_matches_sql(QUERIES[name](spark, awkward_dir).toArrow(), sql_of(name), awkward_dir)

@@ -1,21 +1,18 @@
 """Every query that SQL can state, compared with DuckDB on the given tables."""
 
-import importlib
-import importlib.util
-
 import pytest
 
-from shelfcast.queries import catalog
-from tests.helpers import assert_matches_sql
+from tests.helpers import QUERIES, assert_matches_sql, running_ahead, sql_of
+
+NAMES = [name for name in QUERIES if sql_of(name)]
 
 
-def queries_with_sql():
-    for name, query in catalog().items():
-        module = f"{query.__module__}_sql"
-        if importlib.util.find_spec(module) and (sql := getattr(importlib.import_module(module), name.upper(), None)):
-            yield pytest.param(query, sql, id=name)
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir):
+    with running_ahead(spark, data_dir, [QUERIES[name] for name in NAMES]) as result:
+        yield result
 
 
-@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+@pytest.mark.parametrize("name", NAMES)
+def test_query_matches_sql(result_of, data_dir, name):
+    assert_matches_sql(result_of(QUERIES[name]), sql_of(name), data_dir)

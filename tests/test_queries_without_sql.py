@@ -9,7 +9,7 @@ import pytest
 from shelfcast.queries import demand, drift, features, intervals, models, requests, training
 from shelfcast.schema import FEATURE_COLUMNS, FEATURE_SCHEMA, MODEL_INPUTS, SERIES_DAY
 from tests import brute_force
-from tests.helpers import assert_same_rows, day, noon, request, sale, write_parquet
+from tests.helpers import QUERIES, assert_same_rows, day, noon, request, running_ahead, sale, sql_of, write_parquet
 
 # Ids that differ only in case or are awkward in CSV, and a series that lacks some days.
 WHOLE = brute_force.weekly_pattern_features({'É, "north"\n': 12, 'é, "north"\n': 2, "": 2}, n_dates=70)
@@ -51,7 +51,9 @@ def run(spark, tmp_path_factory):
     for name, rows in tables.items():
         write_parquet(folder / f"{name}.parquet", rows, name)
     write_parquet(folder / "feature_history.parquet", HISTORY, FEATURE_SCHEMA)
-    return lambda query: query(spark, str(folder)).toPandas()
+    queries = [query for name, query in reversed(QUERIES.items()) if not sql_of(name)]
+    with running_ahead(spark, str(folder), [*queries, models.batch_forecast_next_day]) as result:
+        yield lambda query: result(query).to_pandas()
 
 
 def assert_holds_test_rows(forecasts: pd.DataFrame, test: pd.DataFrame) -> None:
@@ -60,7 +62,12 @@ def assert_holds_test_rows(forecasts: pd.DataFrame, test: pd.DataFrame) -> None:
 
 
 @pytest.mark.parametrize(
-    ("query", "split"), [(training.raw_to_forecast_run, BUILT), (training.per_store_forecasters, STORED)]
+    ("query", "split"),
+    [
+        (training.train_forecaster, STORED),
+        (training.per_store_forecasters, STORED),
+        (training.raw_to_forecast_run, BUILT),
+    ],
 )
 def test_held_out_forecasts_beat_the_train_mean(run, query, split):
     forecasts = run(query)

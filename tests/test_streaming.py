@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from shelfcast.operators.drift import Baseline, DriftConfig
 from shelfcast.operators.trees import serving_model
@@ -57,6 +58,14 @@ def test_daily_totals(spark, tmp_path, catch_up):
     assert sum(row.n_lines for row in totals) == len(raw)
 
 
+def test_a_stream_that_lost_its_progress_fails_instead_of_skipping_batches(spark, tmp_path, location):
+    Output(spark, location).commit(batch_id=5)
+    feed = Feed(spark, tmp_path, "raw_demand")
+    feed.add([sale(0)])
+    with pytest.raises(StreamingQueryException, match="holds batch 5"):
+        demand.maintain_daily_totals(feed.stream, location).awaitTermination()
+
+
 def test_a_table_of_many_files_streams_whole(spark, tmp_path, catch_up):
     Feed(spark, tmp_path, "raw_demand").add([sale(0)], [sale(0)])
     output = catch_up(demand.maintain_daily_totals, stream_input(spark, str(tmp_path), "raw_demand"))
