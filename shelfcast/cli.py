@@ -23,6 +23,7 @@ from shelfcast.sources import files, inputs
 from shelfcast.sources.outputs import Output
 from shelfcast.streaming import demand, outcomes, requests
 
+_REPORTS = "\n".join(f"{name}: {report.__doc__}" for name, report in catalog().items()).replace("%", "%%")
 _OPTIONS = {
     "output": {"required": True, "help": "folder that the job publishes to"},
     "raw": {"required": True, "help": "raw order lines, or the output of `ingest`"},
@@ -49,7 +50,7 @@ _OPTIONS = {
     "seed": {"type": int, "default": 42, "help": "seed of the draw"},
     "positional": {"action": "store_true", "help": "instances are arrays of the inputs in training order"},
     "every": {"help": "keep running with a batch per interval, such as '10 minutes', instead of catching up once"},
-    "name": {"required": True, "choices": sorted(catalog()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"required": True, "choices": sorted(catalog()), "metavar": "NAME", "help": _REPORTS},
     "data": {"required": True, "help": "folder of the input tables"},
     "save-to": {"help": "new folder for the whole result as Parquet; without it the first rows are shown"},
 }
@@ -62,6 +63,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True, metavar="command")
     for job, options in _COMMANDS.items():
         own = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
+        own.formatter_class = argparse.RawTextHelpFormatter
         own.set_defaults(job=job)
         for option in options:
             own.add_argument(f"--{option}", **_OPTIONS[option])
@@ -180,12 +182,11 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
     monitoring.check_drift(log, _baseline(spark, args), args.output, _config(spark, args))
 
 
-@command("monitor", "config", "raw", "format", "model", "output", *_TRAINING)
+@command("monitor", "raw", "format", "model", "output", *_TRAINING)
 def retrain(spark: SparkSession, args: Namespace) -> None:
     """Train a new model version if the latest day has drifted, and show the decision."""
     report, trees = Output(spark, args.monitor), _trees(spark, args)
-    config, options = _config(spark, args), _options(args)
-    monitoring.retrain_if_drifted(report, _raw(spark, args), trees, args.output, config, options).show(truncate=False)
+    monitoring.retrain_if_drifted(report, _raw(spark, args), trees, args.output, _options(args)).show(truncate=False)
 
 
 @command("raw", "output", "every")
@@ -272,7 +273,7 @@ def _baseline(spark: SparkSession, args: Namespace) -> str:
 
 def _options(args: Namespace) -> training.TrainingOptions:
     boosting = BoostingSettings(learning_rate=args.learning_rate, max_depth=args.max_depth, max_trees=args.max_trees)
-    return training.TrainingOptions(args.alpha, args.limit, boosting)
+    return training.TrainingOptions(alpha=args.alpha, limit=args.limit, boosting=boosting)
 
 
 def _config(spark: SparkSession, args: Namespace) -> DriftConfig:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.encoding import id_codes, with_id_codes
 from shelfcast.operators.joins import Sized, sized
 from shelfcast.operators.ranking import first_rows
-from shelfcast.operators.splitting import DateSplit, count_by_date, split_dates
+from shelfcast.operators.splitting import SHARES, DateSplit, count_by_date, split_dates
 from shelfcast.schema import MODEL_INPUTS, SERIES, SERIES_DAY
 
 _DRAWS = 2**53
@@ -32,10 +32,10 @@ class Dataset:
         return self.split.sizes(self.rows_per_date)
 
 
-def prepare_dataset(features: DataFrame) -> Dataset:
+def prepare_dataset(features: DataFrame, shares: tuple[float, float] = SHARES) -> Dataset:
     """Encode and split a feature table. Ids are encoded once, so a code means the same in every split."""
     rows_per_date = count_by_date(features)
-    split = split_dates(list(rows_per_date))
+    split = split_dates(list(rows_per_date), shares)
     codes = sized(id_codes(features))
     return Dataset(model_inputs(features, codes), codes, split, rows_per_date)
 

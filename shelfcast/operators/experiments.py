@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import accuracy
 from shelfcast.functions.dates import date_literal
-from shelfcast.operators.boosting import BoostingSettings, fit_boosted_trees, fit_repeatably, with_input_vector
+from shelfcast.operators import boosting
+from shelfcast.operators.boosting import BoostingSettings
 from shelfcast.operators.conformal import ALPHA, calibration_quantile, conformalize, half_widths, with_interval
 from shelfcast.operators.dataset import Dataset
 from shelfcast.operators.group_boosting import score_by_own_model
@@ -40,7 +41,7 @@ def calibrated_forecasts(
 ) -> tuple[DataFrame, float]:
     """Fit on the train rows and calibrate on the cal rows; gives the test rows with intervals, and `q`."""
     train, cal, test = (rows.where(split.holds(part)) for part in (TRAIN, CAL, TEST))
-    fitted = fit_boosted_trees(train, settings)
+    fitted = boosting.fit_boosted_trees(train, settings)
     return conformalize(checkpoint(fitted.score(cal).select("y_true", "y_pred")), fitted.score(test), alpha)
 
 
@@ -89,9 +90,10 @@ def tune(
         return no_rows(spark, _TUNING_SCHEMA)
     train, fits = dataset.part(TRAIN), F.col("date") <= date_literal(fit_dates[-1])
     n_fit = sum(dataset.rows_per_date[date] for date in fit_dates)
+    prepared = boosting.prepare_for_boosting(train.where(fits), settings)
 
     def run(depth: int, rate_pct: int) -> DataFrame:
-        fitted = fit_boosted_trees(train.where(fits), replace(settings, max_depth=depth, learning_rate=rate_pct / 100))
+        fitted = boosting.fit_prepared(prepared, replace(settings, max_depth=depth, learning_rate=rate_pct / 100))
         return fitted.score(train.where(~fits)).agg(
             F.lit(depth).alias("max_depth"),
             F.lit(rate_pct).alias("rate_pct"),
@@ -170,8 +172,8 @@ def quantile_forecasts(
         maxBins=settings.bins,
         seed=settings.seed,
     )
-    tree = fit_repeatably(learner, dataset.part(TRAIN), dataset.sizes()["n_train"])
-    placed = checkpoint(tree.transform(with_input_vector(dataset.rows)).select(*SERIES_DAY, "y_true", "leaf"))
+    tree = learner.fit(boosting.laid_out_for_fitting(dataset.part(TRAIN), dataset.sizes()["n_train"]))
+    placed = checkpoint(tree.transform(boosting.with_input_vector(dataset.rows)).select(*SERIES_DAY, "y_true", "leaf"))
     levels = {"raw_lo": alpha / 2, "raw_hi": 1 - alpha / 2}
     bounds = quantiles(placed.where(dataset.split.holds(TRAIN)), F.col("y_true"), levels, ["leaf"])
     rows = lookup(placed, sized(bounds), ["leaf"]).select(*SERIES_DAY, "y_true", *levels)

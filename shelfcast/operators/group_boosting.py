@@ -67,14 +67,7 @@ def _boost(
     """Forecasts for all rows, from trees grown on the `fits` rows for as long as the `checks` rows gain."""
     if not (fits.any() and checks.any()):
         fits = checks = fits | checks
-    levels = np.linspace(0, 1, settings.bins + 1)[1:-1]
-    cuts = [np.unique(np.quantile(column[fits], levels, method="lower")) for column in inputs.T]
-    bins = np.column_stack([np.searchsorted(edges, column) for edges, column in zip(cuts, inputs.T, strict=True)])
-    # The bins of all inputs are numbered in one sequence, so one histogram serves them all.
-    n_bins = np.array([len(edges) + 1 for edges in cuts])
-    bins += np.cumsum(n_bins) - n_bins
-    input_of_bin = np.repeat(np.arange(len(cuts)), n_bins)
-
+    bins, input_of_bin = _binned(inputs, fits, settings.bins)
     best = forecast = np.full(len(label), label[fits].mean())
     best_error, best_tree = np.inf, 0
     for tree in range(settings.max_trees):
@@ -87,24 +80,42 @@ def _boost(
     return best
 
 
+def _binned(inputs: np.ndarray, fits: np.ndarray, max_bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each value's quantile bin, and each bin's input. All bins share one numbering, and so one histogram."""
+    levels = np.linspace(0, 1, max_bins + 1)[1:-1]
+    cuts = [np.unique(np.quantile(column[fits], levels, method="lower")) for column in inputs.T]
+    bins = np.column_stack([np.searchsorted(edges, column) for edges, column in zip(cuts, inputs.T, strict=True)])
+    n_bins = np.array([len(edges) + 1 for edges in cuts])
+    return bins + np.cumsum(n_bins) - n_bins, np.repeat(np.arange(len(cuts)), n_bins)
+
+
 def _grow(
     bins: np.ndarray, input_of_bin: np.ndarray, residual: np.ndarray, fits: np.ndarray, settings: BoostingSettings
 ) -> np.ndarray:
     """Grow one tree level by level, and give each row the mean residual of the `fits` rows in its leaf."""
     fit_bins, fit_residual = bins[fits], residual[fits]
-    residual_per_cell = np.repeat(fit_residual, bins.shape[1])
-    node = np.zeros(len(bins), dtype=np.intp)
+    leaf = np.zeros(len(bins), dtype=np.intp)
     for _ in range(settings.max_depth):
-        n, total = np.bincount(node[fits])[:, None], np.bincount(node[fits], fit_residual)[:, None]
-        cells = (node[fits, None] * len(input_of_bin) + fit_bins).ravel()
-        # Each earlier input has added the whole node to the running sum once.
-        n_left, left = (
-            np.bincount(cells, weights, n.size * input_of_bin.size).reshape(n.size, -1).cumsum(1) - input_of_bin * whole
-            for weights, whole in ((None, n), (residual_per_cell, total))
-        )
-        allowed = np.minimum(n_left, n - n_left) >= settings.min_leaf_rows
-        gain = allowed * (left - n_left * total / n) ** 2 / np.maximum(n_left * (n - n_left), 1)
-        splits, cut = gain.max(axis=1) > 0, gain.argmax(axis=1)[node]
-        goes_right = splits[node] & (bins[np.arange(len(bins)), input_of_bin[cut]] > cut)
-        node = node + (np.cumsum(splits) - splits)[node] + goes_right
-    return (np.bincount(node[fits], fit_residual) / np.bincount(node[fits]))[node]
+        gains = _split_gains(leaf[fits], fit_bins, input_of_bin, fit_residual, settings.min_leaf_rows)
+        splits, cut = gains.max(axis=1) > 0, gains.argmax(axis=1)[leaf]
+        goes_right = splits[leaf] & (bins[np.arange(len(bins)), input_of_bin[cut]] > cut)
+        # Leaves stay numbered from left to right, so each moves up by the splits before it.
+        leaf = leaf + (np.cumsum(splits) - splits)[leaf] + goes_right
+    return (np.bincount(leaf[fits], fit_residual) / np.bincount(leaf[fits]))[leaf]
+
+
+def _split_gains(
+    leaf: np.ndarray, bins: np.ndarray, input_of_bin: np.ndarray, residual: np.ndarray, min_leaf_rows: int
+) -> np.ndarray:
+    """Per leaf and bin: how much a split after that bin lowers the squared error; 0 if a side gets too few rows."""
+    n, total = np.bincount(leaf)[:, None], np.bincount(leaf, residual)[:, None]
+    cells = (leaf[:, None] * len(input_of_bin) + bins).ravel()
+
+    def up_to_each_bin(weights: np.ndarray | None, whole: np.ndarray) -> np.ndarray:
+        histogram = np.bincount(cells, weights, len(n) * len(input_of_bin)).reshape(len(n), -1)
+        # Each earlier input has added the whole leaf to the running sum once.
+        return histogram.cumsum(axis=1) - input_of_bin * whole
+
+    n_left, total_left = up_to_each_bin(None, n), up_to_each_bin(np.repeat(residual, bins.shape[1]), total)
+    allowed = np.minimum(n_left, n - n_left) >= min_leaf_rows
+    return allowed * n * (total_left - n_left * total / n) ** 2 / np.maximum(n_left * (n - n_left), 1)

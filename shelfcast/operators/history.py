@@ -5,11 +5,11 @@ the feature table, for tomorrow's forecast or for a stream's state. The input is
 rows of `date`, `store_id`, `item_id` and `y` that need not be totalled per day.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.operators.layout import fenced
-from shelfcast.schema import HISTORY_DAYS, LAG_DAYS, MEAN_DAYS, MEAN_FEATURES, SERIES, SPREAD_FEATURE
+from shelfcast.schema import HISTORY_DAYS, LAG_DAYS, MEAN_DAYS, ROLLING_FEATURES, SERIES, SPREAD_FEATURE
 from shelfcast.session import shuffle_tasks
 
 _WEEKS_BACK = HISTORY_DAYS // 7
@@ -22,15 +22,14 @@ def daily_history(sales: DataFrame, warm_up: int = 0) -> DataFrame:
     A sliding window frame would add up 28 rows anew for every day. Here a series is shuffled,
     gap-filled and lagged as one row per week, and falls apart into days only at the end.
     """
-    along = Window.partitionBy(*SERIES).orderBy("week")
-    earlier = [F.coalesce(F.lag("days", back).over(along), F.array()) for back in range(1, _WEEKS_BACK + 1)]
+    earlier = [F.coalesce(F.lag("days", back).over(_along_weeks()), F.array()) for back in range(1, _WEEKS_BACK + 1)]
     weeks = _without_gaps(_selling_weeks(sales)).withColumn("recent", F.concat("days", *earlier))
-    days = weeks.select("*", F.posexplode("days").alias("place", "y")).withColumn("day", F.expr("week + 6 - place"))
+    days = weeks.select("*", F.posexplode("days").alias("age", "y")).withColumn("day", F.expr("week_end - age"))
     return days.where(f"day between first_day + {warm_up} and coalesce(last_day, day)").selectExpr(
         "date_from_unix_date(day) as date",
         *SERIES,
         "y",
-        f"slice(recent, place + 2, least(day - first_day, {HISTORY_DAYS})) as history",
+        f"slice(recent, age + 2, least(day - first_day, {HISTORY_DAYS})) as history",
     )
 
 
@@ -61,31 +60,35 @@ def with_history_features(rows: DataFrame) -> DataFrame:
     squares = " + ".join(f"{deviation} * {deviation}" for deviation in deviations)
     spread = f"sqrt(try_divide({squares}, greatest(size(history) - 1, 0))) as {SPREAD_FEATURE}"
     features = rows.selectExpr("*", *lags, *means).selectExpr("*", spread).drop("history")
-    return fenced(features, [*MEAN_FEATURES, SPREAD_FEATURE])
+    return fenced(features, ROLLING_FEATURES)
 
 
 def _selling_weeks(sales: DataFrame) -> DataFrame:
-    """Per series and `week` with sales: its `days`, last day first. Days and weeks go by day number."""
-    numbered = sales.selectExpr(*SERIES, "y", "unix_date(date) as day", "6 - pmod(unix_date(date), 7) as age")
-    return numbered.groupBy(*SERIES, F.expr("day + age - 6").alias("week")).agg(
+    """Per series and week with sales: its `days`, by their age at the `week_end`. Dates are day numbers here."""
+    numbered = sales.selectExpr(*SERIES, "y", "unix_date(date) as day", "pmod(-unix_date(date), 7) as age")
+    return numbered.groupBy(*SERIES, F.expr("day + age").alias("week_end")).agg(
         F.min("day").alias("first_day"), F.max("day").alias("last_day"), _totals_by_age(range(7)).alias("days")
     )
 
 
 def _without_gaps(weeks: DataFrame) -> DataFrame:
-    """Add the weeks without sales. Every week gets the series' `first_day`, and the final one its `last_day`."""
-    along = Window.partitionBy(*SERIES).orderBy("week")
+    """Add the weeks without sales. Every week gets the series' `first_day`, and only the final one its `last_day`."""
     spans = weeks.repartition(shuffle_tasks(weeks.sparkSession), *SERIES).withColumns(
-        {"first_day": F.first("first_day").over(along), "next_week": F.lead("week").over(along)}
+        {"first_day": F.first("first_day").over(_along_weeks()), "next_end": F.lead("week_end").over(_along_weeks())}
     )
-    return spans.selectExpr("*", "explode(sequence(0, coalesce(next_week - week - 7, 0), 7)) as gap").selectExpr(
+    return spans.selectExpr("*", "explode(sequence(0, coalesce(next_end - week_end - 7, 0), 7)) as gap").selectExpr(
         *SERIES,
-        "week + gap as week",
+        "week_end + gap as week_end",
         "if(gap = 0, days, array_repeat(0d, 7)) as days",
         "first_day",
-        "if(next_week is null, last_day, null) as last_day",
+        "if(next_end is null, last_day, null) as last_day",
     )
 
 
+def _along_weeks() -> WindowSpec:
+    return Window.partitionBy(*SERIES).orderBy("week_end")
+
+
 def _totals_by_age(ages: range) -> Column:
-    return F.expr(f"array({', '.join(f'sum(if(age = {age}, y, 0))' for age in ages)})")
+    totals = [f"sum(if(age = {age}, y, 0))" for age in ages]
+    return F.expr(f"array({', '.join(totals)})")

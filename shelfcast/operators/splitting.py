@@ -11,8 +11,8 @@ from shelfcast.functions.dates import date_literal
 
 TRAIN, CAL, TEST = SPLITS = ("train", "cal", "test")
 
-TRAIN_SHARE = 0.70
-CAL_SHARE = 0.15
+# The shares of the dates that are for training and for calibration; the rest are for testing.
+SHARES = (0.70, 0.15)
 # With fewer dates than this, calibration and test get one date each.
 _FEW_DATES = 10
 
@@ -47,9 +47,7 @@ def count_by_date(rows: DataFrame) -> dict[datetime.date, int]:
     return dict(sorted(rows.groupBy("date").count().collect()))
 
 
-def split_dates(
-    dates: list[datetime.date], train_share: float = TRAIN_SHARE, cal_share: float = CAL_SHARE
-) -> DateSplit:
+def split_dates(dates: list[datetime.date], shares: tuple[float, float] = SHARES) -> DateSplit:
     """Divide sorted distinct dates by the given shares; every split gets at least one date."""
     if not dates:
         raise ValueError("The feature table is empty.")
@@ -57,6 +55,7 @@ def split_dates(
         raise ValueError(f"The calibration or test split would be empty: 3 dates are needed, found {len(dates)}.")
     n_train, n_before_test = len(dates) - 2, len(dates) - 1
     if len(dates) >= _FEW_DATES:
+        train_share, cal_share = shares
         n_train = min(n_train, max(1, math.floor(len(dates) * train_share)))
         n_before_test = min(n_before_test, max(n_train + 1, math.floor(len(dates) * (train_share + cal_share))))
     return DateSplit(dates[n_train - 1], dates[n_before_test - 1])

@@ -99,6 +99,8 @@ def _leaf_reached(nodes: list[Node], start: int, inputs: Sequence[np.ndarray]) -
     position, threshold, missing_left, left_child, right_child, _ = nodes[start]
     if position is None:
         return np.min_scalar_type(-len(nodes)).type(start)
-    goes_left = ~(inputs[position] > threshold) if missing_left else inputs[position] <= threshold
     left, right = _leaf_reached(nodes, left_child, inputs), _leaf_reached(nodes, right_child, inputs)
-    return right + goes_left * (left - right)
+    # Either comparison is false for a missing input. Viewing it as 0 or 1 spares NumPy a conversion.
+    if missing_left:
+        return left + (inputs[position] > threshold).view(np.int8) * (right - left)
+    return right + (inputs[position] <= threshold).view(np.int8) * (left - right)

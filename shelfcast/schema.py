@@ -6,6 +6,27 @@ A *series* is the daily demand `y` for one item in one store.
 SERIES = ["store_id", "item_id"]
 SERIES_DAY = ["date", *SERIES]
 
+# What a model sees, in training order. Saved models and scoring requests rely on these names and this order.
+MODEL_INPUTS = [
+    "store_id_enc",
+    "item_id_enc",
+    "dow",
+    "week",
+    "month",
+    "quarter",
+    "year",
+    "sin_doy",
+    "cos_doy",
+    "lag_1",
+    "lag_7",
+    "lag_14",
+    "lag_28",
+    "roll_mean_7",
+    "roll_mean_14",
+    "roll_mean_28",
+    "roll_std_28",
+]
+
 LAG_DAYS = (1, 7, 14, 28)
 MEAN_DAYS = (7, 14, 28)
 # How far a feature row looks back, and so how long a new series takes to warm up.
@@ -17,10 +38,9 @@ CALENDAR_FEATURES = [*CALENDAR_PARTS, "sin_doy", "cos_doy"]
 LAG_FEATURES = [f"lag_{days}" for days in LAG_DAYS]
 MEAN_FEATURES = [f"roll_mean_{days}" for days in MEAN_DAYS]
 SPREAD_FEATURE = f"roll_std_{HISTORY_DAYS}"
-HISTORY_FEATURES = [*LAG_FEATURES, *MEAN_FEATURES, SPREAD_FEATURE]
+ROLLING_FEATURES = [*MEAN_FEATURES, SPREAD_FEATURE]
+HISTORY_FEATURES = [*LAG_FEATURES, *ROLLING_FEATURES]
 
-# What a model sees, in training order.
-MODEL_INPUTS = [*ID_CODES, *CALENDAR_FEATURES, *HISTORY_FEATURES]
 FEATURE_COLUMNS = [*SERIES_DAY, "y", *CALENDAR_FEATURES, *HISTORY_FEATURES]
 PREDICTION_COLUMNS = [*SERIES_DAY, "y_true", "y_pred", "y_lo", "y_hi"]
 

@@ -1,3 +1,5 @@
+"""The corrupted dates, ids and quantities here are made up for the tests."""
+
 import datetime
 
 from pyspark.sql import functions as F

@@ -29,8 +29,8 @@ def test_dates_are_split_by_position(n_dates, train_end, cal_end):
 
 def test_extreme_shares_leave_a_date_for_every_split():
     dates = [day(number) for number in range(20)]
-    assert split_dates(dates, 0.99, 0.01) == DateSplit(day(17), day(18))
-    assert split_dates(dates, 0.0, 0.0) == DateSplit(day(0), day(1))
+    assert split_dates(dates, (0.99, 0.01)) == DateSplit(day(17), day(18))
+    assert split_dates(dates, (0.0, 0.0)) == DateSplit(day(0), day(1))
 
 
 @pytest.mark.parametrize(("n_dates", "message"), [(0, "is empty"), (2, "3 dates are needed")])

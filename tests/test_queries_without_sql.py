@@ -11,7 +11,7 @@ from shelfcast.schema import FEATURE_COLUMNS, FEATURE_SCHEMA, MODEL_INPUTS, SERI
 from tests import brute_force
 from tests.helpers import QUERIES, assert_same_rows, day, noon, request, running_ahead, sale, sql_of, write_parquet
 
-# Ids that differ only in case or are awkward in CSV, and a series that lacks some days.
+# Made up for the test: ids that differ only in case or are awkward in CSV, gaps, and unreadable lines.
 WHOLE = brute_force.weekly_pattern_features({'É, "north"\n': 12, 'é, "north"\n': 2, "": 2}, n_dates=70)
 HISTORY = [row for row in WHOLE if row[1:3] != ("", "item 1") or row[0].day % 9]
 LINES = [sale((date - day(0)).days, y, store.strip() or "UNKNOWN", item) for date, store, item, y, *_ in WHOLE]
