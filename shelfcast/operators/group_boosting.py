@@ -52,12 +52,14 @@ def _score_in_tasks(rows: DataFrame, group: str, settings: BoostingSettings) ->
     def score(own: pa.Table) -> pa.Table:
         own = own.sort_by([(name, "ascending") for name in SERIES_DAY])
         inputs = np.column_stack([np.asarray(own[name]) for name in MODEL_INPUTS])
-        label, trains, held_out = (np.asarray(own[name]) for name in ("y_true", "trains", "held_out"))
+        label, trains, by_date, by_row = (np.asarray(own[name]) for name in ("y_true", "trains", "by_date", "by_row"))
+        held_out = by_date if 0 < by_date[trains].mean() < 0.5 else by_row
         forecast = _boost(inputs, label, trains & ~held_out, trains & held_out, settings)
         return own.append_column("y_pred", pa.array(forecast)).filter(~trains)
 
+    holdouts = {"by_date": settings.is_held_out(), "by_row": settings.is_held_out(SERIES_DAY)}
     # Groups are few and uneven, so spare tasks keep the larger ones from queueing up in the same task.
-    rows = rows.withColumn("held_out", settings.is_held_out()).repartition(4 * shuffle_tasks(rows.sparkSession), group)
+    rows = rows.withColumns(holdouts).repartition(4 * shuffle_tasks(rows.sparkSession), group)
     return rows.groupBy(group).applyInArrow(score, f"{rows.schema.toNullable().toDDL()}, y_pred double")
 
 

@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from shelfcast.functions import parsing
-from shelfcast.operators.cleaning import clean_order_lines, last_sale_date, load_quality, spelling_variants
+from shelfcast.operators.cleaning import clean_order_lines, last_sale_date, load_delays, load_quality, spelling_variants
 from shelfcast.operators.series import daily_demand
 from tests.helpers import assert_same_rows, day, frame, noon, read_with, sale
 
@@ -56,6 +56,12 @@ def test_load_quality_accounts_for_every_line(spark):
     assert_same_rows(load_quality(frame(spark, raw, "raw_demand")), [(day(3), 6, 2, 1, 3, 1, 1, 1, 1, 1)])
 
 
+def test_load_delays_add_up_within_each_month_of_sale(spark):
+    raw = [sale(0), sale(0), sale(5, loaded=4), sale(30, loaded=40), sale(31)]
+    expected = [(day(0), -1, 1, 0.25), (day(0), 0, 2, 0.75), (day(0), 10, 1, 1.0), (day(31), 0, 1, 1.0)]
+    assert_same_rows(load_delays(frame(spark, raw, "raw_demand")), expected)
+
+
 def test_spelling_variants_point_to_the_commonest_spelling(spark, either_size):
     raw = [sale(0, store=store, item=item) for store, item in [("été", "b"), ("été", "B"), ("ÉTÉ", "c"), ("b", "c")]]
     expected = [("store", "été", "été", "été", 2), ("store", "ÉTÉ", "été", "été", 1)]
