@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 from shelfcast.session import BROADCAST_BYTES, TASK_ROWS, checkpoint, limit_of
 
@@ -69,10 +69,10 @@ def salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str = "in
 
 
 def _variable_fields(rows: DataFrame) -> list[StructField]:
-    return [field for field in rows.schema if isinstance(field.dataType, (StringType, ArrayType))]
+    return [field for field in rows.schema if isinstance(field.dataType, (StringType, BinaryType, ArrayType))]
 
 
 def _variable_bytes(field: StructField) -> Column:
-    is_text = isinstance(field.dataType, StringType)
-    length = F.octet_length(field.name) if is_text else _WORD_BYTES * F.array_size(field.name)
+    is_array = isinstance(field.dataType, ArrayType)
+    length = _WORD_BYTES * F.array_size(field.name) if is_array else F.octet_length(field.name)
     return F.coalesce(length, F.lit(0)).cast("bigint") + 2 * _WORD_BYTES

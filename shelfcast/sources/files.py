@@ -37,6 +37,12 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was created by another writer.")
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme and working folder that Spark would give it, so that any machine reads it alike."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
