@@ -28,6 +28,9 @@ class Dataset:
         """The train, cal or test rows."""
         return self.rows.where(self.split.holds(split))
 
+    def train_rows_per_date(self) -> dict[datetime.date, int]:
+        return {date: count for date, count in self.rows_per_date.items() if date <= self.split.train_end}
+
     def sizes(self) -> dict[str, int]:
         return self.split.sizes(self.rows_per_date)
 

@@ -84,20 +84,20 @@ def tune(
 ) -> DataFrame:
     """Try each tree depth with each learning rate, validating on the last fifth of the train dates."""
     spark = dataset.rows.sparkSession
-    dates = [date for date in dataset.rows_per_date if date <= dataset.split.train_end]
+    dates = list(dataset.train_rows_per_date())
     fit_dates = dates[: -math.ceil(len(dates) / 5)]
     if not fit_dates:
         return no_rows(spark, _TUNING_SCHEMA)
     train, fits = dataset.part(TRAIN), F.col("date") <= date_literal(fit_dates[-1])
-    n_fit = sum(dataset.rows_per_date[date] for date in fit_dates)
-    prepared = boosting.prepare_for_boosting(train.where(fits), settings)
+    rows_per_date = {date: dataset.rows_per_date[date] for date in fit_dates}
+    prepared = boosting.prepare_for_boosting(train.where(fits), settings, rows_per_date)
 
     def run(depth: int, rate_pct: int) -> DataFrame:
         fitted = boosting.fit_prepared(prepared, replace(settings, max_depth=depth, learning_rate=rate_pct / 100))
         return fitted.score(train.where(~fits)).agg(
             F.lit(depth).alias("max_depth"),
             F.lit(rate_pct).alias("rate_pct"),
-            F.lit(n_fit).cast("bigint").alias("n_fit"),
+            F.lit(sum(rows_per_date.values())).cast("bigint").alias("n_fit"),
             F.count("*").alias("n_valid"),
             accuracy.rmse(name="valid_rmse"),
             accuracy.rmse(NAIVE_FORECAST, "naive_rmse"),

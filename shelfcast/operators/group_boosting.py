@@ -1,123 +1,33 @@
-"""One boosted-tree model per group, for groups of very different sizes.
+"""One boosted-tree model per group, each from the same distributed fit as the shared model."""
 
-A cluster-wide fit takes dozens of Spark jobs, too many to spend on each of many small groups.
-Groups that are counted to be small are fitted side by side, each inside one task. Every larger
-group gets a cluster-wide fit of its own.
-"""
+from functools import partial
 
-from functools import partial, reduce
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from shelfcast.operators.boosting import BoostingSettings, fit_boosted_trees
 from shelfcast.operators.joins import lookup, sized
 from shelfcast.operators.ranking import number_rows
-from shelfcast.schema import MODEL_INPUTS, SERIES_DAY
-from shelfcast.session import TASK_ROWS, concurrently, limit_of, scratch_folder, shuffle_tasks
-
-# A small group's held-out error is noisy, so fitting goes on for this many trees without a gain.
-_PATIENCE = 10
+from shelfcast.session import concurrently, scratch_folder
+from shelfcast.sources.outputs import no_rows
 
 
 def score_by_own_model(rows: DataFrame, group: str, trains: Column, settings: BoostingSettings) -> DataFrame:
-    """The rows where `trains` is false, with `y_pred` from a model of their group's other rows alone."""
-    marked = rows.withColumn("trains", trains)
-    sizes = rows.groupBy(group).count().where(F.col("count") > limit_of(rows.sparkSession, TASK_ROWS))
-    large = sized(number_rows(sizes.select(group), [group], "group_no"))
-    parts = [_score_in_tasks(lookup(marked, large, [group], "anti"), group, settings)]
-    if large.n_rows:
-        parts.append(_score_across_cluster(lookup(marked, large, [group]), large.n_rows, settings))
-    return reduce(DataFrame.union, (part.select(*rows.columns, "y_pred") for part in parts))
-
-
-def _score_across_cluster(rows: DataFrame, n_groups: int, settings: BoostingSettings) -> DataFrame:
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "large-groups")
-    # One pass lays the rows out by group, so that each fit reads only its own.
-    rows.write.partitionBy("group_no").parquet(f"{folder}/rows")
+    """The rows where `trains` is false, with `y_pred` from a model of their group's other rows alone.
+
+    One pass lays the rows out by group, so that each fit reads only its own. Several fits run
+    side by side, each on as many tasks as its rows call for.
+    """
+    spark, schema = rows.sparkSession, rows.schema.toNullable().toDDL()
+    groups = sized(number_rows(rows.select(group).distinct(), [group], "group_no"))
+    if not groups.n_rows:
+        return no_rows(spark, f"{schema}, y_pred double")
+    folder = scratch_folder(spark, "groups")
+    lookup(rows, groups, [group]).hint("rebalance", "group_no").write.parquet(f"{folder}/rows", partitionBy="group_no")
 
     def score(number: int) -> None:
-        own = spark.read.parquet(f"{folder}/rows/group_no={number}")
-        fitted = fit_boosted_trees(own.where("trains"), settings)
-        fitted.score(own.where("not trains")).write.parquet(f"{folder}/scored/group_no={number}")
-
-    concurrently(spark, *(partial(score, number) for number in range(n_groups)))
-    return spark.read.parquet(f"{folder}/scored")
-
-
-def _score_in_tasks(rows: DataFrame, group: str, settings: BoostingSettings) -> DataFrame:
-    def score(own: pa.Table) -> pa.Table:
-        own = own.sort_by([(name, "ascending") for name in SERIES_DAY])
-        inputs = np.column_stack([np.asarray(own[name]) for name in MODEL_INPUTS])
-        label, trains, by_date, by_row = (np.asarray(own[name]) for name in ("y_true", "trains", "by_date", "by_row"))
-        held_out = by_date if 0 < by_date[trains].mean() < 0.5 else by_row
-        forecast = _boost(inputs, label, trains & ~held_out, trains & held_out, settings)
-        return own.append_column("y_pred", pa.array(forecast)).filter(~trains)
-
-    holdouts = {"by_date": settings.is_held_out(), "by_row": settings.is_held_out(SERIES_DAY)}
-    # Groups are few and uneven, so spare tasks keep the larger ones from queueing up in the same task.
-    rows = rows.withColumns(holdouts).repartition(4 * shuffle_tasks(rows.sparkSession), group)
-    return rows.groupBy(group).applyInArrow(score, f"{rows.schema.toNullable().toDDL()}, y_pred double")
-
-
-def _boost(
-    inputs: np.ndarray, label: np.ndarray, fits: np.ndarray, checks: np.ndarray, settings: BoostingSettings
-) -> np.ndarray:
-    """Forecasts for all rows, from trees grown on the `fits` rows for as long as the `checks` rows gain."""
-    if not (fits.any() and checks.any()):
-        fits = checks = fits | checks
-    bins, input_of_bin = _binned(inputs, fits, settings.bins)
-    best = forecast = np.full(len(label), label[fits].mean())
-    best_error, best_tree = np.inf, 0
-    for tree in range(settings.max_trees):
-        forecast = forecast + settings.learning_rate * _grow(bins, input_of_bin, label - forecast, fits, settings)
-        error = np.mean((label - forecast)[checks] ** 2)
-        if error < best_error * (1 - settings.tolerance):
-            best, best_error, best_tree = forecast, error, tree
-        elif tree - best_tree >= _PATIENCE:
-            break
-    return best
-
-
-def _binned(inputs: np.ndarray, fits: np.ndarray, max_bins: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each value's quantile bin, and each bin's input. All bins share one numbering, and so one histogram."""
-    levels = np.linspace(0, 1, max_bins + 1)[1:-1]
-    cuts = [np.unique(np.quantile(column[fits], levels, method="lower")) for column in inputs.T]
-    bins = np.column_stack([np.searchsorted(edges, column) for edges, column in zip(cuts, inputs.T, strict=True)])
-    n_bins = np.array([len(edges) + 1 for edges in cuts])
-    return bins + np.cumsum(n_bins) - n_bins, np.repeat(np.arange(len(cuts)), n_bins)
-
-
-def _grow(
-    bins: np.ndarray, input_of_bin: np.ndarray, residual: np.ndarray, fits: np.ndarray, settings: BoostingSettings
-) -> np.ndarray:
-    """Grow one tree level by level, and give each row the mean residual of the `fits` rows in its leaf."""
-    fit_bins, fit_residual = bins[fits], residual[fits]
-    leaf = np.zeros(len(bins), dtype=np.intp)
-    for _ in range(settings.max_depth):
-        gains = _split_gains(leaf[fits], fit_bins, input_of_bin, fit_residual, settings.min_leaf_rows)
-        splits, cut = gains.max(axis=1) > 0, gains.argmax(axis=1)[leaf]
-        goes_right = splits[leaf] & (bins[np.arange(len(bins)), input_of_bin[cut]] > cut)
-        # Leaves stay numbered from left to right, so each moves up by the splits before it.
-        leaf = leaf + (np.cumsum(splits) - splits)[leaf] + goes_right
-    return (np.bincount(leaf[fits], fit_residual) / np.bincount(leaf[fits]))[leaf]
-
-
-def _split_gains(
-    leaf: np.ndarray, bins: np.ndarray, input_of_bin: np.ndarray, residual: np.ndarray, min_leaf_rows: int
-) -> np.ndarray:
-    """Per leaf and bin: how much a split after that bin lowers the squared error; 0 if a side gets too few rows."""
-    n, total = np.bincount(leaf)[:, None], np.bincount(leaf, residual)[:, None]
-    cells = (leaf[:, None] * len(input_of_bin) + bins).ravel()
-
-    def up_to_each_bin(weights: np.ndarray | None, whole: np.ndarray) -> np.ndarray:
-        histogram = np.bincount(cells, weights, len(n) * len(input_of_bin)).reshape(len(n), -1)
-        # Each earlier input has added the whole leaf to the running sum once.
-        return histogram.cumsum(axis=1) - input_of_bin * whole
+        own = spark.read.schema(schema).parquet(f"{folder}/rows/group_no={number}")
+        fitted = fit_boosted_trees(own.where(trains), settings)
+        fitted.score(own.where(~trains)).write.parquet(f"{folder}/scored/group_no={number}")
 
-    n_left, total_left = up_to_each_bin(None, n), up_to_each_bin(np.repeat(residual, bins.shape[1]), total)
-    allowed = np.minimum(n_left, n - n_left) >= min_leaf_rows
-    return allowed * n * (total_left - n_left * total / n) ** 2 / np.maximum(n_left * (n - n_left), 1)
+    concurrently(spark, *(partial(score, number) for number in range(groups.n_rows)))
+    return spark.read.parquet(f"{folder}/scored").select(*rows.columns, "y_pred")
