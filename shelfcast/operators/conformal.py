@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.accuracy import residual, share
 from shelfcast.operators.joins import lookup, sized
-from shelfcast.operators.quantiles import interpolated, order_statistics, quantiles, ranks_around, value_at
+from shelfcast.operators.quantiles import Pools, interpolated, order_statistics, quantiles, ranks_around, value_at
 
 ALPHA = 0.1
 # An error that equals the half-width but for rounding counts as covered.
@@ -39,9 +39,9 @@ def half_width(cal: DataFrame, alpha: float = ALPHA) -> float:
     return calibration_quantile(cal, residual(), alpha)
 
 
-def half_widths(cal: DataFrame, by: Sequence[str], alpha: float = ALPHA) -> DataFrame:
+def half_widths(cal: DataFrame, by: Sequence[str], alpha: float = ALPHA, pools: Pools | None = None) -> DataFrame:
     """Per group: `n` and its own half-width `q`."""
-    return quantiles(cal, residual(), {"q": nominal_level(alpha)}, by)
+    return quantiles(cal, residual(), {"q": nominal_level(alpha)}, by, pools)
 
 
 def corrected_half_widths(cal: DataFrame, by: Sequence[str], alpha: float = ALPHA) -> DataFrame:

@@ -7,12 +7,14 @@ and split it again until its values are few enough to sort. Only counts are shuf
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import lookup, sized
-from shelfcast.session import TASK_ROWS, limit_of
+from shelfcast.operators.joins import Sized, lookup, sized
+from shelfcast.operators.layout import fenced
+from shelfcast.session import TASK_ROWS, checkpoint, limit_of
 
 _CELLS_PER_DOUBLING = 32
 _SLICES_PER_CELL = 16_384
@@ -20,9 +22,27 @@ _SLICES_PER_CELL = 16_384
 _EXPONENT_BOUND = 1100
 
 
-def quantiles(rows: DataFrame, value: Column, levels: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
+@dataclass(frozen=True)
+class Pools:
+    """Groups that overlap. A *part* is all rows that agree in the `part` columns, and each row of
+    `members` puts one part, of `n_rows` rows, in one group.
+
+    Parts are summarised first and only the summaries are copied, so no row is repeated per group.
+    """
+
+    part: list[str]
+    members: Sized
+
+
+def quantiles(
+    rows: DataFrame, value: Column, levels: Mapping[str, float], by: Sequence[str] = (), pools: Pools | None = None
+) -> DataFrame:
     """Per group with values: their number `n`, and one linearly interpolated quantile per named level."""
-    statistics = order_statistics(rows, value, lambda n: [r for p in levels.values() for r in ranks_around(p, n)], by)
+
+    def ranks(n: Column) -> list[Column]:
+        return [rank for level in levels.values() for rank in ranks_around(level, n)]
+
+    statistics = order_statistics(rows, value, ranks, by, pools)
     return statistics.select(*by, "n", *(interpolated(level).alias(name) for name, level in levels.items()))
 
 
@@ -44,38 +64,53 @@ def interpolated(level: float) -> Column:
 
 
 def order_statistics(
-    rows: DataFrame, value: Column, ranks: Callable[[Column], list[Column]], by: Sequence[str] = ()
+    rows: DataFrame,
+    value: Column,
+    ranks: Callable[[Column], list[Column]],
+    by: Sequence[str] = (),
+    pools: Pools | None = None,
 ) -> DataFrame:
     """Per group: `n`, and `ranked`, a map from each of `ranks(n)`, counted from 0, to the value there.
 
     Nulls are left out. `rows` is read several times, so checkpoint it if it is costly to compute.
     """
     task_rows = limit_of(rows.sparkSession, TASK_ROWS)
-    values = rows.select(*by, value.alias("value")).where("value is not null")
+    values = rows.select(*(pools.part if pools else by), value.alias("value")).where("value is not null")
     wanted = F.array_distinct(F.array(*ranks(F.col("n"))))
-    if rows.groupBy(*by).count().where(f"count > {task_rows}").isEmpty():
-        return _by_sorting(values, wanted, by)
-    return _by_narrowing(values, wanted, by, task_rows)
+    counted = pools.members.rows if pools else rows.withColumn("n_rows", F.lit(1))
+    if counted.groupBy(*by).agg(F.sum("n_rows").alias("n")).where(f"n > {task_rows}").isEmpty():
+        return _by_sorting(values, wanted, by, pools)
+    return _by_narrowing(values, wanted, by, pools, task_rows)
 
 
-def _by_sorting(values: DataFrame, wanted: Column, by: Sequence[str]) -> DataFrame:
-    groups = values.groupBy(*by).agg(F.expr("count(*) as n"), F.expr("sort_array(collect_list(value)) as sorted"))
+def _by_sorting(values: DataFrame, wanted: Column, by: Sequence[str], pools: Pools | None) -> DataFrame:
+    groups = values.groupBy(*(pools.part if pools else by)).agg(F.expr("collect_list(value) as own"))
+    if pools:
+        groups = lookup(groups, pools.members, pools.part).groupBy(*by).agg(F.expr("flatten(collect_list(own)) as own"))
+    groups = groups.selectExpr(*by, "cast(size(own) as bigint) as n", "sort_array(own) as sorted")
     ranked = "map_from_arrays(ranks, transform(ranks, rank -> get(sorted, cast(rank as int)))) as ranked"
-    return groups.where("n > 0").withColumn("ranks", wanted).selectExpr(*by, "n", ranked)
+    return fenced(groups, ["n", "sorted"]).where("n > 0").withColumn("ranks", wanted).selectExpr(*by, "n", ranked)
 
 
-def _by_narrowing(values: DataFrame, wanted: Column, by: Sequence[str], task_rows: int) -> DataFrame:
+def _by_narrowing(
+    values: DataFrame, wanted: Column, by: Sequence[str], pools: Pools | None, task_rows: int
+) -> DataFrame:
     values = values.withColumn("magnitude", _magnitude())
-    cells = _count_cells(values, by, F.col("magnitude")).withColumn("n", F.sum("size").over(Window.partitionBy(*by)))
+    cells = _count_cells(values, pools.part if pools else by, F.col("magnitude"))
+    if pools:
+        merged = F.sum("size").alias("size"), F.min("low").alias("low"), F.max("high").alias("high")
+        cells = lookup(checkpoint(cells), pools.members, pools.part).groupBy(*by, "magnitude").agg(*merged)
+    cells = _in_order(cells, by).withColumn("n", F.sum("size").over(Window.partitionBy(*by)))
     found = _holding_rank(cells.withColumn("rank", F.explode(wanted)).withColumn("offset", F.col("rank")))
 
-    few_left = False
+    few_left, bracket = False, [*by, "n", "rank", "offset"]
     while not few_left:
-        brackets = sized(found)
+        brackets = sized(lookup(found, pools.members, [*by]) if pools else found)
         few_left = brackets.rows.where(f"size > {task_rows} and low < high").isEmpty()
-        inside = lookup(values, brackets, [*by, "magnitude"]).where("value between low and high")
+        near = lookup(values, brackets, [*(pools.part if pools else by), "magnitude"])
         cell = F.col("value") if few_left else _slice()
-        found = _holding_rank(_count_cells(inside, [*by, "n", "rank", "offset"], cell))
+        cells = _count_cells(near.where("value between low and high"), bracket, cell)
+        found = _holding_rank(_in_order(cells, bracket))
 
     return found.groupBy(*by, "n").agg(F.map_from_entries(F.collect_list(F.struct("rank", "low"))).alias("ranked"))
 
@@ -92,12 +127,14 @@ def _slice() -> Column:
 
 
 def _count_cells(values: DataFrame, group: Sequence[str], cell: Column) -> DataFrame:
-    """Each cell's size and range of values, and how many of the group's values come `before` it."""
-    cells = values.groupBy(*group, "magnitude", cell.alias("cell")).agg(
-        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
-    )
-    before = F.sum("size").over(Window.partitionBy(*group).orderBy("low")) - F.col("size")
-    return cells.drop("cell").withColumn("before", before)
+    """Each cell's size and range of values."""
+    cells = values.groupBy(*group, "magnitude", cell.alias("cell"))
+    return cells.agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")).drop("cell")
+
+
+def _in_order(cells: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add how many of the group's values come `before` each cell."""
+    return cells.withColumn("before", F.sum("size").over(Window.partitionBy(*group).orderBy("low")) - F.col("size"))
 
 
 def _holding_rank(cells: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """Other ways to set intervals, tried on the stored predictions of earlier runs (`run_id`)."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.accuracy import in_interval, residual, share
@@ -16,7 +15,7 @@ from shelfcast.operators.conformal import (
     with_interval,
 )
 from shelfcast.operators.joins import lookup, sized
-from shelfcast.operators.quantiles import quantiles
+from shelfcast.operators.quantiles import Pools, quantiles
 from shelfcast.schema import PREDICTION_COLUMNS, SERIES, SERIES_DAY, SPREAD_FEATURE
 from shelfcast.session import checkpoint
 
@@ -26,12 +25,7 @@ LEVELS_PCT = (50, 70, 80, 90, 95, 99)
 
 def split_runs_in_half(predictions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows on the earlier half of each run's dates, and the rest. A run with one date is in neither."""
-    run = Window.partitionBy(*RUN)
-    dates = predictions.select(*RUN, "date").distinct()
-    earlier_dates = F.row_number().over(run.orderBy("date")) - 1
-    dates = dates.withColumns({"earlier_dates": earlier_dates, "n_dates": F.count("*").over(run)})
-    starts = dates.where("n_dates > 1 and earlier_dates = n_dates div 2").selectExpr(*RUN, "date as test_start")
-    rows = lookup(predictions, sized(starts), RUN)
+    rows = lookup(predictions, sized(_test_starts(predictions)), RUN)
     return rows.where("date < test_start").drop("test_start"), rows.where("date >= test_start").drop("test_start")
 
 
@@ -59,10 +53,18 @@ def store_half_widths(predictions: DataFrame, alpha: float = ALPHA, min_rows: in
 
     A store with fewer than `min_rows` calibration rows is `pooled`: it uses the run's half-width.
     """
-    cal, test = split_runs_in_half(predictions)
     store = [*RUN, "store_id"]
-    run_widths = sized(half_widths(cal, RUN, alpha).selectExpr(*RUN, "q as run_q"))
-    rows = lookup(lookup(test, run_widths, RUN), sized(half_widths(cal, store, alpha)), store, "left")
+    store_days = checkpoint(predictions.groupBy(*store, "date").agg(F.count("*").alias("n_rows")))
+    starts = sized(_test_starts(store_days))
+    # Each store's calibration days count towards the store's own pool, and towards the run's.
+    both_pools = "inline(array(struct(false as whole_run, store_id as pool), (true as whole_run, '' as pool)))"
+    members = lookup(store_days, starts, RUN).where("date < test_start").selectExpr(*store_days.columns, both_pools)
+    pools = Pools([*store, "date"], sized(members))
+    widths = sized(half_widths(predictions, [*RUN, "whole_run", "pool"], alpha, pools))
+    run_widths = widths.subset(lambda rows: rows.where("whole_run").selectExpr(*RUN, "q as run_q"))
+    own_widths = widths.subset(lambda rows: rows.where("not whole_run").selectExpr(*RUN, "pool as store_id", "n", "q"))
+    test = lookup(predictions, starts, RUN).where("date >= test_start")
+    rows = lookup(lookup(test, run_widths, RUN), own_widths, store, "left")
     n_cal = F.coalesce("n", F.lit(0))
     rows = rows.withColumns({"n_cal": n_cal, "q": F.when(n_cal < min_rows, F.col("run_q")).otherwise(F.col("q"))})
     return rows.groupBy(*store, "n_cal").agg(
@@ -90,7 +92,9 @@ def rolling_coverage(predictions: DataFrame, alpha: float = ALPHA, window_days:
     """Per run and date: the coverage of a half-width from the days just before, and of the stored interval."""
     day = [*RUN, "date"]
     later_days = F.explode(F.sequence(F.date_add("date", 1), F.date_add("date", window_days)))
-    widths = sized(half_widths(predictions.select(*RUN, "y_true", "y_pred", later_days.alias("date")), day, alpha))
+    members = predictions.groupBy(*day).agg(F.count("*").alias("n_rows")).withColumn("later_day", later_days)
+    widths = half_widths(predictions, [*RUN, "later_day"], alpha, Pools(day, sized(members)))
+    widths = sized(widths.withColumnRenamed("later_day", "date"))
     return (
         lookup(predictions, widths, day, "left")
         .groupBy(*day)
@@ -108,24 +112,26 @@ def adaptive_intervals(predictions: DataFrame, narrow_by: float = 0.02, widen_by
     """Walk each run's series by date, narrowing the half-width after a hit and widening it after a miss.
 
     Coverage tends to `widen_by / (narrow_by + widen_by)`. Each step depends on the outcome of
-    the one before, which no window function can express. The sorted rows stream through in
-    batches with one number carried along, so no series is ever held in memory.
+    the one before, so a series is folded as an array, whose length the calendar bounds.
     """
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        q = 0.0
-        for batch in batches:
-            in_force = []
-            for opening, error in zip(batch["opening"].to_pylist(), batch["error"].to_pylist(), strict=True):
-                q = q if opening is None else opening
-                in_force.append(q)
-                q = max(q - narrow_by, 0.0) if error <= q + COVERAGE_TOLERANCE else q + widen_by
-            yield batch.append_column("q", pa.array(in_force, pa.float64()))
-
-    series = [*RUN, *SERIES]
-    opens = F.row_number().over(Window.partitionBy(*series).orderBy("date")) == 1
-    opening = F.when(opens, (F.col("y_hi") - F.col("y_lo")) / 2).alias("opening")
-    steps = predictions.select(*RUN, *SERIES_DAY, "y_true", "y_pred", opening, residual().alias("error"))
-    walked = steps.sortWithinPartitions(*series, "date").mapInArrow(walk, f"{steps.schema.toDDL()}, q double")
-    rows = with_interval(walked, F.col("q"))
+    def with_next_width(widths: Column, day: Column) -> Column:
+        q = F.element_at(widths, -1)
+        hit = F.abs(day.y_pred - day.y_true) <= q + COVERAGE_TOLERANCE
+        return F.array_append(widths, F.when(hit, F.greatest(q - narrow_by, F.lit(0.0))).otherwise(q + widen_by))
+
+    days = F.sort_array(F.collect_list(F.struct("date", "y_true", "y_pred", F.expr("(y_hi - y_lo) / 2 as opening"))))
+    series = predictions.repartition(*RUN, *SERIES).groupBy(*RUN, *SERIES).agg(days.alias("days"))
+    walked = series.withColumn("q", F.aggregate("days", F.slice("days.opening", 1, 1), with_next_width))
+    rows = walked.select(*RUN, *SERIES, F.inline(F.arrays_zip("days", "q"))).select(*RUN, *SERIES, "days.*", "q")
+    rows = with_interval(rows, F.col("q"))
     return rows.select(*RUN, *SERIES_DAY, "q", "y_lo", "y_hi", is_covered().alias("covered"))
+
+
+def _test_starts(rows: DataFrame) -> DataFrame:
+    """For each run with two dates or more, the first date of its later half."""
+    run = Window.partitionBy(*RUN)
+    dates = rows.select(*RUN, "date").distinct()
+    earlier_dates = F.row_number().over(run.orderBy("date")) - 1
+    dates = dates.withColumns({"earlier_dates": earlier_dates, "n_dates": F.count("*").over(run)})
+    return dates.where("n_dates > 1 and earlier_dates = n_dates div 2").selectExpr(*RUN, "date as test_start")

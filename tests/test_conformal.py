@@ -75,8 +75,7 @@ def test_smape_runs_from_0_to_2_and_bounds_are_included(spark):
     assert_same_rows(metrics, [(3, 5 / 3, (13 / 3) ** 0.5, (0 + 2 + 1) / 3, 2 / 3, 3.0)])
 
 
-def test_adaptive_intervals_carry_their_state_across_batches(spark, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
+def test_adaptive_intervals_follow_each_series_day_by_day(spark):
     rows, widths, expected = awkward_runs(), {}, []
     for run, date, store, item, y, forecast, low, high in sorted(rows):
         q = widths.get((run, store, item), (high - low) / 2)
