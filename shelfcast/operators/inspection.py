@@ -1,7 +1,8 @@
 """Questions about saved models: which is best, how many trees help, and which inputs matter."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -9,43 +10,49 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import accuracy
-from shelfcast.operators.conformal import ALPHA, half_widths, is_covered
+from shelfcast.operators.conformal import ALPHA, half_width, is_covered
 from shelfcast.operators.dataset import Dataset
-from shelfcast.operators.joins import lookup, sized
 from shelfcast.operators.ranking import flag_first
 from shelfcast.operators.splitting import CAL, SPLITS, TEST, TRAIN
 from shelfcast.operators.trees import TreeModel
-from shelfcast.schema import MODEL_INPUTS, SERIES_DAY
+from shelfcast.schema import MODEL_INPUTS, SERIES, SERIES_DAY
 from shelfcast.session import checkpoint, shuffle_tasks
 
 _ROWS_PER_RING = 2_000
 
 
-def compare_models(dataset: Dataset, models: list[TreeModel], alpha: float = ALPHA) -> DataFrame:
+def compare_models(dataset: Dataset, models: Iterable[TreeModel], alpha: float = ALPHA) -> DataFrame:
     """Per version: its half-width on the calibration rows, its quality on the test rows, and whether it is `best`."""
-    version = ["model_version"]
-    held_out = dataset.rows.where(~dataset.split.holds(TRAIN))
-    scored = checkpoint(held_out.select("date", "y_true", _by_every_version(models)))
-    widths = sized(half_widths(scored.where(dataset.split.holds(CAL)), version, alpha))
-    measures = accuracy.mae(), accuracy.rmse(), accuracy.smape(), accuracy.share(is_covered()).alias("coverage")
-    quality = (
-        lookup(scored.where(dataset.split.holds(TEST)), widths, version)
-        .groupBy(*version, "n_trees")
-        .agg(F.count("*").alias("n_test"), F.max("q").alias("q"), *measures)
-    )
-    return flag_first(quality, version, ["rmse", F.desc("model_version")], "best")
+    held_out = checkpoint(dataset.rows.where(~dataset.split.holds(TRAIN)).drop(*SERIES))
+
+    def quality(model: TreeModel) -> DataFrame:
+        scored = checkpoint(held_out.select("date", "y_true", model.prediction().alias("y_pred")))
+        q = half_width(scored.where(dataset.split.holds(CAL)), alpha)
+        about = _whole(model.version, "model_version"), _whole(len(model.trees), "n_trees")
+        measures = accuracy.mae(), accuracy.rmse(), accuracy.smape(), accuracy.share(is_covered()).alias("coverage")
+        test = scored.where(dataset.split.holds(TEST)).withColumn("q", F.lit(q))
+        return test.agg(*about, F.count("*").alias("n_test"), F.max("q").alias("q"), *measures)
+
+    versions = reduce(DataFrame.union, map(quality, models))
+    return flag_first(versions, ["model_version"], ["rmse", F.desc("model_version")], "best")
 
 
-def shadow_scores(instances: DataFrame, models: list[TreeModel]) -> DataFrame:
-    """Per day and version: its mean prediction, and how far its predictions lie from those of the last version."""
-    scored = instances.select("day", models[-1].prediction().alias("served"), _by_every_version(models))
+def shadow_scores(instances: DataFrame, serving: TreeModel, models: Iterable[TreeModel]) -> DataFrame:
+    """Per day and version: its mean prediction, and how far its predictions lie from those of the `serving` one."""
+    served = checkpoint(instances.select("day", *MODEL_INPUTS, serving.prediction().alias("served")))
     gap = F.abs(F.col("y_pred") - F.col("served"))
-    return scored.groupBy("day", "model_version").agg(
-        F.count("*").alias("n"),
-        F.avg("y_pred").alias("mean_prediction"),
-        F.avg(gap).alias("mean_gap"),
-        F.max(gap).alias("max_gap"),
-    )
+
+    def by_day(model: TreeModel) -> DataFrame:
+        scored = served.select("day", "served", model.prediction().alias("y_pred"))
+        return scored.groupBy("day").agg(
+            _whole(model.version, "model_version"),
+            F.count("*").alias("n"),
+            F.avg("y_pred").alias("mean_prediction"),
+            F.avg(gap).alias("mean_gap"),
+            F.max(gap).alias("max_gap"),
+        )
+
+    return reduce(DataFrame.union, (checkpoint(by_day(model)) for model in models))
 
 
 def error_curve(dataset: Dataset, model: TreeModel) -> DataFrame:
@@ -72,22 +79,33 @@ def error_curve(dataset: Dataset, model: TreeModel) -> DataFrame:
 
 
 def permutation_importance(dataset: Dataset, model: TreeModel, seed: int = 42) -> DataFrame:
-    """Per input: how much the test RMSE grows when its values are shuffled across the test rows."""
-    rows = with_shuffled_inputs(dataset.part(TEST), dataset.sizes()["n_test"], seed)
-    forecasts = {"base": model.prediction()}
-    for feature in MODEL_INPUTS:
-        inputs = [f"shuffled.{name}" if name == feature else name for name in MODEL_INPUTS]
-        forecasts[feature] = model.prediction(inputs)
-    scored = rows.select("y_true", *(forecast.alias(name) for name, forecast in forecasts.items()))
-    errors = scored.agg(*(accuracy.rmse(name, name) for name in forecasts))
+    """Per input: how much the test RMSE grows when its values are shuffled across the test rows.
+
+    All trees are walked once, and for each input only those that split on it are walked again.
+    """
+    parts = [model.trees_using(position) for position in range(len(MODEL_INPUTS))]
 
+    def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            inputs = [np.asarray(batch[name]) for name in MODEL_INPUTS]
+            outputs = dict(zip(model.trees, model.tree_outputs(inputs), strict=True))
+            errors, totals = sum(outputs.values()) - np.asarray(batch["y_true"]), []
+            for position, (part, lent) in enumerate(zip(parts, batch["shuffled"].flatten(), strict=True)):
+                moved = part.tree_outputs([*inputs[:position], np.asarray(lent), *inputs[position + 1 :]])
+                shift = sum(output - outputs[number] for number, output in zip(part.trees, moved, strict=True))
+                totals.append(np.square(errors + shift).sum())
+            yield pa.record_batch({"n": [len(batch)], "base": [np.square(errors).sum()], "totals": [totals]})
+
+    rows = with_shuffled_inputs(dataset.part(TEST), dataset.sizes()["n_test"], seed).drop(*SERIES_DAY)
+    by_input = F.explode(F.map_from_arrays(F.lit(MODEL_INPUTS), "totals")).alias("feature", "total")
+    sums = rows.mapInArrow(squared_errors, "n bigint, base double, totals array<double>").select("n", "base", by_input)
+    base, shuffled = (F.sqrt(F.sum(name) / F.sum("n")) for name in ("base", "total"))
     n_splits = F.create_map(*(F.lit(part) for entry in model.split_counts().items() for part in entry))
-    return errors.unpivot("base", MODEL_INPUTS, "feature", "shuffled_rmse").select(
-        "feature",
+    return sums.groupBy("feature").agg(
         n_splits[F.col("feature")].cast("bigint").alias("n_splits"),
-        F.col("base").alias("base_rmse"),
-        "shuffled_rmse",
-        (F.col("shuffled_rmse") - F.col("base")).alias("increase"),
+        base.alias("base_rmse"),
+        shuffled.alias("shuffled_rmse"),
+        (shuffled - base).alias("increase"),
     )
 
 
@@ -106,14 +124,5 @@ def with_shuffled_inputs(rows: DataFrame, n_rows: int, seed: int) -> DataFrame:
     return rings.select(*rows.columns, neighbour.alias("shuffled"))
 
 
-def _by_every_version(models: list[TreeModel]) -> Column:
-    """Generator: a row of `model_version`, `n_trees` and `y_pred` for each model."""
-    forecasts = [
-        F.struct(
-            F.lit(model.version).cast("bigint").alias("model_version"),
-            F.lit(len(model.trees)).cast("bigint").alias("n_trees"),
-            model.prediction().alias("y_pred"),
-        )
-        for model in models
-    ]
-    return F.inline(F.array(*forecasts))
+def _whole(value: int, name: str) -> Column:
+    return F.lit(value).cast("bigint").alias(name)

@@ -6,7 +6,6 @@ A row goes to `left_child` if its `feature` is at most `threshold`, or is missin
 `leaf_value` reached in every tree of a version.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.schema import MODEL_INPUTS
 
-# Models are sent to every task. This is over thirty times the nodes of 300 full trees of depth 8.
+# A model is sent to every task. This is over thirty times the nodes of 300 full trees of depth 8.
 MAX_NODES = 5_000_000
 
 # (input position or None at a leaf, threshold, missing_left, left_child, right_child, leaf_value)
@@ -26,10 +25,11 @@ Node = tuple[int | None, float, bool, int, int, float]
 
 @dataclass(frozen=True)
 class TreeModel:
-    """One model version: its trees by `tree_no`, in order."""
+    """One model version: its trees by `tree_no`, in order, and where it was loaded from."""
 
     version: int
     trees: dict[int, list[Node]]
+    location: str = ""
 
     def prediction(self, inputs: Sequence[Column | str] = MODEL_INPUTS) -> Column:
         """The prediction for each row, from columns of doubles in training order; null is missing."""
@@ -60,6 +60,11 @@ class TreeModel:
         for nodes in self.trees.values():
             yield np.array([node[-1] for node in nodes], dtype=float).take(_leaf_reached(nodes, 0, inputs))
 
+    def trees_using(self, position: int) -> "TreeModel":
+        """The part of the model that splits on the input at `position`."""
+        using = {number: nodes for number, nodes in self.trees.items() if any(node[0] == position for node in nodes)}
+        return TreeModel(self.version, using)
+
     def split_counts(self) -> dict[str, int]:
         """How many nodes split on each input."""
         positions = [node[0] for nodes in self.trees.values() for node in nodes]
@@ -71,22 +76,31 @@ def latest_version(model_trees: DataFrame) -> int | None:
     return model_trees.agg(F.max("model_version")).first()[0]
 
 
-def serving_model(model_trees: DataFrame) -> TreeModel:
-    """The version in service; fails if there is none."""
-    return load_models(model_trees.where(F.col("model_version") == latest_version(model_trees)))[0]
+def model_versions(model_trees: DataFrame) -> list[int]:
+    """The versions in a model table, oldest first."""
+    return sorted(row[0] for row in model_trees.select("model_version").distinct().collect())
+
+
+def serving_model(model_trees: DataFrame, location: str = "") -> TreeModel:
+    """The version in service in a model table that lies at `location`; fails if there is none."""
+    return load_model(model_trees, latest_version(model_trees), location)
+
+
+def each_model(model_trees: DataFrame) -> Iterator[TreeModel]:
+    """Every version in a model table, oldest first and loaded one at a time; fails if there is none."""
+    return (load_model(model_trees, version) for version in model_versions(model_trees) or [None])
 
 
-def load_models(model_trees: DataFrame) -> list[TreeModel]:
-    """Every version in a model table, oldest first; fails if there is none."""
-    n_nodes = model_trees.agg(F.sum(F.size("nodes"))).first()[0]
+def load_model(model_trees: DataFrame, version: int | None, location: str = "") -> TreeModel:
+    """One version of a model table; fails if it is absent."""
+    own = model_trees.where(F.col("model_version") == version)
+    n_nodes = own.agg(F.sum(F.size("nodes"))).first()[0]
     if not n_nodes:
         raise ValueError("There is no saved model.")
     if n_nodes > MAX_NODES:
-        raise ValueError(f"The models have {n_nodes} nodes; at most {MAX_NODES} can be sent to the tasks.")
-    versions = defaultdict(dict)
-    for tree in sorted(model_trees.collect(), key=lambda tree: (tree["model_version"], tree["tree_no"])):
-        versions[tree["model_version"]][tree["tree_no"]] = [_node(node) for node in tree["nodes"]]
-    return [TreeModel(version, trees) for version, trees in versions.items()]
+        raise ValueError(f"Version {version} has {n_nodes} nodes; at most {MAX_NODES} can be sent to the tasks.")
+    trees = sorted(own.collect(), key=lambda tree: tree["tree_no"])
+    return TreeModel(version, {tree["tree_no"]: [_node(node) for node in tree["nodes"]] for tree in trees}, location)
 
 
 def _node(node: Row) -> Node:

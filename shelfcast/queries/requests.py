@@ -9,10 +9,10 @@ from shelfcast.operators.dataset import prepare_dataset
 from shelfcast.operators.inspection import shadow_scores
 from shelfcast.operators.requests import distinct_requests, instance_rows, parse_named, parse_positional
 from shelfcast.operators.splitting import TEST
-from shelfcast.operators.trees import load_models, serving_model
+from shelfcast.operators.trees import each_model, serving_model
 from shelfcast.plans.scoring import RESPONSES, answer_requests, write_requests
 from shelfcast.session import scratch_folder
-from shelfcast.sources.inputs import read_feature_history, read_input
+from shelfcast.sources.inputs import read_feature_history, read_input, table_path
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,12 +44,12 @@ def score_positional_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shadow_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the logged requests with every saved version, to see day by day what a rollback would change."""
-    models = load_models(read_input(spark, data_dir, "model_trees"))
-    return shadow_scores(parse_request_instances(spark, data_dir), models)
+    trees = read_input(spark, data_dir, "model_trees")
+    return shadow_scores(parse_request_instances(spark, data_dir), serving_model(trees), each_model(trees))
 
 
 def _answered(spark: SparkSession, data_dir: str, log: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    model = serving_model(read_input(spark, data_dir, "model_trees"))
+    model = serving_model(read_input(spark, data_dir, "model_trees"), table_path(data_dir, "model_trees"))
     output = answer_requests(read_input(spark, data_dir, log), model, scratch_folder(spark, "responses"), parse)
     answers = output.read(RESPONSES).select("*", F.posexplode("predictions").alias("instance_no", "prediction"))
     return answers.select("request_id", "instance_no", "model_version", "prediction")
