@@ -41,14 +41,19 @@ def records(deliveries: DataFrame) -> DataFrame:
     return split.withColumn("reason", F.coalesce("refusal", fault))
 
 
-def order_lines(file_records: DataFrame) -> DataFrame:
-    """The accepted `records` with the raw table's columns added: untrimmed text, null if empty."""
+def judged_lines(file_records: DataFrame) -> DataFrame:
+    """`records` without the headers. One with a `reason` keeps its `line`; one without has the raw table's columns.
+
+    These hold untrimmed text, null if empty.
+    """
+    accepted = F.col("reason").isNull()
     fields = {
-        name: F.element_at("fields", F.array_position("header", heading).cast("int"))
+        name: F.when(accepted, F.element_at("fields", F.array_position("header", heading).cast("int")))
         for heading, name in ORDER_FILE_HEADINGS.items()
     }
     texts = {name: F.when(~F.col(name).isin("", '""'), unquoted(F.col(name))) for name in fields}
-    return file_records.where("line_no > 1 and reason is null").withColumns(fields).withColumns(texts)
+    lines = file_records.where("line_no is distinct from 1").withColumns(fields).withColumns(texts)
+    return lines.withColumn("line", F.when(~accepted, F.col("line"))).drop("header", "refusal", "fields")
 
 
 def landing_report(deliveries: DataFrame) -> DataFrame:

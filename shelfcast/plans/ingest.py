@@ -5,14 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.deliveries import latest_deliveries, order_lines, records
+from shelfcast.operators.deliveries import judged_lines, latest_deliveries, records
 from shelfcast.operators.joins import Sized, lookup, sized
 from shelfcast.schema import ORDER_FILE_HEADINGS
-from shelfcast.session import concurrently
+from shelfcast.session import checkpoint, concurrently
 from shelfcast.sources.inputs import read_source
 from shelfcast.sources.outputs import Output, Partitioning, Table
 
-_BY_ARRIVAL = Partitioning("arrival_day", lambda: F.col("arrived_at").cast("date"))
+BY_ARRIVAL = Partitioning("arrival_day", lambda: F.col("arrived_at").cast("date"))
 _DELIVERY = "file_name string, arrived_at timestamp_ntz, file_id bigint"
 
 # The delivery that counts for each file name.
@@ -21,10 +21,10 @@ RAW_LINES = Table(
     "raw_lines",
     f"{_DELIVERY}, line_no int, sale_date string, ship_state string, sku string, qty string",
     ["file_name", "line_no"],
-    _BY_ARRIVAL,
+    BY_ARRIVAL,
 )
 # Refused files, which have no line, and rejected lines. They stay on record when a file is re-sent.
-QUARANTINE = Table("quarantine", f"{_DELIVERY}, line_no int, line string, reason string", ["file_id"], _BY_ARRIVAL)
+QUARANTINE = Table("quarantine", f"{_DELIVERY}, line_no int, line string, reason string", ["file_id"], BY_ARRIVAL)
 
 
 @dataclass(frozen=True)
@@ -36,10 +36,15 @@ class Load:
     withdrawn: DataFrame
 
 
+def is_ingested(spark: SparkSession, location: str) -> bool:
+    """Whether `location` is an output of `ingest_files`."""
+    return Output(spark, location).has(RAW_LINES)
+
+
 def read_raw_table(spark: SparkSession, location: str, source_format: str = "parquet") -> DataFrame:
     """The lines that were ingested at `location`, or any source with their columns or the order system's headings."""
-    if source_format == "parquet" and (output := Output(spark, location)).has(RAW_LINES):
-        return output.read(RAW_LINES)
+    if source_format == "parquet" and is_ingested(spark, location):
+        return Output(spark, location).read(RAW_LINES)
     return read_source(spark, location, source_format).withColumnsRenamed(ORDER_FILE_HEADINGS)
 
 
@@ -54,18 +59,18 @@ def stage_load(output: Output, deliveries: DataFrame) -> Load:
     """Write, without committing, each delivery that is newer than the one on record for its file name.
 
     It replaces all lines of the earlier delivery, even if it is unusable itself. Only the days
-    on which replaced files had arrived are rewritten; new lines are appended.
+    on which replaced files had arrived are rewritten; all else is appended. Files are parsed once.
     """
-    current = output.read(CURRENT_FILES)
-    latest = latest_deliveries(current.unionByName(deliveries.select(*current.columns)))
-    newer = sized(latest.join(current, "file_id", "anti"))
+    arrived = sized(latest_deliveries(deliveries))
+    on_record = checkpoint(output.read(CURRENT_FILES).join(arrived.join_side(), "file_name", "semi"))
+    newer = sized(latest_deliveries(on_record.unionByName(arrived.rows)).join(on_record, "file_id", "anti"))
 
-    days = RAW_LINES.partitions_of(lookup(current, newer, ["file_name"], "semi"))
+    days = RAW_LINES.partitions_of(lookup(on_record, newer, ["file_name"], "semi"))
     earlier = output.read(RAW_LINES, days)
     output.replace(RAW_LINES, lookup(earlier, newer, ["file_name"], "anti"), days)
 
-    lines = records(lookup(deliveries, newer, ["file_id"], "semi"))
-    added = order_lines(lines)
+    lines = checkpoint(judged_lines(records(lookup(deliveries, newer, ["file_id"], "semi"))))
+    added = lines.where("reason is null")
     concurrently(
         output.spark,
         lambda: output.append(RAW_LINES, added),

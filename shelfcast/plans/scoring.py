@@ -15,12 +15,16 @@ from shelfcast.operators.requests import OK, distinct_requests, pack_requests, p
 from shelfcast.operators.series import sales_of
 from shelfcast.operators.splitting import CAL
 from shelfcast.operators.trees import TreeModel
+from shelfcast.plans.registry import Registry
 from shelfcast.plans.training import Forecaster
 from shelfcast.schema import SERIES_DAY, SERIES_DAY_SCHEMA
-from shelfcast.session import checkpoint, concurrently
-from shelfcast.sources.outputs import BY_DATE, Output, Table
+from shelfcast.session import checkpoint, concurrently, stored
+from shelfcast.sources.outputs import BY_DATE, Output, Table, no_rows
 
-RESPONSES = Table("responses", "request_id bigint, predictions array<double>, model_version bigint", format="json")
+NO_MODEL = "no_model"
+RESPONSES = Table(
+    "responses", "request_id bigint, predictions array<double>, model_version bigint, model_path string", format="json"
+)
 REFUSED_REQUESTS = Table("quarantine", "request_id bigint, day date, reason string, body string")
 REQUEST_DOCUMENTS = Table("requests", "body string", format="text")
 SCORES = Table("scores", f"{SERIES_DAY_SCHEMA}, model_version bigint, y_true double, y_pred double", format="csv")
@@ -30,9 +34,9 @@ FORECASTS = Table(
 
 
 def with_predictions(parsed: DataFrame, model: TreeModel) -> DataFrame:
-    """The accepted requests with their `predictions`, in instance order, and the `model_version` used."""
-    answers = {"predictions": model.predictions("instances"), "model_version": F.lit(model.version).cast("bigint")}
-    return parsed.where(F.col("status") == OK).withColumns(answers)
+    """The accepted requests with their `predictions`, in instance order, and the model's version and path."""
+    used = {"model_version": F.lit(model.version).cast("bigint"), "model_path": F.lit(model.location)}
+    return parsed.where(F.col("status") == OK).withColumns({"predictions": model.predictions("instances"), **used})
 
 
 def answer_requests(
@@ -49,6 +53,24 @@ def answer_requests(
     return output.commit()
 
 
+def answer_as_released(
+    log: DataFrame, registry: Registry, location: str, parse: Callable[[DataFrame], DataFrame] = parse_named
+) -> Output:
+    """Like `answer_requests`, but each request gets the version that was in service when it was received.
+
+    Requests are parsed once and laid out by version, so each model is loaded by itself and sees only its own.
+    """
+    output, version = Output(log.sparkSession, location), F.col("model_version")
+    parsed = parse(distinct_requests(log)).withColumn("model_version", registry.version_at(F.col("received_at")))
+    status = F.when((F.col("status") == OK) & version.isNull(), NO_MODEL).otherwise(F.col("status"))
+    parsed = stored(parsed.withColumn("status", status), "requests", partition_by="model_version")
+    output.replace(REFUSED_REQUESTS, refused_requests(parsed))
+    output.replace(RESPONSES, no_rows(output.spark, RESPONSES.schema))
+    for number in registry.versions:
+        output.append(RESPONSES, with_predictions(parsed.where(version == number), registry.load(number).model))
+    return output.commit()
+
+
 def write_requests(inputs: DataFrame, location: str) -> DataFrame:
     """Write rows of model inputs as JSON requests, one per line, and describe the requests."""
     output = Output(inputs.sparkSession, location)

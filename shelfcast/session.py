@@ -84,6 +84,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+    """Compute `rows` once, into Parquet in the shared folder. Unlike a checkpoint, it can be read in part."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder, partitionBy=partition_by, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """The results of independent Spark jobs, run side by side so that the waits of one are filled by the others."""
     shared_folder(spark)

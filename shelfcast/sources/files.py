@@ -14,6 +14,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not taken, on the same file system."""
+    (system, source), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if system.exists(target):
+        raise FileExistsError(f"{new_path} was created by another writer.")
+    if not (system.mkdirs(target.getParent()) and system.rename(source, target)):
+        raise OSError(f"{path} could not be renamed to {new_path}.")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a UTF-8 file."""
     system, location = _locate(spark, path)
@@ -26,15 +40,19 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears whole or not at all. An existing file is never replaced."""
-    system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
+    draft = draft_for(path)
+    system, location = _locate(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(f"{path} was created by another writer.")
+    rename(spark, draft, path)
+
+
+def draft_for(path: str) -> str:
+    """An unused, hidden path beside `path`."""
+    return f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
 
 
 def full_uri(spark: SparkSession, path: str) -> str:

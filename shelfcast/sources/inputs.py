@@ -5,12 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.schema import FEATURE_COLUMNS, PREDICTION_SCHEMA, SERIES_DAY_SCHEMA
 
 _REQUEST_LOG = "request_id bigint, received_at timestamp_ntz, body string"
+_DELIVERIES = "file_id bigint, file_name string, arrived_at timestamp_ntz, content string"
 
 INPUT_SCHEMAS = {
     "raw_demand": (
         "order_id bigint, sale_date string, ship_state string, sku string, qty string, loaded_at timestamp_ntz"
     ),
-    "demand_files": "file_id bigint, file_name string, arrived_at timestamp_ntz, content string",
+    "demand_files": _DELIVERIES,
+    "file_corrections": _DELIVERIES,
     "run_predictions": f"run_id bigint, {PREDICTION_SCHEMA}",
     "forecast_log": (
         f"forecast_id bigint, issued_at timestamp_ntz, {SERIES_DAY_SCHEMA}, y_pred double, y_lo double, y_hi double"
@@ -21,6 +23,8 @@ INPUT_SCHEMAS = {
         "model_version bigint, tree_no bigint, nodes array<struct<feature string, threshold double, "
         "missing_left boolean, left_child int, right_child int, leaf_value double>>"
     ),
+    "model_id_codes": "model_version bigint, kind string, id string, code bigint",
+    "model_releases": "model_version bigint, released_at timestamp_ntz, q double",
     "trainer_logs": "job_id bigint, line_no bigint, logged_at timestamp_ntz, message string",
 }
 

@@ -62,7 +62,10 @@ BY_WEEK = Partitioning("week_start", lambda: week_start(F.col("date")))
 class Table:
     """The layout of an output table. Partitioned tables keep their files sorted by `key`.
 
-    Columns that are `derived` from the key are computed as the files are written, not shuffled there.
+    The files of a `clustered` partition also hold key ranges that do not overlap, so a reader can
+    skip all but one. Columns that are `derived` from the key are computed as the files are
+    written, not shuffled there. In a table with a key but no partitions, later writes override
+    earlier ones key by key.
     """
 
     name: str
@@ -71,11 +74,35 @@ class Table:
     partitioning: Partitioning | None = None
     format: str = "parquet"
     derived: Callable[[], dict[str, Column]] = dict
+    clustered: bool = False
 
     @cached_property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()
 
+    @property
+    def options(self) -> dict[str, str]:
+        return _FORMAT_OPTIONS.get(self.format, {})
+
+    def read(self, spark: SparkSession, *folders: str, **options: str) -> DataFrame:
+        """The files in `folders`, read with this layout."""
+        return spark.read.load([*folders], self.format, self.schema, **self.options, **options)
+
+    def write(self, rows: DataFrame, folder: str) -> None:
+        """Write `rows` in this layout to a folder that does not exist yet."""
+        rows, column = rows.selectExpr(*self.columns), self.partitioning and self.partitioning.name
+        if self.partitioning:
+            rows = rows.withColumn(column, self.partitioning.value())
+            names, order = rows.columns, [column, *(name for name in self.key if name != column)]
+            if self.clustered:
+                # Range bounds come from a sample, which would otherwise compute the rows a second time.
+                rows = checkpoint(rows.drop(*self.derived())).repartitionByRange(*order)
+            else:
+                # Rebalancing gathers a small partition into one file and splits a hot one over many tasks.
+                rows = rows.hint("rebalance", column)
+            rows = rows.sortWithinPartitions(*order).withColumns(self.derived()).select(*names)
+        rows.write.save(folder, self.format, partitionBy=column, **self.options)
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions, as ISO dates, that `rows` belong to. The calendar bounds their number."""
         return {row[0].isoformat() for row in rows.select(self.partitioning.value()).distinct().collect()}
@@ -173,7 +200,13 @@ class Output:
         return partitions
 
     def upsert(self, table: Table, rows: DataFrame, partitions: set[str] | None = None) -> set[str]:
-        """`merge` rows that hold each key once, in place of stored rows with the same key."""
+        """Put rows that hold each key once in place of stored rows with the same key, and name their partitions.
+
+        Partitions are merged. A table without any is only appended to, until it is compacted.
+        """
+        if not table.partitioning:
+            self.append(table, rows)
+            return set()
 
         def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stored.join(new, [*table.key], "anti").unionByName(new)
@@ -195,23 +228,18 @@ class Output:
         if not folders:
             return no_rows(self.spark, table.schema)
         base = f"{self.path}/{table.name}"
-        reader = self.spark.read.schema(table.schema).options(basePath=base, **_FORMAT_OPTIONS.get(table.format, {}))
-        return reader.load([f"{base}/{folder}" for folder in folders], table.format).selectExpr(*table.columns)
+        rows = table.read(self.spark, *(f"{base}/{folder}" for folder in folders), basePath=base)
+        if table.key and not table.partitioning and len(folders) > 1:
+            write_no = F.array_position(F.lit(folders), F.concat(F.lit("write="), "write"))
+            values = F.struct(*(name for name in table.columns if name not in table.key))
+            rows = rows.groupBy(*table.key).agg(F.max_by(values, write_no).alias("newest")).select("*", "newest.*")
+        return rows.selectExpr(*table.columns)
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder = _new_folder()
         target = f"{self.path}/{table.name}/{folder}"
-        options = _FORMAT_OPTIONS.get(table.format, {})
-        rows = rows.selectExpr(*table.columns)
-        if not table.partitioning:
-            rows.write.save(target, table.format, **options)
-            return [folder]
-        column = table.partitioning.name
-        # Rebalancing gathers a small partition into one file and splits a hot one over many tasks.
-        rows = rows.withColumn(column, table.partitioning.value()).hint("rebalance", column)
-        rows = rows.sortWithinPartitions(column, *table.key).withColumns(table.derived())
-        rows.write.save(target, table.format, partitionBy=column, **options)
-        return [f"{folder}/{name}" for name in files.list_names(self.spark, target)]
+        table.write(rows, target)
+        return [f"{folder}/{name}" for name in files.list_names(self.spark, target)] if table.partitioning else [folder]
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -224,4 +252,4 @@ def _new_folder() -> str:
 
 
 def _partition_in(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    return folder.partition("/")[2].rpartition("=")[2]

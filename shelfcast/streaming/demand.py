@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.operators.features import as_feature_rows
 from shelfcast.operators.history import history_as_of, warmed_up
-from shelfcast.operators.joins import lookup
+from shelfcast.operators.joins import lookup, sized
 from shelfcast.operators.series import daily_demand, sales_of
 from shelfcast.plans.ingest import stage_load
 from shelfcast.plans.totals import add_totals, totals_of
@@ -62,10 +62,11 @@ def add_deliveries(output: Output, deliveries: DataFrame) -> None:
 
 
 def advance_series(output: Output, raw: DataFrame) -> None:
-    """One batch of `maintain_latest_features`."""
-    new_sales = checkpoint(daily_demand(raw))
-    known = output.read(SERIES_STATE).join(new_sales, SERIES, "semi")
-    sales = _as_sales(known).unionByName(new_sales).withColumn("last", F.max("date").over(Window.partitionBy(*SERIES)))
+    """One batch of `maintain_latest_features`. It writes rows for the batch's own series only."""
+    new_sales = sized(daily_demand(raw))
+    known = output.read(SERIES_STATE).join(new_sales.join_side(), SERIES, "semi")
+    sales = _as_sales(known).unionByName(new_sales.rows)
+    sales = sales.withColumn("last", F.max("date").over(Window.partitionBy(*SERIES)))
     advanced = checkpoint(history_as_of(sales, F.col("last")))
     concurrently(
         output.spark,

@@ -13,12 +13,16 @@ from shelfcast.plans.feature_table import (
     backfill_features,
     build_feature_table,
     refresh_features,
+    refresh_from_files,
 )
 from shelfcast.plans.forecast_book import CURRENT, UNUSABLE, update_current_forecasts
+from shelfcast.plans.ingest import ingest_files
 from shelfcast.sources.outputs import Output
 from tests import brute_force
 from tests.helpers import assert_same_rows, day, frame, noon, random_sales, sale
 
+HEADER = "Date,ship-state,SKU,Qty"
+
 
 def features_of(raw: list[tuple]) -> list[tuple]:
     return brute_force.feature_table(brute_force.demand_by_series(raw))
@@ -77,6 +81,31 @@ def test_refreshes_at_any_moments_add_up_to_a_rebuild(spark, location):
     assert_same_rows(output.read(FEATURES), features_of(raw))
 
 
+def test_refreshes_from_corrected_files_take_lines_back_and_equal_a_rebuild(spark, tmp_path, location, either_size):
+    def series(item: str, *days_sold: int, qty=1) -> list[tuple]:
+        return [sale(sold, qty, item=item) for sold in days_sold]
+
+    base = series("loaded", 0, 33) + series("idle", 60, 90)
+    first = {"a": series("gone", 0, 30) + series("loaded", 31, 40), "b": series("shortened", 0, 3, 35, 38)}
+    second = {"a": series("loaded", 31, qty=5), "b": series("shortened", 3, 35), "c": series("loaded", -2)}
+    outdated = {"a": series("stale", 0, 50)}
+    untouched = refresh_features(frame(spark, base, "raw_demand"), location).folders(FEATURES)[-3:]
+    counting, before, ids = {}, {row[:3]: row for row in features_of(base)}, iter(range(99))
+    for arrived, files in ((5, first), (6, second), (7, second), (1, outdated)):
+        contents = {name: [HEADER, *(",".join(line[1:5]) for line in lines)] for name, lines in files.items()}
+        deliveries = [(next(ids), name, noon(arrived), "\n".join(lines)) for name, lines in contents.items()]
+        ingested = ingest_files(frame(spark, deliveries, "demand_files"), str(tmp_path / "ingested"))
+        counting |= files if files is not outdated else {}
+        after = {row[:3]: row for row in features_of(sum(counting.values(), base))}
+        altered = [key for key in before | after if before.get(key) != after.get(key)]
+        kinds = {key: "update" if key in before else "insert" for key in after}
+        changes = [(*(before | after)[key], kinds.get(key, "delete")) for key in altered]
+        assert_same_rows(refresh_from_files(ingested, location), changes)
+        assert_same_rows(Output(spark, location).read(FEATURES), after.values())
+        before = after
+    assert set(untouched) <= set(Output(spark, location).folders(FEATURES))
+
+
 def test_a_backfill_replaces_its_dates_stale_rows_included(spark, location):
     stale = [sale(sold, item=item) for sold in (0, 40) for item in ("c", "a", "b")]
     fresh = [sale(1, 9, item="a"), sale(33, 9, item="a")]

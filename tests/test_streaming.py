@@ -10,7 +10,7 @@ from shelfcast.operators.trees import serving_model
 from shelfcast.plans.ingest import QUARANTINE
 from shelfcast.plans.monitoring import DRIFT_ALERTS
 from shelfcast.plans.totals import DAILY_TOTALS
-from shelfcast.schema import MODEL_INPUTS
+from shelfcast.schema import MODEL_INPUTS, SERIES
 from shelfcast.sources.inputs import stream_files, stream_input
 from shelfcast.sources.outputs import Output
 from shelfcast.streaming import demand, outcomes, requests
@@ -81,6 +81,11 @@ def test_latest_features(spark, tmp_path, catch_up):
     newest = {row[1:3]: row for row in sorted(brute_force.feature_table(brute_force.demand_by_series(raw)))}
     assert_same_rows(output.read(demand.LATEST_FEATURES), newest.values())
 
+    feed.add([sale(200, 1, *min(newest))])
+    output = catch_up(demand.maintain_latest_features, feed.stream)
+    for table in (demand.LATEST_FEATURES, demand.SERIES_STATE):
+        assert_same_rows(spark.read.parquet(output.folders(table)[-1]).select(*SERIES), [min(newest)])
+
 
 def test_file_totals_take_back_a_replaced_delivery(spark, tmp_path, catch_up):
     def delivery(number: int, name: str, arrived: int, *lines: str) -> tuple:
