@@ -12,11 +12,16 @@ from shelfcast.operators.boosting import BoostingSettings
 from shelfcast.operators.conformal import ALPHA
 from shelfcast.operators.dataset import sample_series
 from shelfcast.operators.drift import Baseline, DriftConfig
+from shelfcast.operators.promotions import promotion_impact
 from shelfcast.operators.requests import parse_named, parse_positional
-from shelfcast.operators.trees import serving_model
-from shelfcast.plans import exports, feature_table, monitoring, runs, scoring, totals, training
+from shelfcast.operators.series import sales_of
+from shelfcast.operators.trees import TreeModel, serving_model
+from shelfcast.plans import exports, feature_table, monitoring, runs, scoring, totals, training, warehouse
+from shelfcast.plans.challenger import DECISION_DOCUMENT, challenge
 from shelfcast.plans.forecast_book import update_current_forecasts
-from shelfcast.plans.ingest import ingest_files, read_raw_table
+from shelfcast.plans.ingest import ingest_files, is_ingested, read_raw_table
+from shelfcast.plans.registry import Registry, run_in_service
+from shelfcast.plans.run_outputs import publish_runs
 from shelfcast.queries import catalog
 from shelfcast.session import build_session
 from shelfcast.sources import files, inputs
@@ -35,6 +40,11 @@ _OPTIONS = {
     "forecasts": {"required": True, "help": "log of issued forecasts"},
     "model": {"required": True, "help": "output of `train`, `run` or `retrain`; for requests also a table of trees"},
     "baseline": {"required": True, "help": "output of `baseline`, `run` or `retrain`"},
+    "registry": {"required": True, "help": "folder of model versions; it also serves as --model and --baseline"},
+    "predictions": {"required": True, "help": "predictions of training runs, with their run_id"},
+    "database": {"required": True, "help": "catalog database; a new one is created at --output"},
+    "raw-table": {"default": warehouse.RAW_TABLE, "help": "name of the table of order lines"},
+    "feature-table": {"default": warehouse.FEATURE_TABLE, "help": "name of the feature table"},
     "monitor": {"required": True, "help": "output of `monitor`"},
     "config": {"help": 'JSON file like {"thresholds": {"lag_1": 0.05}, "bins": 10}'},
     "first": {"required": True, "type": datetime.date.fromisoformat, "help": "first date, as YYYY-MM-DD"},
@@ -101,8 +111,18 @@ def features(spark: SparkSession, args: Namespace) -> None:
 
 @command("raw", "format", "output")
 def refresh(spark: SparkSession, args: Namespace) -> None:
-    """Apply the new loads to the feature table."""
-    feature_table.refresh_features(_raw(spark, args), args.output)
+    """Apply the new loads, or the new and corrected files that were ingested, to the feature table."""
+    if args.format == "parquet" and is_ingested(spark, args.raw):
+        feature_table.refresh_from_files(Output(spark, args.raw), args.output)
+    else:
+        feature_table.refresh_features(_raw(spark, args), args.output)
+
+
+@command("raw", "format", "landing", "database", "raw-table", "feature-table", "output")
+def load_warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Create or replace catalog tables of all order lines and of their features."""
+    raw, deliveries = _raw(spark, args), inputs.read_delivered_files(spark, args.landing)
+    warehouse.load_warehouse(raw, deliveries, args.database, args.output, args.raw_table, args.feature_table)
 
 
 @command("raw", "format", "output", "first", "last")
@@ -151,7 +171,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
 def score_requests(spark: SparkSession, args: Namespace) -> None:
     """Write one JSON response per request, and quarantine those that cannot be scored."""
     log = inputs.read_requests(spark, args.requests, args.format)
-    model = serving_model(_trees(spark, args))
+    model = _model(spark, args)
     scoring.answer_requests(log, model, args.output, parse_positional if args.positional else parse_named)
 
 
@@ -189,6 +209,40 @@ def retrain(spark: SparkSession, args: Namespace) -> None:
     monitoring.retrain_if_drifted(report, _raw(spark, args), trees, args.output, _options(args)).show(truncate=False)
 
 
+@command("data", "registry")
+def register(spark: SparkSession, args: Namespace) -> None:
+    """Add the versions in the tables model_trees, model_id_codes and model_releases to a registry."""
+    saved = (inputs.read_input(spark, args.data, name) for name in ("model_trees", "model_id_codes", "model_releases"))
+    Registry(spark, args.registry).register(*saved)
+
+
+@command("raw", "format", "registry", *_TRAINING)
+def promote(spark: SparkSession, args: Namespace) -> None:
+    """Train a challenger, release it if it beats the model in service, and print the decision."""
+    contest = challenge(_raw(spark, args), Registry(spark, args.registry), _options(args))
+    print(json.dumps(contest.read_document(DECISION_DOCUMENT), indent=2))
+
+
+@command("requests", "format", "positional", "registry", "output")
+def replay_requests(spark: SparkSession, args: Namespace) -> None:
+    """Answer each logged request with the version that was in service when it was received."""
+    log, registry = inputs.read_requests(spark, args.requests, args.format), Registry(spark, args.registry)
+    scoring.answer_as_released(log, registry, args.output, parse_positional if args.positional else parse_named)
+
+
+@command("predictions", "format", "output")
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Put each run's predictions.csv and metrics.json under runs/RUN_ID/train."""
+    publish_runs(inputs.read_source(spark, args.predictions, args.format), args.output)
+
+
+@command("raw", "format", "model", "first", "last", "save-to")
+def uplift(spark: SparkSession, args: Namespace) -> None:
+    """Compare the sales during a promotion with what the model expected before it."""
+    sales, forecaster = sales_of(_raw(spark, args)), _forecaster(spark, args)
+    _deliver(promotion_impact(sales, forecaster.model, forecaster.codes, args.first, args.last), args)
+
+
 @command("raw", "output", "every")
 def stream_totals(spark: SparkSession, args: Namespace) -> None:
     """Keep daily totals from Parquet files of order lines as they arrive."""
@@ -214,7 +268,7 @@ def stream_features(spark: SparkSession, args: Namespace) -> None:
 def stream_scores(spark: SparkSession, args: Namespace) -> None:
     """Score logged requests as they arrive, into a prediction log."""
     log = inputs.stream_files(spark, args.requests, "predict_requests")
-    model = serving_model(_trees(spark, args))
+    model = _model(spark, args)
     requests.maintain_prediction_log(log, model, args.output, args.every).awaitTermination()
 
 
@@ -237,11 +291,7 @@ def stream_outcomes(spark: SparkSession, args: Namespace) -> None:
 @command("name", "data", "save-to")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made report on a folder of input tables."""
-    result = catalog()[args.name](spark, args.data)
-    if args.save_to:
-        result.write.parquet(args.save_to)
-    else:
-        result.show(truncate=False)
+    _deliver(catalog()[args.name](spark, args.data), args)
 
 
 @command("output")
@@ -251,6 +301,13 @@ def folders(spark: SparkSession, args: Namespace) -> None:
     print(json.dumps({"current": output.current_folders(), "superseded": output.superseded_folders()}, indent=2))
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.save_to:
+        result.write.parquet(args.save_to)
+    else:
+        result.show(truncate=False)
+
+
 def _raw(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_raw_table(spark, args.raw, args.format)
 
@@ -260,15 +317,19 @@ def _features(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _trees(spark: SparkSession, args: Namespace) -> DataFrame:
-    return training.read_model_trees(spark, monitoring.run_in_service(spark, args.model))
+    return training.read_model_trees(spark, run_in_service(spark, args.model))
+
+
+def _model(spark: SparkSession, args: Namespace) -> TreeModel:
+    return serving_model(_trees(spark, args), run_in_service(spark, args.model))
 
 
 def _forecaster(spark: SparkSession, args: Namespace) -> training.Forecaster:
-    return training.Forecaster.load(spark, monitoring.run_in_service(spark, args.model))
+    return training.Forecaster.load(spark, run_in_service(spark, args.model))
 
 
 def _baseline(spark: SparkSession, args: Namespace) -> str:
-    return monitoring.run_in_service(spark, args.baseline)
+    return run_in_service(spark, args.baseline)
 
 
 def _options(args: Namespace) -> training.TrainingOptions:

@@ -33,13 +33,14 @@ def daily_history(sales: DataFrame, warm_up: int = 0) -> DataFrame:
     )
 
 
-def history_as_of(sales: DataFrame, as_of: Column) -> DataFrame:
-    """One row per series: its `first_date`, and its `y` and 28 days of `history` on the `date` `as_of`."""
+def history_as_of(sales: DataFrame, as_of: Column, *aggregates: Column) -> DataFrame:
+    """Per series: its `first_date`, its `y` and 28 days of `history` on the `date` `as_of`, and any `aggregates`."""
     aged = sales.withColumns({"as_of": as_of, "age": F.datediff(as_of, "date")})
     rows = aged.groupBy("as_of", *SERIES).agg(
         F.min("date").alias("first_date"),
         F.expr("sum(if(age = 0, y, 0))").alias("y"),
         _totals_by_age(range(1, HISTORY_DAYS + 1)).alias("history"),
+        *aggregates,
     )
     return rows.withColumnRenamed("as_of", "date")
 

@@ -6,6 +6,7 @@ from shelfcast.operators import evaluation, issued
 from shelfcast.operators.run_metrics import run_history
 from shelfcast.operators.splitting import date_split
 from shelfcast.plans.forecast_book import CURRENT, update_current_forecasts
+from shelfcast.plans.run_outputs import publish_runs, published_summary
 from shelfcast.session import scratch_folder
 from shelfcast.sources.inputs import read_feature_history, read_input
 
@@ -41,6 +42,13 @@ def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.compare_runs(read_input(spark, data_dir, "run_predictions"))
 
 
+def publish_run_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each run's predictions and metrics at fixed addresses, twice, and show what readers then find."""
+    predictions, prefix = read_input(spark, data_dir, "run_predictions"), scratch_folder(spark, "published")
+    publish_runs(predictions, prefix)
+    return published_summary(spark, prefix, publish_runs(predictions, prefix))
+
+
 def scrape_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect each training job's metrics document from the logs into one table of run history."""
     return run_history(read_input(spark, data_dir, "trainer_logs"))

@@ -16,6 +16,14 @@ FORECAST_METRICS = f"""
     FROM run_predictions GROUP BY run_id
 """
 
+PUBLISH_RUN_OUTPUTS = f"""
+    SELECT run_id, 'runs/' || run_id || '/train/predictions.csv' AS predictions_path,
+        'runs/' || run_id || '/train/metrics.json' AS metrics_path,
+        count(*) AS n_rows, count(DISTINCT (store_id, item_id)) AS n_series, sum(y_pred) AS total_y_pred,
+        {POINT_ACCURACY}, {_COVERAGE}, avg(y_hi - y_lo) AS avg_interval_width
+    FROM run_predictions GROUP BY run_id
+"""
+
 BASELINE_FORECAST_ERRORS = f"""
     SELECT split, forecaster, count(*) AS n, {POINT_ACCURACY}
     FROM (SELECT *, y AS y_true, 0e0 AS zero FROM ({SPLIT_HISTORY}))

@@ -1,6 +1,7 @@
 """Building, maintaining, checking and exporting the feature table."""
 
 import datetime
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +10,8 @@ from shelfcast.operators.cleaning import last_sale_date
 from shelfcast.operators.dataset import sample_series
 from shelfcast.operators.history import daily_history, with_history_features
 from shelfcast.operators.series import sales_of
-from shelfcast.plans import exports, feature_table
+from shelfcast.plans import exports, feature_table, warehouse
+from shelfcast.plans.ingest import ingest_files
 from shelfcast.plans.totals import end_of_loads, start_of_last_days
 from shelfcast.session import scratch_folder
 from shelfcast.sources.inputs import read_feature_history, read_input
@@ -35,6 +37,27 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     return feature_table.refresh_features(raw, location, end).read(feature_table.FEATURE_CHANGES)
 
 
+def incremental_refresh_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the feature table from two rounds of deliveries, and list the rows that each round alters."""
+    landed, location = scratch_folder(spark, "raw"), scratch_folder(spark, "features")
+    feature_table.refresh_features(read_input(spark, data_dir, "raw_demand"), location, datetime.datetime.max)
+
+    def refresh(number: int, deliveries: str) -> DataFrame:
+        ingested = ingest_files(read_input(spark, data_dir, deliveries), landed)
+        return feature_table.refresh_from_files(ingested, location).selectExpr(f"{number} as refresh_no", "*")
+
+    return refresh(1, "demand_files").union(refresh(2, "file_corrections"))
+
+
+def load_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load order lines and delivered files into named raw and feature tables, and reconcile the two by date."""
+    raw, deliveries = (read_input(spark, data_dir, name) for name in ("raw_demand", "demand_files"))
+    database = f"shelfcast_{uuid.uuid4().hex}"
+    warehouse.load_warehouse(raw, deliveries, database, scratch_folder(spark, "warehouse"))
+    tables = (spark.table(f"{database}.{name}") for name in (warehouse.RAW_TABLE, warehouse.FEATURE_TABLE))
+    return warehouse.reconcile(*tables)
+
+
 def backfill_feature_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the feature table for the calendar month before that of the last sale."""
     raw, location = read_input(spark, data_dir, "raw_demand"), scratch_folder(spark, "features")

@@ -1,7 +1,7 @@
 """DuckDB SQL for the results of `features`."""
 
 from shelfcast.queries.demand_sql import DAILY_DEMAND, daily_totals, dense_series
-from shelfcast.queries.ingestion_sql import clean_lines
+from shelfcast.queries.ingestion_sql import INGEST_DEMAND_FILES, clean_lines
 from shelfcast.schema import CALENDAR_FEATURES, HISTORY_FEATURES, LAG_DAYS, MEAN_DAYS
 
 _CALENDAR = """
@@ -49,6 +49,40 @@ INCREMENTAL_FEATURE_REFRESH = f"""
     WHERE stale.y IS NULL OR {_differ("fresh", "stale", ["y", *HISTORY_FEATURES])}
 """
 
+
+def _with_delivered_lines(deliveries: str) -> str:
+    columns = "sale_date, ship_state, sku, qty"
+    delivered = INGEST_DEMAND_FILES.replace("demand_files", deliveries)
+    return f"(SELECT {columns} FROM raw_demand UNION ALL SELECT {columns} FROM ({delivered}))"
+
+
+def _altered(number: int, stale: str, fresh: str) -> str:
+    return f"""
+        SELECT {number} AS refresh_no, fresh.*, if(stale.y IS NULL, 'insert', 'update') AS change
+        FROM {fresh} fresh LEFT JOIN {stale} stale USING (date, store_id, item_id)
+        WHERE stale.y IS NULL OR {_differ("fresh", "stale", ["y", *HISTORY_FEATURES])}
+        UNION ALL
+        SELECT {number}, *, 'delete' FROM {stale} ANTI JOIN {fresh} USING (date, store_id, item_id)
+    """
+
+
+_DELIVERED = _with_delivered_lines("demand_files")
+_CORRECTED = _with_delivered_lines("(FROM demand_files UNION ALL FROM file_corrections)")
+
+INCREMENTAL_REFRESH_FROM_FILES = f"""
+    WITH loaded AS MATERIALIZED ({FEATURES_DEMAND_DAILY}),
+        delivered AS MATERIALIZED ({_feature_rows(daily_totals(_DELIVERED))}),
+        corrected AS MATERIALIZED ({_feature_rows(daily_totals(_CORRECTED))})
+    {_altered(1, "loaded", "delivered")} UNION ALL {_altered(2, "delivered", "corrected")}
+"""
+
+LOAD_WAREHOUSE_TABLES = f"""
+    SELECT date, count(*) - count(y) AS n_lines, coalesce(sum(quantity), 0) AS total_qty, count(y) AS n_feature_rows,
+        coalesce(sum(y), 0) AS total_y, coalesce(sum(roll_mean_28), 0) AS total_roll_mean_28
+    FROM (FROM ({clean_lines(_DELIVERED)}) UNION ALL BY NAME FROM ({_feature_rows(daily_totals(_DELIVERED))}))
+    GROUP BY date
+"""
+
 BACKFILL_FEATURE_DATES = f"""
     SELECT * FROM ({FEATURES_DEMAND_DAILY})
     WHERE date_diff('month', date, (SELECT max(date) FROM ({clean_lines()}))) = 1

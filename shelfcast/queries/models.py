@@ -1,16 +1,22 @@
 """Forecasting with the saved models, and examining them."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfcast.operators import forecasting, inspection
+from shelfcast.operators import forecasting, inspection, promotions
 from shelfcast.operators.cleaning import last_sale_date
 from shelfcast.operators.dataset import prepare_dataset
 from shelfcast.operators.encoding import id_codes
 from shelfcast.operators.features import next_day_history
 from shelfcast.operators.joins import sized
+from shelfcast.operators.requests import OK
 from shelfcast.operators.series import sales_of
-from shelfcast.operators.trees import load_models, serving_model
+from shelfcast.operators.trees import each_model, serving_model
 from shelfcast.plans import scoring
+from shelfcast.plans.challenger import COMPARISON, challenge
+from shelfcast.plans.registry import Registry
 from shelfcast.session import scratch_folder
 from shelfcast.sources.inputs import read_feature_history, read_input
 
@@ -38,7 +44,7 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibrate and evaluate every saved version on the same held-out dates, and name the best."""
-    models = load_models(read_input(spark, data_dir, "model_trees"))
+    models = each_model(read_input(spark, data_dir, "model_trees"))
     return inspection.compare_models(prepare_dataset(read_feature_history(spark, data_dir)), models)
 
 
@@ -52,3 +58,36 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the inputs by how much the serving model's test error grows when each is shuffled."""
     model = serving_model(read_input(spark, data_dir, "model_trees"))
     return inspection.permutation_importance(prepare_dataset(read_feature_history(spark, data_dir)), model)
+
+
+def promotion_impact(
+    spark: SparkSession,
+    data_dir: str,
+    first: datetime.date = datetime.date(2024, 11, 22),
+    last: datetime.date = datetime.date(2024, 11, 26),
+) -> DataFrame:
+    """A promotion's uplift per store, per item and overall, over what the model in service expected before it."""
+    model = serving_model(read_input(spark, data_dir, "model_trees"))
+    codes = sized(read_input(spark, data_dir, "model_id_codes").where(F.col("model_version") == model.version))
+    return promotions.promotion_impact(sales_of(read_input(spark, data_dir, "raw_demand")), model, codes, first, last)
+
+
+def promote_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the current order lines, and put the result into service only if it beats the model that is."""
+    return challenge(read_input(spark, data_dir, "raw_demand"), _registry(spark, data_dir)).read(COMPARISON)
+
+
+def serve_registered_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every logged request with the version that was then in service, and name where that model lies."""
+    registry, log = _registry(spark, data_dir), read_input(spark, data_dir, "predict_requests")
+    output = scoring.answer_as_released(log, registry, scratch_folder(spark, "responses"))
+    inside_registry = F.substring_index("model_path", "/", -2).alias("model_path")
+    answered = output.read(scoring.RESPONSES).withColumn("status", F.lit(OK))
+    refused = output.read(scoring.REFUSED_REQUESTS).selectExpr("request_id", "reason as status")
+    answered = answered.select("request_id", "status", "model_version", "predictions", inside_registry)
+    return answered.unionByName(refused, allowMissingColumns=True)
+
+
+def _registry(spark: SparkSession, data_dir: str) -> Registry:
+    saved = (read_input(spark, data_dir, name) for name in ("model_trees", "model_id_codes", "model_releases"))
+    return Registry(spark, scratch_folder(spark, "registry")).register(*saved)

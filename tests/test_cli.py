@@ -63,6 +63,15 @@ def test_features_from_csv_files_and_from_a_catalog_table(spark, tmp_path, shelf
     assert (len(folders["current"]["features"]), len(folders["superseded"])) == (len({row[0] for row in FEATURES}), 1)
 
 
+def test_ingest_and_refresh_follow_a_corrected_file(spark, tmp_path, shelfcast, landing):
+    for lines in (RAW, RAW[::2]):
+        shelfcast("ingest --landing @landing --output @raw")
+        shelfcast("refresh --raw @raw --output @features")
+        expected = brute_force.feature_table(brute_force.demand_by_series(lines))
+        assert_same_rows(read_feature_table(spark, str(tmp_path / "features")), expected)
+        (tmp_path / "landing" / "orders-1.csv").write_text("Date,ship-state,SKU,Qty")
+
+
 def test_a_report_is_saved_whole(spark, tmp_path, data_dir):
     main(["query", "--name", "date_split_summary", "--data", data_dir, "--save-to", str(tmp_path / "splits")])
     assert spark.read.parquet(str(tmp_path / "splits")).count() == 3

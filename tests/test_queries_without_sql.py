@@ -51,7 +51,8 @@ def run(spark, tmp_path_factory):
     for name, rows in tables.items():
         write_parquet(folder / f"{name}.parquet", rows, name)
     write_parquet(folder / "feature_history.parquet", HISTORY, FEATURE_SCHEMA)
-    queries = [query for name, query in reversed(QUERIES.items()) if not sql_of(name)]
+    of_registry = models.promote_challenger, models.promotion_impact, models.serve_registered_models
+    queries = [query for name, query in reversed(QUERIES.items()) if not sql_of(name) and query not in of_registry]
     with running_ahead(spark, str(folder), [*queries, models.batch_forecast_next_day]) as result:
         yield lambda query: result(query).to_pandas()
 
