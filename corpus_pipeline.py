@@ -5,17 +5,20 @@ were given, with `n_chars` brought up to date where a text has changed. An empty
 through as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.jaccard_join import jaccard_join, one_per_class
 from shelfcast.llm.language_id import LanguageIdentifier
-from shelfcast.llm.packing import pack, token_pieces
+from shelfcast.llm.packing import pack, sequences, token_pieces
 from shelfcast.llm.queries import WORD_TOKENIZER
 from shelfcast.llm.secret_scan import SecretScanner
 from shelfcast.llm.substring_dedup import remove_repeats
-from shelfcast.llm.tasks import other_columns, stored
+from shelfcast.llm.tasks import other_columns
 from shelfcast.llm.word_cache import tokenizer_file
+from shelfcast.session import build_session, stored
 from shelfcast.sources.inputs import table_path
 
 
@@ -75,6 +78,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the sequences, as Parquet")
+    args = parser.parse_args()
+    sequences(run(build_session(), args.data)).write.parquet(args.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Id and text, with all else in one struct, where no name can clash with a stage's own."""
     return docs.select("doc_id", "text", F.struct(*other_columns(docs, "text")).alias("given"))
@@ -86,3 +97,7 @@ def _unwrapped(rows: DataFrame, docs: DataFrame, text: Column, changed: Column)
         length = F.length(text).cast(docs.schema["n_chars"].dataType)
         columns["n_chars"] = F.when(changed, length).otherwise(columns["n_chars"])
     return rows.select(*(column.alias(name) for name, column in columns.items()))
+
+
+if __name__ == "__main__":
+    main()
