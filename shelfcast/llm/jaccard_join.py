@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from shelfcast.llm.arrays import mix, owners_of, row_binaries, unpack
 from shelfcast.llm.components import connected_components, merge_roots
 from shelfcast.llm.minhash import MinHashScheme
-from shelfcast.llm.tasks import other_columns, stored
+from shelfcast.llm.tasks import other_columns
 from shelfcast.llm.text import in_chunks, whole_text
 from shelfcast.operators.joins import lookup, sized
-from shelfcast.session import checkpoint, shuffle_tasks
+from shelfcast.session import checkpoint, shuffle_tasks, stored
 
 _HUB_BAND = -1
 _TILE = ["band", "bucket", "low", "high"]

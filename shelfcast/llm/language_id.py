@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import bounds_of, sums_within
-from shelfcast.llm.tasks import chance, per_worker, stored
+from shelfcast.llm.tasks import chance, per_worker
 from shelfcast.llm.text import in_chunks, whole_text
+from shelfcast.session import stored
 
 UNDETERMINED = "und"
 GUESS_TYPE = "struct<lang: string, score: double, ambiguous: boolean, rejected: boolean>"

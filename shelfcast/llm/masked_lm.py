@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import binaries, sums_within, unpack
-from shelfcast.llm.tasks import parts_for, per_worker, stored
+from shelfcast.llm.tasks import deal, parts_for, per_worker
 from shelfcast.llm.text import BLANKS, Words, in_chunks, whole_text
 from shelfcast.llm.window_network import Shape, WindowNetwork
-from shelfcast.session import checkpoint
+from shelfcast.session import checkpoint, stored
 
 SCORE_TYPE = "struct<n_tokens: bigint, log_likelihood: double, perplexity: double>"
 
@@ -158,7 +158,7 @@ def _mixing_round(network: WindowNetwork, shards: DataFrame, n_shards: int, lear
         weighted = unpack(rows.sort_by("shard")["weighted"], np.float32)[0].reshape(len(rows), -1)
         return _sum_row(key, pc.sum(rows["n_tokens"]).as_py(), weighted.sum(axis=0))
 
-    sums = shards.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(train, _SUM_SCHEMA)
+    sums = deal(shards, "shard", n_shards).groupBy("shard").applyInArrow(train, _SUM_SCHEMA)
     while n_shards > 1:
         n_shards = parts_for(n_shards, _FAN_IN)
         sums = sums.withColumn("parent", F.col("shard") % n_shards).groupBy("parent").applyInArrow(add_up, _SUM_SCHEMA)

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfcast.llm.arrays import binaries, bounds_of, ranges
-from shelfcast.llm.tasks import other_columns, parts_for, per_worker, stored
+from shelfcast.llm.tasks import deal, other_columns, parts_for, per_worker
 from shelfcast.llm.text import BLANKS, Words, in_chunks, whole_text
 from shelfcast.llm.word_cache import WordCache
 from shelfcast.operators.ranking import number_rows
+from shelfcast.session import stored
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
@@ -112,7 +113,7 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), shard_pieces: int =
         sequence_ids = sequences * n_shards + shard["shard"][0].as_py()
         return pa.table({"row": shard["row"], "sequence_id": sequence_ids, "offset": offsets})
 
-    shards = dealt.repartitionById(n_shards, "shard").groupBy("shard")
+    shards = deal(dealt, "shard", n_shards).groupBy("shard")
     places = shards.applyInArrow(pack_shard, "row bigint, sequence_id bigint, offset bigint")
     return rows.join(places, "row").select("payload.*", "sequence_id", "offset")
 

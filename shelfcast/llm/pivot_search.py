@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import run_starts
-from shelfcast.llm.tasks import parts_for, stored
+from shelfcast.llm.tasks import parts_for
 from shelfcast.llm.vectors import Vectors, best_hits, distances, matrix, visit_shards
 from shelfcast.operators.ranking import number_rows
-from shelfcast.session import checkpoint
+from shelfcast.session import checkpoint, stored
 
 # Shards are summarised in at most this many zones, which bounds the directory that routes queries.
 _ZONES = 8192

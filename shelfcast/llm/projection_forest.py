@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import bounds_of, ranges, row_binaries, unpack
-from shelfcast.llm.tasks import parts_for, per_worker, stored
+from shelfcast.llm.tasks import parts_for, per_worker
 from shelfcast.llm.vectors import Vectors, best_hits, distances, matrix, visit_shards
+from shelfcast.session import stored
 
 _TRIAL_QUERIES = 200
 

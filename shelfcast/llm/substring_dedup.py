@@ -5,7 +5,7 @@ compared first, under small keys, and only those that two documents share are ex
 the length. This goes on until the wanted length is reached or no candidate survives.
 
 Documents are dealt once into blocks of a few megabytes. At each level a block sends every
-distinct candidate once to the bucket of its fingerprint, and gets one bit back for it. Positions
+distinct candidate once to the bucket of its fingerprint, and gets one flag back for it. Positions
 never travel, and a passage that is everywhere costs one key per block.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shelfcast.llm.arrays import binaries, bounds_of, owners_of, run_starts, sums_within, unpack
-from shelfcast.llm.tasks import other_columns, parts_for
+from shelfcast.llm.tasks import deal, other_columns, parts_for
 from shelfcast.llm.text import Words, doubling_steps, window_fingerprints
 from shelfcast.session import checkpoint
 
@@ -100,12 +100,13 @@ class _Blocks:
     def __init__(self, docs: DataFrame, block_bytes: int):
         size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)
         self._count = parts_for(docs.agg(size).first()[0], block_bytes)
-        self.rows = docs.select(
+        rows = docs.select(
             F.pmod(F.xxhash64("doc_id", "text"), F.lit(self._count)).cast("int").alias("block"),
             F.col("doc_id").cast("bigint"),
             F.col("text").cast("string"),
             F.struct(*other_columns(docs, "text", *_COUNTS)).alias("others"),
-        ).repartitionById(self._count, "block")
+        )
+        self.rows = deal(rows, "block", self._count)
 
     def compare(self, level: _Level, previous: _Level | None, answers: DataFrame | None) -> DataFrame:
         """The answers at `level`, for the windows that the `answers` at the `previous` level leave."""
@@ -124,10 +125,10 @@ class _Blocks:
             questions = self.rows.groupBy("block").applyInArrow(ask_all, _QUESTION_SCHEMA)
         else:
             questions = self.with_answers(answers).applyInArrow(ask_survivors, _QUESTION_SCHEMA)
-        return questions.repartitionById(n_buckets, "bucket").groupBy("bucket").applyInArrow(_answer, _ANSWER_SCHEMA)
+        return deal(questions, "bucket", n_buckets).groupBy("bucket").applyInArrow(_answer, _ANSWER_SCHEMA)
 
     def with_answers(self, answers: DataFrame):
-        return self.rows.groupBy("block").cogroup(answers.repartitionById(self._count, "block").groupBy("block"))
+        return self.rows.groupBy("block").cogroup(deal(answers, "block", self._count).groupBy("block"))
 
     def documents_with_survivors(self, level: _Level, answers: DataFrame) -> DataFrame:
         def sharing(rows: pa.Table, own_answers: pa.Table) -> pa.Table:

@@ -1,4 +1,4 @@
-"""Getting models and rows into Python tasks, and keeping what the tasks return."""
+"""Getting models and rows into Python tasks."""
 
 import math
 import pickle
@@ -8,7 +8,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.session import scratch_folder
+from shelfcast.session import shuffle_tasks
 
 
 def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
@@ -27,11 +27,9 @@ def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T
     return built
 
 
-def stored(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
-    """Compute `rows` once, into Parquet in the shared folder. Unlike a checkpoint, it can be read by column."""
-    folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder, partitionBy=partition_by, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def deal(rows: DataFrame, group: str, n_groups: int) -> DataFrame:
+    """Groups of even size, numbered from 0, dealt in turn over the session's shuffle tasks. Hashing would be uneven."""
+    return rows.repartitionById(min(n_groups, shuffle_tasks(rows.sparkSession)), group)
 
 
 def parts_for(total: int | None, part_size: int) -> int:

@@ -9,8 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.tasks import chance, parts_for, stored
-from shelfcast.session import checkpoint, shuffle_tasks
+from shelfcast.llm.tasks import chance, parts_for
+from shelfcast.session import checkpoint, shuffle_tasks, stored
 
 HIT_SCHEMA = "query_id bigint, vec_id bigint, score double"
 _BLOCK_QUERIES = 4096

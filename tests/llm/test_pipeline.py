@@ -5,8 +5,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shelfcast.llm.queries import WORD_TOKENIZER
-from shelfcast.llm.tasks import stored
 from shelfcast.llm.word_cache import tokenizer_file
+from shelfcast.session import stored
 from tests.helpers import assert_same_rows, frame, write_parquet
 from tests.llm.corpora import edited, prose
 

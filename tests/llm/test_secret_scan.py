@@ -10,7 +10,6 @@ import zlib
 from urllib.parse import quote
 
 import numpy as np
-import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
