@@ -4,7 +4,9 @@ Bytes are held as the characters 0 to 255, so that binary layers can be searched
 """
 
 import base64
+import bisect
 import bz2
+import functools
 import html
 import lzma
 import re
@@ -12,7 +14,6 @@ import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import zstandard
 
 # The characters that compressed streams begin with: gzip, zlib at its four levels, bzip2, xz and Zstandard.
@@ -34,11 +35,10 @@ _INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 
 @dataclass(frozen=True)
 class Unwrapped:
-    """Decoded text. Its character i came from the characters `first[i]` to `last[i]` of the encoded text."""
+    """Decoded text. `source(i)` is the span of the encoded text, end exclusive, that its character i came from."""
 
     text: str
-    first: np.ndarray
-    last: np.ndarray
+    source: Callable[[int], tuple[int, int]]
 
 
 @dataclass(frozen=True)
@@ -58,19 +58,33 @@ def _in_place(meaning: Callable[[str], str]) -> Callable[[re.Pattern, str, int],
         while found := pattern.search(text, line_end):
             line_start = text.rfind("\n", 0, found.start()) + 1
             line_end = text.find("\n", found.end()) % (len(text) + 1)
-            line = text[line_start:line_end]
-            first, times = np.arange(line_start, line_end), np.ones(len(line), np.int64)
-            last = first.copy()
-            for escape in pattern.finditer(line):
-                times[escape.start() : escape.end()] = 0
-                times[escape.start()] = len(meaning(escape[0]))
-                last[escape.start()] += len(escape[0]) - 1
-            decoded = pattern.sub(lambda escape: meaning(escape[0]), line)
-            yield Unwrapped(decoded, first.repeat(times), last.repeat(times))
+            yield _substituted(pattern, meaning, text[line_start:line_end], line_start)
 
     return unwrap
 
 
+def _substituted(pattern: re.Pattern, meaning: Callable[[str], str], line: str, offset: int) -> Unwrapped:
+    @functools.cache
+    def edges() -> tuple[list[int], list[int]]:
+        """Where each plain stretch and each escape begins, in turn: in the decoded text, and in the line."""
+        decoded, encoded = [0], [0]
+        for escape in pattern.finditer(line):
+            start = decoded[-1] + escape.start() - encoded[-1]
+            decoded += [start, start + len(meaning(escape[0]))]
+            encoded += escape.span()
+        return decoded, encoded
+
+    def source(index: int) -> tuple[int, int]:
+        decoded, encoded = edges()
+        stretch = bisect.bisect_right(decoded, index) - 1
+        if stretch % 2:
+            return offset + encoded[stretch], offset + encoded[stretch + 1]
+        start = offset + encoded[stretch] + index - decoded[stretch]
+        return start, start + 1
+
+    return Unwrapped(pattern.sub(lambda escape: meaning(escape[0]), line), source)
+
+
 def _numbered_character(escape: str) -> str:
     number = int(escape.strip("%\\uUx{}"), 16)
     return chr(number) if number < 0x110000 else "\ufffd"
@@ -86,20 +100,28 @@ def _unicode_character(escape: str) -> str:
 
 def _narrow(pattern: re.Pattern, text: str, limit: int) -> Iterator[Unwrapped]:
     for run in pattern.finditer(text):
-        first = np.arange(run.start(), run.end(), 2)
-        yield Unwrapped(run[0][::2], first, np.minimum(first + 1, run.end() - 1))
+        yield Unwrapped(run[0][::2], functools.partial(_wide_character, run))
+
+
+def _wide_character(run: re.Match, index: int) -> tuple[int, int]:
+    return run.start() + 2 * index, min(run.start() + 2 * index + 2, run.end())
 
 
 def _from_base64(pattern: re.Pattern, text: str, limit: int) -> Iterator[Unwrapped]:
     """A payload may follow other characters of its alphabet, as in a URL's path, so all four phases are tried."""
     for run in pattern.finditer(text):
         digits = _LINE_BREAK.sub("", run[0])
-        places = run.start() + np.flatnonzero(np.frombuffer(run[0].encode(), np.uint8) > ord("\r"))
+        digits_before_breaks = [found.start() - number for number, found in enumerate(_LINE_BREAK.finditer(run[0]))]
         for phase in range(4):
             usable = digits[phase : len(digits) - ((len(digits) - phase) % 4 == 1)]
-            content = base64.urlsafe_b64decode(usable + "==")
-            first = phase + np.arange(len(content)) * 4 // 3
-            yield Unwrapped(content.decode("latin-1"), places[first], places[first + 1])
+            content = base64.urlsafe_b64decode(usable + "==").decode("latin-1")
+            yield Unwrapped(content, functools.partial(_two_digits, run.start(), digits_before_breaks, phase))
+
+
+def _two_digits(offset: int, digits_before_breaks: list[int], phase: int, index: int) -> tuple[int, int]:
+    first = phase + index * 4 // 3
+    start, last = (offset + digit + bisect.bisect_right(digits_before_breaks, digit) for digit in (first, first + 1))
+    return start, last + 1
 
 
 def _decompress(pattern: re.Pattern, text: str, limit: int) -> Iterator[Unwrapped]:
@@ -114,8 +136,7 @@ def _decompress(pattern: re.Pattern, text: str, limit: int) -> Iterator[Unwrappe
         except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
             pass
         if content:
-            first, last = (np.broadcast_to(place, len(content)) for place in (magic.start(), position - 1))
-            yield Unwrapped(content.decode("latin-1"), first, last)
+            yield Unwrapped(content.decode("latin-1"), lambda _, span=(magic.start(), position): span)
 
 
 _HEX = "[0-9A-Fa-f]"

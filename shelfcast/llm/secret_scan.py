@@ -69,7 +69,7 @@ class _Layer:
 
     def origin(self, start: int, end: int) -> tuple[int, int]:
         for step in reversed(self.steps):
-            start, end = int(step.first[start]), int(step.last[end - 1]) + 1
+            start, end = step.source(start)[0], step.source(end - 1)[1]
         return start, end
 
 

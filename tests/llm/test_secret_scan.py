@@ -9,7 +9,6 @@ import re
 import zlib
 from urllib.parse import quote
 
-import numpy as np
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -87,6 +86,8 @@ def test_spans_cover_exactly_the_encoded_secret():
     assert [(twice[f.start : f.end], f.layers) for f in SCAN(twice)] == [(VALUE, ("url", "url"))]
     in_path = f"https://example.org/dl/{in_base64(f'id {ACCESS_KEY}0 ok')}"
     assert [in_path[f.start : f.end] for f in SCAN(in_path)] == [in_base64(f"{ACCESS_KEY}0")]
+    mail = base64.encodebytes(f"{'.' * 105}{ACCESS_KEY}0 ok".encode()).decode()
+    assert [mail[f.start : f.end].replace("\n", "") for f in SCAN(mail)] == [in_base64(f"{ACCESS_KEY}0")]
     hidden = f"ＡＫ​{ACCESS_KEY[2:]}"
     assert SCAN(f"{hidden} x") == [("access", 0, len(hidden), ("unicode",))]
 
@@ -100,7 +101,7 @@ def test_nesting_has_no_fixed_depth():
 
 def test_a_layer_that_decodes_to_an_earlier_one_ends_the_work(monkeypatch):
     def mirror(pattern, text, limit):
-        yield Unwrapped(text[::-1], np.zeros(len(text), int), np.full(len(text), len(text) - 1))
+        yield Unwrapped(text[::-1], lambda _: (0, len(text)))
 
     monkeypatch.setattr(secret_scan, "DECODERS", [Decoder("mirror", re.compile("."), mirror)])
     assert SCAN(ACCESS_KEY[::-1]) == [("access", 0, len(ACCESS_KEY), ("mirror",))]
