@@ -122,7 +122,8 @@ def adaptive_intervals(predictions: DataFrame, narrow_by: float = 0.02, widen_by
 
     days = F.sort_array(F.collect_list(F.struct("date", "y_true", "y_pred", F.expr("(y_hi - y_lo) / 2 as opening"))))
     series = predictions.repartition(*RUN, *SERIES).groupBy(*RUN, *SERIES).agg(days.alias("days"))
-    walked = series.withColumn("q", F.aggregate("days", F.slice("days.opening", 1, 1), with_next_width))
+    all_but_last = F.slice("days", 1, F.size("days") - 1)
+    walked = series.withColumn("q", F.aggregate(all_but_last, F.slice("days.opening", 1, 1), with_next_width))
     rows = walked.select(*RUN, *SERIES, F.inline(F.arrays_zip("days", "q"))).select(*RUN, *SERIES, "days.*", "q")
     rows = with_interval(rows, F.col("q"))
     return rows.select(*RUN, *SERIES_DAY, "q", "y_lo", "y_hi", is_covered().alias("covered"))
