@@ -21,7 +21,7 @@ from shelfcast.llm.tasks import per_worker
 from shelfcast.llm.text import in_chunks, whole_text
 from shelfcast.llm.word_cache import WordCache
 
-ENCODING_TYPE = "struct<ids: array<int>, starts: array<int>, ends: array<int>>"
+_ENCODING_FIELDS = "ids: array<int>, starts: array<int>, ends: array<int>"
 
 
 class PieceCodec:
@@ -31,19 +31,20 @@ class PieceCodec:
         content = Path(model_path).read_bytes()
         self._coder = per_worker(spark, lambda: _Coder(content))
 
-    def encode(self, text: Column | str, add_end: bool = True) -> Column:
+    def encode(self, text: Column | str, add_end: bool = True, with_decoded: bool = False) -> Column:
         """The ids that the library gives `text`, with a span of its UTF-8 bytes for each.
 
         A span runs to the start of the next, the last to the end of the text, so it includes
         what normalisation dropped after it. When several pieces come from one character, the
         last has the character and the others are empty, as is the end id. Null is the empty text.
+        `with_decoded` adds the `decoded` ids, without the second Python worker that `decode` would take.
         """
         coder = self._coder
 
-        @F.arrow_udf(ENCODING_TYPE)
+        @F.arrow_udf(f"struct<{_ENCODING_FIELDS}{', decoded: string' * with_decoded}>")
         def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in in_chunks(batches, 2**21):
-                yield coder().encode(texts, add_end)
+                yield coder().encode(texts, add_end, with_decoded)
 
         return encode_pieces(whole_text(text))
 
@@ -70,7 +71,7 @@ class _Coder:
         self._by_word &= not library.is_unknown(library.piece_to_id("▁"))
         self._cache = WordCache(lambda words: library.encode(words, num_threads=1))
 
-    def encode(self, texts: pa.Array, add_end: bool) -> pa.StructArray:
+    def encode(self, texts: pa.Array, add_end: bool, with_decoded: bool) -> pa.StructArray:
         data, text_bounds = unpack(texts)
         text = self._model.normalize(data, text_bounds)
         cuts = self._cuts(text)
@@ -86,8 +87,10 @@ class _Coder:
             ids = np.insert(ids, bounds[1:], self._decoder.eos_id())
             starts, ends = np.insert(starts, bounds[1:], sizes), np.insert(ends, bounds[1:], sizes)
             bounds = bounds_of(counts + 1)
-        columns = [lists(values, bounds) for values in (ids, starts, ends)]
-        return pa.StructArray.from_arrays(columns, ["ids", "starts", "ends"])
+        fields = {"ids": lists(ids, bounds), "starts": lists(starts, bounds), "ends": lists(ends, bounds)}
+        if with_decoded:
+            fields["decoded"] = self.decode(fields["ids"])
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         values, bounds = ids.flatten().to_numpy(), bounds_of(ids.value_lengths().fill_null(0).to_numpy())

@@ -77,13 +77,13 @@ def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ids and their decoding, and the last source byte that their spans reach."""
-    codec = PieceCodec(spark, tokenizer_file(PIECE_TOKENIZER))
-    encoded = _table(spark, sf_dir, "documents").select("doc_id", codec.encode("text").alias("pieces"))
+    pieces = PieceCodec(spark, tokenizer_file(PIECE_TOKENIZER)).encode("text", with_decoded=True)
+    encoded = _table(spark, sf_dir, "documents").select("doc_id", pieces.alias("pieces"))
     return encoded.select(
         "doc_id",
         F.size("pieces.ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("pieces.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("pieces.ids"), 256).alias("decoded_sha256"),
+        F.sha2("pieces.decoded", 256).alias("decoded_sha256"),
         F.element_at("pieces.ends", -1).cast("bigint").alias("spanned_bytes"),
     )
 
