@@ -41,7 +41,7 @@ def records(deliveries: DataFrame) -> DataFrame:
     return split.withColumn("reason", F.coalesce("refusal", fault))
 
 
-def judged_lines(file_records: DataFrame) -> DataFrame:
+def screened_lines(file_records: DataFrame) -> DataFrame:
     """`records` without the headers. One with a `reason` keeps its `line`; one without has the raw table's columns.
 
     These hold untrimmed text, null if empty.

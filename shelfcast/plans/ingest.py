@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.deliveries import judged_lines, latest_deliveries, records
+from shelfcast.operators.deliveries import latest_deliveries, records, screened_lines
 from shelfcast.operators.joins import Sized, lookup, sized
 from shelfcast.schema import ORDER_FILE_HEADINGS
 from shelfcast.session import checkpoint, concurrently
@@ -69,7 +69,7 @@ def stage_load(output: Output, deliveries: DataFrame) -> Load:
     earlier = output.read(RAW_LINES, days)
     output.replace(RAW_LINES, lookup(earlier, newer, ["file_name"], "anti"), days)
 
-    lines = checkpoint(judged_lines(records(lookup(deliveries, newer, ["file_id"], "semi"))))
+    lines = checkpoint(screened_lines(records(lookup(deliveries, newer, ["file_id"], "semi"))))
     added = lines.where("reason is null")
     concurrently(
         output.spark,

@@ -24,7 +24,7 @@ def publish_runs(predictions: DataFrame, prefix: str) -> list[int]:
     """Publish `predictions.csv` and `metrics.json` for each run in `predictions`, and list these runs.
 
     They take the place of what those runs had published; other runs stay as they are. One write
-    serves all runs, and only a row of metrics per run reaches the driver.
+    serves all runs, and only a row of metrics per run is collected.
     """
     spark, draft = predictions.sparkSession, draft_for(f"{prefix}/runs")
     rows = predictions.select("run_id", *PREDICTIONS.columns)
