@@ -10,19 +10,22 @@ from shelfcast.session import TASK_ROWS, checkpoint, limit_of, shuffle_tasks
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, within: Sequence[str] = ()) -> DataFrame:
-    """Add each row's position, from 0, in its `within` group; `order_by` must leave no ties.
-
-    More rows than one task should sort are range-partitioned and numbered per partition, and
-    each partition is then shifted by the number of rows before it.
-    """
-    spark = rows.sparkSession
+    """Add each row's position, from 0, in its `within` group; `order_by` must leave no ties."""
     table = sized(rows)
-    if table.n_rows <= limit_of(spark, TASK_ROWS):
+    if table.n_rows <= limit_of(rows.sparkSession, TASK_ROWS):
         position = F.row_number().over(Window.partitionBy(*within).orderBy(*order_by)) - 1
         return table.rows.withColumn(name, position.cast("bigint"))
+    return number_in_ranges(table.rows, order_by, name, within)
+
 
+def number_in_ranges(rows: DataFrame, order_by: Sequence[str], name: str, within: Sequence[str] = ()) -> DataFrame:
+    """`number_rows` for stored rows of any number.
+
+    They are range-partitioned and numbered per partition, and each partition is then shifted by
+    the number of rows before it.
+    """
     order = [*within, *order_by]
-    ranges = table.rows.repartitionByRange(shuffle_tasks(spark), *order).sortWithinPartitions(*order)
+    ranges = rows.repartitionByRange(shuffle_tasks(rows.sparkSession), *order).sortWithinPartitions(*order)
     # Range bounds come from a sample; the checkpoint fixes them for both readers below.
     serials = checkpoint(
         ranges.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
