@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.arrays import run_starts
 from shelfcast.llm.tasks import parts_for
 from shelfcast.llm.vectors import Vectors, best_hits, distances, matrix, visit_shards
-from shelfcast.operators.ranking import number_rows
+from shelfcast.operators.ranking import number_in_ranges
 from shelfcast.session import checkpoint, stored
 
 # Shards are summarised in at most this many zones, which bounds the directory that routes queries.
@@ -80,7 +80,7 @@ class PivotIndex:
 
         keys = vectors.rows.select("vec_id", pivot_key("vector").alias("key")).select("vec_id", "key.*")
         n_shards = parts_for(vectors.count, shard_rows)
-        ranked = number_rows(keys, ["pivot", "distance", "vec_id"], "place")
+        ranked = number_in_ranges(checkpoint(keys), ["pivot", "distance", "vec_id"], "place")
         sharded = ranked.withColumn("shard", F.expr(f"place div {parts_for(vectors.count, n_shards)}"))
         rows = stored(vectors.rows.join(sharded, "vec_id"), "pivot-index")
 
