@@ -44,7 +44,7 @@ class Vocabulary:
 
     @classmethod
     def count(cls, texts: DataFrame, n_ids: int) -> "Vocabulary":
-        """Count every token and byte of `texts`. Only the `n_ids` leading counts reach the driver."""
+        """Count every token and byte of `texts`. Only the `n_ids` leading counts are collected."""
 
         def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in in_chunks(batches, 2**22):
@@ -55,11 +55,16 @@ class Vocabulary:
 
         partial = texts.mapInArrow(partial_counts, "is_byte boolean, key bigint, n bigint")
         totals = checkpoint(partial.groupBy("is_byte", "key").agg(F.sum("n").alias("n")))
-        by_last_byte = np.zeros((2, 256))
-        for is_byte, last, n in totals.groupBy("is_byte", F.col("key").bitwiseAND(255)).sum("n").collect():
-            by_last_byte[int(is_byte), last] = n
+        summary = totals.groupBy("is_byte", F.expr("key & 255"), F.floor(F.log2("n"))).agg(F.sum("n"), F.count("*"))
+        by_last_byte, by_magnitude = np.zeros((2, 256)), np.zeros(64)
+        for is_byte, last, magnitude, n, n_distinct in summary.collect():
+            by_last_byte[int(is_byte), last] += n
+            by_magnitude[magnitude] += 0 if is_byte else n_distinct
         by_ending, by_byte = by_last_byte
-        frequent = totals.where("not is_byte").orderBy(F.desc("n"), "key").limit(n_ids - _FIRST_FREQUENT).toArrow()
+        # Only tokens above the highest power of two that leaves enough of them need to be ranked.
+        least = 2 ** int(np.flatnonzero(np.cumsum(by_magnitude[::-1])[::-1] >= n_ids).max(initial=0))
+        leading = totals.where(f"not is_byte and n >= {least}").orderBy(F.desc("n"), "key")
+        frequent = leading.limit(n_ids - _FIRST_FREQUENT).toArrow()
         keys, n = frequent["key"].to_numpy(), frequent["n"].to_numpy()
         counts = np.concatenate([[0], by_ending - np.bincount(keys & 255, n, _ENDINGS), n])
         byte_costs = np.log((by_byte + 1) / (by_byte + 1).sum()).astype(np.float32)
