@@ -61,9 +61,10 @@ def stage_load(output: Output, deliveries: DataFrame) -> Load:
     It replaces all lines of the earlier delivery, even if it is unusable itself. Only the days
     on which replaced files had arrived are rewritten; all else is appended. Files are parsed once.
     """
-    arrived = sized(latest_deliveries(deliveries))
-    on_record = checkpoint(output.read(CURRENT_FILES).join(arrived.join_side(), "file_name", "semi"))
-    newer = sized(latest_deliveries(on_record.unionByName(arrived.rows)).join(on_record, "file_id", "anti"))
+    newer, on_record = sized(latest_deliveries(deliveries)), output.read(CURRENT_FILES)
+    if output.has(CURRENT_FILES):
+        on_record = checkpoint(on_record.join(newer.join_side(), "file_name", "semi"))
+        newer = sized(latest_deliveries(on_record.unionByName(newer.rows)).join(on_record, "file_id", "anti"))
 
     days = RAW_LINES.partitions_of(lookup(on_record, newer, ["file_name"], "semi"))
     earlier = output.read(RAW_LINES, days)
