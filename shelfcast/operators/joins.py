@@ -62,12 +62,17 @@ def salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str = "in
     hot = F.broadcast(hot)
     n_salts = F.coalesce("_salts", F.lit(1))
     # The salt ignores row order, so a retried task deals alike; the partition id parts exact copies.
-    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), n_salts)
+    salt = F.pmod(F.xxhash64(*_hashable_columns(rows), F.spark_partition_id()), n_salts)
     dealt = rows.join(hot, on, "left").withColumn("_salt", salt).drop("_salts")
     copied = table.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return dealt.join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 
+def _hashable_columns(rows: DataFrame) -> list[str]:
+    """Spark hashes neither maps nor variants, however deep they lie."""
+    return [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+
+
 def _variable_fields(rows: DataFrame) -> list[StructField]:
     return [field for field in rows.schema if isinstance(field.dataType, (StringType, BinaryType, ArrayType))]
 

@@ -21,6 +21,11 @@ def test_salting_changes_no_row(rows, table, as_if_large, how):
     assert_same_rows(salted_join(rows, table, ["key"], how), rows.join(table, ["key"], how))
 
 
+def test_rows_with_maps_can_be_salted(rows, table, as_if_large):
+    tagged = rows.withColumn("tags", F.struct(F.create_map("number", "key")))
+    assert salted_join(tagged, table, ["key"], "semi").count() == 301
+
+
 def test_a_hot_key_is_dealt_over_all_tasks(rows, table, as_if_large, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     tasks = [row[0] for row in salted_join(rows, table, ["key"], "semi").select(F.spark_partition_id()).collect()]
