@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.arrays import mix, owners_of, row_binaries, unpack
 from shelfcast.llm.components import connected_components, merge_roots
 from shelfcast.llm.minhash import MinHashScheme
+from shelfcast.llm.repeated_rows import once_each
 from shelfcast.llm.tasks import other_columns
 from shelfcast.llm.text import in_chunks, whole_text
 from shelfcast.operators.joins import lookup, sized
@@ -53,7 +54,7 @@ def jaccard_join(docs: DataFrame, scheme: MinHashScheme = MinHashScheme(), part_
     sketches = stored(_sketches(texts, scheme), "sketches")
     sets = stored(_distinct_sets(sketches), "shingle-sets")
     survivors = sized(_prune(_tiles(sets, scheme, part_shingles), scheme))
-    fetched = texts.withColumnRenamed("doc_id", "set_id").join(survivors.join_side(), ["set_id", "text_hash"])
+    fetched = once_each(texts).withColumnRenamed("doc_id", "set_id").join(survivors.join_side(), ["set_id", "text_hash"])
     verified = checkpoint(_verify(fetched, scheme))
 
     roots = connected_components(verified.select("set_id", "root")).toDF("set_id", "root")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import binaries, sums_within, unpack
+from shelfcast.llm.repeated_rows import with_draws
 from shelfcast.llm.tasks import deal, parts_for, per_worker
 from shelfcast.llm.text import BLANKS, Words, in_chunks, whole_text
 from shelfcast.llm.window_network import Shape, WindowNetwork
@@ -105,7 +106,7 @@ class MaskedLanguageModel:
         """
         if not _FIRST_FREQUENT < shape.n_ids <= 2**16:
             raise ValueError(f"A model needs more than {_FIRST_FREQUENT} ids, and at most {2**16}.")
-        texts = docs.select(whole_text().alias("text"), F.xxhash64("doc_id", "text").alias("draw"))
+        texts = with_draws(docs.select("doc_id", "text")).select(whole_text().alias("text"), "draw")
         vocabulary = Vocabulary.count(texts.select("text"), shape.n_ids)
         n_shards = parts_for(int(vocabulary.counts.sum()), shard_tokens)
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shelfcast.llm.arrays import binaries, bounds_of, owners_of, run_starts, sums_within, unpack
+from shelfcast.llm.repeated_rows import with_draws
 from shelfcast.llm.tasks import deal, other_columns, parts_for
 from shelfcast.llm.text import Words, doubling_steps, window_fingerprints
 from shelfcast.session import checkpoint
@@ -101,12 +102,12 @@ class _Blocks:
         size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)
         self._count = parts_for(docs.agg(size).first()[0], block_bytes)
         rows = docs.select(
-            F.pmod(F.xxhash64("doc_id", "text"), F.lit(self._count)).cast("int").alias("block"),
             F.col("doc_id").cast("bigint"),
             F.col("text").cast("string"),
             F.struct(*other_columns(docs, "text", *_COUNTS)).alias("others"),
         )
-        self.rows = deal(rows, "block", self._count)
+        block = F.pmod("draw", F.lit(self._count)).cast("int").alias("block")
+        self.rows = deal(with_draws(rows).select(block, *rows.columns), "block", self._count)
 
     def compare(self, level: _Level, previous: _Level | None, answers: DataFrame | None) -> DataFrame:
         """The answers at `level`, for the windows that the `answers` at the `previous` level leave."""
