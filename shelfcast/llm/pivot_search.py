@@ -19,13 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import run_starts
-from shelfcast.llm.tasks import parts_for
-from shelfcast.llm.vectors import Vectors, best_hits, distances, matrix, visit_shards
-from shelfcast.operators.ranking import number_in_ranges
-from shelfcast.session import checkpoint, stored
+from shelfcast.llm.vectors import Vectors, best_hits, distances, matrix, to_shards, visit_shards
+from shelfcast.session import checkpoint
 
-# Shards are summarised in at most this many zones, which bounds the directory that routes queries.
-_ZONES = 8192
 _ANNULUS_ROWS = 256
 _ROUTED_AT_ONCE = 256
 # Bounds are widened by this share of the squared lengths involved, far more than rounding can take away.
@@ -79,12 +75,7 @@ class PivotIndex:
             return pa.StructArray.from_arrays(key, ["pivot", "distance", "length"])
 
         keys = vectors.rows.select("vec_id", pivot_key("vector").alias("key")).select("vec_id", "key.*")
-        n_shards = parts_for(vectors.count, shard_rows)
-        ranked = number_in_ranges(checkpoint(keys), ["pivot", "distance", "vec_id"], "place")
-        sharded = ranked.withColumn("shard", F.expr(f"place div {parts_for(vectors.count, n_shards)}"))
-        rows = stored(vectors.rows.join(sharded, "vec_id"), "pivot-index")
-
-        shards_per_zone = parts_for(n_shards, _ZONES)
+        rows, shards_per_zone = vectors.in_shards(keys, ["pivot", "distance"], shard_rows)
         by_zone = rows.groupBy(F.expr(f"shard div {shards_per_zone} as zone"), "pivot")
         summary = by_zone.agg(F.min("distance"), F.max("distance"), F.max("length")).toArrow()
         zones, *annuli = (column.to_numpy() for column in summary.sort_by("zone").columns)
@@ -119,9 +110,7 @@ class PivotIndex:
                     yield part.take(query).append_column("zone", pa.array(zone))
 
         routed = queries.mapInArrow(route, "vec_id bigint, vector array<double>, floor double, zone bigint")
-        first_shard = F.col("zone") * self.shards_per_zone
-        shards = F.sequence(first_shard, first_shard + self.shards_per_zone - 1)
-        return routed.withColumn("shard", F.explode(shards)).drop("zone")
+        return to_shards(routed, self.shards_per_zone)
 
     def _visit(self, queries: DataFrame, n_queries: int, k: int, first_visit: bool) -> DataFrame:
         pivots = self.pivots

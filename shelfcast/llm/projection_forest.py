@@ -4,8 +4,9 @@ Each node halves its vectors by a random hyperplane. A query walks all trees thr
 queue, always on to the branch that it misses least, and so spends its leaves in whichever trees
 suit it. The vectors in those leaves are then ranked by their exact distance.
 
-The trees are fitted on a bounded sample, every vector is filed in one leaf of each, and the
-index is stored in even shards. How many leaves a query takes is set by measuring recall.
+The trees are fitted on a bounded sample, and every vector is filed in one leaf of each. Vectors
+are sorted by their leaves into even shards, so that near ones lie together, and a query goes only
+to the shards that hold some of its leaves. How many leaves it takes is set by measuring recall.
 """
 
 import heapq
@@ -18,12 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import bounds_of, ranges, row_binaries, unpack
-from shelfcast.llm.tasks import parts_for, per_worker
-from shelfcast.llm.vectors import Vectors, best_hits, distances, matrix, visit_shards
-from shelfcast.session import stored
+from shelfcast.llm.arrays import bounds_of, lists, ranges, row_binaries, unpack
+from shelfcast.llm.tasks import per_worker
+from shelfcast.llm.vectors import Vectors, best_hits, distances, matrix, to_shards, visit_shards
 
 _TRIAL_QUERIES = 200
+_ROUTED_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,10 @@ class Forest:
                 members += np.array_split(members[node][np.argsort(heights)], 2)
         return cls(normals, offsets)
 
+    @property
+    def n_leaves(self) -> int:
+        return self.offsets.size + len(self.offsets)
+
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf of each vector in each tree."""
         n_trees, n_nodes = self.offsets.shape
@@ -86,12 +91,13 @@ class Forest:
 
 @dataclass(frozen=True)
 class ForestIndex:
-    """The stored vectors with their leaves and shards, the forest, and the sample it was fitted on."""
+    """The stored vectors with their leaves and shards, the forest and its sample, and each leaf's zones."""
 
     rows: DataFrame
-    n_shards: int
     forest: Forest
     sample: np.ndarray
+    directory: np.ndarray
+    shards_per_zone: int
 
     @classmethod
     def build(
@@ -108,13 +114,13 @@ class ForestIndex:
         fitted = Forest.fit(sample, n_trees, leaf_rows)
         forest = per_worker(embeddings.sparkSession, lambda: fitted)
 
-        @F.arrow_udf("binary")
+        @F.arrow_udf("array<int>")
         def file_in_leaves(column: pa.Array) -> pa.Array:
-            return row_binaries(forest().leaves_of(matrix(column, dimensions)))
+            return lists(forest().leaves_of(matrix(column, dimensions)).ravel(), np.arange(len(column) + 1) * n_trees)
 
-        n_shards = parts_for(vectors.count, shard_rows)
-        filed = {"shard": F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)), "leaves": file_in_leaves("vector")}
-        return cls(stored(vectors.rows.withColumns(filed), "forest-index"), n_shards, fitted, sample)
+        keys = vectors.rows.select("vec_id", file_in_leaves("vector").alias("leaves"))
+        rows, shards_per_zone = vectors.in_shards(keys, ["leaves"], shard_rows)
+        return cls(rows, fitted, sample, _directory(rows, fitted.n_leaves, shards_per_zone), shards_per_zone)
 
     def search(self, queries: DataFrame, k: int, recall: float = 0.97) -> DataFrame:
         """Per usable query, the `k` nearest rows found that have another vec_id, or all if there are fewer.
@@ -123,29 +129,52 @@ class ForestIndex:
         vec_id. `recall` is reached within the sample; among all rows neighbours are nearer, and
         it is usually higher. An empty index, or no query, gives no rows.
         """
-        fitted, dimensions = self.forest, self.sample.shape[1]
+        dimensions = self.sample.shape[1]
         queries = Vectors.of(queries if len(self.sample) else queries.limit(0)).fitting(dimensions)
-        n_leaves = fitted.leaves_needed(self.sample, k, recall)
-        forest = per_worker(self.rows.sparkSession, lambda: fitted)
-
-        @F.arrow_udf("binary")
-        def choose_leaves(column: pa.Array) -> pa.Array:
-            walks = (islice(forest().walk(query), n_leaves) for query in matrix(column, dimensions))
-            return pa.array([np.fromiter(walk, np.int32).tobytes() for walk in walks], pa.binary())
+        probes = self.routes(queries.rows, self.forest.leaves_needed(self.sample, k, recall))
 
         def rerank(rows: pa.Table, probes: pa.Table) -> pa.Table:
             return _rerank(rows.sort_by("vec_id"), probes, dimensions, k)
 
-        every_shard = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(self.n_shards - 1)))
-        probes = queries.rows.withColumn("leaves", choose_leaves("vector")).withColumn("shard", every_shard)
         return best_hits(visit_shards(self.rows, probes, queries.count, rerank), k, F.asc("score"))
 
+    def routes(self, queries: DataFrame, n_leaves: int) -> DataFrame:
+        """`queries` (vec_id, vector) with their best `leaves`, once for each `shard` whose zone has any of these."""
+        parts, dimensions = (self.forest, self.directory), self.sample.shape[1]
+        shared = per_worker(queries.sparkSession, lambda: parts)
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            forest, directory = shared()
+            for batch in batches:
+                for start in range(0, len(batch), _ROUTED_AT_ONCE):
+                    part = batch.slice(start, _ROUTED_AT_ONCE)
+                    walks = map(forest.walk, matrix(part["vector"], dimensions))
+                    leaves = np.array([list(islice(walk, n_leaves)) for walk in walks], np.int32)
+                    words = np.array([np.bitwise_or.reduce(directory[own]) for own in leaves], "<i8")
+                    in_reach = np.unpackbits(words.view(np.uint8), axis=1, bitorder="little").view(bool)
+                    zones = lists(np.nonzero(in_reach)[1], bounds_of(in_reach.sum(axis=1)))
+                    yield part.append_column("leaves", row_binaries(leaves)).append_column("zone", zones)
+
+        routed = queries.mapInArrow(route, "vec_id bigint, vector array<double>, leaves binary, zone array<bigint>")
+        return to_shards(routed.withColumn("zone", F.explode("zone")), self.shards_per_zone)
+
+
+def _directory(rows: DataFrame, n_leaves: int, shards_per_zone: int) -> np.ndarray:
+    """A row of 64-bit words per leaf, in which bit z tells whether zone z holds any of its vectors."""
+    filed = rows.selectExpr("explode(leaves) as leaf", f"shard div {shards_per_zone} as zone")
+    cells = filed.groupBy("leaf", F.expr("zone div 64")).agg(F.expr("bit_or(shiftleft(1L, int(zone % 64)))"))
+    leaf, word, bits = (column.to_numpy() for column in cells.toArrow().columns)
+    directory = np.zeros((n_leaves, word.max(initial=0) + 1), np.int64)
+    directory[leaf, word] = bits
+    return directory
+
 
 def _rerank(rows: pa.Table, probes: pa.Table, dimensions: int, k: int) -> pa.Table:
     """Each query's `k` nearest among the shard's vectors in its leaves."""
-    (filed, filed_bounds), (chosen, chosen_bounds) = (unpack(side["leaves"], np.int32) for side in (rows, probes))
+    own_leaves, (chosen, chosen_bounds) = rows["leaves"].combine_chunks(), unpack(probes["leaves"], np.int32)
+    filed = own_leaves.flatten().to_numpy()
     sizes = np.bincount(filed, minlength=chosen.max() + 1)
-    by_leaf, starts = np.searchsorted(filed_bounds, np.argsort(filed), "right") - 1, bounds_of(sizes)
+    by_leaf, starts = own_leaves.value_parent_indices().to_numpy()[np.argsort(filed)], bounds_of(sizes)
     ids, query_ids = rows["vec_id"].to_numpy(), probes["vec_id"].to_numpy()
     vectors, queries = (matrix(side["vector"], dimensions) for side in (rows, probes))
     hits, scores = [], []

@@ -10,10 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.tasks import chance, parts_for
+from shelfcast.operators.ranking import number_in_ranges
 from shelfcast.session import checkpoint, shuffle_tasks, stored
 
 HIT_SCHEMA = "query_id bigint, vec_id bigint, score double"
 _BLOCK_QUERIES = 4096
+# Shards are summarised in at most this many zones, which bounds the directory that routes queries.
+_ZONES = 8192
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,16 @@ class Vectors:
         drawn = self.rows.where(chance("vec_id") * self.count < 2 * size).orderBy(chance("vec_id")).limit(size)
         return np.unique(matrix(drawn.toArrow()["vector"], self.dimensions), axis=0)
 
+    def in_shards(self, keys: DataFrame, order_by: list[str], shard_rows: int) -> tuple[DataFrame, int]:
+        """These vectors, stored with their `keys`, their `place` in that order and their `shard`; and shards per zone.
+
+        Shards are cut by rank, so they are even however many vectors have one key.
+        """
+        n_shards = parts_for(self.count, shard_rows)
+        ranked = number_in_ranges(checkpoint(keys), [*order_by, "vec_id"], "place")
+        sharded = ranked.withColumn("shard", F.expr(f"place div {parts_for(self.count, n_shards)}"))
+        return stored(self.rows.join(sharded, "vec_id"), "vector-index"), parts_for(n_shards, _ZONES)
+
     def fitting(self, dimensions: int) -> "Vectors":
         """These vectors, as queries to an index of so many dimensions."""
         if self.dimensions > dimensions:
@@ -64,6 +77,12 @@ def distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
+def to_shards(routed: DataFrame, shards_per_zone: int) -> DataFrame:
+    """Each row once for every `shard` of its `zone`."""
+    first = F.col("zone") * shards_per_zone
+    return routed.withColumn("shard", F.explode(F.sequence(first, first + shards_per_zone - 1))).drop("zone")
+
+
 def visit_shards(
     index: DataFrame, probes: DataFrame, n_queries: int, search: Callable[[pa.Table, pa.Table], pa.Table]
 ) -> DataFrame:
