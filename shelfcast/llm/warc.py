@@ -192,12 +192,23 @@ class _Draft:
         return {"file": name, "n_pages": self._n_records - 1, "n_bytes": self.n_bytes, "sha256": sha256}
 
 
+class _HashingReader:
+    """A stream that keeps the SHA-256 of all that was read from it."""
+
+    def __init__(self, stream: pa.NativeFile):
+        self._stream, self.sha256 = stream, hashlib.sha256()
+
+    def read(self, size: int) -> bytes:
+        self.sha256.update(content := self._stream.read(size))
+        return content
+
+
 def _read_file(folder: str, entry: dict) -> Iterator[dict]:
     system, path = FileSystem.from_uri(f"{folder}/{entry['file']}")
     n_pages = 0
-    with system.open_input_stream(path, compression=None) as raw, gzip.open(raw) as stream:
+    with system.open_input_stream(path, compression=None) as raw, gzip.open(hashed := _HashingReader(raw)) as stream:
         for page in read_pages(stream):
             n_pages += 1
             yield {"file": entry["file"], **page}
-    if (n_pages, system.get_file_info(path).size) != (entry["n_pages"], entry["n_bytes"]):
+    if (n_pages, hashed.sha256.hexdigest()) != (entry["n_pages"], entry["sha256"]):
         raise ValueError(f"{entry['file']} is not the file that the manifest describes.")

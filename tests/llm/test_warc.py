@@ -86,3 +86,13 @@ def test_a_changed_payload_fails_the_read(spark, location):
     path.write_bytes(gzip.compress(gzip.decompress(path.read_bytes()).replace(b"genuine", b"altered")))
     with pytest.raises(PythonException, match="digest"):
         read_warc(spark, location).collect()
+
+
+def test_a_changed_header_fails_the_read_by_the_hash_in_the_manifest(spark, location):
+    write_warc(frame(spark, [(1, "u", "genuine")], PAGES), location)
+    # The file is corrupted on purpose, in a gzip time stamp, which neither a digest nor a length covers.
+    (path,) = Path(location, "archives").iterdir()
+    content = path.read_bytes()
+    path.write_bytes(content[:4] + b"\x01" + content[5:])
+    with pytest.raises(PythonException, match="manifest"):
+        read_warc(spark, location).collect()
