@@ -13,6 +13,7 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from urllib.parse import unquote_plus
 
 import zstandard
 
@@ -28,6 +29,8 @@ _DECOMPRESSORS = {
 _FEED_BYTES = 64
 _BYTE_RUN = re.compile(rf"[\x00-\xff]{{1,{_FEED_BYTES}}}")
 _LINE_BREAK = re.compile("[\r\n]")
+# The rest of a word, then up to four more on its line: a secret's name, sign and value may stand apart.
+_CONTEXT = re.compile(r"([^ \n]*)(?: +[^ \n]*){0,4}")
 _FULL_WIDTH_SHIFT = ord("！") - ord("!")
 # The soft hyphen and the characters of zero width.
 _INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
@@ -51,18 +54,30 @@ class Decoder:
 
 
 def _in_place(meaning: Callable[[str], str]) -> Callable[[re.Pattern, str, int], Iterator[Unwrapped]]:
-    """Decodes each line that has escapes as a whole, because a secret may be escaped only in part."""
+    """Decodes escapes together with the words around them, because a secret may be escaped only in part."""
 
     def unwrap(pattern: re.Pattern, text: str, limit: int) -> Iterator[Unwrapped]:
-        line_end = 0
-        while found := pattern.search(text, line_end):
-            line_start = text.rfind("\n", 0, found.start()) + 1
-            line_end = text.find("\n", found.end()) % (len(text) + 1)
-            yield _substituted(pattern, meaning, text[line_start:line_end], line_start)
+        for start, end in _surroundings(pattern, text):
+            yield _substituted(pattern, meaning, text[start:end], start)
 
     return unwrap
 
 
+def _surroundings(pattern: re.Pattern, text: str) -> Iterator[tuple[int, int]]:
+    """The span of each escape with its context on both sides; spans that touch are joined."""
+    start = end = position = 0
+    while found := pattern.search(text, position):
+        reach = found.start() - _CONTEXT.match(text[end : found.start()][::-1]).end()
+        if reach > end:
+            if end:
+                yield start, end
+            start = reach
+        after = _CONTEXT.match(text, found.end())
+        position, end = after.end(1), after.end()
+    if end:
+        yield start, end
+
+
 def _substituted(pattern: re.Pattern, meaning: Callable[[str], str], line: str, offset: int) -> Unwrapped:
     @functools.cache
     def edges() -> tuple[list[int], list[int]]:
@@ -90,6 +105,14 @@ def _numbered_character(escape: str) -> str:
     return chr(number) if number < 0x110000 else "\ufffd"
 
 
+def _form_characters(escape: str) -> str:
+    return unquote_plus(escape, "latin-1")
+
+
+def _quoted_character(escape: str) -> str:
+    return {"n": "\n", "r": "\r", "t": "\t"}.get(escape[1], escape[1])
+
+
 def _unicode_character(escape: str) -> str:
     if escape[0] == "\\":
         return _numbered_character(escape)
@@ -149,6 +172,9 @@ _UNICODE_ESCAPES = [
 
 DECODERS = (
     Decoder("url", re.compile(f"%{_HEX}{{2}}|%u{_HEX}{{4}}"), _in_place(_numbered_character)),
+    # Web forms write a space as a plus sign, and a string within a JSON string has its quotes escaped.
+    Decoder("form", re.compile(rf"\+{{1,16}}%{_HEX}{{2}}\+*|%{_HEX}{{2}}\+\+*"), _in_place(_form_characters)),
+    Decoder("quoted", re.compile(r"""\\["'/\\nrt]"""), _in_place(_quoted_character)),
     Decoder("unicode", re.compile("|".join(_UNICODE_ESCAPES)), _in_place(_unicode_character)),
     Decoder("utf16", re.compile(r"(?:[\t-~]\x00){15,}[ -~]?"), _narrow),
     # 22 digits hold the shortest secret. Lines of 60 digits or more may go on in the next line, as in mail.

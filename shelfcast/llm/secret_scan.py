@@ -77,9 +77,10 @@ class _Layer:
 class SecretScanner:
     """Column functions that find or mask secrets. Each row stands alone, so they need no shuffle.
 
-    Rule patterns must suit both Python and RE2. Nesting is not limited, but the layers of one
-    text may together hold only `budget_chars` plus `budget_factor` times its length. What is
-    left to unwrap beyond that is reported as `OPAQUE`, never passed as clean.
+    Rule patterns must suit both Python and RE2, and span five words at most to be found where
+    they are partly escaped. Nesting is not limited, but the layers of one text may together
+    hold only `budget_chars` plus `budget_factor` times its length. What is left to unwrap
+    beyond that is reported as `OPAQUE`, never passed as clean.
     """
 
     rules: tuple[Rule, ...] = RULES

@@ -4,10 +4,11 @@ import base64
 import bz2
 import gzip
 import hashlib
+import json
 import lzma
 import re
 import zlib
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus, unquote
 
 import zstandard
 from hypothesis import given, settings
@@ -42,6 +43,8 @@ WRAPPERS = {
     "url": lambda text: "".join(f"%{byte:02X}" for byte in text.encode()),
     "escapes": lambda text: "".join(f"\\u{ord(char):04X}" for char in text),
     "entities": lambda text: "".join(f"&#{ord(char)};" for char in text),
+    "form": lambda text: quote_plus(f"( {text} )"),
+    "json": json.dumps,
     "base64": in_base64,
     "mail": lambda text: base64.encodebytes(f"{'.' * 49} {text}".encode()).decode().strip(),
     "utf16": lambda text: in_base64(text.encode("utf-16-le")),
@@ -92,6 +95,19 @@ def test_spans_cover_exactly_the_encoded_secret():
     assert SCAN(f"{hidden} x") == [("access", 0, len(hidden), ("unicode",))]
 
 
+def test_nested_escapes_in_a_long_line_leave_it_clean():
+    filler = " word " * 200_000
+    assert SCAN(f"{filler}a%{'25' * 6}41 b&{'amp;' * 6}c{filler}") == []
+
+
+@given(st.lists(st.sampled_from(["word", "a%2Cb", "&amp;", "\n", "  "]), max_size=12), st.integers(0, 29))
+@settings(deadline=None, database=None, max_examples=150)
+def test_a_partly_escaped_secret_is_found_whatever_surrounds_it(words, place):
+    escaped = ASSIGNMENT[:place] + WRAPPERS["url"](ASSIGNMENT[place]) + ASSIGNMENT[place + 1 :]
+    text = " ".join([*words, escaped, *words])
+    assert VALUE in [unquote(text[finding.start : finding.end]) for finding in SCAN(text)]
+
+
 def test_nesting_has_no_fixed_depth():
     wrapped = ASSIGNMENT
     for _ in range(25):
