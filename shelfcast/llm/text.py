@@ -27,12 +27,14 @@ def in_chunks[T: (pa.Array, pa.RecordBatch)](batches: Iterable[T], chunk_bytes:
     """Texts, or rows with a `text` column, in slices of about `chunk_bytes`. No text is cut.
 
     The work arrays of a slice are many times its size, so this is what bounds a task's memory.
+    What they leave in Arrow's pool is handed back after each batch, since a worker outlives its task.
     """
     for batch in batches:
         texts = batch["text"] if isinstance(batch, pa.RecordBatch) else batch
         before = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy() + 16)[:-1]
         for start, end in pairwise([*np.flatnonzero(run_starts(before // chunk_bytes)).tolist(), len(batch)]):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)
