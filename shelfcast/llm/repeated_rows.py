@@ -1,4 +1,4 @@
-"""Rows that are equal in doc_id and text, of which there may be more than one task can hold.
+"""Rows that are equal in id and content, of which there may be more than one task can hold.
 
 No hash of their content parts them. They are found from the ids alone, and only they are moved.
 """
@@ -11,29 +11,36 @@ from shelfcast.operators.ranking import number_in_ranges
 from shelfcast.session import checkpoint
 
 
+def with_repeat_numbers(rows: DataFrame, id_column: str, *content: str) -> DataFrame:
+    """All `rows`, each with its number from 0, `repeat`, among those that equal it in id and `content`."""
+    single, sharing = _split_by_id(rows, id_column)
+    single = single.withColumn("repeat", F.lit(0).cast("bigint"))
+    if sharing is None:
+        return single
+    marks = {"likeness": F.xxhash64(id_column, *content), "serial": F.monotonically_increasing_id()}
+    numbered = number_in_ranges(checkpoint(sharing.withColumns(marks)), ["serial"], "repeat", within=["likeness"])
+    return single.unionByName(numbered.drop(*marks))
+
+
 def with_draws(rows: DataFrame) -> DataFrame:
     """All `rows`, each with a `draw` of its own: a hash of doc_id, text and, for a repeat, its number.
 
     The draws of a text are the same however the rows are partitioned, and in a retried task.
     """
-    single, sharing = _split_by_id(rows.withColumn("draw", F.xxhash64("doc_id", "text")))
-    if sharing is None:
-        return single
-    sharing = checkpoint(sharing.withColumn("serial", F.monotonically_increasing_id()))
-    numbered = number_in_ranges(sharing, ["serial"], "repeat", within=["draw"])
-    draw = F.when(F.col("repeat") > 0, F.xxhash64("draw", "repeat")).otherwise(F.col("draw"))
-    return single.unionByName(numbered.withColumn("draw", draw).drop("serial", "repeat"))
+    first = F.xxhash64("doc_id", "text")
+    draw = F.when(F.col("repeat") > 0, F.xxhash64(first, "repeat")).otherwise(first)
+    return with_repeat_numbers(rows, "doc_id", "text").withColumn("draw", draw).drop("repeat")
 
 
 def once_each(rows: DataFrame) -> DataFrame:
     """The distinct `rows`."""
-    single, sharing = _split_by_id(rows)
+    single, sharing = _split_by_id(rows, "doc_id")
     return single if sharing is None else single.unionByName(sharing.distinct())
 
 
-def _split_by_id(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The rows that have a doc_id to themselves, and the others, if there are any. Null counts as an id."""
-    keyed = rows.withColumn("id_hash", F.xxhash64("doc_id"))
+def _split_by_id(rows: DataFrame, id_column: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows that have an id to themselves, and the others, if there are any. Null counts as an id."""
+    keyed = rows.withColumn("id_hash", F.xxhash64(id_column))
     shared = sized(keyed.groupBy("id_hash").count().where("count > 1").select("id_hash"))
     if not shared.n_rows:
         return rows, None

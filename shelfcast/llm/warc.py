@@ -1,8 +1,9 @@
 """Writing web pages as sorted, sharded WARC files, the same bytes on every run, and reading them back.
 
 Pages are range-sorted by URL and page_id. The ranges come from a hash of the pages themselves,
-not from Spark's sampler, so they do not depend on partitioning or on the cluster. One task writes
-each range, and starts a new file before a record would take one past its compressed size limit.
+not from Spark's sampler, so they do not depend on partitioning or on the cluster. Ties are broken
+by payload and then by a running number, so a range can end anywhere, even among equal rows. One
+task writes each range, and starts a new file before a record would take one past its compressed size limit.
 
 A file is written under a temporary name and renamed, once whole, to a name that holds its hash.
 A repeated or speculative task therefore arrives at the very same files. Readers see only what the
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfcast.llm.repeated_rows import with_repeat_numbers
 from shelfcast.llm.tasks import chance, parts_for, per_worker
 from shelfcast.llm.warc_records import Page, info_record, page_record, read_pages
 from shelfcast.operators.joins import lookup, sized
@@ -37,6 +39,7 @@ RECORD_SCHEMA = (
     "payload_bytes bigint, payload_digest string, payload binary"
 )
 _ARCHIVES = "archives"
+_ORDER = ["url", "page_id", "checksum", "repeat"]
 # Shards grow beyond their given size rather than beyond this number, which bounds the list of their first keys.
 _MAX_SHARDS = 100_000
 _MARKS_PER_SHARD = 256
@@ -59,18 +62,19 @@ def write_warc(
     file at most `file_bytes` after it, unless it holds just one page. `date` is every record's.
 
     A null html is an empty payload, a null URL `about:blank`, and a null page_id ranks lowest.
-    Repeated rows are archived once, and other columns are ignored. No pages give no files.
+    Every row gets a record: of repeated rows, too, only one can be the response that the others
+    revisit. Other columns are ignored, and no pages give no files.
     `location` must be on a file system that both Spark and PyArrow can reach.
     """
     spark = pages.sparkSession
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
     pages = pages.select(F.coalesce("url", F.lit("")).alias("url"), F.col("page_id").cast("bigint"), payload)
-    pages = pages.withColumn("checksum", F.xxhash64("payload"))
+    pages = with_repeat_numbers(pages.withColumn("checksum", F.xxhash64("payload")), "page_id", "url", "checksum")
     index = checkpoint(pages.withColumns({"sha1": F.sha1("payload"), "size": F.length("payload")}).drop("payload"))
     n_shards, shard = _shards(index, shard_bytes)
 
     # Notes on revisits meet their pages in the sort, so payloads are shuffled only once.
-    key = ["shard", "url", "page_id", "checksum"]
+    key = ["shard", *_ORDER]
     records = (
         pages.unionByName(_revisits(index, least_revisit_bytes), allowMissingColumns=True)
         .withColumn("shard", shard)
@@ -115,13 +119,13 @@ def read_warc(spark: SparkSession, location: str) -> DataFrame:
 
 def _revisits(index: DataFrame, least_bytes: int) -> DataFrame:
     """The pages whose payload a later page has, with that `original`."""
-    content, page = ["sha1", "checksum", "size"], F.struct("page_id", "url")
+    content, page = ["sha1", "checksum", "size"], F.struct(*Page._fields)
     groups = index.where(F.col("size") >= least_bytes).groupBy(*content)
     originals = groups.agg(F.max(page).alias("last"), F.count("*").alias("n")).where("n > 1")
-    originals = originals.selectExpr(*content, "last.page_id as last_id", "last.url as last_url")
-    original = F.struct(F.col("last_id").alias("page_id"), F.col("last_url").alias("url"))
+    originals = originals.selectExpr(*content, *(f"last.{name} as last_{name}" for name in Page._fields))
+    original = F.struct(*(F.col(f"last_{name}").alias(name) for name in Page._fields))
     copies = lookup(index, sized(originals), content).where(~page.eqNullSafe(original))
-    return copies.select("url", "page_id", "checksum", original.alias("original"))
+    return copies.select(*_ORDER, original.alias("original"))
 
 
 def _shards(index: DataFrame, shard_bytes: int) -> tuple[int, Column]:
@@ -129,30 +133,31 @@ def _shards(index: DataFrame, shard_bytes: int) -> tuple[int, Column]:
     weight = F.col("size").cast("bigint") + _HEADER_BYTES
     total = index.agg(F.sum(weight)).first()[0] or 1
     n_shards = min(parts_for(total, shard_bytes), _MAX_SHARDS)
-    n_marks = F.floor(weight * (n_shards * _MARKS_PER_SHARD / total) + chance("url", "page_id")).cast("int")
-    marks = index.select("url", "page_id", F.posexplode(F.array_repeat(F.lit(0), n_marks))).drop("col").distinct()
-    marks = checkpoint(number_rows(marks, ["url", "page_id", "pos"], "rank"))
+    n_marks = F.floor(weight * (n_shards * _MARKS_PER_SHARD / total) + chance(*_ORDER)).cast("int")
+    marks = index.select(*_ORDER, F.posexplode(F.array_repeat(F.lit(0), n_marks))).drop("col")
+    marks = checkpoint(number_rows(marks, [*_ORDER, "pos"], "rank"))
     step = parts_for(marks.count(), n_shards)
-    firsts = sorted(_sort_key(row.url, row.page_id) for row in marks.where(f"rank > 0 and rank % {step} = 0").collect())
+    firsts = sorted(_sort_key(*row) for row in marks.where(f"rank > 0 and rank % {step} = 0").select(_ORDER).collect())
     first_keys = per_worker(index.sparkSession, lambda: firsts)
 
     @F.arrow_udf("int")
-    def shard_of(urls: pa.Array, page_ids: pa.Array) -> pa.Array:
-        keys, bounds = map(_sort_key, urls.to_pylist(), page_ids.to_pylist()), first_keys()
+    def shard_of(urls: pa.Array, page_ids: pa.Array, checksums: pa.Array, repeats: pa.Array) -> pa.Array:
+        keys = map(_sort_key, *(column.to_pylist() for column in (urls, page_ids, checksums, repeats)))
+        bounds = first_keys()
         return pa.array([bisect.bisect_right(bounds, key) for key in keys], pa.int32())
 
-    return len(firsts) + 1, shard_of("url", "page_id")
+    return len(firsts) + 1, shard_of(*_ORDER)
 
 
-def _sort_key(url: str, page_id: int | None) -> tuple:
-    return url, page_id is not None, page_id or 0
+def _sort_key(url: str, page_id: int | None, checksum: int, repeat: int) -> tuple:
+    return url, page_id is not None, page_id or 0, checksum, repeat
 
 
 def _write_shard(rows: Iterable[dict], folder: str, shard: int, date: str, file_bytes: int) -> Iterator[dict]:
     number, draft = 0, None
     for row in rows:
         original = row["original"] and Page(**row["original"])
-        record = page_record(Page(row["page_id"], row["url"]), row["payload"], original, date)
+        record = page_record(Page(row["page_id"], row["url"], row["repeat"]), row["payload"], original, date)
         if draft and draft.n_bytes + len(record) > file_bytes:
             yield draft.commit()
             number, draft = number + 1, None

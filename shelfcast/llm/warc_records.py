@@ -16,17 +16,21 @@ _END_OF_HEADER = b"\r\n\r\n"
 
 
 class Page(NamedTuple):
-    """What names a page. The id is kept in the extension fields `Page-ID` and `Refers-To-Page-ID`."""
+    """What names a page. The id is kept in the extension fields `Page-ID` and `Refers-To-Page-ID`.
+
+    `repeat` numbers rows that are equal throughout, so that each has a record id of its own.
+    """
 
     page_id: int | None
     url: str
+    repeat: int = 0
 
     def target(self) -> str:
         """The URL with blanks, control characters and anything beyond ASCII percent-encoded."""
         return quote(self.url, safe=string.punctuation) or NO_URL
 
     def record_id(self, digest: str) -> str:
-        return _record_id(f"{self.page_id} {self.url} {digest}")
+        return _record_id(f"{self.page_id} {self.url} {self.repeat} {digest}")
 
 
 def base32_sha1(content: bytes) -> str:

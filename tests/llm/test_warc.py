@@ -39,7 +39,8 @@ def test_the_report_describes_every_page(spark, data_dir, tmp_path):
         + (("response", None) if last[payload] == number else ("revisit", last[payload]))
         for number, payload in enumerate(payloads)
     ]
-    assert_same_rows(archive_pages(spark, str(tmp_path)), expected)
+    repeats = [(*row[:3], "revisit", last[payloads[row[0]]]) for row in expected[:3]]
+    assert_same_rows(archive_pages(spark, str(tmp_path)), expected + repeats)
 
 
 def test_files_are_sorted_even_within_their_limit_and_listed(spark, location, either_size):
@@ -68,6 +69,26 @@ def test_the_bytes_do_not_depend_on_partitioning_and_a_rerun_adds_nothing(spark,
     assert archives(tmp_path / "one") == archives(tmp_path / "other place")
 
 
+def test_rows_with_one_url_and_id_get_a_record_each_and_fill_even_shards(spark, tmp_path):
+    repeated = [(7, "https://example.org/", prose(0, 60))] * 120
+    nameless = [(None, None, prose(number, 60)) for number in range(1, 121)]
+    pages = frame(spark, repeated + nameless, PAGES)
+    manifest = write_warc(pages.coalesce(1), str(tmp_path / "one"), **SMALL)
+    per_shard = [count for _, count in manifest.groupBy(manifest.file.substr(1, 10)).sum("n_pages").collect()]
+    assert len(per_shard) >= 4 and max(per_shard) < 1.2 * 240 / len(per_shard)
+
+    everything = gzip.decompress(b"".join(archives(tmp_path / "one").values())).decode()
+    responses, revisits = (
+        set(re.findall(rf"WARC-Type: {kind}\r\nWARC-Record-ID: (\S+)", everything)) for kind in ("response", "revisit")
+    )
+    assert (len(responses), len(revisits - responses), sum(per_shard)) == (121, 119, 240)
+    (revisited,) = set(re.findall(r"WARC-Refers-To: (\S+)", everything))
+    assert revisited in responses
+
+    write_warc(pages.repartition(7), str(tmp_path / "other"), **SMALL)
+    assert archives(tmp_path / "one") == archives(tmp_path / "other")
+
+
 def test_readers_see_only_the_last_complete_write(spark, location):
     write_warc(frame(spark, some_pages(9), PAGES), location)
     pages = [(1, "u", "tiny"), (2, "u", "tiny"), (None, None, "long enough"), (0, "v", "long enough")]
