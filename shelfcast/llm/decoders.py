@@ -6,10 +6,12 @@ Bytes are held as the characters 0 to 255, so that binary layers can be searched
 import base64
 import bisect
 import bz2
+import contextlib
 import functools
 import html
 import lzma
 import re
+import struct
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -118,7 +120,8 @@ def _unicode_character(escape: str) -> str:
         return _numbered_character(escape)
     if escape[0] == "&":
         return html.unescape(escape)
-    return "" if escape in _INVISIBLE else chr(ord(escape) - _FULL_WIDTH_SHIFT)
+    character = escape if len(escape) == 1 else escape.encode("latin-1").decode()
+    return "" if character in _INVISIBLE else chr(ord(character) - _FULL_WIDTH_SHIFT)
 
 
 def _narrow(pattern: re.Pattern, text: str, limit: int) -> Iterator[Unwrapped]:
@@ -148,18 +151,26 @@ def _two_digits(offset: int, digits_before_breaks: list[int], phase: int, index:
 
 
 def _decompress(pattern: re.Pattern, text: str, limit: int) -> Iterator[Unwrapped]:
-    """A stream that is cut off or damaged gives what came before the damage. All of it maps to the whole stream."""
     for magic in pattern.finditer(text):
-        stream, content, position = _DECOMPRESSORS[magic[0]](), bytearray(), magic.start()
-        try:
-            while not stream.eof and len(content) <= limit and (feed := _BYTE_RUN.match(text, position)):
-                position = feed.end()
-                content += stream.decompress(feed[0].encode("latin-1"))
-            position -= len(stream.unused_data)
-        except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
-            pass
-        if content:
-            yield Unwrapped(content.decode("latin-1"), lambda _, span=(magic.start(), position): span)
+        yield _read_stream(_DECOMPRESSORS[magic[0]](), text, magic.start(), limit)
+
+
+def _unzip(pattern: re.Pattern, text: str, limit: int) -> Iterator[Unwrapped]:
+    """The header of a ZIP member ends with the lengths of the two fields between it and the stream."""
+    for header in pattern.finditer(text):
+        start = header.end() + sum(struct.unpack("<HH", header[0][-4:].encode("latin-1")))
+        yield _read_stream(zlib.decompressobj(-zlib.MAX_WBITS), text, start, limit)
+
+
+def _read_stream(stream, text: str, start: int, limit: int) -> Unwrapped:
+    """A stream that is cut off or damaged gives what came before the damage. All of it maps to the whole stream."""
+    content, end = bytearray(), start
+    with contextlib.suppress(zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
+        while not stream.eof and len(content) <= limit and (feed := _BYTE_RUN.match(text, end)):
+            end = feed.end()
+            content += stream.decompress(feed[0].encode("latin-1"))
+        end -= len(stream.unused_data)
+    return Unwrapped(content.decode("latin-1"), lambda _: (start, end))
 
 
 _HEX = "[0-9A-Fa-f]"
@@ -168,6 +179,9 @@ _UNICODE_ESCAPES = [
     rf"\\u{_HEX}{{4}}|\\U{_HEX}{{8}}|\\u\{{{_HEX}{{1,6}}\}}|\\x{_HEX}{{2}}",
     rf"&#[0-9]{{1,7}};|&#[xX]{_HEX}{{1,6}};|&(?:amp|quot|apos|equals|colon|lowbar|plus|sol|period);",
     f"[！-～{_INVISIBLE}]",
+    # The same characters as UTF-8 bytes, which is how they come out of a URL, base64 or compressed layer.
+    r"\xef\xbc[\x81-\xbf]|\xef\xbd[\x80-\x9e]",
+    *(character.encode().decode("latin-1") for character in _INVISIBLE),
 ]
 
 DECODERS = (
@@ -180,4 +194,6 @@ DECODERS = (
     # 22 digits hold the shortest secret. Lines of 60 digits or more may go on in the next line, as in mail.
     Decoder("base64", re.compile(rf"(?:{_BASE64}{{60,}}\r?\n)+{_BASE64}*|{_BASE64}{{22,}}"), _from_base64),
     Decoder("compressed", re.compile("|".join(map(re.escape, _DECOMPRESSORS))), _decompress),
+    # The header of a deflated member of a ZIP archive. Members that are only stored need no decoder.
+    Decoder("zip", re.compile(r"PK\x03\x04[\x00-\xff]{4}\x08\x00[\x00-\xff]{20}"), _unzip),
 )

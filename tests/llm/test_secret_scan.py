@@ -4,12 +4,15 @@ import base64
 import bz2
 import gzip
 import hashlib
+import io
 import json
 import lzma
 import re
+import zipfile
 import zlib
 from urllib.parse import quote, quote_plus, unquote
 
+import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -39,6 +42,14 @@ def in_base64(content):
     return base64.b64encode(content if isinstance(content, bytes) else content.encode()).decode()
 
 
+def zipped(*members):
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for number, member in enumerate(members):
+            archive.writestr(zipfile.ZipInfo(f"{number}.txt"), member, zipfile.ZIP_DEFLATED)
+    return content.getvalue()
+
+
 WRAPPERS = {
     "url": lambda text: "".join(f"%{byte:02X}" for byte in text.encode()),
     "escapes": lambda text: "".join(f"\\u{ord(char):04X}" for char in text),
@@ -48,6 +59,7 @@ WRAPPERS = {
     "base64": in_base64,
     "mail": lambda text: base64.encodebytes(f"{'.' * 49} {text}".encode()).decode().strip(),
     "utf16": lambda text: in_base64(text.encode("utf-16-le")),
+    "zip": lambda text: in_base64(zipped("nothing here", f"{text}{' ' * 99}")),
     **{
         module.__name__: lambda text, module=module: in_base64(module.compress(f"{text}{' ' * 99}".encode()))
         for module in (gzip, zlib, bz2, lzma, zstandard)
@@ -91,10 +103,23 @@ def test_spans_cover_exactly_the_encoded_secret():
     assert [in_path[f.start : f.end] for f in SCAN(in_path)] == [in_base64(f"{ACCESS_KEY}0")]
     mail = base64.encodebytes(f"{'.' * 105}{ACCESS_KEY}0 ok".encode()).decode()
     assert [mail[f.start : f.end].replace("\n", "") for f in SCAN(mail)] == [in_base64(f"{ACCESS_KEY}0")]
-    hidden = f"ＡＫ​{ACCESS_KEY[2:]}"
+    hidden = f"ＡＫ\u200b{ACCESS_KEY[2:]}"
     assert SCAN(f"{hidden} x") == [("access", 0, len(hidden), ("unicode",))]
 
 
+@pytest.mark.parametrize("name", sorted(WRAPPERS.keys() - {"utf16"}))
+def test_full_width_and_invisible_characters_hide_nothing_under_another_layer(name):
+    disguised = f"ｐａｓｓ\u00adword＝{VALUE[:5]}\u200b{VALUE[5:10]}\ufeff{VALUE[10:]}"
+    assert "assign" in {finding.kind for finding in SCAN(WRAPPERS[name](disguised))}
+    assert SCAN(WRAPPERS[name]("ｐｌａｉｎ wo\u00adrds, nothing\u200b more to see")) == []
+
+
+def test_a_secret_in_an_archive_maps_to_its_own_member():
+    archive = zipped(corpora.prose(0, 50), f"{ACCESS_KEY}{' ' * 99}", corpora.prose(1, 50))
+    (finding,) = SCAN(archive.decode("latin-1"))
+    assert zlib.decompress(archive[finding.start : finding.end], -zlib.MAX_WBITS).strip() == ACCESS_KEY.encode()
+
+
 def test_nested_escapes_in_a_long_line_leave_it_clean():
     filler = " word " * 200_000
     assert SCAN(f"{filler}a%{'25' * 6}41 b&{'amp;' * 6}c{filler}") == []
