@@ -47,11 +47,13 @@ class LanguageIdentifier:
         """Learn from the whole `text` and the `lang` of about `docs_per_language` rows of each language at most.
 
         Rows are picked by a hash of their text, and those without a label or a letter are left
-        out. With no rows, the identifier knows no language and calls every text undetermined.
+        out. Copies count once, so a large group of them neither swells the sample nor stands for
+        its language. With no rows, the identifier knows no language and calls every text undetermined.
         """
         rows = labelled.select(whole_text().alias("text"), F.col("lang").cast("string"))
         rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        sizes = dict(rows.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
+        distinct_texts = rows.groupBy("lang").agg(F.approx_count_distinct("text"))
+        sizes = dict(distinct_texts.orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
         if len(sizes) > MAX_LANGUAGES:
             raise ValueError(f"There are more than {MAX_LANGUAGES} different labels.")
         codes = codewords(len(sizes))
@@ -61,7 +63,7 @@ class LanguageIdentifier:
 
         rows = rows.select("text", (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).alias("language"))
         share = F.get(F.lit([docs_per_language / size for size in sizes.values()]), F.col("language").cast("int"))
-        sample = stored(rows.where(chance("text") < share), "language-sample")
+        sample = stored(rows.where(chance("text") < share).distinct(), "language-sample")
         identifier = replace(untrained, weights=_bit_classifiers(_ngram_counts(sample, len(sizes)), codes))
         return replace(identifier, reliability=identifier._measure_bits(sample))
 
