@@ -52,20 +52,26 @@ def salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str = "in
     """A shuffle join (inner, left, semi or anti) that deals each hot key of `rows` over many tasks.
 
     A hot key gets one salt per task's worth of rows, and its `table` rows are copied for each
-    salt. All other keys join as usual.
+    salt. All other keys join as usual. Keys are counted by their hash, so null can be a hot key
+    too, and the broadcast list has a fixed size in bytes however long the keys are.
     """
     task_rows = limit_of(rows.sparkSession, TASK_ROWS)
-    salts = rows.groupBy(*on).agg(F.ceil(F.count("*") / task_rows).alias("_salts"))
+    # Equal values hash alike only if they have the same type.
+    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    salts = rows.groupBy(key_hash.alias("_key")).agg(F.ceil(F.count("*") / task_rows).alias("_salts"))
     hot = checkpoint(salts.where("_salts > 1").orderBy(F.desc("_salts")).limit(_HOT_KEYS))
     if hot.isEmpty():
         return rows.join(table, on, how)
-    hot = F.broadcast(hot)
     n_salts = F.coalesce("_salts", F.lit(1))
     # The salt ignores row order, so a retried task deals alike; the partition id parts exact copies.
     salt = F.pmod(F.xxhash64(*_hashable_columns(rows), F.spark_partition_id()), n_salts)
-    dealt = rows.join(hot, on, "left").withColumn("_salt", salt).drop("_salts")
-    copied = table.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return dealt.join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        counted = side.withColumn("_key", key_hash).join(F.broadcast(hot), "_key", "left")
+        return counted.withColumn("_salt", value).drop("_key", "_salts")
+
+    return salted(rows, salt).join(salted(table, every_salt), [*on, "_salt"], how).drop("_salt")
 
 
 def _hashable_columns(rows: DataFrame) -> list[str]:

@@ -42,3 +42,14 @@ def test_a_table_is_broadcast_only_if_it_is_measured_to_be_small(rows, table, as
 
 def test_long_text_counts_toward_the_size(spark):
     assert sized(frame(spark, [("é" * 5000,)], "key string")).n_bytes > 10_000
+
+
+def test_null_is_spread_like_any_hot_key_and_key_types_may_differ(spark, as_if_large, configure):
+    configure({"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    lines = [([None, 1, number][number % 3], number) for number in range(1200)]
+    table = frame(spark, [(None, "none"), (1, "hot"), (2, "cold"), (2**40, "absent")], "code bigint, name string")
+    joined = lookup(frame(spark, lines, "code int, line int"), sized(table), ["code"], "left")
+    found = joined.select("*", F.spark_partition_id().alias("task")).collect()
+    assert_same_rows([row[:3] for row in found], [(*line, {1: "hot", 2: "cold"}.get(line[0])) for line in lines])
+    for code in (None, 1):
+        assert len({row.task for row in found if row.code == code}) > 4
