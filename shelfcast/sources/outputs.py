@@ -36,6 +36,8 @@ _FORMAT_OPTIONS = {
         "nullValue": "\0",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
+        # A file whose values may hold line breaks is read by one task, so files end at about the size of a split.
+        "maxRecordsPerFile": "1000000",
     }
 }
 # A partition that has been appended to this often is rewritten in one piece.
