@@ -3,129 +3,157 @@
 Every token is predicted from its neighbours on both sides, and a document's score is the sum of
 these conditional log-probabilities. Fluent text scores high per token; shuffled text and junk low.
 
-Tokens are lower-case words and runs of punctuation. The most frequent have their own id. Any
-other shares an id with the words that end like it, and pays for its spelling byte by byte.
+Tokens are lower-case words and runs of punctuation. Each that reaches a minimum count has its own
+id, however many they are. Any other is cut into pieces of three bytes, and a piece that is itself
+too rare into single bytes. The network predicts pieces, and sees them as neighbours, like tokens.
 """
 
+import math
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import binaries, sums_within, unpack
+from shelfcast.llm.arrays import binaries, bounds_of, ranges, run_starts, sums_within, unpack
 from shelfcast.llm.repeated_rows import with_draws
+from shelfcast.llm.shared_items import SharedItems
 from shelfcast.llm.tasks import deal, parts_for, per_worker
 from shelfcast.llm.text import BLANKS, Words, in_chunks, whole_text
 from shelfcast.llm.window_network import Shape, WindowNetwork
-from shelfcast.session import checkpoint, stored
+from shelfcast.session import stored
 
 SCORE_TYPE = "struct<n_tokens: bigint, log_likelihood: double, perplexity: double>"
 
 _TOKEN_CLASSES = bytes(0 if byte in BLANKS else 2 if chr(byte) in string.punctuation else 1 for byte in range(256))
-# Id 0 is the boundary, the next are for the endings of rare tokens, and frequent tokens follow.
-_ENDINGS = 256
-_FIRST_FREQUENT = 1 + _ENDINGS
-# Each round trains on this many times the shards of the round before; one task adds up at most `_FAN_IN` models.
+_PIECE_SIZES = (3, 1)
+# Ends every piece but the last of its token. No token holds a blank, so different tokens never have the same pieces.
+_GOES_ON = b" "
+_SINGLE_BYTES = pa.array([bytes([byte]) + end for byte in range(256) if byte not in BLANKS for end in (b"", _GOES_ON)])
+_COUNT_SCHEMA = "text binary, n bigint"
+# Each round trains on this many times the shards of the round before; one task averages at most `_FAN_IN` changes.
 _GROWTH, _FAN_IN = 4, 32
-_SUM_SCHEMA = "shard int, n_tokens bigint, weighted binary"
+# A bundle is at most this many shards, whose changes leave their task as one, in blocks of this many columns.
+_BUNDLE, _BLOCK = 8, 2**16
+_SENT_AS = np.float16
+_CHANGE_SCHEMA = "bundle bigint, block int, n_tokens bigint, columns binary, change binary"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The keys of the frequent tokens, how often each id occurs, and the log-share of each byte in the corpus."""
+    """The sorted fingerprints of the tokens and pieces, their ids, and how often each id occurs. 0 is the boundary."""
 
     keys: np.ndarray
+    ids: np.ndarray
     counts: np.ndarray
-    byte_costs: np.ndarray
 
     @classmethod
-    def count(cls, texts: DataFrame, n_ids: int) -> "Vocabulary":
-        """Count every token and byte of `texts`. Only the `n_ids` leading counts are collected."""
+    def count(cls, texts: DataFrame, min_count: int) -> "Vocabulary":
+        """Give an id to every token of `texts` that occurs `min_count` times, every such piece, and every byte."""
 
         def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in in_chunks(batches, 2**22):
-                tokens, keys = _tokens(chunk["text"])
-                for is_byte, values in ((False, keys), (True, tokens.data)):
-                    distinct, n = pc.value_counts(values).flatten()
-                    yield pa.record_batch({"is_byte": np.full(len(n), is_byte), "key": distinct.cast("int64"), "n": n})
-
-        partial = texts.mapInArrow(partial_counts, "is_byte boolean, key bigint, n bigint")
-        totals = checkpoint(partial.groupBy("is_byte", "key").agg(F.sum("n").alias("n")))
-        summary = totals.groupBy("is_byte", F.expr("key & 255"), F.floor(F.log2("n"))).agg(F.sum("n"), F.count("*"))
-        by_last_byte, by_magnitude = np.zeros((2, 256)), np.zeros(64)
-        for is_byte, last, magnitude, n, n_distinct in summary.collect():
-            by_last_byte[int(is_byte), last] += n
-            by_magnitude[magnitude] += 0 if is_byte else n_distinct
-        by_ending, by_byte = by_last_byte
-        # Only tokens above the highest power of two that leaves enough of them need to be ranked.
-        least = 2 ** int(np.flatnonzero(np.cumsum(by_magnitude[::-1])[::-1] >= n_ids).max(initial=0))
-        leading = totals.where(f"not is_byte and n >= {least}").orderBy(F.desc("n"), "key")
-        frequent = leading.limit(n_ids - _FIRST_FREQUENT).toArrow()
-        keys, n = frequent["key"].to_numpy(), frequent["n"].to_numpy()
-        counts = np.concatenate([[0], by_ending - np.bincount(keys & 255, n, _ENDINGS), n])
-        byte_costs = np.log((by_byte + 1) / (by_byte + 1).sum()).astype(np.float32)
-        return cls(keys, np.pad(counts, (0, n_ids - len(counts))), byte_costs)
-
-    def encode(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
-        """The tokens of `texts` and their ids."""
-        tokens, keys = _tokens(texts)
-        rank = pc.index_in(keys, pa.array(self.keys)).fill_null(-1).to_numpy()
-        return tokens, np.where(rank < 0, 1 + (keys & 255), _FIRST_FREQUENT + rank).astype(np.uint16)
-
-    def spelling(self, tokens: Words, ids: np.ndarray) -> np.ndarray:
-        """The log-probability of the bytes of each rare token and of a space to end it; 0 for a frequent one."""
-        rare = np.flatnonzero(ids < _FIRST_FREQUENT)
-        edges = np.column_stack([tokens.starts[rare], tokens.ends[rare]]).ravel()
-        costs = np.zeros(len(ids), np.float32)
-        costs[rare] = np.add.reduceat(np.pad(self.byte_costs.take(tokens.data), (0, 1)), edges)[::2]
-        costs[rare] += self.byte_costs[ord(" ")]
-        return costs
+                yield pa.record_batch(pc.value_counts(_tokens(chunk["text"]).spellings()).flatten(), ["text", "n"])
+
+        def cut_rare(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in in_chunks(batches):
+                n = chunk["n"].to_numpy()
+                pieces, bounds = _cut(chunk["text"].filter(n < min_count), size)
+                yield pa.record_batch({"text": chunk["text"], "n": n}).filter(n >= min_count)
+                yield pa.record_batch({"text": pieces, "n": np.repeat(n[n < min_count], np.diff(bounds))})
+
+        def added_up(rows: DataFrame, counter) -> DataFrame:
+            return rows.mapInArrow(counter, _COUNT_SCHEMA).groupBy("text").agg(F.sum("n").alias("n"))
+
+        totals = added_up(texts, partial_counts)
+        for size in _PIECE_SIZES:
+            totals = added_up(totals, partial(cut_rare, size))
+        seen = totals.toArrow().sort_by([("n", "descending"), ("text", "ascending")])
+        spellings = seen["text"].combine_chunks().cast(pa.binary())
+        unseen = _SINGLE_BYTES.filter(pc.invert(pc.is_in(_SINGLE_BYTES, spellings)))
+        keys = _as_words(pa.concat_arrays([spellings, unseen])).fingerprints()
+        order = np.argsort(keys)
+        return cls(keys[order], (order + 1).astype(np.int32), np.pad(seen["n"].to_numpy(), (1, len(unseen))))
+
+    def encode(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+        """The tokens of `texts`, the ids that spell them, and the bounds of each text among the ids."""
+        tokens = _tokens(texts)
+        ids, bounds = self._spell(tokens, _PIECE_SIZES)
+        return tokens, ids, bounds[tokens.bounds]
+
+    def _spell(self, words: Words, sizes: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+        """The id of each word or else the ids of its pieces, and the bounds of each word among them."""
+        keys = pa.array(words.fingerprints()).dictionary_encode()
+        distinct = keys.dictionary.to_numpy()
+        at = np.searchsorted(self.keys[:-1], distinct)
+        ids = np.where(self.keys[at] == distinct, self.ids[at], -1).take(keys.indices.to_numpy())
+        lengths = np.ones(len(ids), np.int64)
+        if len(rare := np.flatnonzero(ids < 0)):
+            unknown = replace(words, starts=words.starts[rare], ends=words.ends[rare]).spellings()
+            pieces, bounds = _cut(unknown, sizes[0])
+            piece_ids, piece_bounds = self._spell(_as_words(pieces), sizes[1:])
+            lengths[rare] = np.diff(piece_bounds[bounds])
+            ids = np.repeat(ids, lengths)
+            ids[ids < 0] = piece_ids
+        return ids, bounds_of(lengths)
 
 
 @dataclass(frozen=True)
 class MaskedLanguageModel:
-    """A vocabulary and a network. `Shape` alone sets their size, whatever that of the corpus."""
+    """A vocabulary and a network. Both grow with the corpus, and the fitting process and each worker hold them."""
 
     vocabulary: Vocabulary
     network: WindowNetwork
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, shape: Shape = Shape(), shard_tokens: int = 2**21, learning_rate: float = 0.2
+        cls,
+        docs: DataFrame,
+        shape: Shape = Shape(),
+        shard_tokens: int = 2**21,
+        learning_rate: float = 0.2,
+        min_count: int = 5,
     ) -> "MaskedLanguageModel":
         """Train on every token of every row of `docs`, repeated rows included, by iterative parameter mixing.
 
-        Rows are hashed into shards of about `shard_tokens`. In each round, one task per shard
+        Rows are hashed into shards of about `shard_tokens`. In each round, training on each shard
         starts from the current network, and the results are averaged. Rounds grow fourfold, so
         there are few, and every shard is used once. No rows give an untrained model.
+        Tokens that occur less than `min_count` times are learnt as pieces.
         """
-        if not _FIRST_FREQUENT < shape.n_ids <= 2**16:
-            raise ValueError(f"A model needs more than {_FIRST_FREQUENT} ids, and at most {2**16}.")
+        context = docs.sparkSession.sparkContext
         texts = with_draws(docs.select("doc_id", "text")).select(whole_text().alias("text"), "draw")
-        vocabulary = Vocabulary.count(texts.select("text"), shape.n_ids)
+        vocabulary = Vocabulary.count(texts.select("text"), min_count)
+        pa.default_memory_pool().release_unused()
+        shared = context.broadcast(vocabulary)
         n_shards = parts_for(int(vocabulary.counts.sum()), shard_tokens)
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in in_chunks(batches):
-                tokens, ids = vocabulary.encode(chunk["text"])
-                yield pa.record_batch({"draw": chunk["draw"], "ids": binaries(ids, tokens.bounds)})
+                _, ids, bounds = shared.value.encode(chunk["text"])
+                yield pa.record_batch({"draw": chunk["draw"], "ids": binaries(ids, bounds)})
 
         shard = F.pmod("draw", F.lit(n_shards)).cast("int")
         round_no = F.when(shard > 0, F.length(F.conv(shard.cast("string"), 10, _GROWTH))).otherwise(0)
         encoded = texts.mapInArrow(encode, "draw bigint, ids binary").withColumns({"shard": shard, "round": round_no})
         encoded = stored(encoded, "tokens", partition_by="round")
         network = WindowNetwork.untrained(shape, vocabulary.counts)
+        paths = context.broadcast(network.paths)
         number = first_shard = 0
         while first_shard < n_shards:
             end = min(_GROWTH**number, n_shards)
             shards = encoded.where(F.col("round") == number).withColumn("shard", F.col("shard") - first_shard)
-            network = _mixing_round(network, shards, end - first_shard, learning_rate)
+            _mixing_round(network, paths, shards, end - first_shard, learning_rate)
             number, first_shard = number + 1, end
+        shared.destroy()
+        paths.destroy()
         return cls(vocabulary, network)
 
     def score(self, spark: SparkSession, text: Column | str) -> Column:
@@ -133,7 +161,8 @@ class MaskedLanguageModel:
 
         A null text, or one without tokens, has 0 tokens, a sum of 0 and a null perplexity.
         """
-        model = per_worker(spark, lambda: self)
+        shared = SharedItems(spark, [self])
+        model = per_worker(spark, lambda: next(iter(shared)))
 
         @F.arrow_udf(SCORE_TYPE)
         def pseudo_likelihood(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -142,43 +171,104 @@ class MaskedLanguageModel:
         return pseudo_likelihood(whole_text(text))
 
     def _score(self, texts: pa.Array) -> pa.StructArray:
-        tokens, ids = self.vocabulary.encode(texts)
-        each = self.network.log_probabilities(ids, tokens.bounds) + self.vocabulary.spelling(tokens, ids)
-        counts, sums = np.diff(tokens.bounds), sums_within(each, tokens.bounds)
+        tokens, ids, bounds = self.vocabulary.encode(texts)
+        counts, sums = np.diff(tokens.bounds), sums_within(self.network.log_probabilities(ids, bounds), bounds)
         # One endless word can cost more than the exponent of a double holds.
         perplexity = np.exp(np.minimum(-sums / np.maximum(counts, 1), 700))
         columns = [pa.array(counts), pa.array(sums), pa.array(perplexity, mask=counts == 0)]
         return pa.StructArray.from_arrays(columns, ["n_tokens", "log_likelihood", "perplexity"])
 
 
-def _mixing_round(network: WindowNetwork, shards: DataFrame, n_shards: int, learning_rate: float) -> WindowNetwork:
-    """The mean, weighted by tokens, of `network` as trained on each shard by itself."""
-
-    def train(key: tuple, rows: pa.Table) -> pa.Table:
-        ids, bounds = unpack(rows.sort_by("draw")["ids"], np.uint16)
-        own = WindowNetwork(network.shape, network.parameters)
+def _mixing_round(
+    network: WindowNetwork, paths: Broadcast, shards: DataFrame, n_shards: int, learning_rate: float
+) -> None:
+    """Add to `network` the mean, weighted by tokens, of what training on each shard by itself changes.
+
+    Only the columns that a shard meets are trained. Their changes travel in half precision, while
+    the weights and all sums keep single precision.
+    """
+    shape, n_columns = network.shape, network.parameters.shape[1]
+    edges = np.arange(_BLOCK, n_columns, _BLOCK)
+    start = SharedItems(shards.sparkSession, np.split(network.parameters.T, edges))
+
+    def train_shard(rows: pa.Table, total: np.ndarray) -> int:
+        ids, bounds = unpack(rows["ids"], np.int32)
+        own_paths, columns, ids = paths.value.narrowed(shape, ids)
+        own_edges, weights = np.searchsorted(columns, edges), np.empty((len(columns), shape.width), np.float32)
+        parts = np.split(columns, own_edges)
+        for block, part, values in zip(start, parts, np.split(weights, own_edges), strict=True):
+            values[:] = block.take(part % _BLOCK, axis=0)
+        own = WindowNetwork(shape, weights.T, own_paths)
         own.train(ids, bounds, learning_rate)
-        return _sum_row(key, len(ids), own.parameters * np.float32(len(ids)))
-
-    def add_up(key: tuple, rows: pa.Table) -> pa.Table:
-        weighted = unpack(rows.sort_by("shard")["weighted"], np.float32)[0].reshape(len(rows), -1)
-        return _sum_row(key, pc.sum(rows["n_tokens"]).as_py(), weighted.sum(axis=0))
-
-    sums = deal(shards, "shard", n_shards).groupBy("shard").applyInArrow(train, _SUM_SCHEMA)
-    while n_shards > 1:
-        n_shards = parts_for(n_shards, _FAN_IN)
-        sums = sums.withColumn("parent", F.col("shard") % n_shards).groupBy("parent").applyInArrow(add_up, _SUM_SCHEMA)
-    for total in sums.where("n_tokens > 0").collect():
-        network = WindowNetwork(network.shape, np.frombuffer(total.weighted, np.float32) / total.n_tokens)
-    return network
-
-
-def _sum_row(key: tuple, n_tokens: int, weighted: np.ndarray) -> pa.Table:
-    return pa.table({"shard": pa.array(key, pa.int32()), "n_tokens": [n_tokens], "weighted": [weighted.tobytes()]})
-
-
-def _tokens(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The tokens and their keys: a 56-bit hash of the token, then one byte made of its last two."""
-    tokens = Words.of(pc.utf8_lower(texts), _TOKEN_CLASSES)
-    ending = tokens.data[tokens.ends - 1] + tokens.data[np.maximum(tokens.ends - 2, tokens.starts)] * np.uint8(29)
-    return tokens, (tokens.fingerprints() << 8 | ending).view(np.int64)
+        for block, part, values in zip(start, parts, np.split(own.parameters.T, own_edges), strict=True):
+            total[part] = total.take(part, axis=0) + len(ids) * (values - block.take(part % _BLOCK, axis=0))
+        return len(ids)
+
+    def change_row(bundle: int, block: int, n_tokens: int, total: np.ndarray) -> pa.RecordBatch:
+        columns = np.flatnonzero(total.any(axis=1)).astype(np.uint16)
+        change = (total.take(columns, axis=0) / max(n_tokens, 1)).astype(_SENT_AS)
+        values = {"n_tokens": [n_tokens], "columns": [columns.tobytes()], "change": [change.tobytes()]}
+        return pa.record_batch({"bundle": [bundle], "block": pa.array([block], pa.int32()), **values})
+
+    def add_change(block: np.ndarray, row: Row | dict, weight: int) -> None:
+        columns, change = np.frombuffer(row["columns"], np.uint16), np.frombuffer(row["change"], _SENT_AS)
+        block[columns] = block.take(columns, axis=0) + np.float32(weight) * change.reshape(-1, shape.width)
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bundle, tables in groupby(_by_shard(batches), lambda rows: rows["bundle"][0].as_py()):
+            total = np.zeros((n_columns, shape.width), np.float32)
+            n_tokens = sum(train_shard(rows, total) for rows in tables)
+            for number, block in enumerate(np.split(total, edges)):
+                yield change_row(bundle, number, n_tokens, block)
+
+    def average(key: tuple, rows: pa.Table) -> pa.Table:
+        total = np.zeros((_BLOCK, shape.width), np.float32)
+        for row in rows.sort_by("bundle").to_pylist():
+            add_change(total, row, row["n_tokens"])
+        return pa.table(change_row(key[1].as_py(), key[0].as_py(), pc.sum(rows["n_tokens"]).as_py(), total))
+
+    n_bundles = parts_for(n_shards, min(math.isqrt(n_shards), _BUNDLE))
+    bundles = deal(shards.withColumn("bundle", F.col("shard") % n_bundles), "bundle", n_bundles)
+    means = bundles.sortWithinPartitions("bundle", "shard", "draw").mapInArrow(train, _CHANGE_SCHEMA)
+    while n_bundles > _FAN_IN:
+        n_bundles = parts_for(n_bundles, _FAN_IN)
+        by_parent = means.withColumn("parent", F.col("bundle") % n_bundles).groupBy("block", "parent")
+        means = by_parent.applyInArrow(average, _CHANGE_SCHEMA)
+    # With a partition for each block, only one or two blocks are on their way to this process at a time.
+    by_block = means.withColumn("parent", F.lit(0)).repartitionById(len(edges) + 1, "block")
+    means = by_block.groupBy("block", "parent").applyInArrow(average, _CHANGE_SCHEMA)
+    for row in means.toLocalIterator(prefetchPartitions=True):
+        add_change(network.parameters.T[row.block * _BLOCK :], row, 1)
+    # Spark would keep the shuffles made here until some later garbage collection.
+    means.rdd.cleanShuffleDependencies(blocking=True)
+    start.discard()
+
+
+def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one shard at a time, from batches in which they follow each other."""
+    runs = (
+        batch.slice(start, end - start)
+        for batch in batches
+        for start, end in pairwise([*np.flatnonzero(run_starts(batch["shard"].to_numpy())).tolist(), len(batch)])
+    )
+    return (pa.Table.from_batches(own) for _, own in groupby(runs, lambda run: run["shard"][0].as_py()))
+
+
+def _tokens(texts: pa.Array) -> Words:
+    return Words.of(pc.utf8_lower(texts), _TOKEN_CLASSES)
+
+
+def _as_words(spellings: pa.Array) -> Words:
+    """Each of `spellings` as one word, blanks included."""
+    data, bounds = unpack(spellings)
+    return Words(data, bounds, bounds[:-1], bounds[1:], np.arange(len(bounds)))
+
+
+def _cut(spellings: pa.Array, size: int) -> tuple[pa.BinaryArray, np.ndarray]:
+    """Pieces of `size` bytes, and each spelling's bounds among them. Counting from the end keeps endings alike."""
+    data, bounds = unpack(spellings)
+    ends = bounds[1:] - (data[bounds[1:] - 1] == ord(_GOES_ON))
+    n_cuts = (ends - bounds[:-1] - 1) // size
+    cuts = np.repeat(ends, n_cuts) + size * ranges(-n_cuts, n_cuts)
+    edges = np.sort(np.concatenate([bounds + bounds_of(n_cuts), cuts + np.arange(len(cuts)) + 1]))
+    return binaries(np.insert(data, cuts, ord(_GOES_ON)), edges), bounds_of(n_cuts + 1)

@@ -1,25 +1,28 @@
 """A small network that predicts a token from its neighbours on both sides, and one task's training of it.
 
-Each neighbour's place has its own embeddings. Their sum passes through tanh into a two-level
-softmax: first the token's class, then the token within it. That is exactly normalised and costs
-about twice the square root of the vocabulary per token. Matrices have one column per token.
+Each neighbour's place has its own embeddings. Their sum passes through tanh into a hierarchical
+softmax: first a class, then a slot within it, then, where tokens share the slot, one of two ways
+at each fork of a tree. That is exactly normalised, and its cost per token grows only with the
+logarithm of the vocabulary. Matrices have one column per token.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 
-from shelfcast.llm.arrays import owners_of
+from shelfcast.llm.arrays import bounds_of, owners_of, ranges
 
 # The id that stands for what lies beyond either end of a text.
 BOUNDARY = 0
 _BATCH = 4096
+_SAFE_LOGIT = 50
 
 
 @dataclass(frozen=True)
 class Shape:
-    """Token i is member `i // n_classes` of class `i % n_classes`. `radius` neighbours count on each side."""
+    """Slot i is member `i // n_classes` of class `i % n_classes`. `radius` neighbours count on each side."""
 
     n_classes: int = 64
     class_size: int = 64
@@ -28,27 +31,87 @@ class Shape:
 
     @property
     def n_ids(self) -> int:
+        """How many ids can have a slot each. Every further id adds a fork."""
         return self.n_classes * self.class_size
 
 
+@dataclass(frozen=True)
+class Paths:
+    """Id i is reached from `slots[i]` by `turns[bounds[i]:bounds[i + 1]]`. Fork f has the turns 2f and 2f + 1."""
+
+    slots: np.ndarray
+    turns: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def huffman(cls, weights: np.ndarray, n_slots: int) -> "Paths":
+        """The paths in a Huffman tree for each slot, so that frequent ids have short ones or a slot to themselves."""
+        n_ids = len(weights)
+        roots, turn_to = _join_lightest(weights, n_slots)
+        tops, bounds = np.arange(n_ids, dtype=np.int32), np.zeros(n_ids + 1, np.int64)
+
+        def climb() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            ids, taken = np.arange(n_ids, dtype=np.int32), turn_to[:n_ids]
+            while len(ids := ids[taken >= 0]):
+                yield ids, (taken := taken[taken >= 0])
+                taken = turn_to[n_ids + taken // 2]
+
+        for ids, taken in climb():
+            tops[ids] = n_ids + taken // 2
+            bounds[1:][ids] += 1
+        turns = np.empty(np.cumsum(bounds, out=bounds)[-1], np.int32)
+        for height, (ids, taken) in enumerate(climb()):
+            turns[height:][bounds[ids]] = taken
+        order = np.argsort(roots).astype(np.int32)
+        return cls(order[np.searchsorted(roots[order], tops)], turns, bounds)
+
+    def of(self, ids: np.ndarray) -> "Paths":
+        """The paths of `ids`, in their order."""
+        starts = self.bounds.take(ids)
+        depths = self.bounds[1:].take(ids) - starts
+        return Paths(self.slots.take(ids), self.turns.take(ranges(starts, depths)), bounds_of(depths))
+
+    def narrowed(self, shape: Shape, ids: np.ndarray) -> tuple["Paths", np.ndarray, np.ndarray]:
+        """The part of a network that texts of `ids` can change: its paths, its columns, and `ids` as it counts them."""
+        met = np.zeros(len(self.slots), bool)
+        met[ids] = met[BOUNDARY] = True
+        own = self.of(np.flatnonzero(met))
+        passed = np.bincount(own.turns >> 1) > 0
+        turns = 2 * (np.cumsum(passed, dtype=np.int32) - 1)[own.turns >> 1] + (own.turns & 1)
+        outputs = np.ones(shape.n_classes + shape.n_ids, bool)
+        columns = np.flatnonzero(np.concatenate([np.repeat(met, 2 * shape.radius), outputs, passed]))
+        return Paths(own.slots, turns, own.bounds), columns, (np.cumsum(met, dtype=np.int32) - 1)[ids]
+
+
 class WindowNetwork:
-    """`parameters` has a column per neighbour's place and id, per class, and per token. Row 0 holds the biases."""
+    """`parameters` has a column per id and neighbour's place, per class, per slot and per fork. Row 0 holds the biases.
+
+    Without `paths`, id i is slot i.
+    """
 
-    def __init__(self, shape: Shape, parameters: np.ndarray):
+    def __init__(self, shape: Shape, parameters: np.ndarray, paths: Paths | None = None):
         self.shape = shape
-        self.parameters = parameters.reshape(shape.width, -1).astype(np.float32)
-        self._classes_from = 2 * shape.radius * shape.n_ids
+        self.paths = paths or Paths.huffman(np.ones(shape.n_ids), shape.n_ids)
+        # Columns are read at random, so each lies in one piece.
+        self.parameters = np.asfortranarray(parameters.reshape(shape.width, -1), np.float32)
+        self._classes_from = 2 * shape.radius * len(self.paths.slots)
+        self._forks_from = self._classes_from + shape.n_classes + shape.n_ids
 
     @classmethod
     def untrained(cls, shape: Shape, counts: np.ndarray) -> "WindowNetwork":
-        """A network that gives each id about its share of `counts`, whatever the neighbours."""
-        by_class = (counts + 1e-3).reshape(shape.class_size, shape.n_classes).T
+        """A network that gives each id about its share of `counts`, however many they are, whatever the neighbours."""
+        weights = np.pad(counts, (0, max(shape.n_ids - len(counts), 0))) + 1e-3
+        paths = Paths.huffman(weights, shape.n_ids)
+        by_class = np.bincount(paths.slots, weights).reshape(shape.class_size, shape.n_classes).T
+        by_turn = np.bincount(paths.turns, np.repeat(weights, np.diff(paths.bounds)))
         totals = by_class.sum(axis=1)
-        biases = np.log(np.concatenate([totals / totals.sum(), (by_class / totals[:, None]).ravel()]))
-        n_columns = 2 * shape.radius * shape.n_ids + len(biases)
-        parameters = np.random.default_rng(0).normal(0, 0.05, (shape.width, n_columns))
+        shares = [totals / totals.sum(), (by_class / totals[:, None]).ravel(), by_turn[1::2] / by_turn[::2]]
+        biases = np.log(np.concatenate(shares))
+        n_columns = 2 * shape.radius * len(weights) + len(biases)
+        parameters = np.random.default_rng(0).standard_normal((n_columns, shape.width), np.float32).T
+        parameters *= 0.05
         parameters[0, -len(biases) :] = biases
-        return cls(shape, parameters)
+        return cls(shape, parameters, paths)
 
     def log_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each token of the texts, its log-probability when it alone is masked."""
@@ -56,12 +119,14 @@ class WindowNetwork:
         result = np.empty(len(ids), np.float32)
         for start in range(0, len(ids), _BATCH):
             batch = self._by_class(ids, np.arange(start, min(start + _BATCH, len(ids))))
-            hidden = self._hidden(self._neighbours(padded, places[batch]))
-            total = 0
-            for parts, wanted in self._levels(ids[batch]):
+            hidden, targets = self._hidden(self._neighbours(padded, places[batch])), self.paths.of(ids[batch])
+            owners, forks, signs = self._forks(targets)
+            odds = signs * np.einsum("ij,ij->j", _columns(self.parameters, forks), _columns(hidden, owners))
+            total = np.bincount(owners, np.minimum(odds, 0) - np.log1p(np.exp(-np.abs(odds))), len(batch))
+            for parts, wanted in self._levels(targets.slots):
                 logits = self._logits(parts, hidden)
-                total = total + logits[wanted, np.arange(len(batch))]
-                total -= np.log(np.exp(logits, out=logits).sum(axis=0))
+                total = total + logits.take(wanted)
+                total -= np.log(_row_sums(np.exp(logits, out=logits)))
             result[batch] = total
         return result
 
@@ -69,33 +134,41 @@ class WindowNetwork:
         """Mask and predict every token once, in random order, with one AdaGrad step size per column."""
         padded, places = self._padded(ids, bounds)
         squares = np.ones(self.parameters.shape[1], np.float32)
-        shuffled = np.random.default_rng(0).permutation(np.arange(len(ids), dtype=np.int32))
+        np.random.default_rng(0).shuffle(places)
         for start in range(0, len(ids), _BATCH):
-            batch = self._by_class(ids, shuffled[start : start + _BATCH])
-            neighbours = self._neighbours(padded, places[batch])
-            for_outputs, for_sum = self.gradients(neighbours, ids[batch])
+            batch = self._by_class(padded, places[start : start + _BATCH])
+            neighbours = self._neighbours(padded, batch)
+            for_outputs, scattered = self.gradients(neighbours, padded[batch])
 
-            outputs = slice(self._classes_from, None)
-            squares[outputs] += np.square(for_outputs).mean(axis=0)
+            outputs = slice(self._classes_from, self._forks_from)
+            squares[outputs] += _mean_squares(for_outputs)
             self.parameters[:, outputs] -= learning_rate / np.sqrt(squares[outputs]) * for_outputs
-            columns = neighbours.ravel()
-            np.add.at(squares, columns, np.tile(np.square(for_sum).mean(axis=0), len(neighbours)))
-            steps = -learning_rate / np.sqrt(squares[neighbours])
-            for row, gradient in zip(self.parameters[1:], for_sum[1:], strict=True):
-                np.add.at(row, columns, (steps * gradient).ravel())
-
-    def gradients(self, neighbours: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of the loss of `targets`, sorted by class: for the output columns, and for each summed embedding."""
-        hidden = self._hidden(neighbours)
-        for_outputs, for_hidden = np.zeros_like(self.parameters[:, self._classes_from :]), np.zeros_like(hidden)
-        for parts, wanted in self._levels(targets):
+            for columns, gradient in scattered:
+                np.add.at(squares, columns, _mean_squares(gradient))
+                _add_to_columns(self.parameters, columns, -learning_rate / np.sqrt(squares.take(columns)) * gradient)
+
+    def gradients(self, neighbours: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
+        """Of the loss of `ids`, sorted by class: for all classes and slots, and as pairs of columns and gradients."""
+        hidden, targets = self._hidden(neighbours), self.paths.of(ids)
+        weights, inputs = self.parameters.T[self._classes_from : self._forks_from], hidden.T
+        for_outputs, for_hidden, for_level = np.empty_like(weights), np.zeros_like(hidden), np.empty_like(inputs)
+        for parts, wanted in self._levels(targets.slots):
             errors = self._logits(parts, hidden)
-            errors *= 1 / np.exp(errors, out=errors).sum(axis=0)
-            errors[wanted, np.arange(len(targets))] -= 1
+            # Dividing by the sums is left to the narrower matrices on either side of the errors.
+            sums = _row_sums(np.exp(errors, out=errors))
+            errors.ravel()[wanted] -= sums
+            scaled = inputs / sums[:, None]
             for outputs, tokens in parts:
-                for_outputs[:, outputs] = hidden[:, tokens] @ errors[:, tokens].T
-                for_hidden[:, tokens] += self.parameters[:, self._classes_from :][:, outputs] @ errors[:, tokens]
-        return for_outputs, for_hidden * (1 - hidden * hidden)
+                np.dot(errors[tokens].T, scaled[tokens], out=for_outputs[outputs])
+                np.dot(errors[tokens], weights[outputs], out=for_level[tokens])
+            for_hidden += for_level.T / sums
+
+        owners, forks, signs = self._forks(targets)
+        weights, inputs = _columns(self.parameters, forks), _columns(hidden, owners)
+        errors = (np.tanh(np.einsum("ij,ij->j", weights, inputs) / 2) - signs) / 2
+        _add_to_columns(for_hidden, owners, weights * errors)
+        for_sum = for_hidden * (1 - hidden * hidden)
+        return for_outputs.T, [(forks, inputs * errors), *((columns, for_sum) for columns in neighbours)]
 
     def _padded(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids with boundaries around every text, and where each id went."""
@@ -106,31 +179,74 @@ class WindowNetwork:
         return padded, places
 
     def _by_class(self, ids: np.ndarray, batch: np.ndarray) -> np.ndarray:
-        return batch[np.argsort(ids[batch] % self.shape.n_classes, kind="stable")]
+        n_classes = self.shape.n_classes
+        classes = (self.paths.slots.take(ids.take(batch)) % n_classes).astype(np.min_scalar_type(n_classes))
+        return batch[np.argsort(classes, kind="stable")]
 
     def _neighbours(self, padded: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The embedding column of each neighbour; the token itself is not among them."""
         radius = self.shape.radius
         distances = np.delete(np.arange(-radius, radius + 1), radius)[:, None]
-        return padded[places + distances] + self.shape.n_ids * np.arange(2 * radius)[:, None]
+        return padded.take(places + distances) * np.int64(2 * radius) + np.arange(2 * radius)[:, None]
 
     def _hidden(self, neighbours: np.ndarray) -> np.ndarray:
-        hidden = np.tanh(self.parameters.take(neighbours, axis=1).sum(axis=1))
+        hidden = np.tanh(self.parameters.T.take(neighbours, axis=0).sum(axis=0)).T
         hidden[0] = 1
         return hidden
 
+    def _forks(self, targets: Paths) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each turn: the token that takes it, the column of its fork, and its way as -1 or 1."""
+        signs = (2 * (targets.turns & 1) - 1).astype(np.float32)
+        return owners_of(targets.bounds), np.int64(self._forks_from) + (targets.turns >> 1), signs
+
     def _levels(self, targets: np.ndarray) -> list[tuple[list[tuple[slice, slice]], np.ndarray]]:
-        """Per softmax level: which output columns serve which tokens, and the right choice among them."""
+        """Per softmax level: which output columns serve which tokens, and which logits are the right choices."""
         n_classes, size = self.shape.n_classes, self.shape.class_size
         members, classes = np.divmod(targets, n_classes)
         spans = enumerate(pairwise(np.searchsorted(classes, np.arange(n_classes + 1)).tolist()))
         within = [(slice(n_classes + n * size, n_classes + (n + 1) * size), slice(*span)) for n, span in spans]
-        return [([(slice(n_classes), slice(None))], classes), (within, members)]
+        rows = np.arange(len(targets))
+        return [([(slice(n_classes), slice(None))], rows * n_classes + classes), (within, rows * size + members)]
 
     def _logits(self, parts: list[tuple[slice, slice]], hidden: np.ndarray) -> np.ndarray:
-        weights = self.parameters[:, self._classes_from :].T
-        logits = np.empty((len(weights[parts[0][0]]), hidden.shape[1]), np.float32)
+        """A row per token, shifted if its exponentials could leave the range of a float."""
+        weights, inputs = self.parameters[:, self._classes_from :], hidden.T
+        logits = np.empty((len(inputs), weights[:, parts[0][0]].shape[1]), np.float32)
         for outputs, tokens in parts:
-            np.matmul(weights[outputs], hidden[:, tokens], out=logits[:, tokens])
-        logits -= logits.max(axis=0)
+            np.dot(inputs[tokens], weights[:, outputs], out=logits[tokens])
+        if logits.max() > _SAFE_LOGIT or logits.min() < -_SAFE_LOGIT:
+            logits -= logits.max(axis=1, keepdims=True)
         return logits
+
+
+def _join_lightest(weights: np.ndarray, n_trees: int) -> tuple[np.ndarray, np.ndarray]:
+    """Join pairs until `n_trees` are left: their roots, heaviest first, and the turn to each id, then to each fork."""
+    n_ids, n_forks = len(weights), len(weights) - n_trees
+    roots, turn_to, made = np.arange(n_ids, dtype=np.int32), np.full(n_ids + n_forks, -1, np.int32), 0
+    while made < n_forks:
+        order = np.argsort(weights, kind="stable")
+        roots, weights = roots[order], weights[order]
+        n = min(np.searchsorted(weights, weights[0] + weights[1], "right") // 2, n_forks - made)
+        turn_to[roots[: 2 * n]] = 2 * made + np.arange(2 * n)
+        roots = np.concatenate([roots[2 * n :], n_ids + made + np.arange(n)], dtype=np.int32)
+        weights, made = np.concatenate([weights[2 * n :], weights[: 2 * n].reshape(n, 2).sum(axis=1)]), made + n
+    return roots[np.argsort(-weights, kind="stable")], turn_to
+
+
+def _row_sums(matrix: np.ndarray) -> np.ndarray:
+    return matrix @ np.ones(matrix.shape[1], np.float32)
+
+
+def _columns(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    return matrix.T.take(columns, axis=0).T
+
+
+def _mean_squares(matrix: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->j", matrix, matrix) / len(matrix)
+
+
+def _add_to_columns(matrix: np.ndarray, columns: np.ndarray, values: np.ndarray) -> None:
+    """Add to `columns`, which may repeat, of a column-major matrix. As complex numbers, two cells go at a time."""
+    cell, values = np.float32 if len(matrix) % 2 else np.complex64, np.asfortranarray(values, np.float32)
+    for row, addends in zip(matrix.T.view(cell).T, values.T.view(cell).T, strict=True):
+        np.add.at(row, columns, addends)

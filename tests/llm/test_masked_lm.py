@@ -2,6 +2,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfcast.llm import masked_lm
@@ -98,3 +99,83 @@ def test_every_row_is_scored_whole(spark, tmp_path):
             assert row.log_likelihood < 0 and 1 < row.perplexity < math.inf
         else:
             assert (row.log_likelihood, row.perplexity) == (0, None)
+
+
+def test_every_token_with_the_minimum_count_has_an_id_of_its_own(spark):
+    text = " ".join(f"word{number}" for number in range(70_000))
+    model = MaskedLanguageModel.fit(documents(spark, [text] * 5))
+    ids = model.vocabulary.encode(pa.array([text]))[1]
+    assert len(ids) == len(np.unique(ids)) == 70_000
+
+
+def test_the_order_of_the_letters_of_an_unseen_word_counts(spark):
+    texts = [" ".join(f"the {number:06}abcdefing" for number in range(start, 20_000, 20)) for start in range(20)]
+    model = MaskedLanguageModel.fit(documents(spark, texts))
+    # The words and their scrambled forms are made up for the test.
+    usual, *scrambled = scores(spark, model, [f"the 019019019{stem}ing" for stem in ("abcdef", "defabc", "fedcba")])
+    assert all(usual.log_likelihood > score.log_likelihood + 5 for score in scrambled)
+
+
+def test_rare_words_keep_their_identity_and_their_pieces_are_counted_as_encoded(spark):
+    texts = [*filter(None, ODD_TEXTS), prose(0, 5000), prose(0, 300, "bb")]
+    vocabulary = MaskedLanguageModel.fit(documents(spark, texts)).vocabulary
+    words = {*prose(1, 500).split(), *prose(1, 500, "cc").split(), "ab cde", "abcde", "a b", "ab", "\x00", "\x00\x00"}
+    assert len({vocabulary.encode(pa.array([word]))[1].tobytes() for word in words}) == len(words)
+    ids = vocabulary.encode(pa.array(texts))[1]
+    np.testing.assert_array_equal(np.bincount(ids, minlength=len(vocabulary.counts)), vocabulary.counts)
+
+
+def forked_network(n_ids=60):
+    network = WindowNetwork.untrained(TINY, 1000 // np.arange(1, n_ids + 1))
+    network.parameters[:] = np.random.default_rng(1).normal(0, 0.5, network.parameters.shape)
+    return network
+
+
+def test_ids_that_share_slots_start_at_their_shares_and_stay_normalised():
+    counts = 1000 // np.arange(1, 61)
+    ids, bounds = np.array([[40, token, 50] for token in range(60)]).ravel(), np.arange(0, 181, 3)
+    shares = np.exp(WindowNetwork.untrained(TINY, counts).log_probabilities(ids, bounds)[1::3])
+    np.testing.assert_allclose(shares, counts / counts.sum(), rtol=0.1)
+    assert np.exp(forked_network().log_probabilities(ids, bounds)[1::3]).sum() == pytest.approx(1, abs=1e-5)
+
+
+@pytest.mark.parametrize("shift", [-200, 200])
+def test_logits_far_from_zero_give_the_same_probabilities(shift):
+    ids, bounds, shifted = np.arange(TINY.n_ids), np.array([0, TINY.n_ids]), random_network()
+    shifted.parameters[0, -TINY.n_classes - TINY.n_ids :] += shift
+    expected = random_network().log_probabilities(ids, bounds)
+    np.testing.assert_allclose(shifted.log_probabilities(ids, bounds), expected, atol=1e-3)
+
+
+def test_a_training_step_through_forks_follows_the_numerical_gradient():
+    ids, bounds = np.random.default_rng(0).integers(1, 30, 60), np.array([0, 25, 60])
+    before, after = forked_network(30), forked_network(30)
+    after.train(ids, bounds, learning_rate=0.01)
+    numerical = np.zeros(before.parameters.shape)
+    for cell in np.ndindex(numerical.shape):
+        for sign in (1, -1):
+            moved = WindowNetwork(TINY, before.parameters.copy(), before.paths)
+            moved.parameters[cell] += sign * 0.01
+            numerical[cell] += sign * moved.log_probabilities(ids, bounds).sum(dtype=float) / 0.02
+    used = np.linalg.norm(numerical, axis=0) > 0.05
+    step, slope = (after.parameters - before.parameters)[:, used], numerical[:, used]
+    assert used[TINY.n_ids - 30 :].sum() > 12
+    assert ((step * slope).sum(axis=0) > 0.999 * np.linalg.norm(step, axis=0) * np.linalg.norm(slope, axis=0)).all()
+
+
+@pytest.mark.parametrize("sent_as", [np.float32, np.float16])
+def test_mixing_changed_columns_equals_averaging_whole_networks_up_to_rounding(spark, monkeypatch, sent_as):
+    monkeypatch.setattr(masked_lm, "_SENT_AS", sent_as)
+    monkeypatch.setattr(masked_lm, "_FAN_IN", 2)
+    shards = [np.random.default_rng(shard).integers(1, 30_000, 500 * shard, np.int32) for shard in range(10)]
+    mixed, expected = forked_network(30_000), 0
+    for ids in shards:
+        own = forked_network(30_000)
+        own.train(ids, np.array([0, len(ids)]), 0.2)
+        expected = expected + own.parameters * len(ids) / sum(map(len, shards))
+    rows = [(shard, 0, ids.tobytes()) for shard, ids in enumerate(shards)]
+    rows = spark.createDataFrame(rows, "shard int, draw bigint, ids binary")
+    masked_lm._mixing_round(mixed, spark.sparkContext.broadcast(mixed.paths), rows, len(shards), 0.2)
+    # Half a unit in the last place each for the start, the bundle and two levels of averages; the same for the sums.
+    rounding = 2 * (np.finfo(sent_as).eps + np.finfo(np.float32).eps)
+    np.testing.assert_allclose(mixed.parameters, expected, rtol=rounding, atol=rounding)
