@@ -32,7 +32,7 @@ SCAN = SecretScanner().scan
 
 def plain_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [(*m.span(2), 0, "assign") for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 12]
+    spans = [(*m.span(), 0, "assign") for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 12]
     spans += [(*m.span(), 1, "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
     spans += [(*m.span(), 2, "hex") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
     return [(kind, start, end) for start, end, _, kind in sorted(spans, key=lambda span: (span[0], span[2]))]
@@ -85,6 +85,13 @@ def test_the_report_matches_plain_regular_expressions(spark, data_dir, tmp_path)
     assert_same_rows(scan_secrets(spark, str(tmp_path)), expected)
 
 
+def test_a_reported_assignment_begins_at_its_name_but_only_its_value_must_be_long(spark, tmp_path):
+    texts = [f"é token: '{'0f' * 8}'", "password = elevenchars", f"token%3D{VALUE}"]
+    write_parquet(tmp_path / "documents.parquet", enumerate(texts), corpora.DOCS)
+    expected = [(0, 1, "assign:2:26,hex:10:26"), (1, 0, ""), (2, 0, "assign:0:25")]
+    assert_same_rows(scan_secrets(spark, str(tmp_path)).select("doc_id", "n_assign", "spans"), expected)
+
+
 @given(st.lists(st.sampled_from(sorted(WRAPPERS)), min_size=1, max_size=3))
 @settings(deadline=None, database=None, max_examples=150)
 def test_a_secret_is_found_under_any_nesting_and_mapped_into_its_wrapping(names):
