@@ -4,11 +4,14 @@ Order lines are totalled per day before anything is grouped by series. However m
 series has, it then holds at most one row per calendar day, so no series can overload a task.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import week_start
 from shelfcast.operators.cleaning import clean_order_lines
+from shelfcast.operators.grouping import grouped
 from shelfcast.schema import HISTORY_DAYS, SERIES, SERIES_DAY
 from shelfcast.session import shuffle_tasks
 
@@ -29,12 +32,12 @@ def sales_of(raw: DataFrame, *carry: Column | str) -> DataFrame:
 
 def daily_totals(sales: DataFrame, *aggregates: Column) -> DataFrame:
     """The total `y` and any further `aggregates` of sales, per day and series."""
-    return sales.groupBy(*SERIES_DAY).agg(F.sum("y").alias("y"), *aggregates)
+    return grouped(sales, SERIES_DAY, F.sum("y").alias("y"), *aggregates)
 
 
-def daily_demand(raw: DataFrame) -> DataFrame:
-    """Raw order lines cleaned and totalled per day and series."""
-    return daily_totals(sales_of(raw))
+def daily_demand(raw: DataFrame, *aggregates: Column, carry: Sequence[Column | str] = ()) -> DataFrame:
+    """Raw order lines cleaned and totalled per day and series. Further `aggregates` may read the `carry` columns."""
+    return grouped(raw, SERIES_DAY, F.sum("y").alias("y"), *aggregates, prepare=lambda lines: sales_of(lines, *carry))
 
 
 def series_bounds(daily: DataFrame) -> DataFrame:

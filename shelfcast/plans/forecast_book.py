@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from shelfcast.operators.grouping import with_copies
 from shelfcast.operators.issued import current_forecasts, unusable_forecasts, usable_forecasts
 from shelfcast.schema import SERIES_DAY, SERIES_DAY_SCHEMA
 from shelfcast.session import concurrently
@@ -20,10 +21,11 @@ CURRENT = Table(
 
 def record_forecasts(output: Output, log: DataFrame) -> set[str]:
     """Store each forecast of `log` once, as issued or in quarantine, and name the weeks with issued ones."""
+    distinct = with_copies(log).drop("copies")
     weeks, _ = concurrently(
         output.spark,
-        lambda: output.upsert(ISSUED, usable_forecasts(log.distinct())),
-        lambda: output.upsert(UNUSABLE, unusable_forecasts(log.distinct())),
+        lambda: output.upsert(ISSUED, usable_forecasts(distinct)),
+        lambda: output.upsert(UNUSABLE, unusable_forecasts(distinct)),
     )
     return weeks
 

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.cleaning import load_day
-from shelfcast.operators.series import daily_totals, sales_of
+from shelfcast.operators.grouping import grouped
+from shelfcast.operators.series import daily_demand, sales_of
 from shelfcast.schema import SERIES_DAY, SERIES_DAY_SCHEMA
 from shelfcast.session import checkpoint
 from shelfcast.sources.outputs import BY_WEEK, Output, Table
@@ -23,8 +24,8 @@ DAILY_TOTALS = Table(
 
 def totals_of(raw: DataFrame) -> DataFrame:
     """Raw order lines as rows of `DAILY_TOTALS`."""
-    sales = sales_of(raw, "loaded_at")
-    return daily_totals(sales, F.count("*").alias("n_lines"), F.max("loaded_at").cast("date").alias("last_load_day"))
+    last_load_day = F.max("loaded_at").cast("date").alias("last_load_day")
+    return daily_demand(raw, F.count("*").alias("n_lines"), last_load_day, carry=["loaded_at"])
 
 
 def add_totals(output: Output, totals: DataFrame, weeks: set[str] | None = None) -> set[str]:
@@ -32,7 +33,7 @@ def add_totals(output: Output, totals: DataFrame, weeks: set[str] | None = None)
 
     def summed(stored: DataFrame, new: DataFrame) -> DataFrame:
         sums = F.sum("y").alias("y"), F.sum("n_lines").alias("n_lines"), F.max("last_load_day").alias("last_load_day")
-        return stored.unionByName(new).groupBy(*SERIES_DAY).agg(*sums)
+        return grouped(stored.unionByName(new), SERIES_DAY, *sums)
 
     return output.merge(DAILY_TOTALS, totals, summed, weeks)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.cleaning import load_quality
 from shelfcast.operators.grouping import with_copies
+from shelfcast.plans.totals import totals_of
 from tests.helpers import assert_same_rows, frame, physical_plan, sale
 
 # One line is hot, some come twice, and one has nulls.
@@ -34,3 +35,9 @@ def test_the_quality_report_deals_lines_out_before_it_looks_for_repeats(one_spli
     report = load_quality(one_split)
     assert "REPARTITION_BY_NUM" in physical_plan(report)
     assert_same_rows(report.select("n_rows", "n_null_date", "n_repeats"), [(1202, 2, len(LINES) - len(set(LINES)))])
+
+
+def test_daily_totals_are_added_up_in_tasks_of_bounded_size(one_split):
+    totals, lines = totals_of(one_split), Counter(line[3] for line in LINES if line[1])
+    assert_same_rows(totals.select("item_id", "y", "n_lines"), [(item, float(n), n) for item, n in lines.items()])
+    assert most_rows_in_a_task(totals) < 110
