@@ -6,10 +6,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import calendar_features
 from shelfcast.operators import packed_boosting
-from shelfcast.operators.boosting import BoostingSettings, PackedTrees, fit_boosted_trees
-from shelfcast.operators.trees import load_model
-from shelfcast.schema import MODEL_INPUTS, SERIES_DAY_SCHEMA, ddl
+from shelfcast.operators.boosting import (
+    BoostingSettings,
+    PackedTrees,
+    fit_boosted_trees,
+    fit_prepared,
+    prepare_for_boosting,
+)
+from shelfcast.operators.splitting import count_by_date
+from shelfcast.operators.trees import TreeModel, leaf_reached, load_model, rows_by_leaf
+from shelfcast.schema import CALENDAR_FEATURES, MODEL_INPUTS, SERIES_DAY_SCHEMA, ddl
 from shelfcast.session import UNPACKED_ROWS
 from tests.helpers import assert_same_rows, day, frame
 
@@ -55,3 +63,26 @@ def test_neither_row_order_nor_tasks_change_a_packed_fit(rows, packed, monkeypat
 def test_a_packed_fit_refuses_missing_inputs(rows, packed):
     with pytest.raises(Exception, match="must not be null"):
         fit_boosted_trees(rows.withColumn("lag_1", F.when(F.col("item_id") != "7", F.col("lag_1"))), QUICK)
+
+
+def test_calendar_inputs_are_stored_once_a_day_and_fitted_as_by_spark_ml(rows, configure):
+    dated = rows.withColumns(calendar_features(F.col("date"))).withColumn("y_true", F.expr("y_true + 3 * dow"))
+    expected = fit_boosted_trees(dated, QUICK)
+    configure({UNPACKED_ROWS: "0"})
+    prepared = prepare_for_boosting(dated.coalesce(1), QUICK, count_by_date(dated))
+    assert sum(len(block.run_bins) for block in prepared.blocks.collect()) == 20 * len(CALENDAR_FEATURES)
+    fitted = fit_prepared(prepared, QUICK)
+    assert fitted.model.split_counts()["dow"] > 0
+    assert_same_rows(*(own.score(dated).select("item_id", "y_pred") for own in (fitted, expected)))
+
+
+def test_rows_followed_by_number_reach_the_same_leaves_as_whole_columns():
+    random = np.random.default_rng(2)
+    inputs = np.where(random.random((5, 30_000)) < 0.1, np.nan, random.normal(size=(5, 30_000)).round(1))
+    nodes = [(n % 5, round(random.normal(), 1), n % 3 == 0, 2 * n + 1, 2 * n + 2, None) for n in range(255)]
+    nodes += [(None, None, None, None, None, float(n)) for n in range(255, 511)]
+    expected = leaf_reached(nodes, 0, inputs)
+    assert (TreeModel(0, {0: nodes}).predict(inputs) == expected).all()
+    wanted = set(np.unique(expected)[::2].tolist())
+    found = {leaf: own.tolist() for leaf, own in rows_by_leaf(nodes, wanted, inputs).items()}
+    assert found == {leaf: np.flatnonzero(expected == leaf).tolist() for leaf in wanted}
