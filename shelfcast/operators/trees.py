@@ -6,7 +6,7 @@ A row goes to `left_child` if its `feature` is at most `threshold`, or is missin
 `leaf_value` reached in every tree of a version.
 """
 
-from collections.abc import Container, Iterator, Sequence
+from collections.abc import Container, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from shelfcast.operators.workers import ready_worker
 from shelfcast.schema import MODEL_INPUTS
 
 # A model is sent to every task. This is over thirty times the nodes of 300 full trees of depth 8.
@@ -22,6 +23,8 @@ MAX_NODES = 5_000_000
 _LEAST_MASKED_SHARE = 1 / 32
 # With more nodes and more rows than these, `rows_by_leaf` is faster than `leaf_reached`.
 _FEW_NODES, _FEW_ROWS = 127, 20_000
+# Every node costs a few NumPy calls, so Spark's batches are gathered until they hold this many rows.
+_SCORED_TOGETHER = 100_000
 
 # (input position or None at a leaf, threshold, missing_left, left_child, right_child, leaf_value)
 Node = tuple[int | None, float, bool, int, int, float]
@@ -39,10 +42,11 @@ class TreeModel:
         """The prediction for each row, from columns of doubles in training order; null is missing."""
 
         @F.arrow_udf("double")
-        def predict(*columns: pa.Array) -> pa.Array:
-            return pa.array(self.predict([np.asarray(column) for column in columns]))
+        def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            ready_worker()
+            return (pa.array(self.predict(as_columns(lists))) for lists in _gathered(batches))
 
-        return predict(*inputs)
+        return predict(F.array(*inputs).cast("array<double>"))
 
     def predictions(self, instances: Column | str) -> Column:
         """The predictions, in order, for an array of instances that each list their inputs in training order."""
@@ -119,6 +123,27 @@ def _node(node: Row) -> Node:
     return position, node.threshold, node.missing_left, node.left_child, node.right_child, node.leaf_value
 
 
+def _gathered(batches: Iterable[pa.Array]) -> Iterator[list[pa.Array]]:
+    waiting, n_rows = [], 0
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        n_rows += len(batch)
+        if n_rows >= _SCORED_TOGETHER:
+            yield waiting
+            waiting, n_rows = [], 0
+    if waiting:
+        yield waiting
+
+
+def as_columns(batches: Sequence[pa.Array]) -> np.ndarray:
+    """Equally long lists of doubles as one array per position, with NaN for null.
+
+    Spark hands one list per row to Python much faster than a column per value.
+    """
+    parts = [np.asarray(batch.flatten()).reshape(len(batch), -1).T for batch in batches]
+    return np.concatenate(parts, axis=1, out=np.empty((len(parts[0]), sum(map(len, batches)))))
+
+
 def leaf_reached(nodes: list[Node], start: int, inputs: Sequence[np.ndarray]) -> np.ndarray:
     """Each row's leaf below `start`. Whole-column arithmetic on small integers beats following rows one by one."""
     position, threshold, missing_left, left_child, right_child, _ = nodes[start]

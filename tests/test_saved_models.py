@@ -94,3 +94,15 @@ def test_permutation_importance_matches_rescoring_the_shuffled_rows(spark, model
     splits = [node.get("feature") for _, _, nodes in TREES for node in nodes]
     expected = [(name, splits.count(name), rmse(None), rmse(name), rmse(name) - rmse(None)) for name in MODEL_INPUTS]
     assert_same_rows(permutation_importance(dataset, model), expected)
+
+
+def test_small_batches_are_scored_together_and_keep_their_order(spark, configure):
+    class BatchSizeModel(tree_models.TreeModel):
+        def predict(self, inputs):
+            return inputs[0] + len(inputs[0])
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"})
+    rows = spark.range(130_000, numPartitions=1).selectExpr("cast(id as double) as number")
+    scored = rows.withColumn("y_pred", BatchSizeModel(0, {}).prediction(["number"]))
+    sizes = scored.selectExpr("y_pred - number as size").groupBy("size").count()
+    assert_same_rows(sizes, [(100_000.0, 100_000), (30_000.0, 30_000)])
