@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +87,10 @@ def test_rows_followed_by_number_reach_the_same_leaves_as_whole_columns():
     wanted = set(np.unique(expected)[::2].tolist())
     found = {leaf: own.tolist() for leaf, own in rows_by_leaf(nodes, wanted, inputs).items()}
     assert found == {leaf: np.flatnonzero(expected == leaf).tolist() for leaf in wanted}
+
+
+def test_rows_handed_over_as_lists_come_apart_into_contiguous_inputs():
+    lists = pa.array([[9.0, 9.0], [1.0, None], [2.0, 5.0], [3.0, 6.0]])
+    columns = packed_boosting.as_columns([lists[1:3], lists[3:]])
+    np.testing.assert_array_equal(columns, [[1.0, 2.0, 3.0], [np.nan, 5.0, 6.0]])
+    assert columns.flags.c_contiguous
