@@ -5,8 +5,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from shelfcast.plans import totals
+from shelfcast.plans import feature_table, totals
 from shelfcast.plans.feature_table import (
     FEATURE_CHANGES,
     FEATURES,
@@ -17,6 +18,7 @@ from shelfcast.plans.feature_table import (
 )
 from shelfcast.plans.forecast_book import CURRENT, UNUSABLE, update_current_forecasts
 from shelfcast.plans.ingest import ingest_files
+from shelfcast.sources import outputs
 from shelfcast.sources.outputs import Output
 from tests import brute_force
 from tests.helpers import assert_same_rows, day, frame, noon, random_sales, sale
@@ -106,6 +108,20 @@ def test_refreshes_from_corrected_files_take_lines_back_and_equal_a_rebuild(spar
     assert set(untouched) <= set(Output(spark, location).folders(FEATURES))
 
 
+def test_a_refresh_rewrites_dates_without_a_copy_even_if_series_share_a_hash(spark, location, monkeypatch):
+    monkeypatch.setattr(feature_table, "_series_hash", lambda: F.length("item_id").cast("bigint"))
+    lines = [sale(sold, item=item, loaded=50) for sold in (0, 45) for item in ("cap", "hat", "tie", "sock")]
+    lines += [sale(20, 3, item="cap", loaded=52), sale(40, 2, item="hat", loaded=52)]
+    raw = frame(spark, lines, "raw_demand")
+    refresh_features(raw, location, until=noon(51))
+    checkpoint, copied = outputs.checkpoint, []
+    monkeypatch.setattr(outputs, "checkpoint", lambda rows: copied.append(rows.columns) or checkpoint(rows))
+    output = refresh_features(raw, location)
+    assert copied == [totals.DAILY_TOTALS.columns]
+    assert_same_rows(output.read(FEATURES), features_of(lines))
+    assert_same_rows(output.read(FEATURE_CHANGES).groupBy("item_id").count(), [("cap", 18), ("hat", 6)])
+
+
 def test_a_backfill_replaces_its_dates_stale_rows_included(spark, location):
     stale = [sale(sold, item=item) for sold in (0, 40) for item in ("c", "a", "b")]
     fresh = [sale(1, 9, item="a"), sale(33, 9, item="a")]
