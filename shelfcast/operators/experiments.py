@@ -91,9 +91,10 @@ def tune(
     train, fits = dataset.part(TRAIN), F.col("date") <= date_literal(fit_dates[-1])
     rows_per_date = {date: dataset.rows_per_date[date] for date in fit_dates}
     prepared = boosting.prepare_for_boosting(train.where(fits), settings, rows_per_date)
+    grid = [(depth, rate_pct) for depth in depths for rate_pct in rates_pct]
+    candidates = [replace(settings, max_depth=depth, learning_rate=rate_pct / 100) for depth, rate_pct in grid]
 
-    def run(depth: int, rate_pct: int) -> DataFrame:
-        fitted = boosting.fit_prepared(prepared, replace(settings, max_depth=depth, learning_rate=rate_pct / 100))
+    def validated(depth: int, rate_pct: int, fitted: boosting.FittedTrees) -> DataFrame:
         return fitted.score(train.where(~fits)).agg(
             F.lit(depth).alias("max_depth"),
             F.lit(rate_pct).alias("rate_pct"),
@@ -103,8 +104,8 @@ def tune(
             accuracy.rmse(NAIVE_FORECAST, "naive_rmse"),
         )
 
-    candidates = (partial(run, depth, rate_pct) for depth in depths for rate_pct in rates_pct)
-    results = reduce(DataFrame.union, concurrently(spark, *candidates))
+    models = boosting.fit_candidates(spark, prepared, candidates)
+    results = reduce(DataFrame.union, (validated(*point, fitted) for point, fitted in zip(grid, models)))
     return flag_first(results, ["max_depth", "rate_pct"], ["valid_rmse", "max_depth", "rate_pct"], "chosen")
 
 
