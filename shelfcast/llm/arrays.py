@@ -1,10 +1,28 @@
 """Ragged arrays in NumPy and Arrow. `bounds` are offsets: item i is `values[bounds[i]:bounds[i + 1]]`."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 
 # The multipliers of the SplitMix64 generator, and 2**64 divided by the golden ratio.
 _MIX_1, _MIX_2, GOLDEN = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB), np.uint64(0x9E3779B97F4A7C15)
+# Processors fetch cache lines of 64 bytes in pairs.
+_ALIGNMENT = 128
+
+
+def aligned(shape: tuple[int, ...], dtype=np.float32) -> np.ndarray:
+    """An uninitialised array that starts on a cache line, so that a row of 64 bytes is one fetch and not two."""
+    n_bytes = math.prod(shape) * np.dtype(dtype).itemsize
+    spare = np.empty(n_bytes + _ALIGNMENT, np.uint8)
+    return np.ndarray(shape, dtype, spare, -spare.ctypes.data % _ALIGNMENT)
+
+
+def add_to_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add to distinct `rows` of a row-major matrix. As opaque cells, rows are put back faster than by indexing."""
+    sums, whole_row = matrix.take(rows, axis=0), f"V{matrix.shape[1] * matrix.itemsize}"
+    sums += values
+    matrix.view(whole_row).put(rows, sums.view(whole_row))
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -22,12 +22,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import binaries, bounds_of, ranges, run_starts, sums_within, unpack
+from shelfcast.llm.arrays import add_to_rows, aligned, binaries, bounds_of, ranges, run_starts, sums_within, unpack
 from shelfcast.llm.repeated_rows import with_draws
 from shelfcast.llm.shared_items import SharedItems
 from shelfcast.llm.tasks import deal, parts_for, per_worker
 from shelfcast.llm.text import BLANKS, Words, in_chunks, whole_text
 from shelfcast.llm.window_network import Shape, WindowNetwork
+from shelfcast.operators.workers import ready_worker
 from shelfcast.session import stored
 
 SCORE_TYPE = "struct<n_tokens: bigint, log_likelihood: double, perplexity: double>"
@@ -59,6 +60,7 @@ class Vocabulary:
         """Give an id to every token of `texts` that occurs `min_count` times, every such piece, and every byte."""
 
         def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ready_worker()
             for chunk in in_chunks(batches, 2**22):
                 yield pa.record_batch(pc.value_counts(_tokens(chunk["text"]).spellings()).flatten(), ["text", "n"])
 
@@ -90,10 +92,7 @@ class Vocabulary:
 
     def _spell(self, words: Words, sizes: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
         """The id of each word or else the ids of its pieces, and the bounds of each word among them."""
-        keys = pa.array(words.fingerprints()).dictionary_encode()
-        distinct = keys.dictionary.to_numpy()
-        at = np.searchsorted(self.keys[:-1], distinct)
-        ids = np.where(self.keys[at] == distinct, self.ids[at], -1).take(keys.indices.to_numpy())
+        ids = self._look_up(words.fingerprints())
         lengths = np.ones(len(ids), np.int64)
         if len(rare := np.flatnonzero(ids < 0)):
             unknown = replace(words, starts=words.starts[rare], ends=words.ends[rare]).spellings()
@@ -104,6 +103,22 @@ class Vocabulary:
             ids[ids < 0] = piece_ids
         return ids, bounds_of(lengths)
 
+    def _look_up(self, keys: np.ndarray) -> np.ndarray:
+        """The id of each fingerprint, or -1. Only the few that are not first or second in their bucket are searched."""
+        shift, firsts = self._buckets
+        at = firsts.take((keys >> shift).view(np.int64)).astype(np.int64)
+        at += self.keys.take(at, mode="clip") < keys
+        further = np.flatnonzero(self.keys.take(at, mode="clip") < keys)
+        at[further] = np.searchsorted(self.keys, keys[further])
+        return np.where(self.keys.take(at, mode="clip") == keys, self.ids.take(at, mode="clip"), -1)
+
+    @cached_property
+    def _buckets(self) -> tuple[int, np.ndarray]:
+        """The shift that leaves a key's bucket, and where each bucket starts. There are two to four for each key."""
+        n_bits = len(self.keys).bit_length() + 1
+        sizes = np.bincount((self.keys >> 64 - n_bits).view(np.int64), minlength=2**n_bits)
+        return 64 - n_bits, bounds_of(sizes).astype(np.int32)
+
 
 @dataclass(frozen=True)
 class MaskedLanguageModel:
@@ -136,6 +151,7 @@ class MaskedLanguageModel:
         n_shards = parts_for(int(vocabulary.counts.sum()), shard_tokens)
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ready_worker()
             for chunk in in_chunks(batches):
                 _, ids, bounds = shared.value.encode(chunk["text"])
                 yield pa.record_batch({"draw": chunk["draw"], "ids": binaries(ids, bounds)})
@@ -166,6 +182,7 @@ class MaskedLanguageModel:
 
         @F.arrow_udf(SCORE_TYPE)
         def pseudo_likelihood(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            ready_worker()
             return map(model()._score, in_chunks(batches))
 
         return pseudo_likelihood(whole_text(text))
@@ -191,17 +208,18 @@ def _mixing_round(
     edges = np.arange(_BLOCK, n_columns, _BLOCK)
     start = SharedItems(shards.sparkSession, np.split(network.parameters.T, edges))
 
-    def train_shard(rows: pa.Table, total: np.ndarray) -> int:
+    def train_shard(rows: pa.Table, total: np.ndarray, room: np.ndarray) -> int:
         ids, bounds = unpack(rows["ids"], np.int32)
         own_paths, columns, ids = paths.value.narrowed(shape, ids)
-        own_edges, weights = np.searchsorted(columns, edges), np.empty((len(columns), shape.width), np.float32)
-        parts = np.split(columns, own_edges)
-        for block, part, values in zip(start, parts, np.split(weights, own_edges), strict=True):
-            values[:] = block.take(part % _BLOCK, axis=0)
-        own = WindowNetwork(shape, weights.T, own_paths)
-        own.train(ids, bounds, learning_rate)
-        for block, part, values in zip(start, parts, np.split(own.parameters.T, own_edges), strict=True):
-            total[part] = total.take(part, axis=0) + len(ids) * (values - block.take(part % _BLOCK, axis=0))
+        own_edges, weights = np.searchsorted(columns, edges), room[: len(columns)]
+        parts, own_blocks = np.split(columns % _BLOCK, own_edges), np.split(weights, own_edges)
+        for block, part, values in zip(start, parts, own_blocks, strict=True):
+            block.take(part, axis=0, out=values, mode="clip")
+        WindowNetwork(shape, weights.T, own_paths).train(ids, bounds, learning_rate)
+        for block, part, values, sums in zip(start, parts, own_blocks, np.split(total, edges), strict=True):
+            values -= block.take(part, axis=0)
+            values *= len(ids)
+            add_to_rows(sums, part, values)
         return len(ids)
 
     def change_row(bundle: int, block: int, n_tokens: int, total: np.ndarray) -> pa.RecordBatch:
@@ -212,12 +230,15 @@ def _mixing_round(
 
     def add_change(block: np.ndarray, row: Row | dict, weight: int) -> None:
         columns, change = np.frombuffer(row["columns"], np.uint16), np.frombuffer(row["change"], _SENT_AS)
-        block[columns] = block.take(columns, axis=0) + np.float32(weight) * change.reshape(-1, shape.width)
+        add_to_rows(block, columns, np.float32(weight) * change.reshape(-1, shape.width))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ready_worker()
+        # The shards' weights take turns in it. The part that none of them fills takes no memory.
+        room = aligned((n_columns, shape.width))
         for bundle, tables in groupby(_by_shard(batches), lambda rows: rows["bundle"][0].as_py()):
             total = np.zeros((n_columns, shape.width), np.float32)
-            n_tokens = sum(train_shard(rows, total) for rows in tables)
+            n_tokens = sum(train_shard(rows, total, room) for rows in tables)
             for number, block in enumerate(np.split(total, edges)):
                 yield change_row(bundle, number, n_tokens, block)
 

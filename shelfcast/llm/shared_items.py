@@ -4,10 +4,12 @@ import pickle
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+from shelfcast.llm.arrays import aligned
 from shelfcast.session import shared_folder
 
 
@@ -29,7 +31,7 @@ class SharedItems:
             return
         with files.open_output_stream(path) as stream:
             for item in items:
-                pickle.dump(item, stream, pickle.HIGHEST_PROTOCOL)
+                _write(item, stream)
 
     def __iter__(self) -> Iterator:
         if self._broadcast:
@@ -38,7 +40,7 @@ class SharedItems:
         files, path = FileSystem.from_uri(self._uri)
         with files.open_input_stream(path) as stream:
             for _ in range(self._length):
-                yield pickle.load(stream)
+                yield _read(stream)
 
     def discard(self) -> None:
         """Remove the file or the broadcast that this object made."""
@@ -47,3 +49,21 @@ class SharedItems:
         else:
             files, path = FileSystem.from_uri(self._uri)
             files.delete_file(path)
+
+
+def _write(item: object, stream: pa.NativeFile) -> None:
+    """The pickle of `item`, and after it the contents of its arrays."""
+    buffers = []
+    pickled = pickle.dumps(item, pickle.HIGHEST_PROTOCOL, buffer_callback=lambda buffer: buffers.append(buffer.raw()))
+    pickle.dump((pickled, [len(buffer) for buffer in buffers]), stream)
+    for buffer in buffers:
+        stream.write(buffer)
+
+
+def _read(stream: pa.NativeFile) -> object:
+    """The next item. Its arrays are aligned and can get huge pages, unlike those from inside a pickle."""
+    pickled, sizes = pickle.load(stream)
+    buffers = [aligned((size,), np.uint8) for size in sizes]
+    if [stream.readinto(buffer) for buffer in buffers] != sizes:
+        raise EOFError("The file of shared items ends inside an array.")
+    return pickle.loads(pickled, buffers=buffers)

@@ -6,17 +6,19 @@ at each fork of a tree. That is exactly normalised, and its cost per token grows
 logarithm of the vocabulary. Matrices have one column per token.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 
-from shelfcast.llm.arrays import bounds_of, owners_of, ranges
+from shelfcast.llm.arrays import aligned, bounds_of, ranges
 
 # The id that stands for what lies beyond either end of a text.
 BOUNDARY = 0
 _BATCH = 4096
+# BLAS multiplies this many rows where they lie. It would first copy more of them, and clear the result.
+_TILE = 512
 _SAFE_LOGIT = 50
 
 
@@ -71,6 +73,13 @@ class Paths:
         depths = self.bounds[1:].take(ids) - starts
         return Paths(self.slots.take(ids), self.turns.take(ranges(starts, depths)), bounds_of(depths))
 
+    def taken_by(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each turn on the paths of `ids`, in their order: the place of its id among them, and the turn."""
+        ends = self.bounds[1:].take(ids)
+        own_ends = np.cumsum(ends - self.bounds.take(ids))
+        owners = np.cumsum(np.bincount(own_ends)[:-1])
+        return owners, self.turns.take((ends - own_ends).take(owners) + np.arange(len(owners)))
+
     def narrowed(self, shape: Shape, ids: np.ndarray) -> tuple["Paths", np.ndarray, np.ndarray]:
         """The part of a network that texts of `ids` can change: its paths, its columns, and `ids` as it counts them."""
         met = np.zeros(len(self.slots), bool)
@@ -96,6 +105,7 @@ class WindowNetwork:
         self.parameters = np.asfortranarray(parameters.reshape(shape.width, -1), np.float32)
         self._classes_from = 2 * shape.radius * len(self.paths.slots)
         self._forks_from = self._classes_from + shape.n_classes + shape.n_ids
+        self._classes = (self.paths.slots % shape.n_classes).astype(np.min_scalar_type(shape.n_classes))
 
     @classmethod
     def untrained(cls, shape: Shape, counts: np.ndarray) -> "WindowNetwork":
@@ -108,7 +118,7 @@ class WindowNetwork:
         shares = [totals / totals.sum(), (by_class / totals[:, None]).ravel(), by_turn[1::2] / by_turn[::2]]
         biases = np.log(np.concatenate(shares))
         n_columns = 2 * shape.radius * len(weights) + len(biases)
-        parameters = np.random.default_rng(0).standard_normal((n_columns, shape.width), np.float32).T
+        parameters = np.random.default_rng(0).standard_normal(dtype=np.float32, out=aligned((n_columns, shape.width))).T
         parameters *= 0.05
         parameters[0, -len(biases) :] = biases
         return cls(shape, parameters, paths)
@@ -116,15 +126,15 @@ class WindowNetwork:
     def log_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each token of the texts, its log-probability when it alone is masked."""
         padded, places = self._padded(ids, bounds)
-        result = np.empty(len(ids), np.float32)
+        result, levels = np.empty(len(ids), np.float32), self._levels()
         for start in range(0, len(ids), _BATCH):
             batch = self._by_class(ids, np.arange(start, min(start + _BATCH, len(ids))))
-            hidden, targets = self._hidden(self._neighbours(padded, places[batch])), self.paths.of(ids[batch])
+            hidden, targets = self._hidden(self._neighbours(padded, places.take(batch))), ids.take(batch)
             owners, forks, signs = self._forks(targets)
             odds = signs * np.einsum("ij,ij->j", _columns(self.parameters, forks), _columns(hidden, owners))
             total = np.bincount(owners, np.minimum(odds, 0) - np.log1p(np.exp(-np.abs(odds))), len(batch))
-            for parts, wanted in self._levels(targets.slots):
-                logits = self._logits(parts, hidden)
+            for level, (parts, wanted) in zip(levels, self._choices(targets), strict=True):
+                logits = level.logits(hidden.T, parts)
                 total = total + logits.take(wanted)
                 total -= np.log(_row_sums(np.exp(logits, out=logits)))
             result[batch] = total
@@ -133,91 +143,133 @@ class WindowNetwork:
     def train(self, ids: np.ndarray, bounds: np.ndarray, learning_rate: float) -> None:
         """Mask and predict every token once, in random order, with one AdaGrad step size per column."""
         padded, places = self._padded(ids, bounds)
-        squares = np.ones(self.parameters.shape[1], np.float32)
+        squares, levels = np.ones(self.parameters.shape[1], np.float32), self._levels()
         np.random.default_rng(0).shuffle(places)
         for start in range(0, len(ids), _BATCH):
             batch = self._by_class(padded, places[start : start + _BATCH])
-            neighbours = self._neighbours(padded, batch)
-            for_outputs, scattered = self.gradients(neighbours, padded[batch])
-
-            outputs = slice(self._classes_from, self._forks_from)
-            squares[outputs] += _mean_squares(for_outputs)
-            self.parameters[:, outputs] -= learning_rate / np.sqrt(squares[outputs]) * for_outputs
-            for columns, gradient in scattered:
-                np.add.at(squares, columns, _mean_squares(gradient))
-                _add_to_columns(self.parameters, columns, -learning_rate / np.sqrt(squares.take(columns)) * gradient)
-
-    def gradients(self, neighbours: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
-        """Of the loss of `ids`, sorted by class: for all classes and slots, and as pairs of columns and gradients."""
-        hidden, targets = self._hidden(neighbours), self.paths.of(ids)
-        weights, inputs = self.parameters.T[self._classes_from : self._forks_from], hidden.T
-        for_outputs, for_hidden, for_level = np.empty_like(weights), np.zeros_like(hidden), np.empty_like(inputs)
-        for parts, wanted in self._levels(targets.slots):
-            errors = self._logits(parts, hidden)
-            # Dividing by the sums is left to the narrower matrices on either side of the errors.
-            sums = _row_sums(np.exp(errors, out=errors))
-            errors.ravel()[wanted] -= sums
-            scaled = inputs / sums[:, None]
-            for outputs, tokens in parts:
-                np.dot(errors[tokens].T, scaled[tokens], out=for_outputs[outputs])
-                np.dot(errors[tokens], weights[outputs], out=for_level[tokens])
-            for_hidden += for_level.T / sums
-
-        owners, forks, signs = self._forks(targets)
-        weights, inputs = _columns(self.parameters, forks), _columns(hidden, owners)
-        errors = (np.tanh(np.einsum("ij,ij->j", weights, inputs) / 2) - signs) / 2
-        _add_to_columns(for_hidden, owners, weights * errors)
-        for_sum = for_hidden * (1 - hidden * hidden)
-        return for_outputs.T, [(forks, inputs * errors), *((columns, for_sum) for columns in neighbours)]
+            neighbours, targets = self._neighbours(padded, batch), padded.take(batch)
+            hidden = self._hidden(neighbours)
+            for_hidden, for_slots = (
+                level.learn(hidden.T, parts, wanted, learning_rate).T
+                for level, (parts, wanted) in zip(levels, self._choices(targets), strict=True)
+            )
+            for_hidden += for_slots
+
+            owners, forks, signs = self._forks(targets)
+            weights, inputs = _columns(self.parameters, forks), _columns(hidden, owners)
+            errors = (np.tanh(np.einsum("ij,ij->j", weights, inputs) / 2) - signs) / 2
+            inputs *= errors
+            self._descend(squares, [forks], inputs, learning_rate)
+            weights *= errors
+            _add_to_columns(for_hidden, owners, weights)
+            for_hidden *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
+            self._descend(squares, neighbours, for_hidden, learning_rate)
+
+    def _descend(self, squares: np.ndarray, groups: Iterable[np.ndarray], gradient: np.ndarray, rate: float) -> None:
+        """A step for each group of columns, all of which have the same `gradient`."""
+        mean_squares = _mean_squares(gradient)
+        for columns in groups:
+            np.add.at(squares, columns, mean_squares)
+            _add_to_columns(self.parameters, columns, -rate / np.sqrt(squares.take(columns)) * gradient)
 
     def _padded(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids with boundaries around every text, and where each id went."""
         radius = self.shape.radius
-        places = np.arange(len(ids)) + radius * (owners_of(bounds) + 1)
+        places = np.repeat(radius * np.arange(1, len(bounds)), np.diff(bounds))
+        places += np.arange(len(ids))
         padded = np.full(len(ids) + radius * len(bounds), BOUNDARY, ids.dtype)
         padded[places] = ids
         return padded, places
 
     def _by_class(self, ids: np.ndarray, batch: np.ndarray) -> np.ndarray:
-        n_classes = self.shape.n_classes
-        classes = (self.paths.slots.take(ids.take(batch)) % n_classes).astype(np.min_scalar_type(n_classes))
-        return batch[np.argsort(classes, kind="stable")]
+        return batch.take(np.argsort(self._classes.take(ids.take(batch)), kind="stable"))
 
-    def _neighbours(self, padded: np.ndarray, places: np.ndarray) -> np.ndarray:
+    def _neighbours(self, padded: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
         """The embedding column of each neighbour; the token itself is not among them."""
         radius = self.shape.radius
-        distances = np.delete(np.arange(-radius, radius + 1), radius)[:, None]
-        return padded.take(places + distances) * np.int64(2 * radius) + np.arange(2 * radius)[:, None]
-
-    def _hidden(self, neighbours: np.ndarray) -> np.ndarray:
-        hidden = np.tanh(self.parameters.T.take(neighbours, axis=0).sum(axis=0)).T
-        hidden[0] = 1
+        firsts, n_places = places - radius, np.int64(2 * radius)
+        return [padded[n + (n >= radius) :].take(firsts) * n_places + n for n in range(n_places)]
+
+    def _hidden(self, neighbours: list[np.ndarray]) -> np.ndarray:
+        hidden = _columns(self.parameters, neighbours[0])
+        for columns in neighbours[1:]:
+            hidden += _columns(self.parameters, columns)
+        np.tanh(hidden, out=hidden)[0] = 1
         return hidden
 
-    def _forks(self, targets: Paths) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _forks(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each turn: the token that takes it, the column of its fork, and its way as -1 or 1."""
-        signs = (2 * (targets.turns & 1) - 1).astype(np.float32)
-        return owners_of(targets.bounds), np.int64(self._forks_from) + (targets.turns >> 1), signs
-
-    def _levels(self, targets: np.ndarray) -> list[tuple[list[tuple[slice, slice]], np.ndarray]]:
-        """Per softmax level: which output columns serve which tokens, and which logits are the right choices."""
-        n_classes, size = self.shape.n_classes, self.shape.class_size
-        members, classes = np.divmod(targets, n_classes)
-        spans = enumerate(pairwise(np.searchsorted(classes, np.arange(n_classes + 1)).tolist()))
-        within = [(slice(n_classes + n * size, n_classes + (n + 1) * size), slice(*span)) for n, span in spans]
-        rows = np.arange(len(targets))
-        return [([(slice(n_classes), slice(None))], rows * n_classes + classes), (within, rows * size + members)]
-
-    def _logits(self, parts: list[tuple[slice, slice]], hidden: np.ndarray) -> np.ndarray:
+        owners, turns = self.paths.taken_by(ids)
+        return owners, np.int64(self._forks_from) + (turns >> 1), (2 * (turns & 1) - 1).astype(np.float32)
+
+    def _levels(self) -> tuple["_Level", "_Level"]:
+        n_classes = self.shape.n_classes
+        outputs = self.parameters.T[self._classes_from : self._forks_from]
+        room = aligned((_BATCH * max(n_classes, self.shape.class_size),))
+        return _Level(outputs[:n_classes], 1, room), _Level(outputs[n_classes:], n_classes, room)
+
+    def _choices(self, ids: np.ndarray) -> list[tuple[list[slice], np.ndarray]]:
+        """Per level: the part of `ids`, sorted by class, that each softmax serves, and which logits are right."""
+        n_classes, classes, rows = self.shape.n_classes, self._classes.take(ids), np.arange(len(ids))
+        within = list(starmap(slice, pairwise(np.searchsorted(classes, np.arange(n_classes + 1)).tolist())))
+        members = self.paths.slots.take(ids) // n_classes
+        return [([slice(None)], rows * n_classes + classes), (within, rows * self.shape.class_size + members)]
+
+
+class _Level:
+    """Softmaxes of equal size over the rows of `weights`, for one pass. Every batch's logits go into `room`."""
+
+    def __init__(self, weights: np.ndarray, n_softmaxes: int, room: np.ndarray):
+        self._weights, self._gradient = weights, aligned(weights.shape)
+        self._own_weights = list(weights.reshape(n_softmaxes, -1, weights.shape[1]))
+        self._own_gradients = list(self._gradient.reshape(n_softmaxes, -1, weights.shape[1]))
+        self._room = room[: _BATCH * len(weights) // n_softmaxes].reshape(_BATCH, -1)
+        self._squares, self._reach = np.ones(len(weights), np.float32), _reach(weights)
+        self._multiply = _multiply_in_tiles if n_softmaxes == 1 else np.ndarray.dot
+
+    def logits(self, inputs: np.ndarray, parts: list[slice]) -> np.ndarray:
         """A row per token, shifted if its exponentials could leave the range of a float."""
-        weights, inputs = self.parameters[:, self._classes_from :], hidden.T
-        logits = np.empty((len(inputs), weights[:, parts[0][0]].shape[1]), np.float32)
-        for outputs, tokens in parts:
-            np.dot(inputs[tokens], weights[:, outputs], out=logits[tokens])
-        if logits.max() > _SAFE_LOGIT or logits.min() < -_SAFE_LOGIT:
+        logits = self._room[: len(inputs)]
+        for tokens, weights in zip(parts, self._own_weights, strict=True):
+            self._multiply(inputs[tokens], weights.T, logits[tokens])
+        if self._reach >= _SAFE_LOGIT and (logits.max() > _SAFE_LOGIT or logits.min() < -_SAFE_LOGIT):
             logits -= logits.max(axis=1, keepdims=True)
         return logits
 
+    def learn(self, inputs: np.ndarray, parts: list[slice], wanted: np.ndarray, rate: float) -> np.ndarray:
+        """Take a step towards the `wanted` logits, and give the gradient that `inputs` had before it."""
+        errors = self.logits(inputs, parts)
+        # Dividing by the sums is left to the narrower matrices on either side of the errors.
+        sums = _row_sums(np.exp(errors, out=errors))
+        errors.ravel()[wanted] -= sums
+        sums = np.repeat(sums, inputs.shape[1]).reshape(inputs.shape)
+        result = inputs / sums
+        for tokens, weights, gradient in zip(parts, self._own_weights, self._own_gradients, strict=True):
+            own_errors, own = errors[tokens], result[tokens]
+            own_errors.T.dot(own, gradient)
+            self._multiply(own_errors, weights, own)
+        result /= sums
+        self._squares += _mean_squares(self._gradient.T)
+        self._gradient *= (rate / np.sqrt(self._squares))[:, None]
+        self._weights -= self._gradient
+        # The root mean square of an AdaGrad step is below its rate.
+        self._reach += abs(rate) * inputs.shape[1]
+        if self._reach >= _SAFE_LOGIT:
+            self._reach = _reach(self._weights)
+        return result
+
+
+def _reach(weights: np.ndarray) -> float:
+    """How far from 0 the logit of any row of `weights` can be, since no input lies beyond 1."""
+    return _row_sums(np.abs(weights)).max()
+
+
+def _multiply_in_tiles(rows: np.ndarray, matrix: np.ndarray, out: np.ndarray) -> None:
+    if len(rows) == _BATCH:
+        np.matmul(rows.reshape(-1, _TILE, len(matrix)), matrix.copy(), out=out.reshape(-1, _TILE, matrix.shape[1]))
+    else:
+        rows.dot(matrix, out)
+
 
 def _join_lightest(weights: np.ndarray, n_trees: int) -> tuple[np.ndarray, np.ndarray]:
     """Join pairs until `n_trees` are left: their roots, heaviest first, and the turn to each id, then to each fork."""

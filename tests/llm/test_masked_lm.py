@@ -1,12 +1,14 @@
 import math
 import random
+import tracemalloc
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfcast.llm import masked_lm
-from shelfcast.llm.masked_lm import MaskedLanguageModel
+from shelfcast.llm import masked_lm, window_network
+from shelfcast.llm.masked_lm import MaskedLanguageModel, Vocabulary
 from shelfcast.llm.queries import score_fluency
 from shelfcast.llm.window_network import Shape, WindowNetwork
 from tests.helpers import write_parquet
@@ -179,3 +181,54 @@ def test_mixing_changed_columns_equals_averaging_whole_networks_up_to_rounding(s
     # Half a unit in the last place each for the start, the bundle and two levels of averages; the same for the sums.
     rounding = 2 * (np.finfo(sent_as).eps + np.finfo(np.float32).eps)
     np.testing.assert_allclose(mixed.parameters, expected, rtol=rounding, atol=rounding)
+
+
+def test_encoding_finds_most_tokens_without_a_binary_search(spark, monkeypatch):
+    words = sorted(f"word{number}" for number in range(20_000))
+    vocabulary = Vocabulary.count(documents(spark, [" ".join(words)]).select("text"), min_count=1)
+    searched, search = [], np.searchsorted
+
+    def counted_search(keys, wanted):
+        searched.append(len(wanted))
+        return search(keys, wanted)
+
+    monkeypatch.setattr(np, "searchsorted", counted_search)
+    assert vocabulary.encode(pa.array([" ".join(words)]))[1].tolist() == list(range(1, 20_001))
+    assert sum(searched) < len(words) / 10
+
+
+def test_fingerprints_are_found_in_crowded_buckets_and_at_both_ends():
+    known = [*range(2, 200, 2), 2**63, *range(2**64 - 100, 2**64 - 2, 3)]
+    ids = {key: len(known) - place for place, key in enumerate(known)}
+    vocabulary = Vocabulary(np.array(known, np.uint64), np.array([*ids.values()], np.int32), np.ones(len(known) + 1))
+    wanted = [*range(210), 2**62, 2**63, 2**63 + 1, *range(2**64 - 110, 2**64)]
+    assert vocabulary._look_up(np.array(wanted, np.uint64)).tolist() == [ids.get(key, -1) for key in wanted]
+
+
+def test_each_column_of_a_new_network_lies_in_one_cache_line():
+    networks = [WindowNetwork.untrained(Shape(), np.ones(n_ids)) for n_ids in range(5000, 5008)]
+    assert all(network.parameters.ctypes.data % 64 == 0 and network.parameters.strides[1] == 64 for network in networks)
+
+
+def test_a_pass_holds_only_one_matrix_of_logits():
+    shape = Shape(n_classes=256, class_size=256, radius=1, width=2)
+    network, ids = WindowNetwork.untrained(shape, np.ones(shape.n_ids)), np.arange(3 * window_network._BATCH)
+    tracemalloc.start()
+    try:
+        network.log_probabilities(ids, np.array([0, len(ids)]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.75 * window_network._BATCH * shape.class_size * 4
+
+
+def test_texts_score_the_same_in_full_batches_as_one_by_one():
+    network, ids, bounds = forked_network(), np.random.default_rng(0).integers(1, 60, 9000), np.arange(0, 9001, 100)
+    alone = [network.log_probabilities(ids[start:end], np.array([0, 100])) for start, end in pairwise(bounds)]
+    np.testing.assert_allclose(network.log_probabilities(ids, bounds), np.concatenate(alone), rtol=1e-5)
+
+
+def test_logits_that_grow_large_during_training_do_not_overflow():
+    network, ids = forked_network(), np.random.default_rng(0).integers(1, 60, 20_000)
+    network.train(ids, np.array([0, len(ids)]), learning_rate=50)
+    assert np.abs(network.parameters).max() > 100 and np.isfinite(network.parameters).all()

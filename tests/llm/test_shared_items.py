@@ -13,3 +13,13 @@ def test_tasks_get_all_items_in_order_on_any_file_system(spark, monkeypatch, sup
     for seen in spark.sparkContext.range(2, numSlices=2).map(lambda _: list(shared)).collect():
         np.testing.assert_equal(seen, items)
     shared.discard()
+
+
+def test_arrays_are_read_back_on_cache_lines_in_their_own_layout(spark):
+    arrays = [np.arange(16 * length, dtype=np.float32).reshape(-1, 16).T for length in range(1000, 1008)]
+    others = {"empty": np.empty((0, 3)), "strided": np.arange(10)[::2], "fixed": np.frombuffer(b"abc", np.uint8)}
+    shared = SharedItems(spark, [arrays, others, "plain"])
+    seen = list(shared)
+    shared.discard()
+    np.testing.assert_equal(seen, [arrays, others, "plain"])
+    assert all(array.ctypes.data % 64 == 0 and array.flags.f_contiguous for array in seen[0])
