@@ -1,10 +1,12 @@
 """Stored tables that are kept current in steps must equal a rebuild from scratch."""
 
 import math
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfcast.plans import feature_table, totals
@@ -18,18 +20,51 @@ from shelfcast.plans.feature_table import (
 )
 from shelfcast.plans.forecast_book import CURRENT, UNUSABLE, update_current_forecasts
 from shelfcast.plans.ingest import ingest_files
+from shelfcast.schema import SERIES
+from shelfcast.session import TASK_ROWS
 from shelfcast.sources import outputs
 from shelfcast.sources.outputs import Output
 from tests import brute_force
-from tests.helpers import assert_same_rows, day, frame, noon, random_sales, sale
+from tests.helpers import assert_same_rows, day, frame, noon, physical_plan, random_sales, sale
 
 HEADER = "Date,ship-state,SKU,Qty"
+# Made up for the tests: lines without ids, date or readable quantity, each twice, and what cleaning makes of them.
+ODD_LINES = [sale(0, 2, None, None), sale(40, "x", " ", None), (None, None, "north", "cap", None, noon(3))] * 2
+ODD_LINES_CLEANED = [sale(0, 4, "UNKNOWN", "UNKNOWN"), sale(40, 0, "UNKNOWN", "UNKNOWN")]
 
 
 def features_of(raw: list[tuple]) -> list[tuple]:
     return brute_force.feature_table(brute_force.demand_by_series(raw))
 
 
+def assert_clustered(output: Output) -> None:
+    """Some date has several files, and those of each date hold sorted key ranges that do not overlap."""
+    shards = [[*Path(folder).glob("*.parquet")] for folder in output.folders(FEATURES)]
+    assert max(map(len, shards)) > 1
+    for of_date in shards:
+        rows = (pq.ParquetFile(shard).read(SERIES).to_pylist() for shard in of_date)
+        keys = sum(sorted([tuple(row.values()) for row in shard] for shard in rows), [])
+        assert keys == sorted(keys)
+
+
+def assert_features_follow_the_last_shuffle(rows: DataFrame) -> None:
+    plan = physical_plan(rows)
+    assert 0 <= plan.find("posexplode") < plan.index("Exchange")
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """What is handed to Spark's writer from now on, by table name."""
+    save, found = DataFrameWriter.save, {}
+
+    def record_and_save(writer, path, *args, **options):
+        found.setdefault(Path(path).parent.name, []).append(writer._df)
+        save(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", record_and_save)
+    return found
+
+
 def test_a_merge_that_stops_before_a_commit_resumes_without_loss_or_doubling(spark, location, monkeypatch):
     raw = frame(spark, [sale(sold, loaded=loaded) for loaded in range(20, 25) for sold in (1, loaded)], "raw_demand")
     commit, commits = Output.commit, iter(range(2))
@@ -122,6 +157,35 @@ def test_a_refresh_rewrites_dates_without_a_copy_even_if_series_share_a_hash(spa
     assert_same_rows(output.read(FEATURE_CHANGES).groupBy("item_id").count(), [("cap", 18), ("hat", 6)])
 
 
+def test_the_first_refresh_shuffles_weeks_to_tasks_of_bounded_size(spark, location, configure, written):
+    configure({TASK_ROWS: "20"})
+    lines = random_sales(seed=5, n_series=40, n_days=45)
+    output = refresh_features(frame(spark, lines + ODD_LINES, "raw_demand"), location)
+    [rows] = written[FEATURES.name]
+    assert_features_follow_the_last_shuffle(rows)
+    assert max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()) <= 60
+    assert_same_rows(output.read(FEATURES), features_of(lines + ODD_LINES_CLEANED))
+    assert_clustered(output)
+
+
+def test_a_refresh_deals_rewritten_dates_to_few_tasks_at_a_time(spark, location, written):
+    lines = [sale(sold, item=item, loaded=240) for sold in (0, 235) for item in ("cap", "hat")]
+    lines += [sale(sold, loaded=242) for sold in range(10, 235, 20)]
+    raw = frame(spark, lines + ODD_LINES, "raw_demand")
+    for until in (noon(241), None):
+        output = refresh_features(raw, location, until)
+    plans = "".join(map(physical_plan, written[FEATURES.name][1:]))
+    assert re.findall(r"shufflepartitionidpassthrough\(.*?, (\d+)\)", plans) == ["104", "104"]
+    assert_same_rows(output.read(FEATURES), features_of(lines + ODD_LINES_CLEANED))
+
+
+def test_refreshes_of_series_that_never_warm_up_leave_an_empty_table(spark, location):
+    raw = frame(spark, [sale(0), sale(5)], "raw_demand")
+    for until in (noon(1), None):
+        output = refresh_features(raw, location, until)
+        assert output.has(FEATURES) and output.read(FEATURES).isEmpty() and output.read(FEATURE_CHANGES).isEmpty()
+
+
 def test_a_backfill_replaces_its_dates_stale_rows_included(spark, location):
     stale = [sale(sold, item=item) for sold in (0, 40) for item in ("c", "a", "b")]
     fresh = [sale(1, 9, item="a"), sale(33, 9, item="a")]
