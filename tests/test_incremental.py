@@ -186,6 +186,17 @@ def test_refreshes_of_series_that_never_warm_up_leave_an_empty_table(spark, loca
         assert output.has(FEATURES) and output.read(FEATURES).isEmpty() and output.read(FEATURE_CHANGES).isEmpty()
 
 
+def test_a_build_clusters_the_table_without_shuffling_feature_rows(spark, location, configure, written):
+    configure({TASK_ROWS: "20"})
+    lines = random_sales(seed=6, n_series=40, n_days=45) + [sale(sold % 45, item="hot") for sold in range(400)]
+    output = build_feature_table(frame(spark, lines + ODD_LINES, "raw_demand"), location)
+    [rows] = written[FEATURES.name]
+    assert_features_follow_the_last_shuffle(rows)
+    assert_same_rows(output.read(FEATURES), features_of(lines + ODD_LINES_CLEANED))
+    assert_clustered(output)
+    assert build_feature_table(frame(spark, [], "raw_demand"), location).read(FEATURES).isEmpty()
+
+
 def test_a_backfill_replaces_its_dates_stale_rows_included(spark, location):
     stale = [sale(sold, item=item) for sold in (0, 40) for item in ("c", "a", "b")]
     fresh = [sale(1, 9, item="a"), sale(33, 9, item="a")]
