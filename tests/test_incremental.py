@@ -25,7 +25,7 @@ from shelfcast.session import TASK_ROWS
 from shelfcast.sources import outputs
 from shelfcast.sources.outputs import Output
 from tests import brute_force
-from tests.helpers import assert_same_rows, day, frame, noon, physical_plan, random_sales, sale
+from tests.helpers import QUERIES, assert_same_rows, day, frame, noon, physical_plan, random_sales, sale, write_parquet
 
 HEADER = "Date,ship-state,SKU,Qty"
 # Made up for the tests: lines without ids, date or readable quantity, each twice, and what cleaning makes of them.
@@ -168,6 +168,16 @@ def test_the_first_refresh_shuffles_weeks_to_tasks_of_bounded_size(spark, locati
     assert_clustered(output)
 
 
+def test_a_week_old_table_is_built_from_weeks_and_brought_up_to_date(spark, tmp_path, written):
+    old, new = [sale(0), sale(41, 2)], [sale(35, 3, loaded=50), sale(50), sale(50)]
+    write_parquet(tmp_path / "raw_demand.parquet", old + ODD_LINES + new, "raw_demand")
+    changes = QUERIES["incremental_feature_refresh"](spark, str(tmp_path))
+    assert_features_follow_the_last_shuffle(written[FEATURES.name][0])
+    stored = {row[:3]: row for row in features_of(old + ODD_LINES_CLEANED)}
+    changed = [row for row in features_of(old + ODD_LINES_CLEANED + new) if stored.get(row[:3]) != row]
+    assert_same_rows(changes, [(*row, "update" if row[:3] in stored else "insert") for row in changed])
+
+
 def test_a_refresh_deals_rewritten_dates_to_few_tasks_at_a_time(spark, location, written):
     lines = [sale(sold, item=item, loaded=240) for sold in (0, 235) for item in ("cap", "hat")]
     lines += [sale(sold, loaded=242) for sold in range(10, 235, 20)]
